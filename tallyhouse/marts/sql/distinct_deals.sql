@@ -1,0 +1 @@
+SELECT DISTINCT * EXCLUDE (load_date) FROM rd_deal_info
