@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import named
 from tallyhouse.functions.dates import literal
-from tallyhouse.sources.scratch import snapshot
+from tallyhouse.sources.scratch import scratch_folder, snapshot
 
 CATEGORIES = ["deal_type_cd", "product_rk", "department_rk"]
 
@@ -73,5 +73,8 @@ def holiday_scores(deals: DataFrame, holidays: DataFrame, train_before: date) ->
     regression = LogisticRegression(
         regParam=1 / (examples * EFFECT_SPREAD**2), standardization=False, maxIter=50, tol=1e-4
     )
-    scored = regression.fit(encoded.where("older")).transform(encoded.where("NOT older"))
+    # A freshly fitted model carries its training summary, which cannot be sent to executors.
+    stored = scratch_folder(deals.sparkSession, "model")
+    regression.fit(encoded.where("older")).save(stored)
+    scored = LogisticRegressionModel.load(stored).transform(encoded.where("NOT older"))
     return scored.select("deal_rk", "had_holiday", vector_to_array("probability")[1].alias("score"))

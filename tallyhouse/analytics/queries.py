@@ -10,7 +10,6 @@ from tallyhouse import schemas
 from tallyhouse.analytics import anomalies, estimates, forecast, networks, propensity, segments
 from tallyhouse.books import ExtractBooks
 from tallyhouse.defaults import FORECAST_CUTOFF, TRAIN_BEFORE
-from tallyhouse.marts.loan_holidays import HOLIDAYS
 from tallyhouse.sources.extracts import read_extract
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -27,13 +26,13 @@ def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that money from accounts never delivered in any form could have reached."""
-    delivered = read_extract(spark, data_dir, schemas.ACCOUNTS.name)
+    delivered = read_extract(spark, data_dir, schemas.ACCOUNTS)
     return networks.trace_unknown_funds(ExtractBooks(spark, data_dir).postings, delivered)
 
 
 def connected_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients tied together by shared loan agreements, to be watched as one exposure."""
-    return networks.borrower_groups(read_extract(spark, data_dir, schemas.DEALS.name))
+    return networks.borrower_groups(read_extract(spark, data_dir, schemas.DEALS))
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +62,15 @@ def holiday_propensity(
     spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
     """How likely each newer deal is to take a repayment holiday, learnt from the older ones."""
-    deals = read_extract(spark, data_dir, schemas.DEALS.name)
-    return propensity.holiday_scores(deals, read_extract(spark, data_dir, HOLIDAYS), train_before)
+    deals = read_extract(spark, data_dir, schemas.DEALS)
+    return propensity.holiday_scores(deals, read_extract(spark, data_dir, schemas.HOLIDAYS), train_before)
 
 
 def balance_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
     """Each account's predicted closing balance for the seven days after `cutoff`."""
-    daily_sums = read_extract(spark, data_dir, schemas.DAILY_SUMS.name)
+    daily_sums = read_extract(spark, data_dir, schemas.DAILY_SUMS)
     return forecast.forecast_closings(daily_sums, cutoff)
 
 

@@ -117,7 +117,7 @@ class ExtractBooks(Books):
         self._delivered_by = delivered_by or {}
 
     def detail(self, feed: Feed) -> DataFrame:
-        raw = read_extract(self._spark, self._folder, feed.name)
+        raw = read_extract(self._spark, self._folder, feed.table)
         if feed in self._delivered_by:
             raw = raw.where(f"load_date <= {literal(self._delivered_by[feed])}")
         return loaded_rows(raw, feed)

@@ -2,50 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from datetime import datetime
-from typing import Any
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tallyhouse.functions import named
 from tallyhouse.functions.text import empty_as_null
 from tallyhouse.loads.feeds import Feed
+from tallyhouse.loads.screening import is_dropped
 from tallyhouse.schemas import TEXT
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def null_counts(feed: Feed) -> dict[str, str]:
-    """Aggregates over staged rows: for each column, how often it is null or empty."""
-    return {
-        f"{name}_nulls": f"count_if({empty_as_null(name, TEXT)} IS NULL)" for name in feed.columns
-    }
+def audit_staged(
+    warehouse: Warehouse, feed: Feed, staged: DataFrame, started: datetime
+) -> dict[date, Row]:
+    """Append the counts of every staged delivery and column to the audit table.
 
-
-def record_counts(
-    warehouse: Warehouse, feed: Feed, started: datetime, deliveries: Iterable[Mapping[str, Any]]
-) -> None:
-    """Append to the audit table, given each delivery's `load_date`, `row_count` and null counts."""
+    Returns each delivery's `row_count`, and how many of those rows the load will have `dropped`.
+    """
+    nulls = ", ".join(f"count_if({empty_as_null(name, TEXT)} IS NULL)" for name in feed.columns)
+    counts = named(
+        row_count="count(*)",
+        dropped=f"count_if({is_dropped(staged, feed)})",
+        null_counts=f"array({nulls})",
+    )
+    deliveries = staged.groupBy("load_date").agg(*counts).collect()
     warehouse.audit.record_all(
         started,
         (
             {
                 "event_name": f"stage_{feed.name}",
                 "table_name": feed.name,
-                "load_date": counts["load_date"],
+                "load_date": delivery.load_date,
                 "column_name": column,
-                "row_count": counts["row_count"],
-                "null_count": counts[f"{column}_nulls"],
+                "row_count": delivery.row_count,
+                "null_count": null_count,
             }
-            for counts in deliveries
-            for column in feed.columns
+            for delivery in deliveries
+            for column, null_count in zip(feed.columns, delivery.null_counts)
         ),
     )
+    return {delivery.load_date: delivery for delivery in deliveries}
 
 
 def stage_with_audit(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> None:
     """Replace the feed's staging table with `raw`, and audit each delivery in what was written."""
     started = warehouse.now()
-    staged = warehouse.table(feed.stage_table).replace(raw).rows
-    deliveries = staged.groupBy("load_date").agg(*named(row_count="count(*)", **null_counts(feed)))
-    record_counts(warehouse, feed, started, (row.asDict() for row in deliveries.collect()))
+    audit_staged(warehouse, feed, warehouse.table(feed.stage_table).replace(raw).rows, started)

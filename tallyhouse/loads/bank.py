@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
-from datetime import datetime
-from functools import partial
 from itertools import dropwhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import literal
-from tallyhouse.loads import audit
+from tallyhouse.loads.audit import audit_staged
 from tallyhouse.loads.feeds import SEPARATOR, Feed
-from tallyhouse.loads.screening import accepted_rows, is_dropped, rejected_rows, screen
-from tallyhouse.session import concurrently
+from tallyhouse.loads.screening import accepted_rows, rejected_rows, screen
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv import WESTERN, read_csv
 from tallyhouse.sources.deliveries import Delivery, find_deliveries
-from tallyhouse.sources.scratch import Snapshot
+from tallyhouse.sources.scratch import snapshot
+from tallyhouse.sources.tables import FEW_SLICES
 from tallyhouse.sources.warehouse import Warehouse
 
 # The detail table's mark that lists the deliveries it holds, by load date.
@@ -25,24 +25,11 @@ RECEIPTS = "deliveries"
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """What became of the delivered rows behind a detail table, and how many rows it holds."""
+    """What became of the rows of all deliveries that a detail table holds."""
 
-    table_name: str
     rows_read: int
     rows_dropped: int
     rows_rejected: int
-    rows_stored: int
-
-
-@dataclass(frozen=True)
-class _Checked:
-    """A delivery that is staged and validated, but not yet visible in any table."""
-
-    delivery: Delivery
-    started: datetime
-    staged: Snapshot
-    rejected: Snapshot
-    accepted: DataFrame
 
 
 def load_feed(warehouse: Warehouse, feed: Feed, inbox: str, fallback: str = WESTERN) -> LoadCounts:
@@ -53,18 +40,14 @@ def load_feed(warehouse: Warehouse, feed: Feed, inbox: str, fallback: str = WEST
     are those after it. Of a feed without a key only the newest delivery counts, as each is whole.
     """
     detail = warehouse.table(feed.table)
-    detail.create()
     deliveries = find_deliveries(warehouse.spark, inbox, feed.name)
     pending = _pending(deliveries if feed.key else deliveries[-1:], detail.mark(RECEIPTS, {}))
-    check = partial(_stage_and_validate, warehouse, feed, fallback)
-    for checked in concurrently(warehouse.spark, check, pending):
-        _store(warehouse, feed, checked)
-
+    for start in range(0, len(pending), FEW_SLICES):
+        _load(warehouse, feed, pending[start : start + FEW_SLICES], fallback)
     receipts = detail.mark(RECEIPTS, {}).values()
-    read, dropped, rejected = (
-        sum(receipt[count] for receipt in receipts) for count in ("read", "dropped", "rejected")
+    return LoadCounts(
+        *(sum(receipt[count] for receipt in receipts) for count in ("read", "dropped", "rejected"))
     )
-    return LoadCounts(feed.name, read, dropped, rejected, detail.read().count())
 
 
 def _pending(deliveries: list[Delivery], receipts: dict[str, dict]) -> list[Delivery]:
@@ -81,52 +64,62 @@ def _pending(deliveries: list[Delivery], receipts: dict[str, dict]) -> list[Deli
     return pending
 
 
-def _stage_and_validate(
-    warehouse: Warehouse, feed: Feed, fallback: str, delivery: Delivery
-) -> _Checked:
-    started = warehouse.now()
-    raw = read_csv(
-        warehouse.spark,
-        delivery.path,
+def _read(spark: SparkSession, feed: Feed, deliveries: list[Delivery], fallback: str) -> DataFrame:
+    """The deliveries' rows as text, with their `load_date`."""
+    first, *others = deliveries
+    rows = read_csv(
+        spark,
+        [delivery.path for delivery in deliveries],
         feed.text_columns,
         separator=SEPARATOR,
         fallback=fallback,
         keep_malformed=True,
-    ).selectExpr("*", f"{literal(delivery.load_date)} AS load_date")
-    figures = {"dropped": f"count_if({is_dropped(raw, feed)})", **audit.null_counts(feed)}
-    staged = warehouse.table(feed.stage_table).draft(raw, figures)
-    screened = screen(staged.rows, feed)
-    rejected = warehouse.table(feed.quarantine_table).draft(rejected_rows(screened, feed))
-    accepted = accepted_rows(screened, feed).drop("load_date")
-    return _Checked(delivery, started, staged, rejected, accepted)
-
+        base_path=posixpath.dirname(first.path) if others else None,
+    )
+    return rows if others else rows.selectExpr("*", f"{literal(first.load_date)} AS load_date")
 
-def _store(warehouse: Warehouse, feed: Feed, checked: _Checked) -> None:
-    load_date = checked.delivery.load_date
-    warehouse.table(feed.stage_table).replace(checked.staged)
-    counts = {"load_date": load_date, **checked.staged.figures}
-    audit.record_counts(warehouse, feed, checked.started, [counts])
-    warehouse.table(feed.quarantine_table).replace_slices(checked.rejected, [load_date])
 
-    detail = warehouse.table(feed.table)
-    receipt = {
-        str(load_date): {
-            "fingerprint": checked.delivery.fingerprint,
-            "read": checked.staged.row_count,
-            "dropped": checked.staged.figures["dropped"],
-            "rejected": checked.rejected.row_count,
+def _load(warehouse: Warehouse, feed: Feed, deliveries: list[Delivery], fallback: str) -> None:
+    """Read and validate a few deliveries in one pass, then apply them one after another."""
+    started = warehouse.now()
+    stage, quarantine, detail = map(
+        warehouse.table, (feed.stage_table, feed.quarantine_table, feed.table)
+    )
+    days = [delivery.load_date for delivery in deliveries]
+    staged = stage.draft(_read(warehouse.spark, feed, deliveries, fallback), None, len(days))
+    screened = screen(staged.rows, feed)
+    accepted = accepted_rows(screened, feed)
+    per_day = {str(day): f"count_if(load_date = {literal(day)})" for day in days}
+    audited, rejected, settled = side_by_side(
+        warehouse.spark,
+        lambda: audit_staged(warehouse, feed, staged.rows, started),
+        lambda: quarantine.draft(rejected_rows(screened, feed), per_day, len(days)),
+        lambda: snapshot(accepted, sliced_by="load_date") if feed.key else detail.draft(accepted),
+    )
+    quarantine.replace_slices(rejected, days)
+
+    for day, delivery in zip(days, deliveries):
+        stage.replace(staged, only=[day])
+        receipt = {
+            "fingerprint": delivery.fingerprint,
+            "read": audited[day].row_count if day in audited else 0,
+            "dropped": audited[day].dropped if day in audited else 0,
+            "rejected": rejected.figures[str(day)],
         }
-    }
+        if feed.key:
+            # Later deliveries lose their receipts here, since they must be applied after this one.
+            earlier = {d: r for d, r in detail.mark(RECEIPTS, {}).items() if d < str(day)}
+            rows = settled.rows.where(f"load_date = {literal(day)}").drop("load_date")
+            stored = detail.upsert(rows, {RECEIPTS: {**earlier, str(day): receipt}})
+        else:
+            stored = detail.replace(settled, {RECEIPTS: {str(day): receipt}})
+        steps = {"stage": receipt["read"], "reject": receipt["rejected"], "load": stored.row_count}
+        warehouse.log.record_all(
+            started,
+            (
+                {"event_name": f"{step}_{feed.name} {day}", "rows_written": count}
+                for step, count in steps.items()
+            ),
+        )
     if feed.key:
-        stored = detail.upsert(checked.accepted, {RECEIPTS: detail.mark(RECEIPTS, {}) | receipt})
-    else:
-        stored = detail.replace(checked.accepted, {RECEIPTS: receipt})
-
-    steps = {"stage": checked.staged, "quarantine": checked.rejected, "load": stored}
-    warehouse.log.record_all(
-        checked.started,
-        (
-            {"event_name": f"{step}_{feed.name} {load_date}", "rows_written": rows.row_count}
-            for step, rows in steps.items()
-        ),
-    )
+        settled.discard()

@@ -58,7 +58,7 @@ class Feed:
     def stage_table(self) -> TableSpec:
         """Where the latest delivery lies as it came."""
         columns = {**self.text_columns, MALFORMED: TEXT, "load_date": DATE}
-        return TableSpec("stage", self.name, columns)
+        return TableSpec("stage", self.name, columns, sliced_by="load_date")
 
     @property
     def quarantine_table(self) -> TableSpec:

@@ -15,7 +15,7 @@ from tallyhouse.sources.warehouse import AUDIT_DETAILS, Warehouse
 
 def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the balance deliveries strictly, and tell for each why it was accepted or refused."""
-    raw = read_extract(spark, data_dir, feeds.BALANCES.name)
+    raw = read_extract(spark, data_dir, feeds.BALANCES.table)
     verdicts = load_strictly(Warehouse.scratch(spark), feeds.BALANCES, raw)
     # An extract's numbers are typed already, so only its date can make a row bad.
     return verdicts.withColumnRenamed("bad_rows", "bad_dates")
@@ -26,7 +26,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     concurrently(
         spark,
-        lambda feed: stage_with_audit(warehouse, feed, read_extract(spark, data_dir, feed.name)),
+        lambda feed: stage_with_audit(warehouse, feed, read_extract(spark, data_dir, feed.table)),
         feeds.BANK_FEEDS,
     )
     return warehouse.audit.read().select(*AUDIT_DETAILS)
@@ -34,4 +34,4 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each balance delivery inserted or changed, with the values before and after."""
-    return change_history(read_extract(spark, data_dir, feeds.BALANCES.name), feeds.BALANCES)
+    return change_history(read_extract(spark, data_dir, feeds.BALANCES.table), feeds.BALANCES)

@@ -120,8 +120,13 @@ def rejected_rows(screened: DataFrame, feed: Feed) -> DataFrame:
 def loaded_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """What the detail table holds once all deliveries in `raw` are loaded, without storing it."""
     accepted = accepted_rows(screen(raw, feed), feed)
-    latest = keep_last(accepted, feed.key, ["load_date"]) if feed.key else accepted
-    return latest.selectExpr(*feed.columns)
+    if feed.key:
+        # Few rows per entity are left by now. Partitioning by it serves the windows and joins that
+        # follow, and with the filter that joins would add anyway, all of them share this shuffle.
+        entity = [name for name in feed.key if feed.columns[name] != DATE]
+        keyed = accepted.where(" AND ".join(f"{name} IS NOT NULL" for name in feed.key))
+        accepted = keep_last(keyed.repartition(*entity), feed.key, ["load_date"])
+    return accepted.drop("load_date")
 
 
 def change_history(raw: DataFrame, feed: Feed) -> DataFrame:

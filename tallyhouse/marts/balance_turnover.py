@@ -12,8 +12,6 @@ from tallyhouse.quality.continuity import CORRECTED_OPENING, with_previous_closi
 from tallyhouse.sources.extracts import latest_delivery, read_extract
 from tallyhouse.sources.warehouse import Warehouse
 
-BRANCH_ACCOUNTS = "rd_account"
-
 # The currency name shown for a code that the dictionary lacks.
 UNKNOWN_CURRENCY = "-1"
 
@@ -28,10 +26,10 @@ class BalanceSources(NamedTuple):
     @classmethod
     def from_extracts(cls, spark: SparkSession, folder: str) -> BalanceSources:
         """The sources in a folder of Parquet extracts; the last currency delivery gives names."""
-        currencies = latest_delivery(read_extract(spark, folder, schemas.CURRENCIES.name))
+        currencies = latest_delivery(read_extract(spark, folder, schemas.CURRENCIES))
         return cls(
-            read_extract(spark, folder, BRANCH_ACCOUNTS),
-            read_extract(spark, folder, schemas.DAILY_SUMS.name),
+            read_extract(spark, folder, schemas.BRANCH_ACCOUNTS),
+            read_extract(spark, folder, schemas.DAILY_SUMS),
             currencies.selectExpr("currency_code AS currency_cd", "code_iso_char AS currency_name"),
         )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +20,10 @@ from tallyhouse.marts.form101 import form_101, legacy_form_101
 from tallyhouse.marts.turnover import account_turnover, legacy_turnover
 from tallyhouse.schemas import COUNT, DATE, KEY, TableSpec
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.scratch import Snapshot
+from tallyhouse.sources.tables import Marks, Table
 from tallyhouse.sources.warehouse import Warehouse
 
-# How the log names mart runs; each name is followed by the day computed or the run date.
-TURNOVER_EVENT = "log_dm_account_turnover_f"
-BALANCE_EVENT = "log_dm_account_balance_f"
+# The name under which a report run is logged, followed by its run date.
 FORM_101_EVENT = "fill_f101_round_f"
 
 # The balance mart's mark for a run that has not reached its last day.
@@ -40,16 +38,23 @@ REJECTED_ACCOUNTS = TableSpec(
 )
 
 
-def _log_days(
-    warehouse: Warehouse, started: datetime, event: str, days: Collection[date], written: Snapshot
+def _store_days(
+    warehouse: Warehouse,
+    mart: Table,
+    rows: DataFrame,
+    days: Collection[date],
+    marks: Marks | None = None,
 ) -> None:
-    if len(days) == 1:
-        counts = dict.fromkeys(days, written.row_count)
-    else:
-        counts = dict(written.rows.groupBy("oper_date").count().collect())
+    """Replace the days and then log each of them, even one without rows."""
+    started = warehouse.now()
+    counts = {str(day): f"count_if(oper_date = {literal(day)})" for day in days}
+    written = mart.replace_slices(mart.draft(rows, counts, len(days)), days, marks)
     warehouse.log.record_all(
         started,
-        ({"event_name": f"{event} {day}", "rows_written": counts.get(day, 0)} for day in days),
+        (
+            {"event_name": f"log_{mart.spec.name} {day}", "rows_written": written.figures[day]}
+            for day in counts
+        ),
     )
 
 
@@ -57,12 +62,14 @@ def fill_turnover(
     warehouse: Warehouse, books: Books, days: Collection[date], *, legacy: bool = False
 ) -> DataFrame:
     """Replace these days, a `Period` or any others, in the turnover mart, and return them."""
-    started = warehouse.now()
+    mart = warehouse.table(schemas.TURNOVER_MART)
     compute = legacy_turnover if legacy else account_turnover
-    rows = compute(books.postings, books.accounts, books.rates, days)
-    written = warehouse.table(schemas.TURNOVER_MART).replace_slices(rows, days)
-    _log_days(warehouse, started, TURNOVER_EVENT, days, written)
-    return written.rows
+    in_order = sorted(set(days))
+    for start in range(0, len(in_order), DAYS_PER_STEP):
+        step = in_order[start : start + DAYS_PER_STEP]
+        rows = compute(books.postings, books.accounts, books.rates, step)
+        _store_days(warehouse, mart, rows, step)
+    return mart.read(days)
 
 
 def seed_balances(warehouse: Warehouse, books: Books, day: date) -> DataFrame:
@@ -99,11 +106,9 @@ def fill_balances(
     remaining = Period(date.fromisoformat(next_day), period.last) if next_day else period
     steps = remaining.split(days_per_step)
     for step, following in zip(steps, [*steps[1:], None]):
-        started = warehouse.now()
         rows = roll(mart.read([step.eve]), books.turnover(step), books.accounts, step)
         progress = {run: str(following.first)} if following else {}
-        written = mart.replace_slices(rows, step, {UNFINISHED: progress})
-        _log_days(warehouse, started, BALANCE_EVENT, step, written)
+        _store_days(warehouse, mart, rows, step, {UNFINISHED: progress})
     return mart.read(period)
 
 

@@ -15,7 +15,7 @@ from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.extracts import read_extract
 from tallyhouse.sources.warehouse import Warehouse
 
-HOLIDAYS = "rd_loan_holiday"
+SOURCE_TABLES = (schemas.DEALS, schemas.HOLIDAYS, schemas.PRODUCTS)
 MART_NAME = "loan_holiday_mart"
 
 
@@ -29,11 +29,11 @@ class LoanSources(NamedTuple):
     @classmethod
     def from_extracts(cls, spark: SparkSession, folder: str) -> LoanSources:
         """All deliveries of the sources, from a folder of Parquet extracts."""
-        return cls(*(read_extract(spark, folder, name) for name in SOURCE_NAMES))
+        return cls(*(read_extract(spark, folder, table) for table in SOURCE_TABLES))
 
     def by_name(self) -> dict[str, DataFrame]:
         """The sources under their table names."""
-        return dict(zip(SOURCE_NAMES, self))
+        return {table.name: rows for table, rows in zip(SOURCE_TABLES, self)}
 
     def distinct_deals(self) -> DataFrame:
         """The deals without exact copies, whichever delivery brought them."""
@@ -47,9 +47,6 @@ class LoanSources(NamedTuple):
         return LoanSources(*(source.where(selected) for source in self))
 
 
-SOURCE_NAMES = (schemas.DEALS.name, HOLIDAYS, schemas.PRODUCTS.name)
-
-
 def loan_holiday_rows(sources: LoanSources) -> DataFrame:
     """Pair each deal version with the holidays and products that take effect on the same day.
 

@@ -112,5 +112,5 @@ def balance_turnover_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all daily balances as one numbered listing, ordered by account and date."""
-    daily_sums = read_extract(spark, data_dir, schemas.DAILY_SUMS.name)
+    daily_sums = read_extract(spark, data_dir, schemas.DAILY_SUMS)
     return export_statement(daily_sums, scratch_folder(spark, "statement"))

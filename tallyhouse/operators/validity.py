@@ -74,8 +74,10 @@ def _days_won(versions: DataFrame, validity: Validity, months: Sequence[date]) -
         f"PARTITION BY {validity.key}, _month ORDER BY {start} DESC "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
+    firsts = listed(months)
     return (
-        versions.select("*", *named(_month=f"explode({listed(months)})"))
+        versions.where(f"{start} <= last_day(array_max({firsts})) AND {end} >= array_min({firsts})")
+        .select("*", *named(_month=f"explode({firsts})"))
         .where(f"{start} <= {end} AND {start} <= last_day(_month) AND {end} >= _month")
         .select("*", *named(_valid=f"shiftleft(2L, {last}) - shiftleft(1L, {first})"))
         .select("*", *named(_won=f"_valid & ~coalesce(bit_or(_valid) OVER ({later}), 0L)"))

@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from tallyhouse.loads.bank import load_feed
-from tallyhouse.loads.feeds import BANK_FEEDS
+from tallyhouse.loads.feeds import BANK_FEEDS, Feed
 from tallyhouse.session import concurrently, summary_frame
 from tallyhouse.sources.csv import WESTERN
 from tallyhouse.sources.warehouse import Warehouse
@@ -26,8 +26,12 @@ def run_daily_load(warehouse: Warehouse, inbox: str, fallback: str = WESTERN) ->
     started = warehouse.now()
     warehouse.create_tables(spec for feed in BANK_FEEDS for spec in (feed.stage_table, feed.table))
     warehouse.log.record(started, "daily_load start")
-    counts = concurrently(
-        warehouse.spark, lambda feed: load_feed(warehouse, feed, inbox, fallback), BANK_FEEDS
-    )
+
+    def load(feed: Feed) -> dict[str, object]:
+        loaded = load_feed(warehouse, feed, inbox, fallback)
+        stored = warehouse.table(feed.table).read().count()
+        return {"table_name": feed.name, **asdict(loaded), "rows_stored": stored}
+
+    counts = concurrently(warehouse.spark, load, BANK_FEEDS)
     warehouse.log.record(started, "daily_load end")
-    return summary_frame(warehouse.spark, map(asdict, counts), COUNT_COLUMNS)
+    return summary_frame(warehouse.spark, counts, COUNT_COLUMNS)

@@ -42,7 +42,7 @@ def late_posting_recompute(
     known = ExtractBooks(spark, data_dir, {feeds.POSTINGS: run_date})
     fill_daily_marts(warehouse, StoredBooks(warehouse, detail_from=known), period)
 
-    delivered = read_extract(spark, data_dir, feeds.POSTINGS.name)
+    delivered = read_extract(spark, data_dir, feeds.POSTINGS.table)
     late = loaded_rows(delivered.where(f"load_date > {literal(run_date)}"), feeds.POSTINGS)
     books = StoredBooks(warehouse, detail_from=ExtractBooks(spark, data_dir))
     return absorb_late_postings(warehouse, books, late, period)

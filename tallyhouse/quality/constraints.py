@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tallyhouse import schemas
 from tallyhouse.functions import named
 from tallyhouse.loads.feeds import Feed
 from tallyhouse.loads.screening import rules, screen, written
 from tallyhouse.operators.merge import union_all
+from tallyhouse.schemas import TableSpec
 
 # The rules that a database would declare on a column.
 DECLARED_RULES = ("not_null", "date", "length")
@@ -41,25 +43,25 @@ def violations(raw: DataFrame, feed: Feed) -> DataFrame:
 class ForeignKey(NamedTuple):
     """A column whose values should all occur in a column of another table."""
 
-    table: str
+    table: TableSpec
     column: str
-    target_table: str
+    target_table: TableSpec
     target_column: str
 
 
 FOREIGN_KEYS = (
-    ForeignKey("ft_posting_f", "debet_account_rk", "md_account_d", "account_rk"),
-    ForeignKey("ft_posting_f", "credit_account_rk", "md_account_d", "account_rk"),
-    ForeignKey("ft_balance_f", "account_rk", "md_account_d", "account_rk"),
-    ForeignKey("rd_deal_info", "client_rk", "dm_client", "client_rk"),
-    ForeignKey("rd_deal_info", "product_rk", "rd_product_info", "product_rk"),
-    ForeignKey("rd_loan_holiday", "deal_rk", "rd_deal_info", "deal_rk"),
-    ForeignKey("rd_account_balance", "account_rk", "rd_account", "account_rk"),
+    ForeignKey(schemas.POSTINGS, "debet_account_rk", schemas.ACCOUNTS, "account_rk"),
+    ForeignKey(schemas.POSTINGS, "credit_account_rk", schemas.ACCOUNTS, "account_rk"),
+    ForeignKey(schemas.BALANCES, "account_rk", schemas.ACCOUNTS, "account_rk"),
+    ForeignKey(schemas.DEALS, "client_rk", schemas.CLIENTS, "client_rk"),
+    ForeignKey(schemas.DEALS, "product_rk", schemas.PRODUCTS, "product_rk"),
+    ForeignKey(schemas.HOLIDAYS, "deal_rk", schemas.DEALS, "deal_rk"),
+    ForeignKey(schemas.DAILY_SUMS, "account_rk", schemas.BRANCH_ACCOUNTS, "account_rk"),
 )
 
 
 def orphans(
-    read: Callable[[str], DataFrame], foreign_keys: tuple[ForeignKey, ...] = FOREIGN_KEYS
+    read: Callable[[TableSpec], DataFrame], foreign_keys: tuple[ForeignKey, ...] = FOREIGN_KEYS
 ) -> DataFrame:
     """Each non-null value that leads nowhere, with the number of rows that hold it.
 
@@ -68,15 +70,16 @@ def orphans(
 
     def usage(key: ForeignKey) -> DataFrame:
         return read(key.table).select(
-            *named(table_name=f"'{key.table}'", column_name=f"'{key.column}'"),
+            *named(table_name=f"'{key.table.name}'", column_name=f"'{key.column}'"),
             *named(missing_rk=key.column),
         )
 
-    def target_of(key: ForeignKey) -> tuple[str, str]:
-        return key.target_table, key.target_column
+    by_target = defaultdict(list)
+    for key in foreign_keys:
+        by_target[key.target_table, key.target_column].append(key)
 
     parts = []
-    for (table, column), keys in groupby(sorted(foreign_keys, key=target_of), target_of):
+    for (table, column), keys in by_target.items():
         used = (
             union_all(map(usage, keys))
             .where("missing_rk IS NOT NULL")

@@ -27,13 +27,13 @@ from tallyhouse.sources.warehouse import Warehouse
 def _warehouse_with_copy(spark: SparkSession, data_dir: str, spec: TableSpec) -> Warehouse:
     """Extracts are read-only, so a repair works on a stored copy."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.table(spec).replace(read_extract(spark, data_dir, spec.name))
+    warehouse.table(spec).replace(read_extract(spark, data_dir, spec))
     return warehouse
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client versions stored more than once, and how many different rows each has."""
-    clients = read_extract(spark, data_dir, schemas.CLIENTS.name)
+    clients = read_extract(spark, data_dir, schemas.CLIENTS)
     return repeated_keys(clients.drop("row_no"), schemas.CLIENTS.key)
 
 
@@ -45,12 +45,12 @@ def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continuity_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's closing sum beside the next day's opening sum and its proposed correction."""
-    return continuity.against_next_day(read_extract(spark, data_dir, schemas.DAILY_SUMS.name))
+    return continuity.against_next_day(read_extract(spark, data_dir, schemas.DAILY_SUMS))
 
 
 def continuity_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's opening sum beside the previous day's closing sum and its proposed correction."""
-    return continuity.against_previous_day(read_extract(spark, data_dir, schemas.DAILY_SUMS.name))
+    return continuity.against_previous_day(read_extract(spark, data_dir, schemas.DAILY_SUMS))
 
 
 def repair_opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def repair_opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the six raw bank feeds break their key, not-null, date and length rules."""
     return union_all(
-        constraints.violations(read_extract(spark, data_dir, feed.name), feed)
+        constraints.violations(read_extract(spark, data_dir, feed.table), feed)
         for feed in feeds.BANK_FEEDS
     )
 
@@ -94,7 +94,7 @@ def account_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings that may have been booked twice, since the load keeps every copy."""
-    screened = screen(read_extract(spark, data_dir, feeds.POSTINGS.name), feeds.POSTINGS)
+    screened = screen(read_extract(spark, data_dir, feeds.POSTINGS.table), feeds.POSTINGS)
     return postings.repeated_postings(valid_rows(screened, feeds.POSTINGS))
 
 

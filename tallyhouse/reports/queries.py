@@ -12,7 +12,7 @@ from tallyhouse.defaults import BUSINESS_DAY, HISTORY, MONTH, PORTFOLIO_DAY, RUN
 from tallyhouse.functions.dates import Period
 from tallyhouse.loads.feeds import BANK_FEEDS
 from tallyhouse.marts.balance_turnover import BalanceSources
-from tallyhouse.marts.loan_holidays import HOLIDAYS, LoanSources
+from tallyhouse.marts.loan_holidays import LoanSources
 from tallyhouse.reports import accounts, daily_sums, loans, positions, trial_balance
 from tallyhouse.sources.extracts import read_extract
 
@@ -94,24 +94,24 @@ def loan_portfolio_as_of(
     spark: SparkSession, data_dir: str, day: date = PORTFOLIO_DAY
 ) -> DataFrame:
     """The loan portfolio as it stood on a day."""
-    clients = read_extract(spark, data_dir, schemas.CLIENTS.name)
+    clients = read_extract(spark, data_dir, schemas.CLIENTS)
     return loans.portfolio(LoanSources.from_extracts(spark, data_dir), clients, day)
 
 
 def loan_holiday_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals and principal with a repayment holiday, per date, department and deal type."""
-    deals = read_extract(spark, data_dir, schemas.DEALS.name)
-    return loans.holiday_uptake(deals, read_extract(spark, data_dir, HOLIDAYS))
+    deals = read_extract(spark, data_dir, schemas.DEALS)
+    return loans.holiday_uptake(deals, read_extract(spark, data_dir, schemas.HOLIDAYS))
 
 
 def loan_holiday_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal's days on repayment holiday, and any overrun of the last allowed date."""
-    return loans.days_on_holiday(read_extract(spark, data_dir, HOLIDAYS))
+    return loans.days_on_holiday(read_extract(spark, data_dir, schemas.HOLIDAYS))
 
 
 def balance_gap_fill(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """The daily balance history, with the last known closing carried over missing days."""
-    return daily_sums.filled_history(read_extract(spark, data_dir, schemas.DAILY_SUMS.name), period)
+    return daily_sums.filled_history(read_extract(spark, data_dir, schemas.DAILY_SUMS), period)
 
 
 def department_balance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

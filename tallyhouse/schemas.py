@@ -17,6 +17,7 @@ COUNT = "bigint"
 DATE = "date"
 TEXT = "string"
 INT = "int"
+FLAG = "boolean"
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -168,6 +169,21 @@ PRODUCTS = TableSpec(
     "rd", "rd_product_info", {"product_rk": KEY, "product_name": TEXT, **EFFECTIVE_DATES}
 )
 
+HOLIDAY_TERMS = {
+    "loan_holiday_type_cd": TEXT,
+    "loan_holiday_start_date": DATE,
+    "loan_holiday_finish_date": DATE,
+    "loan_holiday_fact_finish_date": DATE,
+    "loan_holiday_finish_flg": FLAG,
+    "loan_holiday_last_possible_date": DATE,
+}
+
+HOLIDAYS = TableSpec("rd", "rd_loan_holiday", {"deal_rk": KEY, **HOLIDAY_TERMS, **EFFECTIVE_DATES})
+
+BRANCH_ACCOUNTS = TableSpec(
+    "rd", "rd_account", {"account_rk": KEY, "department_rk": KEY, "currency_cd": TEXT}
+)
+
 CURRENCY_NAMES = TableSpec(
     "rd", "dict_currency", {"currency_cd": TEXT, "currency_name": TEXT, **EFFECTIVE_DATES}
 )
@@ -264,12 +280,7 @@ LOAN_HOLIDAY_COLUMNS = {
     "deal_name": TEXT,
     "deal_number": TEXT,
     "deal_sum": AMOUNT,
-    "loan_holiday_type_cd": TEXT,
-    "loan_holiday_start_date": DATE,
-    "loan_holiday_finish_date": DATE,
-    "loan_holiday_fact_finish_date": DATE,
-    "loan_holiday_finish_flg": "boolean",
-    "loan_holiday_last_possible_date": DATE,
+    **HOLIDAY_TERMS,
 }
 
 LOAN_HOLIDAY_MART = TableSpec(

@@ -46,7 +46,7 @@ def high_characters(code_page: str) -> str:
     )
 
 
-def files_by_layout(spark: SparkSession, path: str) -> dict[Layout, list[str]]:
+def files_by_layout(spark: SparkSession, path: str | list[str]) -> dict[Layout, list[str]]:
     """Sort the non-empty files under `path` by layout, in one distributed scan of their lines.
 
     Spark turns bad UTF-8 into replacement characters without complaint, so the encoding has to be
@@ -68,25 +68,28 @@ def files_by_layout(spark: SparkSession, path: str) -> dict[Layout, list[str]]:
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     columns: Mapping[str, str] | None = None,
     *,
     separator: str = ",",
     fallback: str = CYRILLIC,
     keep_malformed: bool = False,
+    base_path: str | None = None,
 ) -> DataFrame:
-    """Read a file or folder. Each file is UTF-8 if wholly valid as such, else in `fallback`.
+    """Read files or folders. Each file is UTF-8 if wholly valid as such, else in `fallback`.
 
     Every header must name `columns` in order, in either case. Without `columns`, the header
     supplies the names and all values are text. A record that does not fit fails the read, unless
-    `keep_malformed` asks for its text in an extra column.
+    `keep_malformed` asks for its text in an extra column. Folders named `column=value` below
+    `base_path` add that column.
     """
     if keep_malformed and columns is None:
         raise ValueError("malformed records can only be kept under declared columns")
     declared = {**columns, MALFORMED: TEXT} if keep_malformed else columns
+    partitioned = {"basePath": base_path} if base_path else {}
 
     def read(layout: Layout, files: list[str]) -> DataFrame:
-        rows = spark.read.csv(
+        rows = spark.read.options(**partitioned).csv(
             files,
             schema=declared and ddl(declared),
             sep=separator,

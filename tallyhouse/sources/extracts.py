@@ -10,10 +10,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import schemas
+from tallyhouse.schemas import DATE, TEXT, TableSpec, ddl
 
-def read_extract(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """All rows of one raw table."""
-    return spark.read.parquet(f"{folder}/{table}.parquet")
+DELIVERED_TABLES = (*schemas.DETAIL_TABLES, schemas.DEALS, schemas.PRODUCTS)
+
+
+def extract_columns(table: TableSpec) -> dict[str, str]:
+    """The columns of a table's extract. Those of the bank feeds hold their dates as text."""
+    columns = dict(table.columns)
+    if table in schemas.DETAIL_TABLES:
+        columns = {
+            name: TEXT if sql_type == DATE else sql_type
+            for name, sql_type in columns.items()
+            if name not in schemas.LEDGER_ANNOTATIONS
+        }
+    return {**columns, "load_date": DATE} if table in DELIVERED_TABLES else columns
+
+
+def read_extract(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
+    """All rows of a table's extract."""
+    return spark.read.schema(ddl(extract_columns(table))).parquet(f"{folder}/{table.name}.parquet")
 
 
 def load_dates(extract: DataFrame) -> list[date]:

@@ -1,4 +1,4 @@
-"""Transfers run on a folder of Parquet extracts."""
+"""Writes and transfers run on a folder of Parquet extracts; each returns what it reads back."""
 
 from __future__ import annotations
 
@@ -7,10 +7,63 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.defaults import MIRROR_APPEND_FROM
-from tallyhouse.functions.dates import literal
-from tallyhouse.sources.extracts import read_extract
+from tallyhouse.books import ExtractBooks
+from tallyhouse.defaults import MIRROR_APPEND_FROM, MONTH, RUN_DATE
+from tallyhouse.functions.dates import Period, literal
+from tallyhouse.loads import feeds
+from tallyhouse.loads.screening import loaded_rows
+from tallyhouse.sources.csv import csv_writer
+from tallyhouse.sources.extracts import read_extract, split_first_delivery
 from tallyhouse.sources.jdbc import Connection, UnknownConnection
+from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.warehouse import Warehouse
+
+
+def accumulated_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deal table after appending the later deliveries to the first, repeats and all."""
+    table = Warehouse.scratch(spark).table(schemas.DEALS)
+    for rows in split_first_delivery(read_extract(spark, data_dir, schemas.DEALS)):
+        table.append(rows)
+    return table.read()
+
+
+def reloaded_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deal table after being refilled from a query on itself that drops exact copies."""
+    table = Warehouse.scratch(spark).table(schemas.DEALS)
+    table.replace(read_extract(spark, data_dir, schemas.DEALS))
+    table.replace(table.read().distinct())
+    return table.read()
+
+
+def corrected_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance table after upserting all later corrections into the first delivery."""
+    table = Warehouse.scratch(spark).table(schemas.BALANCES)
+    for rows in split_first_delivery(read_extract(spark, data_dir, schemas.BALANCES)):
+        table.upsert(loaded_rows(rows, feeds.BALANCES))
+    return table.read()
+
+
+def restated_postings(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The postings known on `run_date`, with only the reported month brought up to date since."""
+    table, period = Warehouse.scratch(spark).table(schemas.POSTINGS), Period.reported_on(run_date)
+    table.replace(ExtractBooks(spark, data_dir, {feeds.POSTINGS: run_date}).postings)
+    current = ExtractBooks(spark, data_dir).postings
+    table.replace_slices(current.where(period.holds("oper_date")), period)
+    return table.read()
+
+
+def stored_period_book(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+    """Store all postings and read one period back, which opens no other day's files."""
+    table = Warehouse.scratch(spark).table(schemas.POSTINGS)
+    table.replace(ExtractBooks(spark, data_dir).postings)
+    return table.read(period)
+
+
+def exported_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all postings as comma-separated files, and give each `line` below their headers."""
+    postings, folder = ExtractBooks(spark, data_dir).postings, scratch_folder(spark, "postings")
+    csv_writer(postings).save(folder)
+    return spark.read.text(folder).toDF("line").where(f"line <> '{','.join(postings.columns)}'")
 
 
 def jdbc_roundtrip(
@@ -21,7 +74,7 @@ def jdbc_roundtrip(
 ) -> DataFrame:
     """Mirror the daily sums to a database, history first and then the rest, and read them back.
 
-    On a single machine, an in-memory database stands in for a connection that is not set.
+    In local mode, an in-memory database stands in for a connection that is not set.
     """
     try:
         database = Connection.named(spark, connection)
@@ -30,7 +83,7 @@ def jdbc_roundtrip(
             raise
         database = Connection.embedded(spark)
     table = schemas.DAILY_SUMS.name
-    sums = read_extract(spark, data_dir, table)
+    sums = read_extract(spark, data_dir, schemas.DAILY_SUMS)
     is_history = f"effective_date < {literal(append_from)}"
     database.replace(sums.where(is_history), table)
     database.append(sums.where(f"({is_history}) IS NOT TRUE"), table)

@@ -90,9 +90,6 @@ def snapshot(
     """
     spark = rows.sparkSession
     folder = f"{under or shared_folder(spark)}/write={uuid4().hex}"
-    if sliced_by:
-        # Gives few files per slice, and still spreads a very large slice over many tasks.
-        rows = rows.hint("rebalance", sliced_by)
     observation = Observation()
     observed = rows.observe(observation, *named(row_count="count(*)", **(figures or {})))
     observed.write.parquet(folder, partitionBy=sliced_by)

@@ -25,6 +25,7 @@ from tallyhouse.sources.scratch import Snapshot, snapshot
 Marks = Mapping[str, Any]
 
 NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
+FEW_SLICES = 8
 
 
 @dataclass(frozen=True)
@@ -75,10 +76,7 @@ class Table:
     def read(self, slices: Iterable[Any] | None = None) -> DataFrame:
         """The rows as they are now, of all slices or of the given ones."""
         version = self.current()
-        folders = version.folders
-        if slices is not None:
-            wanted = self._slice_names(slices)
-            folders = [folder for folder in folders if _slice_in(folder) in wanted]
+        folders = self._within(version.folders, slices)
         if not folders:
             return summary_frame(self.spark, [], ddl(version.columns))
         reader = self.spark.read.schema(ddl(version.columns))
@@ -110,15 +108,32 @@ class Table:
         if self.current().number == 0:
             self._publish([], None)
 
-    def draft(self, rows: DataFrame, figures: Mapping[str, str] | None = None) -> Snapshot:
-        """Write rows in the table's layout without showing them to its readers."""
-        fitted = conform(rows, self.spec.columns)
-        return snapshot(fitted, figures, under=self._data, sliced_by=self.spec.sliced_by)
-
-    def replace(self, rows: DataFrame | Snapshot, marks: Marks | None = None) -> Snapshot:
-        """Make `rows` the whole table."""
+    def draft(
+        self,
+        rows: DataFrame,
+        figures: Mapping[str, str] | None = None,
+        slice_count: int | None = None,
+    ) -> Snapshot:
+        """Write rows in the table's layout without showing them to its readers.
+
+        Unless they are known to fall into only a few slices, they are first shuffled by slice.
+        That gives few files per slice, and still spreads a very large slice over many tasks.
+        """
+        fitted, sliced_by = conform(rows, self.spec.columns), self.spec.sliced_by
+        if sliced_by and (slice_count is None or slice_count > FEW_SLICES):
+            fitted = fitted.hint("rebalance", sliced_by)
+        return snapshot(fitted, figures, under=self._data, sliced_by=sliced_by)
+
+    def replace(
+        self,
+        rows: DataFrame | Snapshot,
+        marks: Marks | None = None,
+        *,
+        only: Iterable[Any] | None = None,
+    ) -> Snapshot:
+        """Make `rows`, or `only` some of their slices, the whole table."""
         written, folders = self._write(rows)
-        self._publish(folders, marks)
+        self._publish(self._within(folders, only), marks)
         return written
 
     def append(self, rows: DataFrame | Snapshot, marks: Marks | None = None) -> Snapshot:
@@ -132,7 +147,7 @@ class Table:
     ) -> Snapshot:
         """Make `rows` the content of exactly these slices; one that gets no rows ends up empty."""
         replaced = self._slice_names(slices)
-        written, folders = self._write(rows)
+        written, folders = self._write(rows, len(replaced))
         if strays := sorted(set(map(_slice_in, folders)) - replaced):
             raise ValueError(f"{self.spec} got rows outside the slices to replace: {strays}")
         kept = [folder for folder in self.current().folders if _slice_in(folder) not in replaced]
@@ -153,8 +168,10 @@ class Table:
         latest = self.current()
         self._store(Version(latest.number + 1, latest.columns))
 
-    def _write(self, rows: DataFrame | Snapshot) -> tuple[Snapshot, list[str]]:
-        written = rows if isinstance(rows, Snapshot) else self.draft(rows)
+    def _write(
+        self, rows: DataFrame | Snapshot, slice_count: int | None = None
+    ) -> tuple[Snapshot, list[str]]:
+        written = rows if isinstance(rows, Snapshot) else self.draft(rows, None, slice_count)
         parent, _, name = written.folder.rpartition("/")
         if parent != self._data:
             raise ValueError(f"{written.folder} is not a draft of {self.spec}")
@@ -174,6 +191,12 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self._versions}/{number:010d}.json"
 
+    def _within(self, folders: list[str], slices: Iterable[Any] | None) -> list[str]:
+        if slices is None:
+            return folders
+        wanted = self._slice_names(slices)
+        return [folder for folder in folders if _slice_in(folder) in wanted]
+
     def _slice_names(self, slices: Iterable[Any]) -> set[str]:
         if not self.spec.sliced_by:
             raise ValueError(f"{self.spec} is not sliced")
