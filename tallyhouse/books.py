@@ -103,7 +103,17 @@ class StoredBooks(Books):
         return self._warehouse.table(schemas.BALANCE_MART).read([period.eve])
 
 
-class ExtractBooks(Books):
+class DerivedBooks(Books):
+    """Books that keep no marts, and compute them from the detail tables when asked."""
+
+    def turnover(self, period: Period) -> DataFrame:
+        return account_turnover(self.postings, self.accounts, self.rates, period)
+
+    def opening(self, period: Period) -> DataFrame:
+        return opening_balances(self.snapshots, self.rates, period.eve)
+
+
+class ExtractBooks(DerivedBooks):
     """The books derived on the fly from Parquet extracts of the feeds, by the loads' own rules.
 
     `delivered_by` turns the clock back: it gives the last load date to use of each named feed.
@@ -121,9 +131,3 @@ class ExtractBooks(Books):
         if feed in self._delivered_by:
             raw = raw.where(f"load_date <= {literal(self._delivered_by[feed])}")
         return loaded_rows(raw, feed)
-
-    def turnover(self, period: Period) -> DataFrame:
-        return account_turnover(self.postings, self.accounts, self.rates, period)
-
-    def opening(self, period: Period) -> DataFrame:
-        return opening_balances(self.snapshots, self.rates, period.eve)

@@ -23,6 +23,12 @@ class BalanceSources(NamedTuple):
     daily_sums: DataFrame
     currency_names: DataFrame
 
+    @classmethod
+    def stored(cls, warehouse: Warehouse) -> BalanceSources:
+        """The sources as a warehouse holds them now."""
+        tables = (schemas.BRANCH_ACCOUNTS, schemas.DAILY_SUMS, schemas.CURRENCY_NAMES)
+        return cls(*(warehouse.table(table).read() for table in tables))
+
     @classmethod
     def from_extracts(cls, spark: SparkSession, folder: str) -> BalanceSources:
         """The sources in a folder of Parquet extracts; the last currency delivery gives names."""

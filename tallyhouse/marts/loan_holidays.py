@@ -31,6 +31,11 @@ class LoanSources(NamedTuple):
         """All deliveries of the sources, from a folder of Parquet extracts."""
         return cls(*(read_extract(spark, folder, table) for table in SOURCE_TABLES))
 
+    @classmethod
+    def stored(cls, warehouse: Warehouse) -> LoanSources:
+        """The sources as a warehouse holds them now."""
+        return cls(*(warehouse.table(table).read() for table in SOURCE_TABLES))
+
     def by_name(self) -> dict[str, DataFrame]:
         """The sources under their table names."""
         return {table.name: rows for table, rows in zip(SOURCE_TABLES, self)}

@@ -12,10 +12,10 @@ from tallyhouse.functions import named, quoted
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Exactly these columns, in this order and with these types; absent ones are null."""
-    present = set(rows.columns)
+    present = {name.lower(): quoted(name) for name in rows.columns}
     return rows.selectExpr(
         *(
-            f"CAST({quoted(name) if name in present else 'NULL'} AS {sql_type}) AS {quoted(name)}"
+            f"CAST({present.get(name.lower(), 'NULL')} AS {sql_type}) AS {quoted(name)}"
             for name, sql_type in columns.items()
         )
     )
@@ -41,8 +41,8 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     return untouched.unionByName(incoming).select(*stored.columns)
 
 
-def count_changes(before: DataFrame, after: DataFrame, by: str) -> DataFrame:
-    """Compare two states of a table as multisets of rows, for each value of `by`.
+def count_changes(before: DataFrame, after: DataFrame, *by: str) -> DataFrame:
+    """Compare two states of a table as multisets of rows, in all or grouped `by` columns.
 
     Gives `rows_before`, `rows_after`, `rows_added` and `rows_removed`. Equal rows are counted
     rather than joined, so copies pair off one to one however many there are.
@@ -53,7 +53,7 @@ def count_changes(before: DataFrame, after: DataFrame, by: str) -> DataFrame:
     per_row = tagged.groupBy(*before.columns).agg(
         *named(_before="count_if(_old)", _after="count_if(NOT _old)")
     )
-    return per_row.groupBy(by).agg(
+    return per_row.groupBy(*by).agg(
         *named(
             rows_before="sum(_before)",
             rows_after="sum(_after)",

@@ -23,8 +23,7 @@ SECOND_MART = replace(schemas.LOAN_HOLIDAY_MART, name=f"{schemas.LOAN_HOLIDAY_MA
 
 def stored_sources(warehouse: Warehouse, holidays: DataFrame) -> LoanSources:
     """The deals and products as stored now. Holidays belong to another system and are given."""
-    deals, products = warehouse.table(schemas.DEALS), warehouse.table(schemas.PRODUCTS)
-    return LoanSources(deals.read(), holidays, products.read())
+    return LoanSources.stored(warehouse)._replace(holidays=holidays)
 
 
 def append_sources(warehouse: Warehouse, deals: DataFrame, products: DataFrame) -> None:

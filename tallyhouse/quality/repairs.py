@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from tallyhouse import schemas
 from tallyhouse.marts.conversion import ACCOUNT_VERSIONS
 from tallyhouse.operators.dedupe import keep_first
+from tallyhouse.operators.merge import count_changes
 from tallyhouse.operators.validity import flatten_history
 from tallyhouse.quality.continuity import repair_openings, unrepairable_openings
-from tallyhouse.schemas import KEY, TableSpec
+from tallyhouse.schemas import FLAG, KEY, TableSpec
 from tallyhouse.sources.scratch import Snapshot
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 REPAIRED_SUMS = replace(
-    schemas.DAILY_SUMS, columns={**schemas.DAILY_SUMS.columns, "repaired": "boolean"}
+    schemas.DAILY_SUMS, columns={**schemas.DAILY_SUMS.columns, "repaired": FLAG}
 )
 UNREPAIRABLE_SUMS = replace(schemas.DAILY_SUMS, layer="quarantine")
 ACCOUNT_HISTORY = TableSpec(
@@ -42,6 +43,11 @@ class Repair:
         """The rows that the table will hold if the repair is kept."""
         return self.draft.rows
 
+    def changes(self) -> DataFrame:
+        """How many rows there are before and after, and how many are added and removed."""
+        compared = [name for name in self.before.columns if name != "repaired"]
+        return count_changes(self.before.select(*compared), self.after.select(*compared))
+
     def keep(self) -> DataFrame:
         """Make the repaired rows the table, and return it."""
         started = self.warehouse.now()

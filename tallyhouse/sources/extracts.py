@@ -33,6 +33,14 @@ def read_extract(spark: SparkSession, folder: str, table: TableSpec) -> DataFram
     return spark.read.schema(ddl(extract_columns(table))).parquet(f"{folder}/{table.name}.parquet")
 
 
+def stream_extracts(
+    spark: SparkSession, folder: str, table: TableSpec, files_per_batch: int
+) -> DataFrame:
+    """The Parquet files that arrive in `folder`, laid out like the table's extract, as a stream."""
+    reader = spark.readStream.schema(ddl(extract_columns(table)))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
 def load_dates(extract: DataFrame) -> list[date]:
     """The days on which a feed was delivered, in order."""
     return sorted(row[0] for row in extract.select("load_date").distinct().collect())

@@ -24,6 +24,9 @@ class Files:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        if self._system.getUri().getScheme() == "file":
+            # Without checksum side files, which make a file unreadable once someone edits it.
+            self._system = self._system.getRawFileSystem()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""

@@ -19,6 +19,7 @@ from tallyhouse.functions import named, quoted
 from tallyhouse.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+WRITE = "write"
 
 
 @cache
@@ -64,7 +65,8 @@ class Snapshot:
     def rows(self) -> DataFrame:
         """The written rows. The planner knows their true size, unlike that of a checkpoint."""
         stored = self.spark.read.schema(self.schema).parquet(self.folder)
-        return stored.selectExpr(*map(quoted, self.schema.names))
+        in_order = stored.columns == self.schema.names
+        return stored if in_order else stored.selectExpr(*map(quoted, self.schema.names))
 
     @property
     def row_count(self) -> int:
@@ -89,7 +91,7 @@ def snapshot(
     second pass and describe exactly the rows written.
     """
     spark = rows.sparkSession
-    folder = f"{under or shared_folder(spark)}/write={uuid4().hex}"
+    folder = f"{under or shared_folder(spark)}/{WRITE}={uuid4().hex}"
     observation = Observation()
     observed = rows.observe(observation, *named(row_count="count(*)", **(figures or {})))
     observed.write.parquet(folder, partitionBy=sliced_by)

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import quoted
 from tallyhouse.operators.merge import conform, upsert
-from tallyhouse.schemas import TableSpec, ddl
+from tallyhouse.schemas import TEXT, TableSpec, ddl
 from tallyhouse.session import summary_frame
 from tallyhouse.sources.files import Files
-from tallyhouse.sources.scratch import Snapshot, snapshot
+from tallyhouse.sources.scratch import WRITE, Snapshot, snapshot
 
 Marks = Mapping[str, Any]
 
@@ -34,6 +34,7 @@ class Version:
 
     number: int
     columns: Mapping[str, str]
+    sliced_by: str | None
     folders: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
 
@@ -51,7 +52,7 @@ class Table:
         self._files = Files(spark, folder)
         self._data = f"{folder}/data"
         self._versions = f"{folder}/versions"
-        self._seen = Version(0, dict(spec.columns))
+        self._seen = Version(0, dict(spec.columns), spec.sliced_by)
 
     def current(self) -> Version:
         """The latest version; its number is 0 while the table does not exist."""
@@ -79,11 +80,12 @@ class Table:
         folders = self._within(version.folders, slices)
         if not folders:
             return summary_frame(self.spark, [], ddl(version.columns))
-        reader = self.spark.read.schema(ddl(version.columns))
-        if self.spec.sliced_by:
-            reader = reader.schema(f"{ddl(version.columns)}, write string")
-            reader = reader.option("basePath", self._data)
-        stored = reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
+        paths = [f"{self._data}/{folder}" for folder in folders]
+        if not version.sliced_by:
+            return self.spark.read.schema(ddl(version.columns)).parquet(*paths)
+        # Spark takes the folder of each write for one more partition level.
+        reader = self.spark.read.schema(ddl({**version.columns, WRITE: TEXT}))
+        stored = reader.option("basePath", self._data).parquet(*paths)
         return stored.selectExpr(*map(quoted, version.columns))
 
     def slices_of(self, rows: DataFrame) -> list[Any]:
@@ -166,7 +168,7 @@ class Table:
     def truncate(self) -> None:
         """Empty the table and forget what was loaded into it, keeping its columns."""
         latest = self.current()
-        self._store(Version(latest.number + 1, latest.columns))
+        self._store(Version(latest.number + 1, latest.columns, latest.sliced_by))
 
     def _write(
         self, rows: DataFrame | Snapshot, slice_count: int | None = None
@@ -180,9 +182,9 @@ class Table:
         return written, [f"{name}/{entry.name}" for entry in self._files.entries(written.folder)]
 
     def _publish(self, folders: list[str], marks: Marks | None) -> None:
-        latest = self.current()
-        all_marks = {**latest.marks, **(marks or {})}
-        self._store(Version(latest.number + 1, dict(self.spec.columns), folders, all_marks))
+        latest, spec = self.current(), self.spec
+        noted = {**latest.marks, **(marks or {})}
+        self._store(Version(latest.number + 1, dict(spec.columns), spec.sliced_by, folders, noted))
 
     def _store(self, version: Version) -> None:
         self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.schemas import COUNT, DATE, TEXT, TableSpec
+from tallyhouse.sources.files import Files
 from tallyhouse.sources.journal import Clock, Journal, utc_now
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Table
@@ -41,6 +42,25 @@ class Warehouse:
         """The table described by `spec`. It reads as empty until something is written."""
         return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec)
 
+    def open(self, name: str) -> Table:
+        """The existing table `layer.name`, with the columns that it was stored with."""
+        layer, _, table = name.partition(".")
+        stored = self.table(TableSpec(layer, table, {})).current()
+        if stored.number == 0:
+            raise LookupError(f"there is no table {name} in {self.root}")
+        return self.table(TableSpec(layer, table, stored.columns, sliced_by=stored.sliced_by))
+
+    def table_names(self) -> list[str]:
+        """All existing tables but the two logs, as `layer.name`."""
+        files = Files(self.spark, self.root)
+        specs = (
+            TableSpec(layer.name, table.name, {})
+            for layer in files.entries(self.root)
+            for table in files.entries(f"{self.root}/{layer.name}")
+            if table.is_folder
+        )
+        return [str(spec) for spec in specs if self.table(spec).current().number]
+
     def create_tables(
         self, specs: Iterable[TableSpec] = schemas.DETAIL_TABLES + schemas.MART_TABLES
     ) -> None:

@@ -15,7 +15,7 @@ from tallyhouse.functions.money import TOTAL, as_total, net, sum_total
 from tallyhouse.loads.feeds import POSTINGS
 from tallyhouse.loads.screening import loaded_rows, rejected_rows, screen, valid_rows
 from tallyhouse.marts.turnover import account_turnover, posting_legs
-from tallyhouse.schemas import COUNT, DATE, INT, KEY, TableSpec
+from tallyhouse.schemas import COUNT, DATE, FLAG, INT, KEY, TableSpec
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import Batch, bucket_of, start_stream
@@ -39,7 +39,7 @@ LIVE_BALANCES = TableSpec(
         "balance_out": TOTAL,
         "leg_count": COUNT,
         "last_oper_date": DATE,
-        "is_active": "boolean",
+        "is_active": FLAG,
         "bucket": INT,
     },
     key=("account_rk",),
