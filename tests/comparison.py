@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each table of the folder as a view."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""})
     for table in Path(data_dir).glob("*.parquet"):
         files = f"{table}/*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
