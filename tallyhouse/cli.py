@@ -248,6 +248,13 @@ def show(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.open(args.name).read()
 
 
+@command("name")
+def compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Rewrite table `layer.name` into few files, after many small appends."""
+    table = warehouse.open(args.name)
+    table.replace(table.read())
+
+
 @command()
 def unused_folders(warehouse: Warehouse, args: Namespace) -> None:
     """List the data folders that no table uses any more. Nothing is deleted."""

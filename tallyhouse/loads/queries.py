@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions import named
 from tallyhouse.loads import feeds
 from tallyhouse.loads.audit import stage_with_audit
-from tallyhouse.loads.screening import change_history
+from tallyhouse.loads.feeds import Feed
+from tallyhouse.loads.screening import change_history, rejected_rows, screen
+from tallyhouse.operators.merge import union_all
 from tallyhouse.loads.strict import load_strictly
 from tallyhouse.session import concurrently
 from tallyhouse.sources.extracts import read_extract
@@ -35,3 +38,14 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each balance delivery inserted or changed, with the values before and after."""
     return change_history(read_extract(spark, data_dir, feeds.BALANCES.table), feeds.BALANCES)
+
+
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each delivery the load quarantines, by reason, to take up with the sender."""
+
+    def reasons(feed: Feed) -> DataFrame:
+        rejected = rejected_rows(screen(read_extract(spark, data_dir, feed.table), feed), feed)
+        return rejected.selectExpr(f"'{feed.name}' AS table_name", "load_date", "reason")
+
+    rejected = union_all(map(reasons, feeds.BANK_FEEDS))
+    return rejected.groupBy(*rejected.columns).agg(*named(row_count="count(*)"))

@@ -60,32 +60,39 @@ def is_dropped(raw: DataFrame, feed: Feed) -> str:
 
 
 def screen(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Parse and judge every row.
+    """Parse and check every row.
 
     Each column appears typed, null if unreadable, and as `written`. `dropped` marks the rows to
     leave out, and `reason` names the first rule that any other row breaks.
     """
     types = dict(raw.dtypes)
-    as_written = raw.selectExpr(
+    values = {name: empty_as_null(name, types[name]) for name in feed.columns}
+    parsed = raw.selectExpr(
         "load_date",
-        *(f"{empty_as_null(name, types[name])} AS {written(name)}" for name in feed.columns),
+        *(f"{value} AS {written(name)}" for name, value in values.items()),
+        *(f"{_typed(value, feed.columns[name], feed)} AS {name}" for name, value in values.items()),
         MALFORMED if MALFORMED in types else f"CAST(NULL AS string) AS {MALFORMED}",
         f"{is_dropped(raw, feed)} AS dropped",
     )
-    parsed = as_written.selectExpr(
-        "*", *(f"{_typed(name, kind, feed)} AS {name}" for name, kind in feed.columns.items())
-    )
     cases = " ".join(f"WHEN {r.broken} THEN '{r.name}: {r.column}'" for r in rules(feed))
     malformed = f"WHEN {MALFORMED} IS NOT NULL THEN '{MALFORMED}'"
-    return parsed.selectExpr("*", f"CASE WHEN dropped THEN NULL {malformed} {cases} END AS reason")
+    reason = f"CASE WHEN dropped THEN NULL {malformed} {cases} END"
+    return parsed.selectExpr("*", f"{_once(reason)} AS reason")
+
+
+def _typed(value: str, sql_type: str, feed: Feed) -> str:
+    if sql_type == DATE:
+        return _once(parse_date(value, feed.date_mask))
+    return f"try_cast({value} AS {sql_type})"
 
 
-def _typed(column: str, sql_type: str, feed: Feed) -> str:
-    if sql_type != DATE:
-        return f"try_cast({written(column)} AS {sql_type})"
-    # The optimiser would copy a plain expression into every later filter on the date, parsing
-    # each value four or five times. It leaves a generator where it is.
-    return f"explode(array({parse_date(written(column), feed.date_mask)}))"
+def _once(expression: str) -> str:
+    """Have a costly expression evaluated once per row.
+
+    The optimiser copies a plain expression into every later filter on its result, which would
+    parse each date four or five times. It leaves a generator where it is.
+    """
+    return f"explode(array({expression}))"
 
 
 def valid_rows(screened: DataFrame, feed: Feed) -> DataFrame:

@@ -1 +1 @@
-SELECT * EXCLUDE (load_date, outcome) FROM $judged_postings WHERE outcome = 'stored'
+SELECT * EXCLUDE (load_date, outcome) FROM $screened_postings WHERE outcome = 'stored'

@@ -1,4 +1,4 @@
-WITH applied AS (SELECT DISTINCT * FROM $judged_balances WHERE outcome = 'stored')
+WITH applied AS (SELECT DISTINCT * FROM $screened_balances WHERE outcome = 'stored')
 SELECT load_date, on_date, account_rk,
     CASE WHEN row_number() OVER w = 1 THEN 'insert' ELSE 'update' END AS change_type,
     lag(currency_rk) OVER w AS old_currency_rk, lag(balance_out) OVER w AS old_balance_out,

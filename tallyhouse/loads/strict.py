@@ -17,7 +17,7 @@ VERDICT_COLUMNS = (
 )
 
 
-def judge_deliveries(screened: DataFrame, feed: Feed) -> DataFrame:
+def assess_deliveries(screened: DataFrame, feed: Feed) -> DataFrame:
     """One row per delivery: its faults, and whether it has none. Even a copied row is a fault."""
     per_key = screened.groupBy("load_date", *feed.key).agg(
         *named(read="count(*)", left_out="count_if(dropped)", bad="count(reason)")
@@ -46,7 +46,7 @@ def load_strictly(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame
     screened = screen(raw, feed)
     rows_stored = table.read().count()
     report = []
-    for verdict in sorted(judge_deliveries(screened, feed).collect()):
+    for verdict in sorted(assess_deliveries(screened, feed).collect()):
         started = warehouse.now()
         if verdict.accepted:
             delivery = screened.where(f"load_date = {literal(verdict.load_date)}")

@@ -1,11 +1,13 @@
 """Graph algorithms as repeated joins. A graph is a DataFrame of links from `src` to `dst`.
 
-Every step is written to the shared folder, so a lost executor costs at most that step, and plans
-do not grow from one step to the next. Only single figures reach the coordinating process.
+Progress is written to the shared folder, so a lost executor costs only the steps since the last
+write, and plans do not keep growing. Only single figures reach the coordinating process.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,9 +15,11 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions import named
 from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.skew import join_splittable
+from tallyhouse.session import summary_frame
 from tallyhouse.sources.scratch import snapshot
 
 LINKS_PER_SHARD = 500_000
+ITERATIONS_PER_WRITE = 5
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -65,67 +69,111 @@ def connected_components(links: DataFrame) -> DataFrame:
     return join_splittable(members, components, ["label"]).drop("label")
 
 
+def _transfers(
+    weighted: DataFrame, members: DataFrame, damping: float, total: int, pool_shards: int
+) -> DataFrame:
+    """The `share` of its rank that each sender gives each receiver in one iteration.
+
+    What every node gets alike comes from one extra member, the pool, whose key is null. Whoever
+    gives to a dead end also gives the pool what that dead end will spread in the next iteration.
+    So an iteration needs no total over all nodes, and several can run as one query.
+    """
+    senders = members.select("node", "out_links", "shards")
+    receivers = members.selectExpr("node", "shards AS dst_shards")
+    direct = join_splittable(
+        join_splittable(weighted, senders, {"node": "src"}), receivers, {"node": "dst"}
+    ).selectExpr("src", "shards", "dst", "dst_shards", f"{damping}D * weight / out_links AS share")
+    from_pool = receivers.selectExpr(
+        f"{pool_shards} AS shards", "node AS dst", "dst_shards", "if(node IS NULL, 0D, 1D) AS share"
+    )
+    to_node = "struct(dst, dst_shards, share)"
+    spread = f"share * {damping}D / {total}"
+    to_pool = f"struct(NULL AS dst, {pool_shards} AS dst_shards, {spread} AS share)"
+    return union_all([direct, from_pool]).selectExpr(
+        "src",
+        "pmod(hash(dst), shards) AS shard",
+        f"inline(if(dst_shards > 0, array({to_node}), array({to_node}, {to_pool})))",
+    )
+
+
+def _degrees(weighted: DataFrame, links_per_shard: int) -> DataFrame:
+    """Each node's links, and the number of `shards` that its distinct outgoing links fill."""
+    ends = weighted.selectExpr("*", "explode(array(true, false)) AS leaves")
+    return ends.groupBy(*named(node="if(leaves, src, dst)")).agg(
+        *named(
+            out_links="sum(if(leaves, weight, 0))",
+            in_links="sum(if(leaves, 0, weight))",
+            shards=f"CAST(ceil(count_if(leaves) / {links_per_shard}) AS int)",
+        )
+    )
+
+
+def _repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply `step` so many times, storing the state after every few and after the last."""
+    stored = None
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % ITERATIONS_PER_WRITE == 0 or done == times:
+            previous, stored = stored, snapshot(state)
+            state = stored.rows
+            if previous:
+                previous.discard()
+    return state
+
+
 def page_rank(
     links: DataFrame, damping: float, iterations: int, links_per_shard: int = LINKS_PER_SHARD
 ) -> DataFrame:
     """Each `node` with its `rank`, `out_links` and `in_links`. Repeated links count.
 
-    Ranks start equal, and a node without outgoing links spreads its rank over all nodes. The
-    links are weighted and partitioned once, so that each iteration moves only the ranks. A hub's
-    links are split into shards, each of which gets its own copy of the hub's rank.
+    Ranks start equal, and a dead end, a node without outgoing links, spreads its rank over all
+    nodes. The links are weighted and partitioned once, so that each iteration moves only the
+    ranks. A hub's links are split into shards, each of which gets its own copy of the hub's rank.
     """
+    spark = links.sparkSession
     weighted = snapshot(links.groupBy("src", "dst").agg(*named(weight="count(*)")))
-    ends = weighted.rows.select("*", *named(leaves="explode(array(true, false))"))
     nodes = snapshot(
-        ends.groupBy(*named(node="if(leaves, src, dst)")).agg(
-            *named(
-                out_links="sum(if(leaves, weight, 0))",
-                in_links="sum(if(leaves, 0, weight))",
-                shards=f"CAST(ceil(count_if(leaves) / {links_per_shard}) AS int)",
-            )
-        ),
-        {"dead_ends": "count_if(out_links = 0)"},
+        _degrees(weighted.rows, links_per_shard),
+        {"dead_ends": "count_if(shards = 0)", "hubs": "count_if(shards > 1)"},
     )
     total = max(nodes.row_count, 1)
-    senders = nodes.rows.select("node", "out_links", "shards")
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = (
-        join_splittable(weighted.rows, senders, {"node": "src"})
-        .select("dst", *named(node="src", shard="pmod(hash(dst), shards)"), "weight", "out_links")
-        .selectExpr("node", "shard", "dst", "weight / out_links AS share")
-        .repartition(partitions, "node", "shard")
+    pool_shards = math.ceil(total / links_per_shard)
+    members = union_all([nodes.rows, summary_frame(spark, [{"shards": pool_shards}], "shards int")])
+
+    # Wrapped in a struct, the pool's null key joins like any other.
+    key = ["sender", "shard"] if nodes.figures["hubs"] or pool_shards > 1 else ["sender"]
+    useful = max(spark.sparkContext.defaultParallelism, weighted.row_count // links_per_shard)
+    transfers = (
+        _transfers(weighted.rows, members, damping, total, pool_shards)
+        .selectExpr("struct(src AS node) AS sender", "shard", "dst", "dst_shards", "share")
+        .repartition(min(useful, int(spark.conf.get("spark.sql.shuffle.partitions"))), *key)
         .persist()
     )
 
-    latest = None
-    ranks = nodes.rows.select("*", *named(rank=f"1D / {total}"))
-    stranded = nodes.figures["dead_ends"] / total
+    def evenly(rank: float) -> str:
+        """This rank for every node, and for the pool what the dead ends will spread of it."""
+        pooled = rank * damping * nodes.figures["dead_ends"] / total
+        return f"if(sender.node IS NULL, {pooled!r}D, {rank!r}D)"
+
+    def pass_on(ranks: DataFrame) -> DataFrame:
+        copies = ranks.where("shards > 0").selectExpr(
+            "sender", "rank", "explode(sequence(0, shards - 1)) AS shard"
+        )
+        received = f"{evenly((1 - damping) / total)} + sum(rank * share)"
+        return (
+            transfers.join(copies.hint("shuffle_hash"), key)
+            .selectExpr("struct(dst AS node) AS sender", "dst_shards", "rank", "share")
+            .groupBy("sender")
+            .agg(*named(shards="max(dst_shards)", rank=received))
+        )
+
+    equal = members.selectExpr("struct(node) AS sender", "shards", f"{evenly(1 / total)} AS rank")
     try:
-        for _ in range(iterations):
-            copies = ranks.where("shards > 0").select(
-                "node", "rank", *named(shard="explode(sequence(0, shards - 1))")
-            )
-            sent = shares.join(copies, ["node", "shard"]).selectExpr(
-                "dst AS node", "rank * share AS received"
-            )
-            base = (1 - damping + damping * stranded) / total
-            updated = (
-                union_all([nodes.rows, sent])
-                .groupBy("node")
-                .agg(
-                    *named(out_links="max(out_links)", in_links="max(in_links)"),
-                    *named(shards="max(shards)"),
-                    *named(rank=f"{base!r}D + {damping!r}D * coalesce(sum(received), 0D)"),
-                )
-            )
-            written = snapshot(updated, {"stranded": "sum(if(out_links = 0, rank, 0D))"})
-            if latest:
-                latest.discard()
-            latest, ranks, stranded = written, written.rows, written.figures["stranded"] or 0.0
+        final = _repeat(equal, pass_on, iterations)
     finally:
-        shares.unpersist()
+        transfers.unpersist()
     weighted.discard()
-    return ranks.select("node", "rank", "out_links", "in_links")
+    return final.select("sender.node", "rank").join(nodes.rows, "node").drop("shards")
 
 
 def reach_in_time(links: DataFrame, first_steps: DataFrame) -> DataFrame:

@@ -151,3 +151,24 @@ def unconverted_turnover(
             "credit_amount",
         )
     )
+
+
+def turnover_outside_validity(
+    postings: DataFrame, accounts: DataFrame, period: Period
+) -> DataFrame:
+    """Turnover of known accounts on days when no version is valid, which no balance takes in."""
+    lifetimes = accounts.groupBy("account_rk").agg(
+        *named(opened="min(data_actual_date)", closed="max(data_actual_end_date)")
+    )
+    versions = ACCOUNT_VERSIONS.narrow(accounts, "true AS is_valid")
+    stray = join_valid(
+        daily_totals(postings, period), versions, ACCOUNT_VERSIONS, "oper_date", months_of(period)
+    ).where("is_valid IS NULL")
+    timing = """CASE
+        WHEN oper_date < opened THEN 'before_opening'
+        WHEN oper_date > closed THEN 'after_closing'
+        ELSE 'in_gap'
+    END"""
+    return stray.join(lifetimes, "account_rk").select(
+        "oper_date", "account_rk", *named(timing=timing), "debet_amount", "credit_amount"
+    )

@@ -117,6 +117,14 @@ def missing_rate_exposure(spark: SparkSession, data_dir: str, period: Period = M
     return postings.unconverted_turnover(books.postings, books.accounts, books.rates, period)
 
 
+def postings_outside_validity(
+    spark: SparkSession, data_dir: str, period: Period = MONTH
+) -> DataFrame:
+    """Turnover booked before an account opened, after it closed or between its versions."""
+    books = ExtractBooks(spark, data_dir)
+    return postings.turnover_outside_validity(books.postings, books.accounts, period)
+
+
 def effective_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effective periods present in the loan-holiday mart and in each of its sources."""
     return loan_sources.period_profile(LoanSources.from_extracts(spark, data_dir))

@@ -34,6 +34,13 @@ def f101_balance_check(spark: SparkSession, data_dir: str, period: Period = MONT
     return trial_balance.unbalanced_accounts(ExtractBooks(spark, data_dir).account_totals(period))
 
 
+def f101_legacy_omissions(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+    """Which accounts Form 101 counts and its legacy version does not, and why."""
+    books = ExtractBooks(spark, data_dir)
+    opening = books.opening(period)
+    return trial_balance.legacy_omissions(opening, books.accounts, books.chart, period)
+
+
 def top_accounts_by_ledger(
     spark: SparkSession, data_dir: str, period: Period = MONTH, count: int = 10
 ) -> DataFrame:

@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import named
-from tallyhouse.functions.accounts import first_order_account, is_active, ledger_account, signed
+from tallyhouse.functions.accounts import (
+    first_order_account,
+    is_active,
+    is_rouble,
+    ledger_account,
+    signed,
+)
 from tallyhouse.functions.dates import Period, months_of
 from tallyhouse.functions.money import as_roubles, converted, rounded, sum_roubles
+from tallyhouse.marts.balances import version_counts
 from tallyhouse.marts.conversion import ACCOUNT_VERSIONS, with_both_rates
+from tallyhouse.marts.form101 import CHART_KEY
 from tallyhouse.operators.ordering import top_per_group
+from tallyhouse.operators.skew import join_splittable
 from tallyhouse.operators.validity import latest_in
 from tallyhouse.schemas import FORM_101_FIGURES, FORM_101_MEASURES
 
@@ -57,6 +66,29 @@ def unbalanced_accounts(account_totals: DataFrame) -> DataFrame:
     ).where("difference <> 0")
 
 
+def legacy_omissions(
+    opening: DataFrame, accounts: DataFrame, chart: DataFrame, period: Period
+) -> DataFrame:
+    """The reported accounts that the legacy Form 101 leaves out, each with the first `reason`."""
+    reported = latest_in(version_counts(accounts), ACCOUNT_VERSIONS, period).select(
+        "*", *named(ledger_account=ledger_account())
+    )
+    opened = opening.selectExpr("account_rk", "balance_out_rub AS balance_in", "true AS opened")
+    charted = chart.selectExpr("ledger_account", "true AS charted").distinct()
+    reason = f"""CASE
+        WHEN NOT {is_rouble()} THEN 'foreign_currency'
+        WHEN version_count > 1 THEN 'several_versions'
+        WHEN NOT ({period.holds("data_actual_date")}) THEN 'opened_earlier'
+        WHEN opened IS NULL THEN 'no_opening_balance'
+        WHEN charted IS NULL THEN 'not_in_chart'
+    END"""
+    return (
+        join_splittable(reported.join(opened, "account_rk", "left"), charted, CHART_KEY)
+        .select("account_rk", "ledger_account", *named(reason=reason), "balance_in")
+        .where("reason IS NOT NULL")
+    )
+
+
 def largest_accounts(
     turnover: DataFrame, accounts: DataFrame, period: Period, count: int
 ) -> DataFrame:

@@ -121,7 +121,10 @@ def _decode(rows: DataFrame, code_page: str) -> DataFrame:
 
 def csv_writer(rows: DataFrame, separator: str = ",") -> DataFrameWriter:
     """A writer of headed UTF-8 files, one per partition, that `read_csv` reads back unchanged."""
-    return rows.write.format("csv").options(
+    # Left to itself, the writer gives small decimals an exponent, as in 1.0E-7.
+    decimals = [name for name, sql_type in rows.dtypes if sql_type.startswith("decimal")]
+    plain = rows.withColumns({name: F.col(quoted(name)).try_cast(TEXT) for name in decimals})
+    return plain.write.format("csv").options(
         header=True,
         sep=separator,
         escape='"',

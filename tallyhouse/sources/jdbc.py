@@ -1,7 +1,7 @@
 """Moving tables to and from relational databases, over connections named in the settings.
 
 Connection `core` is described by the settings `spark.tallyhouse.jdbc.core.<option>`: `url`, and any
-other option of Spark's JDBC source, such as `user`, `password`, `driver` or `numPartitions`.
+other option of Spark's JDBC source, such as `user`, `password` or `numPartitions`.
 """
 
 from __future__ import annotations
@@ -54,11 +54,15 @@ class Connection:
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Recreate the database table with these rows."""
-        self._write(rows, table, "overwrite")
+        self._write(rows, table, "overwrite", rows_kept=0)
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows to the database table."""
-        self._write(rows, table, "append")
+        """Add rows to an existing database table, which nothing else may be writing to."""
+        self._write(rows, table, "append", rows_kept=self.count(table))
+
+    def count(self, table: str) -> int:
+        """The table's number of rows, counted by the database."""
+        return int(self.read(f"(SELECT count(*) AS row_total FROM {table}) counted").first()[0])
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """The table, read in parallel ranges of the number or date column `split_by`.
@@ -75,8 +79,12 @@ class Connection:
             return reader.load()
         return reader.load(partitionColumn=split_by, lowerBound=str(low), upperBound=str(high))
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+    def _write(self, rows: DataFrame, table: str, mode: str, rows_kept: int) -> None:
+        """Each task commits on its own, so one lost just after its commit would write twice."""
         rows.write.format("jdbc").options(**self.options, dbtable=table).mode(mode).save()
+        stored, wanted = self.count(table), rows_kept + rows.count()
+        if stored != wanted:
+            raise RuntimeError(f"{table} has {stored} rows instead of {wanted}; replace it anew")
 
     def _quoted(self, column: str) -> str:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")

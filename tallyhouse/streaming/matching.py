@@ -20,11 +20,12 @@ SEEN_SUMS = TableSpec(
     {
         "account_rk": KEY,
         "effective_date": DATE,
+        "week": DATE,
         "left": f"struct<account_in_sum: {AMOUNT}>",
         "right": f"struct<previous_out_sum: {AMOUNT}>",
         "batch": COUNT,
     },
-    sliced_by="effective_date",
+    sliced_by="week",
 )
 CONTINUITY_ALERTS = TableSpec(
     "dm",
@@ -79,8 +80,10 @@ def raise_continuity_alerts(
         closings = rows.where("account_out_sum IS NOT NULL").selectExpr(
             "account_rk", NEXT_DAY, "struct(account_out_sum AS previous_out_sum) AS right"
         )
+        week = "trunc(effective_date, 'week') AS week"
+        sums = union_all([openings, closings]).selectExpr("*", week)
         breaks = (
-            batch.new_pairs(seen, union_all([openings, closings]), ACCOUNT_DAY)
+            batch.new_pairs(seen, sums, [*ACCOUNT_DAY, "week"])
             .select(*ACCOUNT_DAY, "left.*", "right.*")
             .select("*", *named(difference="account_in_sum - previous_out_sum"))
             .where("difference <> 0")

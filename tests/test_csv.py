@@ -29,6 +29,12 @@ def test_awkward_text_survives_a_round_trip(spark, frame, tmp_path):
     assert bag(read) == bag([*rows, (None, 98), (None, None)])
 
 
+def test_small_decimals_are_written_plainly(frame, tmp_path):
+    rates = frame("rate decimal(14,8)", ("0",), ("0.0000001",))
+    write_report_file(rates, str(tmp_path / "rates.csv"), ["rate"])
+    assert (tmp_path / "rates.csv").read_text() == "rate\n0.00000000\n0.00000010\n"
+
+
 @pytest.mark.parametrize("code_page, text", [(CYRILLIC, "Счёт № 008"), (WESTERN, "Café – 5 €")])
 def test_each_file_is_read_in_its_own_encoding(spark, tmp_path, code_page, text):
     valid_in_both = "é".encode().decode(code_page)

@@ -49,6 +49,12 @@ def test_ranks_with_dead_ends_loops_repeats_and_a_sharded_hub(frame):
     assert +Counter({row.node: row.in_links for row in ranked}) == Counter(d for _, d in links)
 
 
+def test_ranks_without_dead_ends_keep_a_node_that_nothing_links_to(frame):
+    links = [(1, 2), (2, 3), (3, 2)]
+    ranked = page_rank(frame(LINKS, *links), 0.5, 3).select("node", "rank")
+    assert dict(ranked.collect()) == pytest.approx(brute_force_ranks(links, 0.5, 3), rel=1e-12)
+
+
 def test_the_earliest_and_the_shortest_path_may_differ(frame):
     first_steps = frame(DATED_LINKS, (0, 1, jan(2)), (0, 3, jan(20)))
     links = frame(

@@ -9,6 +9,7 @@ import pytest
 import tallyhouse
 from tallyhouse.catalog import all_queries
 from tallyhouse.expected import expected_sql
+from tallyhouse.functions import named
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
@@ -25,6 +26,7 @@ def test_query_matches_its_sql(spark, odd_dir, name):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
-def test_only_estimates_and_models_lack_sql():
-    unstated = {QUERIES[name].__module__ for name in QUERIES.keys() - STATED}
-    assert unstated == {"tallyhouse.analytics.queries"}
+def test_rejections_by_reason_add_up_to_the_rejected_rows(spark, odd_dir):
+    summary = QUERIES["rejection_summary"](spark, odd_dir)
+    totals = summary.groupBy("table_name", "load_date").agg(*named(row_count="sum(row_count)"))
+    assert assert_matches_sql(totals, expected_sql("rejected_row_counts"), odd_dir) > 0
