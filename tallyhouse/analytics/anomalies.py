@@ -34,7 +34,7 @@ def score_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     ).select(
         *schemas.POSTINGS.columns,
         *named(debet_rub=converted("debet_amount", "debet_reduced_cource")),
-        *named(size="asinh(double(debet_rub))", weekday="weekday(oper_date)"),
+        *named(size="sign(debet_rub) * log1p(abs(debet_rub))", weekday="weekday(oper_date)"),
     )
     by_weekday = f"array({', '.join(f'count_if(weekday = {day})' for day in WEEKDAYS)})"
     bank = snapshot(valued, {"mean": "avg(size)", "variance": "var_pop(size)", "days": by_weekday})

@@ -63,7 +63,8 @@ def holiday_propensity(
 ) -> DataFrame:
     """How likely each newer deal is to take a repayment holiday, learnt from the older ones."""
     deals = read_extract(spark, data_dir, schemas.DEALS)
-    return propensity.holiday_scores(deals, read_extract(spark, data_dir, schemas.HOLIDAYS), train_before)
+    holidays = read_extract(spark, data_dir, schemas.HOLIDAYS)
+    return propensity.holiday_scores(deals, holidays, train_before)
 
 
 def balance_forecast(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
@@ -263,19 +263,12 @@ def unused_folders(warehouse: Warehouse, args: Namespace) -> None:
             print(folder)
 
 
-@command()
-def queries(warehouse: Warehouse, args: Namespace) -> None:
-    """List the ready-made queries."""
-    for name, function in all_queries().items():
-        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
-
-
 @command("name", "extracts", "parameters")
 def query(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of extracts."""
     function = all_queries().get(args.name)
     if function is None:
-        raise SystemExit(f"there is no query {args.name}; `queries` lists them")
+        raise SystemExit(f"there is no query {args.name}; `query --help` lists them")
     accepted = dict(list(inspect.signature(function).parameters.items())[2:])
     given = dict(parameter.partition("=")[::2] for parameter in args.parameters)
     if not given.keys() <= accepted.keys():
@@ -300,10 +293,16 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for function, arguments in COMMANDS.items():
         name, text = function.__name__.replace("_", "-"), inspect.getdoc(function)
-        subparser = commands.add_parser(name, help=text, description=text)
+        subparser = commands.add_parser(
+            name, help=text, description=text, formatter_class=RawDescriptionHelpFormatter
+        )
         subparser.set_defaults(run=function)
         for argument in arguments:
             subparser.add_argument(argument, **ARGUMENTS[argument])
+    commands.choices["query"].epilog = "\n".join(
+        f"{name}: {inspect.getdoc(function).splitlines()[0]}"
+        for name, function in all_queries().items()
+    )
     return parser
 
 
@@ -311,7 +310,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, and write or preview its result if it has one."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if not args.warehouse and args.run not in (query, queries):
+    if not args.warehouse and args.run is not query:
         parser.error("this command needs --warehouse")
     spark = spark or build_session(args.master)
     warehouse = Warehouse(spark, args.warehouse) if args.warehouse else Warehouse.scratch(spark)

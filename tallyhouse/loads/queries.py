@@ -41,7 +41,7 @@ def upsert_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each delivery the load quarantines, by reason, to take up with the sender."""
+    """How many rows of each delivery are quarantined and why, to take up with the sender."""
 
     def reasons(feed: Feed) -> DataFrame:
         rejected = rejected_rows(screen(read_extract(spark, data_dir, feed.table), feed), feed)

@@ -1,9 +1,11 @@
 -- Every delivered account version, with what the load does to it.
 WITH parsed AS (
     SELECT *,
-        CASE WHEN regexp_full_match(data_actual_date, '\d{4}-\d\d-\d\d') AND data_actual_date NOT LIKE '0000%'
+        CASE WHEN regexp_full_match(data_actual_date, '\d{4}-\d\d-\d\d')
+            AND data_actual_date NOT LIKE '0000%'
              THEN try_strptime(data_actual_date, '%Y-%m-%d')::DATE END AS starts,
-        CASE WHEN regexp_full_match(data_actual_end_date, '\d{4}-\d\d-\d\d') AND data_actual_end_date NOT LIKE '0000%'
+        CASE WHEN regexp_full_match(data_actual_end_date, '\d{4}-\d\d-\d\d')
+            AND data_actual_end_date NOT LIKE '0000%'
              THEN try_strptime(data_actual_end_date, '%Y-%m-%d')::DATE END AS ends,
         (data_actual_date <> '' AND data_actual_end_date <> '' AND account_number <> ''
          AND char_type <> '' AND currency_code <> '' AND account_rk IS NOT NULL

@@ -22,6 +22,7 @@ SELECT load_date, attributes.*, starts AS start_date, ends AS end_date,
     CASE WHEN dropped THEN 'dropped'
          WHEN NOT sound THEN 'rejected'
          WHEN count(DISTINCT (ends, attributes))
-              OVER (PARTITION BY sound, load_date, starts, parsed.ledger_account) > 1 THEN 'rejected'
+              OVER (PARTITION BY sound, load_date, starts, parsed.ledger_account) > 1
+                  THEN 'rejected'
          ELSE 'stored' END AS outcome
 FROM parsed

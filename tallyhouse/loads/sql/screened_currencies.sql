@@ -2,9 +2,11 @@
 WITH parsed AS (
     SELECT load_date, currency_rk, nullif(currency_code, '') AS code,
         nullif(code_iso_char, '') AS letters,
-        CASE WHEN regexp_full_match(data_actual_date, '\d{4}-\d\d-\d\d') AND data_actual_date NOT LIKE '0000%'
+        CASE WHEN regexp_full_match(data_actual_date, '\d{4}-\d\d-\d\d')
+            AND data_actual_date NOT LIKE '0000%'
              THEN try_strptime(data_actual_date, '%Y-%m-%d')::DATE END AS starts,
-        CASE WHEN regexp_full_match(data_actual_end_date, '\d{4}-\d\d-\d\d') AND data_actual_end_date NOT LIKE '0000%'
+        CASE WHEN regexp_full_match(data_actual_end_date, '\d{4}-\d\d-\d\d')
+            AND data_actual_end_date NOT LIKE '0000%'
              THEN try_strptime(data_actual_end_date, '%Y-%m-%d')::DATE END AS ends,
         currency_rk IS NULL OR coalesce(data_actual_date, '') = '' AS dropped,
         (dropped OR starts IS NULL OR (data_actual_end_date <> '' AND ends IS NULL)

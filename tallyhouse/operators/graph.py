@@ -25,8 +25,9 @@ ITERATIONS_PER_WRITE = 5
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the node in `column` by its label, where it has one."""
     lookup = labels.selectExpr("node", "label AS _label")
+    relabelled = f"coalesce(_label, {column}) AS {column}"
     return join_splittable(rows, lookup, {"node": column}).selectExpr(
-        *(f"coalesce(_label, {name}) AS {name}" if name == column else name for name in rows.columns)
+        *(relabelled if name == column else name for name in rows.columns)
     )
 
 

@@ -48,14 +48,14 @@ def reload_beside(
     after = completed.by_name()
     after[MART_NAME] = rebuild_loan_holiday_mart(warehouse, completed, SECOND_MART)
 
-    every_row = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", f"{state is after} AS reloaded")
-        for state in (before, after)
+    counts = union_all(
+        rows.selectExpr(f"'{name}' AS table_name", f"count(*) AS {column}")
+        for column, state in {"rows_before": before, "rows_after": after}.items()
         for name, rows in state.items()
     )
     return (
-        every_row.groupBy("table_name")
-        .agg(*named(rows_before="count_if(NOT reloaded)", rows_after="count_if(reloaded)"))
+        counts.groupBy("table_name")
+        .agg(*named(rows_before="max(rows_before)", rows_after="max(rows_after)"))
         .select("*", *named(rows_added="rows_after - rows_before"))
     )
 

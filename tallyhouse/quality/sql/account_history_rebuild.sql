@@ -8,7 +8,8 @@ described AS (
     SELECT p.*, account_number, char_type, currency_rk, currency_code
     FROM pieces p JOIN $stored_accounts a ON a.account_rk = p.account_rk
         AND starts BETWEEN data_actual_date AND data_actual_end_date
-    QUALIFY row_number() OVER (PARTITION BY p.account_rk, starts ORDER BY data_actual_date DESC) = 1),
+    QUALIFY row_number()
+        OVER (PARTITION BY p.account_rk, starts ORDER BY data_actual_date DESC) = 1),
 marked AS (
     SELECT *, lag(ends) OVER (
         PARTITION BY account_rk, account_number, char_type, currency_rk, currency_code

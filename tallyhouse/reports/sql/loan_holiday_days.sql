@@ -7,6 +7,7 @@ days AS (
     FROM (SELECT *, unnest(generate_series(0, ends - starts)) AS step FROM holidays) GROUP BY 1, 2)
 SELECT deal_rk, count(*)::INTEGER AS holiday_days,
     (count(*) FILTER (previous IS DISTINCT FROM day - 1))::INTEGER AS spell_count,
-    min(day) AS first_date, max(day) AS last_date, greatest(max(overrun), 0)::INTEGER AS overrun_days
+    min(day) AS first_date, max(day) AS last_date,
+        greatest(max(overrun), 0)::INTEGER AS overrun_days
 FROM (SELECT *, lag(day) OVER (PARTITION BY deal_rk ORDER BY day) AS previous FROM days)
 GROUP BY deal_rk

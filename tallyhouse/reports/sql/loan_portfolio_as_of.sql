@@ -1,13 +1,15 @@
 WITH deals AS (
     FROM rd_deal_info
-    WHERE deal_rk IS NOT NULL AND DATE '2023-07-31' BETWEEN effective_from_date AND effective_to_date
+    WHERE deal_rk IS NOT NULL
+        AND DATE '2023-07-31' BETWEEN effective_from_date AND effective_to_date
     QUALIFY row_number() OVER (
         PARTITION BY deal_rk
         ORDER BY effective_from_date DESC, load_date DESC, deal_sum DESC NULLS LAST,
             client_rk DESC NULLS LAST, product_rk DESC NULLS LAST) = 1),
 clients AS (
     FROM dm_client WHERE DATE '2023-07-31' BETWEEN effective_from_date AND effective_to_date
-    QUALIFY row_number() OVER (PARTITION BY client_rk ORDER BY effective_from_date DESC, row_no) = 1),
+    QUALIFY row_number()
+        OVER (PARTITION BY client_rk ORDER BY effective_from_date DESC, row_no) = 1),
 products AS (
     FROM rd_product_info WHERE DATE '2023-07-31' BETWEEN effective_from_date AND effective_to_date
     QUALIFY row_number() OVER (

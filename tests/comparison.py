@@ -34,7 +34,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     def types(table: str) -> dict[str, str]:
         return {row[0]: row[1] for row in connection.execute(f"DESCRIBE {table}").fetchall()}
 
-    assert types("actual") == types("wanted"), set(types("actual").items() ^ types("wanted").items())
+    differing = types("actual").items() ^ types("wanted").items()
+    assert not differing, f"columns differ: {sorted(differing)}"
     inexact = [name for name, kind in types("actual").items() if kind == "DOUBLE"]
     exact = ", ".join(f'"{name}"' for name in result.columns if name not in inexact)
 

@@ -10,11 +10,18 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-ODD_DAY_FIRST = ["09.01.2018\n", " 09.01.2018", "9.1.2018", "٠٩.٠١.٢٠١٨", "01.01.0000", "29.02.2016"]
+ODD_DAY_FIRST = [
+    "09.01.2018\n",
+    " 09.01.2018",
+    "9.1.2018",
+    "٠٩.٠١.٢٠١٨",
+    "01.01.0000",
+    "29.02.2016",
+]
 ODD_ISO = ["2018-01-09 ", "2018-1-9", "2018-01-09T00", "0001-01-01", "2018-01-15", "2018-01-20"]
 ODD_TEXT = ["", " ", "\n", "\r", '"', ",", ";", "\\", "#", 'a\r\n"b";\\"', "😀", "NULL"]
 ODD_KEYS = [0, -1, 2**63 - 1, -(2**63)]
-ODD_MONEY = [Decimal("0.00"), Decimal("-0.01"), Decimal("98765432109876.54")]
+ODD_MONEY = [Decimal(text) for text in ("0.00", "-0.01", "98765432109876.54", "-1234567890123.45")]
 ODD_DATES = [date(1900, 1, 1), date(2023, 7, 31), date(2023, 9, 30)]
 
 # For each table, the key that a tenth of the added rows share.

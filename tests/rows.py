@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.schemas import TableSpec
 
+# An account number, made up for the tests.
+NUMBER = "12345678901234567890"
+
 
 def jan(day: int) -> date:
     """A day of January 2018; day 0 is the last of December, and day 32 the first of February."""

@@ -42,9 +42,9 @@ def area_under_curve(labels, scores):
 
 
 def test_flow_ranks_equal_a_plain_power_iteration(spark, odd_dir, links):
-    ranks = dict(queries.account_flow_rank(spark, odd_dir).select("account_rk", "flow_rank").collect())
+    ranks = queries.account_flow_rank(spark, odd_dir).select("account_rk", "flow_rank").collect()
     wanted = brute_force_ranks([(src, dst) for _, src, dst in links], 0.85, 20)
-    assert ranks == pytest.approx(wanted, rel=1e-9)
+    assert dict(ranks) == pytest.approx(wanted, rel=1e-9)
 
 
 def test_activity_estimates_are_within_five_percent(spark, odd_dir, links):
@@ -117,8 +117,8 @@ def test_holiday_scores_beat_the_share_per_deal_type(spark, odd_dir):
         for group in {kind, None} if older else ():
             by_type[group].append(label)
     shares = {kind: np.mean(labels) for kind, labels in by_type.items()}
-    newer = [(key, label, shares.get(kind, shares[None])) for key, kind, old, label in deals if not old]
-    keys, labels, baseline = zip(*newer)
+    keys, kinds, _, labels = zip(*(deal for deal in deals if not deal[2]))
+    baseline = [shares.get(kind, shares[None]) for kind in kinds]
 
     *scored, scores = zip(*sorted(queries.holiday_propensity(spark, odd_dir).collect()))
     assert scored == [keys, labels] and 0 <= min(scores) <= max(scores) <= 1
@@ -207,3 +207,9 @@ def test_planted_postings_get_the_highest_anomaly_scores(frame):
     assert len(rows) == 305 and all(0 <= row.anomaly_score < np.inf for row in rows)
     top = sorted(rows, key=lambda row: row.anomaly_score)[-3:]
     assert {max(planted, key=row.__getitem__): row[:5] for row in top} == planted
+
+
+def test_every_posting_gets_a_finite_anomaly_score_even_a_huge_negative_one(spark, odd_dir, links):
+    scores = queries.posting_anomaly_scores(spark, odd_dir)
+    finite = scores.where("anomaly_score >= 0 AND anomaly_score < double('inf')")
+    assert finite.selectExpr("count(*)", "min(debet_amount) < -1e12").first() == (len(links), True)

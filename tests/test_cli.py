@@ -7,7 +7,7 @@ import pytest
 from tallyhouse import schemas
 from tallyhouse.cli import main
 from tallyhouse.loads import feeds
-from tests.rows import bag, deliver, jan
+from tests.rows import NUMBER, bag, deliver, jan
 
 
 @pytest.fixture
@@ -16,7 +16,7 @@ def run(spark, warehouse):
 
 
 def test_the_daily_steps_one_command_at_a_time(run, warehouse, tmp_path, capsys):
-    deliver(tmp_path, feeds.ACCOUNTS, jan(1), "2018-01-01;2018-01-31;1;30102810900000002185;П;34;810")
+    deliver(tmp_path, feeds.ACCOUNTS, jan(1), f"2018-01-01;2018-01-31;1;{NUMBER};П;34;810")
     deliver(tmp_path, feeds.BALANCES, jan(1), "31.12.2017;1;34;100")
     deliver(tmp_path, feeds.POSTINGS, jan(2), "01.01.2018;1;9;23.45;23.45")
     run("create-tables")
@@ -42,8 +42,8 @@ def test_a_repair_is_only_counted_unless_kept(run, warehouse, data_root):
 
 
 def test_a_query_takes_parameters_and_writes_its_result(run, spark, data_root, tmp_path):
-    output = str(tmp_path / "result")
-    run("-o", output, "query", "period_book", data_root / "sf0.001", "period=2018-01-09..2018-01-10")
+    output, period = str(tmp_path / "result"), "period=2018-01-09..2018-01-10"
+    run("-o", output, "query", "period_book", data_root / "sf0.001", period)
     assert set(bag(spark.read.parquet(output), "oper_date")) == {(jan(9),), (jan(10),)}
 
 

@@ -39,7 +39,8 @@ def test_small_decimals_are_written_plainly(frame, tmp_path):
 def test_each_file_is_read_in_its_own_encoding(spark, tmp_path, code_page, text):
     valid_in_both = "é".encode().decode(code_page)
     write_file(tmp_path / "new [1].csv", "name,n", f"{text},1")
-    write_file(tmp_path / "old 50%.csv", "NAME,N", f"{valid_in_both},2", f"{text},3", encoding=code_page)
+    old_lines = "NAME,N", f"{valid_in_both},2", f"{text},3"
+    write_file(tmp_path / "old 50%.csv", *old_lines, encoding=code_page)
     write_file(tmp_path / "old too.csv", "name,n", f'"{text}\n",4', encoding=code_page)
     assert bag(read_csv(spark, str(tmp_path), COLUMNS, fallback=code_page)) == bag(
         [(text, 1), (valid_in_both, 2), (text, 3), (f"{text}\n", 4)]

@@ -11,8 +11,8 @@ from tests.rows import bag, jan
 
 @pytest.fixture
 def database(spark, settings):
-    url = Connection.embedded(spark).options["url"]
-    settings({"spark.tallyhouse.jdbc.core.url": url, "spark.tallyhouse.jdbc.core.numPartitions": "3"})
+    options = {"url": Connection.embedded(spark).options["url"], "numPartitions": "3"}
+    settings({f"spark.tallyhouse.jdbc.core.{name}": value for name, value in options.items()})
     return Connection.named(spark, "core")
 
 

@@ -16,9 +16,7 @@ from tallyhouse.loads.strict import load_strictly
 from tallyhouse.sources.csv import CYRILLIC
 from tallyhouse.sources.extracts import extract_columns
 from tallyhouse.sources.tables import Table
-from tests.rows import Stopped, bag, deliver, jan, stop_before, write_file
-
-NUMBER = "30102810900000002185"
+from tests.rows import NUMBER, Stopped, bag, deliver, jan, stop_before, write_file
 
 FIRST_BALANCES = (
     "31.12.2017;1;34;10.00",
@@ -36,7 +34,12 @@ SECOND_BALANCES = (
     "31.12.2017",
     "30.11.2017;3;34;29.00",
 )
-STORED_BALANCES = [(jan(0), 1, None, None), (jan(0), 2, 34, 20), (jan(0), 3, 34, 30), (jan(-31), 3, 34, 29)]
+STORED_BALANCES = [
+    (jan(0), 1, None, None),
+    (jan(0), 2, 34, 20),
+    (jan(0), 3, 34, 30),
+    (jan(-31), 3, 34, 29),
+]
 
 
 @pytest.fixture
@@ -74,7 +77,8 @@ def test_a_load_stopped_between_deliveries_ends_the_same(warehouse, inbox, monke
     stop_before(monkeypatch, Table, "upsert", lambda table, *_: table.current().folders)
     with pytest.raises(Stopped):
         load_feed(warehouse, feeds.BALANCES, str(inbox))
-    assert bag(warehouse.table(schemas.BALANCES).read(), "balance_out") == bag([(10,), (20,), (30,)])
+    stored = warehouse.table(schemas.BALANCES).read()
+    assert bag(stored, "balance_out") == bag([(10,), (20,), (30,)])
     assert load_feed(warehouse, feeds.BALANCES, str(inbox)) == LoadCounts(12, 1, 5)
     assert bag(warehouse.table(schemas.BALANCES).read()) == bag(STORED_BALANCES)
     assert warehouse.table(feeds.BALANCES.quarantine_table).read().count() == 5
@@ -89,7 +93,8 @@ def test_a_delivery_that_turns_up_late_never_overwrites_a_newer_one(warehouse, t
     with pytest.raises(ValueError, match="would overwrite newer rows"):
         load_feed(warehouse, feeds.CURRENCIES, str(elsewhere))
     load_feed(warehouse, feeds.CURRENCIES, str(inbox))
-    assert bag(warehouse.table(schemas.CURRENCIES).read(), "code_iso_char") == bag([("NEW",), ("TWO",)])
+    stored = warehouse.table(schemas.CURRENCIES).read()
+    assert bag(stored, "code_iso_char") == bag([("NEW",), ("TWO",)])
 
 
 def test_an_edited_single_file_in_a_legacy_code_page_is_loaded_again(warehouse, tmp_path):
@@ -103,7 +108,7 @@ def test_an_edited_single_file_in_a_legacy_code_page_is_loaded_again(warehouse,
         )
 
 
-def test_the_newest_posting_delivery_replaces_the_table_with_its_repeats(warehouse, frame, tmp_path):
+def test_the_newest_postings_replace_the_table_repeats_and_all(warehouse, frame, tmp_path):
     table = warehouse.table(schemas.POSTINGS)
     table.replace(frame(schemas.POSTINGS, (jan(1), 1, 2, 1, 1)))
     deliver(tmp_path, feeds.POSTINGS, jan(9), "08.01.2018;1;2;3.00;3.00")
@@ -120,7 +125,8 @@ def test_hand_kept_columns_of_the_chart_survive_an_update(warehouse, frame, tmp_
     records = [f'Б;;;;;;;{number};" a;\n""b"" ";;2018-01-01;' for number in (30102, 30110)]
     deliver(tmp_path, feeds.LEDGER_ACCOUNTS, jan(2), *records)
     load_feed(warehouse, feeds.LEDGER_ACCOUNTS, str(tmp_path))
-    assert bag(table.read(), "ledger_account", "chapter", "ledger_account_name", "pair_account") == bag(
+    shown = "ledger_account", "chapter", "ledger_account_name", "pair_account"
+    assert bag(table.read(), *shown) == bag(
         [(30102, "Б", ' a;\n"b" ', "30103"), (30110, "Б", ' a;\n"b" ', None)]
     )
 

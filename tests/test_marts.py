@@ -44,9 +44,9 @@ def test_a_rate_applies_through_both_ends_and_otherwise_is_one(frame):
         rates=[rate(2, 4, 2), rate(3, 3, None), rate(6, None, 9)],
         postings=[debit(1, day, 10) for day in (2, 2, 3, 4, 5, 6)],
     )
+    debits = [(2, 20, 40), (3, 10, 10), (4, 10, 20), (5, 10, 10), (6, 10, 10)]
     assert bag(books.turnover(JANUARY).where("account_rk = 1").drop("account_rk")) == bag(
-        (jan(day), amount, roubles, None, None)
-        for day, amount, roubles in [(2, 20, 40), (3, 10, 10), (4, 10, 20), (5, 10, 10), (6, 10, 10)]
+        (jan(day), amount, roubles, None, None) for day, amount, roubles in debits
     )
 
 
@@ -212,6 +212,6 @@ def test_statement_files_hold_the_listing_in_name_order(frame, tmp_path, setting
     export_statement(frame(schemas.DAILY_SUMS, *rows), str(tmp_path / "out"))
     files = sorted(Path(tmp_path, "out").glob("*.csv"))
     records = [line for file in files for line in file.read_text().splitlines()[1:]]
-    in_order = [(key, day) for key in [*range(1, 21), ""] for day in (1, 2, 3)]
+    in_order = [f"{key},{jan(day)},0.00,0.00" for key in [*range(1, 21), ""] for day in (1, 2, 3)]
     assert len(files) > 1
-    assert records == [f"{n},{key},{jan(day)},0.00,0.00" for n, (key, day) in enumerate(in_order, 1)]
+    assert records == [f"{line_no},{record}" for line_no, record in enumerate(in_order, 1)]

@@ -13,13 +13,13 @@ from tallyhouse.marts.loan_holidays import LoanSources, rebuild_loan_holiday_mar
 from tallyhouse.plans import month_end
 from tallyhouse.plans.late_postings import absorb_late_postings
 from tallyhouse.plans.loan_reload import refresh_touched_dates
-from tests.rows import Stopped, bag, deliver, jan, stop_before
+from tests.rows import NUMBER, Stopped, bag, deliver, jan, stop_before
 from tests.small_books import SmallBooks, account, credit, debit, opening
 
 
 def test_a_stopped_close_resumes_and_the_next_month_follows_on(warehouse, tmp_path, monkeypatch):
     inbox = tmp_path / "inbox"
-    deliver(inbox, feeds.ACCOUNTS, jan(1), "2018-01-01;2060-12-31;1;30102840900000002185;А;35;840")
+    deliver(inbox, feeds.ACCOUNTS, jan(1), f"2018-01-01;2060-12-31;1;{NUMBER};А;35;840")
     deliver(inbox, feeds.RATES, jan(1), "2017-12-31;2018-12-31;35;2.5;840")
     deliver(inbox, feeds.BALANCES, jan(1), "31.12.2017;1;35;100")
     deliver(inbox, feeds.POSTINGS, jan(60), "31.01.2018;9;1;25;10", "28.02.2018;9;1;5;2")
@@ -51,8 +51,8 @@ def test_late_postings_rewrite_only_the_days_they_affect(warehouse, frame):
     known, late = [debit(1, 1, 1), debit(1, 4, 1)], [debit(1, 3, 10), credit(1, 5, 10)]
 
     def books(postings):
-        rows = SmallBooks(frame, accounts=[account(1)], snapshots=[opening(1, 0)], postings=postings)
-        return StoredBooks(warehouse, detail_from=rows)
+        unchanged = {"accounts": [account(1)], "snapshots": [opening(1, 0)]}
+        return StoredBooks(warehouse, SmallBooks(frame, postings=postings, **unchanged))
 
     def unaffected_files():
         turnover = warehouse.table(schemas.TURNOVER_MART).read([jan(1), jan(4)])

@@ -44,7 +44,8 @@ def test_a_repair_of_a_table_that_changed_can_only_be_discarded(warehouse, clien
 
 
 def test_openings_are_repaired_only_from_an_undisputed_day_before(warehouse, frame):
-    days = [(1, 0, 50), (2, 40, 60), (2, None, 61), (3, 40, 70), (5, 40, 80), (5, 40, None), (6, 1, 0)]
+    days = [(1, 0, 50), (2, 40, 60), (2, None, 61), (3, 40, 70)]
+    days += [(5, 40, 80), (5, 40, None), (6, 1, 0)]
     table = warehouse.table(schemas.DAILY_SUMS)
     table.replace(frame(schemas.DAILY_SUMS, *[(1, jan(day), *sums) for day, *sums in days]))
     repaired = repairs.propose_opening_repair(warehouse).keep()

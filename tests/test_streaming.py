@@ -67,7 +67,8 @@ def test_ingest_stores_quarantines_and_counts_each_row_once(warehouse, arriving,
     assert bag(warehouse.table(postings.INGEST_COUNTS).read()) == bag(
         [(jan(10), 3, 1, 1, 1, 0, 1), (jan(20), 2, 0, 0, 2, 2, 20)]
     )
-    assert bag(warehouse.table(schemas.POSTINGS).read(), "oper_date") == {(jan(9),): 2, (jan(0),): 1}
+    stored = warehouse.table(schemas.POSTINGS).read()
+    assert bag(stored, "oper_date") == {(jan(9),): 2, (jan(0),): 1}
     quarantine = warehouse.table(feeds.POSTINGS.quarantine_table).read()
     assert bag(quarantine, "oper_date", "reason") == bag([("31.02.2018", "date: oper_date")])
 
