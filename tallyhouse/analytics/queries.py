@@ -1,4 +1,7 @@
-"""Analytics run on a folder of Parquet extracts."""
+"""Analytics run on a folder of Parquet extracts.
+
+Those that only `open_books` also take the folder of a loaded warehouse.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.analytics import anomalies, estimates, forecast, networks, propensity, segments
-from tallyhouse.books import ExtractBooks
+from tallyhouse.books import open_books
 from tallyhouse.defaults import FORECAST_CUTOFF, TRAIN_BEFORE
 from tallyhouse.sources.extracts import read_extract
 from tallyhouse.sources.warehouse import Warehouse
@@ -16,18 +19,18 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def account_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts connected by postings, to find circles that deal only among themselves."""
-    return networks.transfer_groups(ExtractBooks(spark, data_dir).postings)
+    return networks.transfer_groups(open_books(spark, data_dir).postings)
 
 
 def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts ranked by how central they are in the flow of payments."""
-    return networks.flow_ranks(ExtractBooks(spark, data_dir).postings)
+    return networks.flow_ranks(open_books(spark, data_dir).postings)
 
 
 def unknown_funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that money from accounts never delivered in any form could have reached."""
     delivered = read_extract(spark, data_dir, schemas.ACCOUNTS)
-    return networks.trace_unknown_funds(ExtractBooks(spark, data_dir).postings, delivered)
+    return networks.trace_unknown_funds(open_books(spark, data_dir).postings, delivered)
 
 
 def connected_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,25 +40,25 @@ def connected_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active accounts and account pairs per day and month, from stored daily sketches."""
-    postings = ExtractBooks(spark, data_dir).postings
+    postings = open_books(spark, data_dir).postings
     summaries = estimates.store_daily_activity(Warehouse.scratch(spark), postings)
     return estimates.activity_estimates(summaries)
 
 
 def approx_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many different accounts each account pays and is paid by, to spot hubs."""
-    return estimates.counterparty_estimates(ExtractBooks(spark, data_dir).postings)
+    return estimates.counterparty_estimates(open_books(spark, data_dir).postings)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of posting amounts per currency, to set review thresholds."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     return estimates.amount_percentiles(books.postings, books.accounts)
 
 
 def approx_busiest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that carry a large share of all postings."""
-    return estimates.busiest_accounts(ExtractBooks(spark, data_dir).postings)
+    return estimates.busiest_accounts(open_books(spark, data_dir).postings)
 
 
 def holiday_propensity(
@@ -77,10 +80,10 @@ def balance_forecast(
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts clustered into five segments by their posting behaviour."""
-    return segments.segment_accounts(ExtractBooks(spark, data_dir).postings)
+    return segments.segment_accounts(open_books(spark, data_dir).postings)
 
 
 def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting scored by how unusual it is, for review before the report is filed."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     return anomalies.score_postings(books.postings, books.accounts, books.rates)

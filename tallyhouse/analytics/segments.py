@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -31,26 +32,26 @@ def posting_behaviour(postings: DataFrame) -> DataFrame:
     )
 
 
+def _standardised(trait: str, mean: float | None, spread: float | None) -> str:
+    return f"(log1p({trait}) - {mean!r}D) / {spread!r}D" if spread else "0D"
+
+
 def segment_accounts(postings: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
-    """`posting_behaviour` with a `segment`, found by k-means on the standardised logarithms."""
+    """`posting_behaviour` with a `segment`, found by k-means on the standardised logarithms.
+
+    Segments are numbered from the quietest to the busiest.
+    """
     behaviour = snapshot(
         posting_behaviour(postings),
         {name: f"array(avg(log1p({name})), stddev_pop(log1p({name})))" for name in TRAITS},
     )
-    scaled = [
-        f"(log1p({name}) - {mean!r}D) / {spread!r}D"
-        for name in TRAITS
-        for mean, spread in [behaviour.figures[name]]
-        if spread
-    ]
-    if not scaled:
+    if not any(behaviour.figures[name][1] for name in TRAITS):
         return behaviour.rows.select("*", *named(segment="0"))
-    points = behaviour.rows.withColumn(
-        "features", array_to_vector(F.expr(f"array({', '.join(scaled)})"))
-    )
+    point = ", ".join(_standardised(name, *behaviour.figures[name]) for name in TRAITS)
+    points = behaviour.rows.withColumn("features", array_to_vector(F.expr(f"array({point})")))
     # Most accounts share their point with many others, so each point is fitted once, weighted.
-    weighted = points.groupBy("features").count()
-    means = KMeans(
-        k=segments, seed=seed, maxIter=60, tol=0.01, weightCol="count", predictionCol="segment"
-    )
-    return means.fit(weighted).transform(points).drop("features")
+    means = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, weightCol="count")
+    model = means.fit(points.groupBy("features").count())
+    places = np.argsort(np.argsort([centre.sum() for centre in model.clusterCenters()]))
+    segment = F.lit(places.tolist())[F.col("prediction")].alias("segment")
+    return model.transform(points).select(*behaviour.rows.columns, segment)

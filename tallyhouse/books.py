@@ -131,3 +131,11 @@ class ExtractBooks(DerivedBooks):
         if feed in self._delivered_by:
             raw = raw.where(f"load_date <= {literal(self._delivered_by[feed])}")
         return loaded_rows(raw, feed)
+
+
+def open_books(spark: SparkSession, folder: str) -> Books:
+    """The books in a folder, be it a loaded warehouse or a set of extracts."""
+    warehouse = Warehouse(spark, folder)
+    if warehouse.table(schemas.POSTINGS).exists():
+        return StoredBooks(warehouse)
+    return ExtractBooks(spark, folder)

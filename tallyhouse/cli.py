@@ -39,6 +39,7 @@ STREAMS = ("postings", "turnover", "live-balances", "balances", "clients", "aler
 ARGUMENTS: dict[str, dict[str, Any]] = {
     "inbox": {"help": "folder of CSV deliveries"},
     "extracts": {"help": "folder of Parquet extracts"},
+    "folder": {"help": "folder of Parquet extracts or, for ledger reports, a warehouse"},
     "arrivals": {"help": "folder with a sub-folder of arriving Parquet files per table"},
     "path": {"help": "CSV file or folder"},
     "name": {},
@@ -263,9 +264,9 @@ def unused_folders(warehouse: Warehouse, args: Namespace) -> None:
             print(folder)
 
 
-@command("name", "extracts", "parameters")
+@command("name", "folder", "parameters")
 def query(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of extracts."""
+    """Run a ready-made query."""
     function = all_queries().get(args.name)
     if function is None:
         raise SystemExit(f"there is no query {args.name}; `query --help` lists them")
@@ -274,7 +275,7 @@ def query(warehouse: Warehouse, args: Namespace) -> DataFrame:
     if not given.keys() <= accepted.keys():
         raise SystemExit(f"{args.name} takes {', '.join(accepted) or 'no parameters'}")
     values = {name: _like(accepted[name].default, text) for name, text in given.items()}
-    return function(warehouse.spark, args.extracts, **values)
+    return function(warehouse.spark, args.folder, **values)
 
 
 def _like(default: Any, text: str) -> Any:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row
@@ -14,39 +15,40 @@ from tallyhouse.schemas import TEXT
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def audit_staged(
-    warehouse: Warehouse, feed: Feed, staged: DataFrame, started: datetime
-) -> dict[date, Row]:
-    """Append the counts of every staged delivery and column to the audit table.
+def staged_counts(staged: DataFrame, feed: Feed, among: str = "true") -> str:
+    """Aggregate: the `row_count`, how many rows will be `dropped`, and each column's `nulls`."""
+    nulls = (f"count_if({among} AND {empty_as_null(name, TEXT)} IS NULL)" for name in feed.columns)
+    return f"""struct(
+        count_if({among}) AS row_count,
+        count_if({among} AND {is_dropped(staged, feed)}) AS dropped,
+        array({", ".join(nulls)}) AS nulls
+    )"""
 
-    Returns each delivery's `row_count`, and how many of those rows the load will have `dropped`.
-    """
-    nulls = ", ".join(f"count_if({empty_as_null(name, TEXT)} IS NULL)" for name in feed.columns)
-    counts = named(
-        row_count="count(*)",
-        dropped=f"count_if({is_dropped(staged, feed)})",
-        null_counts=f"array({nulls})",
-    )
-    deliveries = staged.groupBy("load_date").agg(*counts).collect()
+
+def record_audit(
+    warehouse: Warehouse, feed: Feed, started: datetime, deliveries: Mapping[date, Row]
+) -> None:
+    """Append each delivery's `staged_counts` to the audit table, one row per column."""
     warehouse.audit.record_all(
         started,
         (
             {
                 "event_name": f"stage_{feed.name}",
                 "table_name": feed.name,
-                "load_date": delivery.load_date,
+                "load_date": load_date,
                 "column_name": column,
-                "row_count": delivery.row_count,
+                "row_count": counts.row_count,
                 "null_count": null_count,
             }
-            for delivery in deliveries
-            for column, null_count in zip(feed.columns, delivery.null_counts)
+            for load_date, counts in deliveries.items()
+            for column, null_count in zip(feed.columns, counts.nulls)
         ),
     )
-    return {delivery.load_date: delivery for delivery in deliveries}
 
 
 def stage_with_audit(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> None:
     """Replace the feed's staging table with `raw`, and audit each delivery in what was written."""
     started = warehouse.now()
-    audit_staged(warehouse, feed, warehouse.table(feed.stage_table).replace(raw).rows, started)
+    staged = warehouse.table(feed.stage_table).replace(raw).rows
+    deliveries = staged.groupBy("load_date").agg(*named(counts=staged_counts(staged, feed)))
+    record_audit(warehouse, feed, started, dict(deliveries.collect()))

@@ -4,36 +4,49 @@ from __future__ import annotations
 
 import posixpath
 from dataclasses import dataclass
+from datetime import date, datetime
 from itertools import dropwhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import literal
-from tallyhouse.loads.audit import audit_staged
+from tallyhouse.loads.audit import record_audit, staged_counts
 from tallyhouse.loads.feeds import SEPARATOR, Feed
 from tallyhouse.loads.screening import accepted_rows, rejected_rows, screen
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv import WESTERN, read_csv
 from tallyhouse.sources.deliveries import Delivery, find_deliveries
-from tallyhouse.sources.scratch import snapshot
+from tallyhouse.sources.scratch import Snapshot, snapshot
 from tallyhouse.sources.tables import FEW_SLICES
 from tallyhouse.sources.warehouse import Warehouse
 
-# The detail table's mark that lists the deliveries it holds, by load date.
+# The detail table's mark that lists the deliveries it holds: fingerprint and counts by load date.
 RECEIPTS = "deliveries"
 
+DELIVERIES_PER_PASS = FEW_SLICES
+
+
+class LoadCounts(NamedTuple):
+    """What became of delivered rows."""
+
+    rows_read: int = 0
+    rows_dropped: int = 0
+    rows_rejected: int = 0
+
 
 @dataclass(frozen=True)
-class LoadCounts:
-    """What became of the rows of all deliveries that a detail table holds."""
+class _Validated:
+    """A few deliveries that are read and checked, but not yet applied."""
 
-    rows_read: int
-    rows_dropped: int
-    rows_rejected: int
+    started: datetime
+    staged: Snapshot
+    accepted: Snapshot
+    counts: dict[date, LoadCounts]
 
 
 def load_feed(warehouse: Warehouse, feed: Feed, inbox: str, fallback: str = WESTERN) -> LoadCounts:
-    """Apply the feed's new deliveries in date order: stage, validate, quarantine, store and log.
+    """Apply the feed's new deliveries in date order, and count all that its table now holds.
 
     A delivery is noted in the same step that makes its rows visible, so a run that stopped at any
     point can simply be started again. A delivery whose files have changed is applied anew, and so
@@ -42,12 +55,15 @@ def load_feed(warehouse: Warehouse, feed: Feed, inbox: str, fallback: str = WEST
     detail = warehouse.table(feed.table)
     deliveries = find_deliveries(warehouse.spark, inbox, feed.name)
     pending = _pending(deliveries if feed.key else deliveries[-1:], detail.mark(RECEIPTS, {}))
-    for start in range(0, len(pending), FEW_SLICES):
-        _load(warehouse, feed, pending[start : start + FEW_SLICES], fallback)
-    receipts = detail.mark(RECEIPTS, {}).values()
-    return LoadCounts(
-        *(sum(receipt[count] for receipt in receipts) for count in ("read", "dropped", "rejected"))
-    )
+    for start in range(0, len(pending), DELIVERIES_PER_PASS):
+        together = pending[start : start + DELIVERIES_PER_PASS]
+        validated = _validate(warehouse, feed, together, fallback)
+        for delivery in together:
+            _apply(warehouse, feed, delivery, validated)
+        if feed.key:
+            validated.accepted.discard()
+    counts = (receipt["counts"] for receipt in detail.mark(RECEIPTS, {}).values())
+    return LoadCounts(*map(sum, zip(*counts)))
 
 
 def _pending(deliveries: list[Delivery], receipts: dict[str, dict]) -> list[Delivery]:
@@ -76,50 +92,64 @@ def _read(spark: SparkSession, feed: Feed, deliveries: list[Delivery], fallback:
         keep_malformed=True,
         base_path=posixpath.dirname(first.path) if others else None,
     )
-    return rows if others else rows.selectExpr("*", f"{literal(first.load_date)} AS load_date")
+    if "load_date" in rows.columns:
+        return rows
+    return rows.selectExpr("*", f"{literal(first.load_date)} AS load_date")
 
 
-def _load(warehouse: Warehouse, feed: Feed, deliveries: list[Delivery], fallback: str) -> None:
-    """Read and validate a few deliveries in one pass, then apply them one after another."""
+def _validate(
+    warehouse: Warehouse, feed: Feed, deliveries: list[Delivery], fallback: str
+) -> _Validated:
+    """Parse and check the deliveries in one pass, audit them and quarantine their rejected rows."""
     started = warehouse.now()
-    stage, quarantine, detail = map(
-        warehouse.table, (feed.stage_table, feed.quarantine_table, feed.table)
-    )
-    days = [delivery.load_date for delivery in deliveries]
-    staged = stage.draft(_read(warehouse.spark, feed, deliveries, fallback), None, len(days))
+    days = {each.load_date: f"load_date = {literal(each.load_date)}" for each in deliveries}
+    raw = _read(warehouse.spark, feed, deliveries, fallback)
+    figures = {str(day): staged_counts(raw, feed, of_day) for day, of_day in days.items()}
+    staged = warehouse.table(feed.stage_table).draft(raw, figures, slice_count=len(days))
+    audited = {day: staged.figures[str(day)] for day in days}
+    record_audit(warehouse, feed, started, audited)
     screened = screen(staged.rows, feed)
-    accepted = accepted_rows(screened, feed)
-    per_day = {str(day): f"count_if(load_date = {literal(day)})" for day in days}
-    audited, rejected, settled = side_by_side(
-        warehouse.spark,
-        lambda: audit_staged(warehouse, feed, staged.rows, started),
-        lambda: quarantine.draft(rejected_rows(screened, feed), per_day, len(days)),
-        lambda: snapshot(accepted, sliced_by="load_date") if feed.key else detail.draft(accepted),
-    )
-    quarantine.replace_slices(rejected, days)
-
-    for day, delivery in zip(days, deliveries):
-        stage.replace(staged, only=[day])
-        receipt = {
-            "fingerprint": delivery.fingerprint,
-            "read": audited[day].row_count if day in audited else 0,
-            "dropped": audited[day].dropped if day in audited else 0,
-            "rejected": rejected.figures[str(day)],
-        }
+
+    def store_rejected() -> Snapshot:
+        quarantine = warehouse.table(feed.quarantine_table)
+        per_day = {str(day): f"count_if({of_day})" for day, of_day in days.items()}
+        draft = quarantine.draft(rejected_rows(screened, feed), per_day, slice_count=len(days))
+        return quarantine.replace_slices(draft, days)
+
+    def write_accepted() -> Snapshot:
+        rows = accepted_rows(screened, feed)
         if feed.key:
-            # Later deliveries lose their receipts here, since they must be applied after this one.
-            earlier = {d: r for d, r in detail.mark(RECEIPTS, {}).items() if d < str(day)}
-            rows = settled.rows.where(f"load_date = {literal(day)}").drop("load_date")
-            stored = detail.upsert(rows, {RECEIPTS: {**earlier, str(day): receipt}})
-        else:
-            stored = detail.replace(settled, {RECEIPTS: {str(day): receipt}})
-        steps = {"stage": receipt["read"], "reject": receipt["rejected"], "load": stored.row_count}
-        warehouse.log.record_all(
-            started,
-            (
-                {"event_name": f"{step}_{feed.name} {day}", "rows_written": count}
-                for step, count in steps.items()
-            ),
-        )
+            return snapshot(rows, sliced_by="load_date")
+        return warehouse.table(feed.table).draft(rows)
+
+    rejected, accepted = side_by_side(warehouse.spark, store_rejected, write_accepted)
+    counts = {
+        day: LoadCounts(read.row_count, read.dropped, rejected.figures[str(day)])
+        for day, read in audited.items()
+    }
+    return _Validated(started, staged, accepted, counts)
+
+
+def _apply(warehouse: Warehouse, feed: Feed, delivery: Delivery, validated: _Validated) -> None:
+    """Make one delivery the staging table, bring it into the detail table, and log its steps."""
+    day, detail = delivery.load_date, warehouse.table(feed.table)
+    counts = validated.counts[day]
+    warehouse.table(feed.stage_table).replace(validated.staged, only=[day])
+
+    receipt = {str(day): {"fingerprint": delivery.fingerprint, "counts": list(counts)}}
     if feed.key:
-        settled.discard()
+        # Later deliveries lose their receipts here, since they must be applied after this one.
+        earlier = {on: kept for on, kept in detail.mark(RECEIPTS, {}).items() if on < str(day)}
+        rows = validated.accepted.rows.where(f"load_date = {literal(day)}").drop("load_date")
+        stored = detail.upsert(rows, {RECEIPTS: earlier | receipt})
+    else:
+        stored = detail.replace(validated.accepted, {RECEIPTS: receipt})
+
+    steps = {"stage": counts.rows_read, "reject": counts.rows_rejected, "load": stored.row_count}
+    warehouse.log.record_all(
+        validated.started,
+        (
+            {"event_name": f"{step}_{feed.name} {day}", "rows_written": count}
+            for step, count in steps.items()
+        ),
+    )

@@ -48,7 +48,7 @@ def _store_days(
     """Replace the days and then log each of them, even one without rows."""
     started = warehouse.now()
     counts = {str(day): f"count_if(oper_date = {literal(day)})" for day in days}
-    written = mart.replace_slices(mart.draft(rows, counts, len(days)), days, marks)
+    written = mart.replace_slices(mart.draft(rows, counts, slice_count=len(days)), days, marks)
     warehouse.log.record_all(
         started,
         (

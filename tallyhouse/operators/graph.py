@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +15,7 @@ from tallyhouse.functions import named
 from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.skew import join_splittable
 from tallyhouse.session import summary_frame
-from tallyhouse.sources.scratch import snapshot
+from tallyhouse.sources.scratch import Snapshot, snapshot
 
 LINKS_PER_SHARD = 500_000
 ITERATIONS_PER_WRITE = 5
@@ -54,18 +53,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     its shape, so even a chain of n nodes takes about log n steps.
     """
     remaining = snapshot(_undirected(links))
-    steps: list[DataFrame] = []
+    steps: list[Snapshot] = []
     while remaining.row_count or not steps:
-        labels = snapshot(_leaders(remaining.rows, seed=len(steps))).rows
-        merged = _relabel(_relabel(remaining.rows, "src", labels), "dst", labels)
+        labels = snapshot(_leaders(remaining.rows, seed=len(steps)))
+        merged = _relabel(_relabel(remaining.rows, "src", labels.rows), "dst", labels.rows)
         contracted = snapshot(_undirected(merged.where("src <> dst")))
         remaining.discard()
         remaining = contracted
         steps.append(labels)
-    remaining.discard()
 
-    final = reduce(lambda later, earlier: _relabel(earlier, "label", later), reversed(steps))
+    final = steps[-1].rows
+    for earlier in reversed(steps[:-1]):
+        final = _relabel(earlier.rows, "label", final)
     members = snapshot(final).rows
+    for used in (remaining, *steps):
+        used.discard()
     components = members.groupBy("label").agg(*named(component="min(node)", size="count(*)"))
     return join_splittable(members, components, ["label"]).drop("label")
 

@@ -19,6 +19,8 @@ from tallyhouse.operators.dedupe import keep_last
 from tallyhouse.operators.intervals import merge_runs, with_reach
 from tallyhouse.operators.skew import join_splittable
 
+FEW_MONTHS = 3
+
 
 @dataclass(frozen=True)
 class Validity:
@@ -101,6 +103,9 @@ def join_valid(
     """
     keys = {validity.key: on or validity.key, "_month": f"trunc({day}, 'month')"}
     winners = _days_won(versions, validity, months)
+    if len(months) > FEW_MONTHS:
+        # Spark's size estimate overlooks the row per month, and would broadcast far too much.
+        winners = winners.hint("merge")
     return join_splittable(facts, winners, keys, where=f"getbit(_won, day({day})) = 1").drop("_won")
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame
 
 from tallyhouse.loads.bank import load_feed
@@ -30,7 +28,7 @@ def run_daily_load(warehouse: Warehouse, inbox: str, fallback: str = WESTERN) ->
     def load(feed: Feed) -> dict[str, object]:
         loaded = load_feed(warehouse, feed, inbox, fallback)
         stored = warehouse.table(feed.table).read().count()
-        return {"table_name": feed.name, **asdict(loaded), "rows_stored": stored}
+        return {"table_name": feed.name, **loaded._asdict(), "rows_stored": stored}
 
     counts = concurrently(warehouse.spark, load, BANK_FEEDS)
     warehouse.log.record(started, "daily_load end")

@@ -1,4 +1,7 @@
-"""Checks and repairs run on a folder of Parquet extracts."""
+"""Checks and repairs run on a folder of Parquet extracts.
+
+Those that only `open_books` also take the folder of a loaded warehouse.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.books import ExtractBooks
+from tallyhouse.books import open_books
 from tallyhouse.defaults import MONTH
 from tallyhouse.functions.dates import Period
 from tallyhouse.loads import feeds
@@ -74,7 +77,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validity_gaps_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, overlaps and unusable intervals among account, currency and rate versions."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     dimensions = {
         feeds.ACCOUNTS: ACCOUNT_VERSIONS,
         feeds.CURRENCIES: CURRENCY_VERSIONS,
@@ -88,7 +91,7 @@ def validity_gaps_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account versions rewritten as a history without overlaps."""
-    accounts = ExtractBooks(spark, data_dir).accounts
+    accounts = open_books(spark, data_dir).accounts
     return repairs.rebuild_account_history(Warehouse.scratch(spark), accounts)
 
 
@@ -100,20 +103,20 @@ def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings matched one to one with those that reverse them."""
-    return postings.reversal_pairs(ExtractBooks(spark, data_dir).postings)
+    return postings.reversal_pairs(open_books(spark, data_dir).postings)
 
 
 def double_entry_check(
     spark: SparkSession, data_dir: str, tolerance: Decimal = postings.TOLERANCE
 ) -> DataFrame:
     """Whether each day's debits equal its credits in roubles."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     return postings.daily_imbalance(books.postings, books.accounts, books.rates, tolerance)
 
 
 def missing_rate_exposure(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Foreign-currency turnover that was converted at rate 1 because no rate applied."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     return postings.unconverted_turnover(books.postings, books.accounts, books.rates, period)
 
 
@@ -121,7 +124,7 @@ def postings_outside_validity(
     spark: SparkSession, data_dir: str, period: Period = MONTH
 ) -> DataFrame:
     """Turnover booked before an account opened, after it closed or between its versions."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     return postings.turnover_outside_validity(books.postings, books.accounts, period)
 
 

@@ -1,4 +1,7 @@
-"""Reports run on a folder of Parquet extracts."""
+"""Reports run on a folder of Parquet extracts.
+
+Those that only `open_books` also take the folder of a loaded warehouse.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.books import ExtractBooks
+from tallyhouse.books import ExtractBooks, open_books
 from tallyhouse.defaults import BUSINESS_DAY, HISTORY, MONTH, PORTFOLIO_DAY, RUN_DATE
 from tallyhouse.functions.dates import Period
 from tallyhouse.loads.feeds import BANK_FEEDS
@@ -19,7 +22,7 @@ from tallyhouse.sources.extracts import read_extract
 
 def f101_rollup(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Form 101 subtotals by first-order ledger account, chapter and side of the balance sheet."""
-    return trial_balance.subtotals(ExtractBooks(spark, data_dir).form_101(period))
+    return trial_balance.subtotals(open_books(spark, data_dir).form_101(period))
 
 
 def f101_restatement(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -31,12 +34,12 @@ def f101_restatement(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 def f101_balance_check(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The accounts that keep Form 101 from adding up."""
-    return trial_balance.unbalanced_accounts(ExtractBooks(spark, data_dir).account_totals(period))
+    return trial_balance.unbalanced_accounts(open_books(spark, data_dir).account_totals(period))
 
 
 def f101_legacy_omissions(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Which accounts Form 101 counts and its legacy version does not, and why."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     opening = books.opening(period)
     return trial_balance.legacy_omissions(opening, books.accounts, books.chart, period)
 
@@ -45,19 +48,19 @@ def top_accounts_by_ledger(
     spark: SparkSession, data_dir: str, period: Period = MONTH, count: int = 10
 ) -> DataFrame:
     """The accounts with the largest rouble turnover in each ledger account."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     return trial_balance.largest_accounts(books.turnover(period), books.accounts, period, count)
 
 
 def ledger_correspondence(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Posting volume between each debited and each credited ledger account."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     return trial_balance.correspondence_sheet(books.postings, books.accounts, books.rates, period)
 
 
 def fx_revaluation(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Foreign-currency accounts revalued at the rate of the period's last day."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     totals = books.account_totals(period)
     return positions.revaluation(totals, books.accounts, books.rates, period.last)
 
@@ -66,26 +69,26 @@ def currency_position_daily(
     spark: SparkSession, data_dir: str, period: Period = MONTH
 ) -> DataFrame:
     """The bank's daily position per currency."""
-    return positions.currency_positions(ExtractBooks(spark, data_dir).daily_balances(period))
+    return positions.currency_positions(open_books(spark, data_dir).daily_balances(period))
 
 
 def average_daily_balance(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Each account's average, lowest and highest daily rouble balance."""
-    return positions.average_balances(ExtractBooks(spark, data_dir).daily_balances(period))
+    return positions.average_balances(open_books(spark, data_dir).daily_balances(period))
 
 
 def negative_balance_spells(
     spark: SparkSession, data_dir: str, period: Period = MONTH
 ) -> DataFrame:
     """Each unbroken run of days on which an account's balance was negative."""
-    return positions.negative_spells(ExtractBooks(spark, data_dir).daily_balances(period))
+    return positions.negative_spells(open_books(spark, data_dir).daily_balances(period))
 
 
 def accounts_valid_on_day(
     spark: SparkSession, data_dir: str, day: date = BUSINESS_DAY
 ) -> DataFrame:
     """The accounts valid on a day, with their ledger account, currency and rate."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     return accounts.account_register(
         books.accounts, books.chart, books.currencies, books.rates, day
     )
@@ -93,7 +96,7 @@ def accounts_valid_on_day(
 
 def dormant_accounts(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Open accounts that had no posting in the period, with the balance lying on them."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     return accounts.idle_accounts(books.accounts, books.postings, books.snapshots, period)
 
 

@@ -24,7 +24,10 @@ from tallyhouse.sources.scratch import WRITE, Snapshot, snapshot
 
 Marks = Mapping[str, Any]
 
+# Spark's name for the partition folder of null values.
 NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
+
+# Up to this many slices, a file per task and slice costs less than a shuffle.
 FEW_SLICES = 8
 
 
@@ -56,16 +59,21 @@ class Table:
 
     def current(self) -> Version:
         """The latest version; its number is 0 while the table does not exist."""
-        number = self._seen.number
-        if number == 0:
-            listed = self._files.entries(self._versions)
-            number = int(listed[-1].name.removesuffix(".json")) if listed else 0
-        while self._files.exists(self._version_file(number + 1)):
-            number += 1
+        # The numbers have no gaps, so doubling steps find the last without listing them all.
+        number, step = self._seen.number, 1
+        while step:
+            if self._files.exists(self._version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
         if number != self._seen.number:
             self._seen = Version(**json.loads(self._files.read_text(self._version_file(number))))
         return self._seen
 
+    def exists(self) -> bool:
+        """Whether the table has been created or written to."""
+        return self.current().number > 0
+
     def mark(self, name: str, default: Any = None) -> Any:
         """A note stored with the rows, such as the last delivery or batch that they include."""
         return self.current().marks.get(name, default)
@@ -107,13 +115,14 @@ class Table:
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        if self.current().number == 0:
+        if not self.exists():
             self._publish([], None)
 
     def draft(
         self,
         rows: DataFrame,
         figures: Mapping[str, str] | None = None,
+        *,
         slice_count: int | None = None,
     ) -> Snapshot:
         """Write rows in the table's layout without showing them to its readers.
@@ -173,7 +182,7 @@ class Table:
     def _write(
         self, rows: DataFrame | Snapshot, slice_count: int | None = None
     ) -> tuple[Snapshot, list[str]]:
-        written = rows if isinstance(rows, Snapshot) else self.draft(rows, None, slice_count)
+        written = rows if isinstance(rows, Snapshot) else self.draft(rows, slice_count=slice_count)
         parent, _, name = written.folder.rpartition("/")
         if parent != self._data:
             raise ValueError(f"{written.folder} is not a draft of {self.spec}")

@@ -59,7 +59,7 @@ class Warehouse:
             for table in files.entries(f"{self.root}/{layer.name}")
             if table.is_folder
         )
-        return [str(spec) for spec in specs if self.table(spec).current().number]
+        return [str(spec) for spec in specs if self.table(spec).exists()]
 
     def create_tables(
         self, specs: Iterable[TableSpec] = schemas.DETAIL_TABLES + schemas.MART_TABLES

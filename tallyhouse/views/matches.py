@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.books import ExtractBooks
+from tallyhouse.books import open_books
 from tallyhouse.defaults import MONTH
 from tallyhouse.functions import named
 from tallyhouse.functions.accounts import is_rouble, ledger_account
@@ -25,7 +25,7 @@ def opening_balances_in_chart(
     spark: SparkSession, data_dir: str, period: Period = MONTH
 ) -> DataFrame:
     """Each opening balance under every version of its account and of its ledger account."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     versions = books.accounts.selectExpr(
         *schemas.ACCOUNTS.key, f"CAST({ledger_account()} AS int) AS ledger_account"
     )
@@ -43,7 +43,7 @@ def accounts_with_currency_names(spark: SparkSession, data_dir: str) -> DataFram
 
 def debits_beside_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's debits and credits of all time; a side that it was never on is null."""
-    postings = ExtractBooks(spark, data_dir).postings
+    postings = open_books(spark, data_dir).postings
     debits, credits = (
         postings.groupBy(*named(account_rk=f"{side}_account_rk")).agg(
             *named(**{f"{side}_amount": as_total(f"sum({side}_amount)")})
@@ -65,7 +65,7 @@ def postings_with_debit_rate(
     spark: SparkSession, data_dir: str, period: Period = MONTH
 ) -> DataFrame:
     """A period's postings with the debit account's currency and rate that day, null if unknown."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     postings = books.postings.where(period.holds("oper_date"))
     return with_day_rate(postings, books.accounts, books.rates, months_of(period), side="debet")
 
@@ -103,7 +103,7 @@ def client_rows_to_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balances_flagged_rouble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered balance, and whether its account was ever in roubles; null without one."""
-    accounts = ExtractBooks(spark, data_dir).accounts
+    accounts = open_books(spark, data_dir).accounts
     members = accounts.where(is_rouble()).selectExpr("account_rk", "true AS member").distinct()
     delivered = read_extract(spark, data_dir, schemas.BALANCES)
     return join_splittable(delivered, members, ["account_rk"]).selectExpr(

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.books import ExtractBooks
+from tallyhouse.books import open_books
 from tallyhouse.defaults import BUSINESS_DAY, MONTH
 from tallyhouse.functions import named
 from tallyhouse.functions.accounts import PASSIVE, is_active, is_rouble, signed
@@ -33,23 +33,23 @@ def complete_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_book(spark: SparkSession, data_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
     """The postings booked on one day."""
-    return ExtractBooks(spark, data_dir).postings.where(f"oper_date = {literal(day)}")
+    return open_books(spark, data_dir).postings.where(f"oper_date = {literal(day)}")
 
 
 def period_book(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The postings booked in a period."""
-    return ExtractBooks(spark, data_dir).postings.where(period.holds("oper_date"))
+    return open_books(spark, data_dir).postings.where(period.holds("oper_date"))
 
 
 def competing_versions(spark: SparkSession, data_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
     """All account versions valid on a day, including those that lose to a later start."""
-    accounts = ExtractBooks(spark, data_dir).accounts
+    accounts = open_books(spark, data_dir).accounts
     return accounts.where(ACCOUNT_VERSIONS.overlaps(Period.of_day(day)))
 
 
 def rouble_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account versions held in roubles, under either code."""
-    return ExtractBooks(spark, data_dir).accounts.where(is_rouble())
+    return open_books(spark, data_dir).accounts.where(is_rouble())
 
 
 def account_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,6 @@ def account_sides(spark: SparkSession, data_dir: str) -> DataFrame:
         WHEN char_type <> '{PASSIVE}' THEN 'mistyped'
         ELSE 'passive'
     END"""
-    return ExtractBooks(spark, data_dir).accounts.select(
+    return open_books(spark, data_dir).accounts.select(
         *schemas.ACCOUNTS.key, "char_type", *named(side=side, debit_sign=signed("1", is_active()))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.books import ExtractBooks
+from tallyhouse.books import open_books
 from tallyhouse.defaults import MONTH
 from tallyhouse.functions import named
 from tallyhouse.functions.accounts import is_rouble
@@ -22,7 +22,7 @@ from tallyhouse.sources.extracts import read_extract
 def debits_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each debited account's total; null if none of its postings has an amount."""
     return (
-        ExtractBooks(spark, data_dir)
+        open_books(spark, data_dir)
         .postings.groupBy(*named(account_rk="debet_account_rk"))
         .agg(*named(debet_amount=as_total("sum(debet_amount)")))
     )
@@ -30,7 +30,7 @@ def debits_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_turnover_split(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Each day's rouble turnover of rouble accounts, of other known accounts and of all."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     rated = with_day_rate(
         daily_totals(books.postings, period),
         books.accounts,
@@ -66,19 +66,19 @@ def distinct_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that occur in any posting."""
-    return posting_legs(ExtractBooks(spark, data_dir).postings).select("account_rk").distinct()
+    return posting_legs(open_books(spark, data_dir).postings).select("account_rk").distinct()
 
 
 def numbered_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's versions, numbered from its first."""
     number = "row_number() OVER (PARTITION BY account_rk ORDER BY data_actual_date)"
-    return ExtractBooks(spark, data_dir).accounts.select("*", *named(version_no=number))
+    return open_books(spark, data_dir).accounts.select("*", *named(version_no=number))
 
 
 def running_net_debits(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Each account's debits less credits on its busy days, and since the period began."""
     so_far = "PARTITION BY account_rk ORDER BY oper_date ROWS UNBOUNDED PRECEDING"
-    return daily_totals(ExtractBooks(spark, data_dir).postings, period).select(
+    return daily_totals(open_books(spark, data_dir).postings, period).select(
         "oper_date",
         "account_rk",
         *named(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.books import ExtractBooks
+from tallyhouse.books import open_books
 from tallyhouse.defaults import MONTH
 from tallyhouse.functions import named
 from tallyhouse.functions.accounts import first_order_account, ledger_account
@@ -44,14 +44,14 @@ def deals_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_account_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account version's number as an exact figure, which is too long for 64 bits."""
     as_number = f"to_number(account_number, '{'9' * 21}')"
-    return ExtractBooks(spark, data_dir).accounts.select(
+    return open_books(spark, data_dir).accounts.select(
         *schemas.ACCOUNTS.key, "account_number", *named(account_numeric=as_number)
     )
 
 
 def ledger_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first- and second-order ledger account that each account version's number names."""
-    return ExtractBooks(spark, data_dir).accounts.select(
+    return open_books(spark, data_dir).accounts.select(
         *schemas.ACCOUNTS.key,
         *named(
             ledger1_account=f"CAST({first_order_account()} AS int)",
@@ -80,12 +80,12 @@ def posting_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
         "oper_date || ' Dt ' || debet_account_rk || ' Ct ' || credit_account_rk "
         "|| ' ' || debet_amount"
     )
-    return ExtractBooks(spark, data_dir).postings.select("oper_date", *named(description=line))
+    return open_books(spark, data_dir).postings.select("oper_date", *named(description=line))
 
 
 def turnover_defaults(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The daily totals as the balances use them: a missing side as 0, a missing rate as 1."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     totals = daily_totals(books.postings, period)
     return with_day_rate(totals, books.accounts, books.rates, months_of(period)).select(
         "oper_date",
@@ -100,7 +100,7 @@ def turnover_defaults(spark: SparkSession, data_dir: str, period: Period = MONTH
 
 def postings_in_roubles(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """A period's postings with both sides in roubles, and the exact difference between them."""
-    books = ExtractBooks(spark, data_dir)
+    books = open_books(spark, data_dir)
     postings = books.postings.where(period.holds("oper_date"))
     return with_both_rates(postings, books.accounts, books.rates, months_of(period)).select(
         *schemas.POSTINGS.columns,
@@ -117,7 +117,7 @@ def rounded_opening_balances(
 ) -> DataFrame:
     """Each opening rouble balance exactly, and as the report and its copy would round it."""
     return (
-        ExtractBooks(spark, data_dir)
+        open_books(spark, data_dir)
         .opening(period)
         .select(
             "account_rk",
@@ -130,7 +130,7 @@ def rounded_opening_balances(
 def posting_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking day's number of postings, and the dates of the report that they go into."""
     return (
-        ExtractBooks(spark, data_dir)
+        open_books(spark, data_dir)
         .postings.groupBy("oper_date")
         .agg(*named(posting_count="count(*)"))
         .select(
@@ -146,7 +146,7 @@ def posting_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_account_days(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Every day of a period on which each account is valid, with the number it has that day."""
-    versions = ACCOUNT_VERSIONS.narrow(ExtractBooks(spark, data_dir).accounts, "account_number")
+    versions = ACCOUNT_VERSIONS.narrow(open_books(spark, data_dir).accounts, "account_number")
     return daily_versions_in(versions, ACCOUNT_VERSIONS, "day", period)
 
 

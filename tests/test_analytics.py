@@ -173,6 +173,7 @@ def test_segments_are_tight_and_accounts_lie_nearest_their_own(spark, odd_dir, l
     segments = np.array([row.segment for row in rows])
     assert set(segments) == set(range(5))
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
+    assert list(means.sum(axis=1)) == sorted(means.sum(axis=1))
     assert ((points - means[segments]) ** 2).sum() <= 0.3 * (points**2).sum()
     nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == segments).mean() >= 0.95

@@ -26,6 +26,8 @@ def test_the_daily_steps_one_command_at_a_time(run, warehouse, tmp_path, capsys)
     run("balances", jan(1), jan(2))
     run("show", schemas.BALANCE_MART)
     assert capsys.readouterr().out.count("|123.45 ") == 2
+    run("query", "currency_position_daily", warehouse.root, "period=2018-01-01..2018-01-02")
+    assert capsys.readouterr().out.count("|-123.45 ") == 2
     run("reset")
     run("unused-folders")
     assert f"{warehouse.root}/ds/ft_posting_f/data/" in capsys.readouterr().out

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.loads import feeds
-from tallyhouse.loads.bank import LoadCounts, load_feed
+from tallyhouse.loads.bank import DELIVERIES_PER_PASS, LoadCounts, load_feed
 from tallyhouse.loads.inference import stage_inferred
 from tallyhouse.loads.source_layer import append_deliveries, load_currency_names
 from tallyhouse.loads.strict import load_strictly
@@ -84,6 +84,14 @@ def test_a_load_stopped_between_deliveries_ends_the_same(warehouse, inbox, monke
     assert warehouse.table(feeds.BALANCES.quarantine_table).read().count() == 5
 
 
+def test_a_long_backlog_with_an_empty_delivery_is_applied_in_order(warehouse, tmp_path):
+    for day in range(1, DELIVERIES_PER_PASS + 2):
+        deliver(tmp_path, feeds.CURRENCIES, jan(day), f"1;2018-01-01;;{day};ABC")
+    deliver(tmp_path, feeds.CURRENCIES, jan(20))
+    assert load_feed(warehouse, feeds.CURRENCIES, str(tmp_path)) == LoadCounts(day, 0, 0)
+    assert bag(warehouse.table(schemas.CURRENCIES).read(), "currency_code") == bag([(str(day),)])
+
+
 def test_a_delivery_that_turns_up_late_never_overwrites_a_newer_one(warehouse, tmp_path):
     inbox, elsewhere = tmp_path / "inbox", tmp_path / "elsewhere"
     deliver(inbox, feeds.CURRENCIES, jan(11), "1;2018-01-01;;008;NEW")

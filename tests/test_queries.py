@@ -2,30 +2,55 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import tallyhouse
+from tallyhouse.books import ExtractBooks
 from tallyhouse.catalog import all_queries
 from tallyhouse.expected import expected_sql
 from tallyhouse.functions import named
+from tallyhouse.loads.feeds import BANK_FEEDS
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
 STATED = {file.stem for file in Path(tallyhouse.__file__).parent.rglob("*.sql")}
+DETAIL = dict(zip(("postings", "balances", "accounts", "currencies", "rates", "chart"), BANK_FEEDS))
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """Compares the selected queries a few at a time, as each spends most of its time planning."""
+
+    def compare(name):
+        result = QUERIES[name](spark, odd_dir)
+        row_count = assert_matches_sql(result, expected_sql(name), odd_dir)
+        return row_count, result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATED])
-def test_query_matches_its_sql(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    assert assert_matches_sql(result, expected_sql(name), odd_dir) > 0
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def test_query_matches_its_sql(comparisons, name):
+    row_count, plan = comparisons[name].result()
+    assert row_count > 0
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
+@pytest.mark.parametrize("name", DETAIL)
+def test_detail_table_matches_its_sql(spark, odd_dir, name):
+    rows = ExtractBooks(spark, odd_dir).detail(DETAIL[name])
+    assert assert_matches_sql(rows, expected_sql(f"stored_{name}"), odd_dir) > 0
+
+
 def test_rejections_by_reason_add_up_to_the_rejected_rows(spark, odd_dir):
     summary = QUERIES["rejection_summary"](spark, odd_dir)
     totals = summary.groupBy("table_name", "load_date").agg(*named(row_count="sum(row_count)"))

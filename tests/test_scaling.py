@@ -9,11 +9,13 @@ import pytest
 from tallyhouse import schemas
 from tallyhouse.books import ExtractBooks
 from tallyhouse.defaults import MONTH
-from tallyhouse.marts.conversion import with_day_rate
+from tallyhouse.functions.dates import Period, months_of
+from tallyhouse.marts.conversion import ACCOUNT_VERSIONS, with_day_rate
 from tallyhouse.marts.turnover import daily_totals
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.ordering import top_per_group
 from tallyhouse.operators.skew import join_splittable
+from tallyhouse.operators.validity import join_valid
 from tests.rows import jan
 from tests.small_books import DOLLAR, SmallBooks, account, debit, rate
 
@@ -56,6 +58,15 @@ def test_a_hot_account_and_its_currency_are_split_when_postings_are_valued(skewe
     assert plan_of(rated).count("skew=true") == 2
 
 
+def test_versions_expanded_over_years_are_not_broadcast(spark, frame):
+    facts = spark.range(10**9).selectExpr("id AS account_rk", "date_from_unix_date(int(id)) AS day")
+    versions = frame(schemas.ACCOUNTS, account(1, ends=9000))
+    for days, is_broadcast in [(31, True), (3650, False)]:
+        months = months_of(Period(jan(1), jan(days)))
+        plan = plan_of(join_valid(facts, versions, ACCOUNT_VERSIONS, "day", months))
+        assert ("Broadcast" in plan) == is_broadcast
+
+
 def test_form_101_reads_the_postings_once_and_forces_no_broadcast(books):
     plan = plan_of(books.form_101(MONTH))
     assert len(re.findall(r"FileScan parquet \[oper_date", plan)) == 1

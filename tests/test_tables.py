@@ -68,6 +68,13 @@ def test_rows_read_earlier_outlive_later_writes(warehouse, frame):
     assert (bag(earlier), bag(table.read())) == (bag([(1, 1)]), bag([(1, 2)]))
 
 
+def test_a_new_reader_finds_the_latest_of_many_versions(warehouse):
+    writer = warehouse.table(PLAIN)
+    for number in range(1, 20):
+        writer.set_marks({"count": number})
+        assert warehouse.table(PLAIN).mark("count") == number
+
+
 def test_a_table_can_be_opened_by_name_alone(warehouse, frame):
     warehouse.table(DAILY).replace(frame(DAILY, (jan(1), 1, 1)))
     assert warehouse.table_names() == ["dm.daily"]
