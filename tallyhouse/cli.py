@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from typing import Any
 
@@ -13,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.books import StoredBooks
 from tallyhouse.catalog import all_queries
-from tallyhouse.functions.dates import Period
-from tallyhouse.loads import inference, source_layer
+from tallyhouse.functions.dates import DAY_FIRST, ISO, Period
+from tallyhouse.loads import feeds, inference, source_layer
 from tallyhouse.marts import balance_turnover, exchange, jobs, loan_holidays
-from tallyhouse.plans.daily_load import run_daily_load
+from tallyhouse.plans.daily_load import run_daily_load, run_trial_load
 from tallyhouse.plans.month_end import close_month
 from tallyhouse.quality import repairs
 from tallyhouse.session import build_session
@@ -28,11 +29,7 @@ from tallyhouse.streaming import keyed, matching, postings
 
 Command = Callable[[Warehouse, Namespace], DataFrame | None]
 
-# The tables that other systems own, and that are copied into the warehouse as they are.
-COPIED_TABLES = {
-    spec.name: spec
-    for spec in (schemas.HOLIDAYS, schemas.BRANCH_ACCOUNTS, schemas.DAILY_SUMS, schemas.CLIENTS)
-}
+COPIED_TABLES = {spec.name: spec for spec in schemas.COPIED_TABLES}
 REPAIRS = {"clients": repairs.propose_client_dedupe, "openings": repairs.propose_opening_repair}
 STREAMS = ("postings", "turnover", "live-balances", "balances", "clients", "alerts", "holidays")
 
@@ -53,6 +50,7 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "connection": {"help": "name of a JDBC connection in the settings"},
     "parameters": {"nargs": "*", "help": "such as day=2018-01-09 or period=2018-01-01..2018-01-31"},
     "--fallback": {"choices": (WESTERN, CYRILLIC), "default": WESTERN, "help": "if not UTF-8"},
+    "--posting-dates": {"choices": (DAY_FIRST, "dd-MM-yyyy", ISO), "default": DAY_FIRST},
     "--separator": {"default": ";"},
     "--legacy": {"action": "store_true", "help": "follow the legacy rules"},
     "--again": {"action": "store_true", "help": "also append deliveries that are stored already"},
@@ -88,10 +86,26 @@ def reset(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.reset_detail()
 
 
-@command("inbox", "--fallback")
+@command("name")
+def truncate(warehouse: Warehouse, args: Namespace) -> None:
+    """Empty table `layer.name`, keeping its columns."""
+    warehouse.open(args.name).truncate()
+
+
+@command("inbox", "--fallback", "--posting-dates")
 def load(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load the new deliveries of the six bank feeds."""
-    return run_daily_load(warehouse, args.inbox, args.fallback)
+    chosen = [
+        replace(feed, date_mask=args.posting_dates) if feed is feeds.POSTINGS else feed
+        for feed in feeds.BANK_FEEDS
+    ]
+    return run_daily_load(warehouse, args.inbox, args.fallback, chosen)
+
+
+@command("inbox")
+def trial_load(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Create, load and reset the detail tables in a scratch warehouse."""
+    return run_trial_load(warehouse.spark, args.inbox)
 
 
 @command("inbox", "--again")
@@ -106,14 +120,10 @@ def load_currency_names(warehouse: Warehouse, args: Namespace) -> None:
     source_layer.load_currency_names(warehouse, args.path)
 
 
-@command("name", "path", "--separator", "--fallback")
-def stage(warehouse: Warehouse, args: Namespace) -> None:
-    """Recreate a staging table from CSV files, inferring its column types."""
-    profiles = inference.stage_inferred(
-        warehouse, args.name, args.path, args.separator, args.fallback
-    )
-    for profile in profiles:
-        print(profile.column_name, profile.sql_type)
+@command("inbox", "--separator", "--fallback")
+def stage(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Recreate a staging table from each CSV feed in a folder, inferring the column types."""
+    return inference.stage_folder(warehouse, args.inbox, args.separator, args.fallback)
 
 
 @command("table", "extracts")
@@ -311,7 +321,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, and write or preview its result if it has one."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if not args.warehouse and args.run is not query:
+    if not args.warehouse and args.run not in (query, trial_load):
         parser.error("this command needs --warehouse")
     spark = spark or build_session(args.master)
     warehouse = Warehouse(spark, args.warehouse) if args.warehouse else Warehouse.scratch(spark)

@@ -6,20 +6,28 @@ a column is a number only if that loses no digit of any value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import quoted
 from tallyhouse.functions.text import matches
 from tallyhouse.schemas import TEXT, TableSpec
+from tallyhouse.session import concurrently, summary_frame
 from tallyhouse.sources.csv import WESTERN, read_csv
+from tallyhouse.sources.files import Entry, Files
 from tallyhouse.sources.warehouse import Warehouse
 
 # At most 18 whole digits and no leading zero, so account numbers and codes like 007 stay text.
 NUMBER = "-?(?:0|[1-9][0-9]{0,17})(?:[.][0-9]+)?"
 MAX_DECIMAL_DIGITS = 38
 
+PROFILE_COLUMNS = (
+    "table_name string, column_name string, inferred_type string, value_count bigint, "
+    "max_length int"
+)
+
 
 @dataclass(frozen=True)
 class ColumnProfile:
@@ -78,3 +86,21 @@ def stage_inferred(
     written = warehouse.table(spec).replace(text)
     warehouse.log.record(started, f"stage_{name}", rows_written=written.row_count)
     return profiles
+
+
+def stage_folder(
+    warehouse: Warehouse, folder: str, separator: str, fallback: str = WESTERN
+) -> DataFrame:
+    """Stage each CSV file or sub-folder of `folder` under its own name, and list the columns."""
+
+    def stage(entry: Entry) -> list[dict[str, object]]:
+        name, path = entry.name.removesuffix(".csv"), f"{folder}/{entry.name}"
+        return [
+            {"table_name": name, "inferred_type": profile.inferred_type, **asdict(profile)}
+            for profile in stage_inferred(warehouse, name, path, separator, fallback)
+        ]
+
+    entries = Files(warehouse.spark, folder).entries(folder)
+    feeds = [entry for entry in entries if entry.is_folder or entry.name.endswith(".csv")]
+    columns = chain.from_iterable(concurrently(warehouse.spark, stage, feeds))
+    return summary_frame(warehouse.spark, columns, PROFILE_COLUMNS)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from tallyhouse import schemas
+from tallyhouse.functions import named
 from tallyhouse.functions.dates import ISO, parse_date
 from tallyhouse.schemas import DATE, TEXT, TableSpec
 from tallyhouse.session import concurrently
@@ -44,6 +47,18 @@ def load_deals_and_products(warehouse: Warehouse, inbox: str, *, again: bool = F
     )
 
 
+def stored_loan_records(warehouse: Warehouse) -> DataFrame:
+    """One listing of every stored deal and product row, to look over what was appended."""
+
+    def records(spec: TableSpec, kind: str, amount: str) -> DataFrame:
+        labels = named(table_name=f"'{spec.name}'", record_rk=f"{kind}_rk")
+        values = named(record_name=f"{kind}_name", deal_sum=amount)
+        return warehouse.table(spec).read().select(*labels, *values, *schemas.EFFECTIVE_DATES)
+
+    deals = records(schemas.DEALS, "deal", "deal_sum")
+    return deals.unionByName(records(schemas.PRODUCTS, "product", "NULL"))
+
+
 def load_currency_names(warehouse: Warehouse, path: str) -> None:
     """Replace the currency-name dictionary with a file's rows. Unreadable dates become null."""
     started = warehouse.now()

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse import schemas
 from tallyhouse.loads.bank import load_feed
 from tallyhouse.loads.feeds import BANK_FEEDS, Feed
 from tallyhouse.session import concurrently, summary_frame
@@ -14,15 +17,21 @@ COUNT_COLUMNS = (
     "table_name string, rows_read bigint, rows_dropped bigint, rows_rejected bigint, "
     "rows_stored bigint"
 )
+TRIAL_COLUMNS = (
+    "table_name string, rows_at_creation bigint, rows_loaded bigint, rows_after_reset bigint, "
+    "column_count int"
+)
 
 
-def run_daily_load(warehouse: Warehouse, inbox: str, fallback: str = WESTERN) -> DataFrame:
+def run_daily_load(
+    warehouse: Warehouse, inbox: str, fallback: str = WESTERN, feeds: Sequence[Feed] = BANK_FEEDS
+) -> DataFrame:
     """Take every new delivery in `inbox` into the detail layer, and give each feed's counts.
 
     The feeds load side by side. After a stop, start it again: finished deliveries are skipped.
     """
     started = warehouse.now()
-    warehouse.create_tables(spec for feed in BANK_FEEDS for spec in (feed.stage_table, feed.table))
+    warehouse.create_tables(spec for feed in feeds for spec in (feed.stage_table, feed.table))
     warehouse.log.record(started, "daily_load start")
 
     def load(feed: Feed) -> dict[str, object]:
@@ -30,6 +39,32 @@ def run_daily_load(warehouse: Warehouse, inbox: str, fallback: str = WESTERN) ->
         stored = warehouse.table(feed.table).read().count()
         return {"table_name": feed.name, **loaded._asdict(), "rows_stored": stored}
 
-    counts = concurrently(warehouse.spark, load, BANK_FEEDS)
+    counts = concurrently(warehouse.spark, load, feeds)
     warehouse.log.record(started, "daily_load end")
     return summary_frame(warehouse.spark, counts, COUNT_COLUMNS)
+
+
+def run_trial_load(spark: SparkSession, inbox: str) -> DataFrame:
+    """Prove an installation in a scratch warehouse: create, load, create again and reset.
+
+    Gives each detail table's size at each of those points, as read from the stored table.
+    """
+    warehouse, specs = Warehouse.scratch(spark), schemas.DETAIL_TABLES
+    warehouse.create_tables()
+    created = warehouse.row_counts(specs)
+    run_daily_load(warehouse, inbox)
+    warehouse.create_tables()
+    loaded = warehouse.row_counts(specs)
+    warehouse.reset_detail()
+    emptied = warehouse.row_counts(specs)
+    report = (
+        {
+            "table_name": spec.name,
+            "rows_at_creation": created[spec],
+            "rows_loaded": loaded[spec],
+            "rows_after_reset": emptied[spec],
+            "column_count": len(warehouse.open(str(spec)).read().columns),
+        }
+        for spec in specs
+    )
+    return summary_frame(spark, report, TRIAL_COLUMNS)

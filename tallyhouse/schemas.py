@@ -214,6 +214,9 @@ CLIENTS = TableSpec(
     key=("client_rk", "effective_from_date"),
 )
 
+# The tables that other systems own, and that are copied into the warehouse as they are.
+COPIED_TABLES = (HOLIDAYS, BRANCH_ACCOUNTS, DAILY_SUMS, CLIENTS)
+
 TURNOVER_MART = TableSpec(
     "dm",
     "dm_account_turnover_f",

@@ -12,6 +12,8 @@ from tallyhouse.defaults import MIRROR_APPEND_FROM, MONTH, RUN_DATE
 from tallyhouse.functions.dates import Period, literal
 from tallyhouse.loads import feeds
 from tallyhouse.loads.screening import loaded_rows
+from tallyhouse.operators.merge import union_all
+from tallyhouse.session import concurrently
 from tallyhouse.sources.csv import csv_writer
 from tallyhouse.sources.extracts import read_extract, split_first_delivery
 from tallyhouse.sources.jdbc import Connection, UnknownConnection
@@ -19,6 +21,32 @@ from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 
+def provisioned_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and fill the copied source tables, create them again, and count what they hold."""
+    warehouse, specs = Warehouse.scratch(spark), schemas.COPIED_TABLES
+
+    def fill(spec: schemas.TableSpec) -> None:
+        warehouse.table(spec).append(read_extract(spark, data_dir, spec))
+
+    warehouse.create_tables(specs)
+    concurrently(spark, fill, specs)
+    warehouse.create_tables(specs)
+    return union_all(
+        warehouse.open(name).read().selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+        for name in warehouse.table_names()
+    )
+
+
+def restarted_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deal table after emptying it of the first delivery and appending the later ones."""
+    table = Warehouse.scratch(spark).table(schemas.DEALS)
+    first, later = split_first_delivery(read_extract(spark, data_dir, schemas.DEALS))
+    table.append(first)
+    table.truncate()
+    table.append(later)
+    return table.read()
+
+
 def accumulated_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal table after appending the later deliveries to the first, repeats and all."""
     table = Warehouse.scratch(spark).table(schemas.DEALS)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.schemas import COUNT, DATE, TEXT, TableSpec
+from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.journal import Clock, Journal, utc_now
 from tallyhouse.sources.scratch import scratch_folder
@@ -61,6 +62,11 @@ class Warehouse:
         )
         return [str(spec) for spec in specs if self.table(spec).exists()]
 
+    def row_counts(self, specs: Sequence[TableSpec]) -> dict[TableSpec, int]:
+        """How many rows each of these tables holds."""
+        counts = concurrently(self.spark, lambda spec: self.table(spec).read().count(), specs)
+        return dict(zip(specs, counts))
+
     def create_tables(
         self, specs: Iterable[TableSpec] = schemas.DETAIL_TABLES + schemas.MART_TABLES
     ) -> None:

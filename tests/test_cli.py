@@ -7,7 +7,7 @@ import pytest
 from tallyhouse import schemas
 from tallyhouse.cli import main
 from tallyhouse.loads import feeds
-from tests.rows import NUMBER, bag, deliver, jan
+from tests.rows import NUMBER, bag, deliver, jan, write_file
 
 
 @pytest.fixture
@@ -18,9 +18,9 @@ def run(spark, warehouse):
 def test_the_daily_steps_one_command_at_a_time(run, warehouse, tmp_path, capsys):
     deliver(tmp_path, feeds.ACCOUNTS, jan(1), f"2018-01-01;2018-01-31;1;{NUMBER};П;34;810")
     deliver(tmp_path, feeds.BALANCES, jan(1), "31.12.2017;1;34;100")
-    deliver(tmp_path, feeds.POSTINGS, jan(2), "01.01.2018;1;9;23.45;23.45")
+    deliver(tmp_path, feeds.POSTINGS, jan(2), "01-01-2018;1;9;23.45;23.45")
     run("create-tables")
-    run("load", tmp_path)
+    run("load", tmp_path, "--posting-dates", "dd-MM-yyyy")
     run("turnover", jan(1))
     run("seed", jan(0))
     run("balances", jan(1), jan(2))
@@ -40,7 +40,20 @@ def test_a_repair_is_only_counted_unless_kept(run, warehouse, data_root):
     run("repair", "clients")
     assert clients.read().count() == before
     run("repair", "clients", "--keep")
-    assert clients.read().count() < before
+    assert 0 < clients.read().count() < before
+    run("truncate", schemas.CLIENTS)
+    assert clients.read().isEmpty()
+
+
+def test_staging_takes_every_csv_feed_of_a_folder(run, warehouse, tmp_path):
+    write_file(tmp_path / "inbox" / "single.csv", "A;B", "1;x")
+    write_file(tmp_path / "inbox" / "parts" / "1.csv", "C", "0.5")
+    write_file(tmp_path / "inbox" / "notes.txt", "not a feed")
+    run("stage", tmp_path / "inbox")
+    assert {name: warehouse.open(name).read().dtypes for name in warehouse.table_names()} == {
+        "stage.parts": [("c", "decimal(2,1)")],
+        "stage.single": [("a", "bigint"), ("b", "string")],
+    }
 
 
 def test_a_query_takes_parameters_and_writes_its_result(run, spark, data_root, tmp_path):
