@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import literal
 from tallyhouse.loads.audit import record_audit, staged_counts
 from tallyhouse.loads.feeds import SEPARATOR, Feed
-from tallyhouse.loads.screening import accepted_rows, rejected_rows, screen
+from tallyhouse.loads.screening import rejected_rows, screen, settled_keys, valid_rows
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv import WESTERN, read_csv
 from tallyhouse.sources.deliveries import Delivery, find_deliveries
@@ -41,7 +41,7 @@ class _Validated:
 
     started: datetime
     staged: Snapshot
-    accepted: Snapshot
+    checked: Snapshot
     counts: dict[date, LoadCounts]
 
 
@@ -61,7 +61,7 @@ def load_feed(warehouse: Warehouse, feed: Feed, inbox: str, fallback: str = WEST
         for delivery in together:
             _apply(warehouse, feed, delivery, validated)
         if feed.key:
-            validated.accepted.discard()
+            validated.checked.discard()
     counts = (receipt["counts"] for receipt in detail.mark(RECEIPTS, {}).values())
     return LoadCounts(*map(sum, zip(*counts)))
 
@@ -110,24 +110,28 @@ def _validate(
     record_audit(warehouse, feed, started, audited)
     screened = screen(staged.rows, feed)
 
-    def store_rejected() -> Snapshot:
-        quarantine = warehouse.table(feed.quarantine_table)
+    def quarantine(rows: DataFrame) -> Snapshot:
+        table = warehouse.table(feed.quarantine_table)
         per_day = {str(day): f"count_if({of_day})" for day, of_day in days.items()}
-        draft = quarantine.draft(rejected_rows(screened, feed), per_day, slice_count=len(days))
-        return quarantine.replace_slices(draft, days)
+        return table.replace_slices(table.draft(rows, per_day, slice_count=len(days)), days)
 
-    def write_accepted() -> Snapshot:
-        rows = accepted_rows(screened, feed)
-        if feed.key:
-            return snapshot(rows, sliced_by="load_date")
-        return warehouse.table(feed.table).draft(rows)
-
-    rejected, accepted = side_by_side(warehouse.spark, store_rejected, write_accepted)
+    if feed.key:
+        checked = snapshot(settled_keys(screened, feed), sliced_by="load_date")
+        # Once written, the few contested keys are known to be few, and get broadcast.
+        contested = snapshot(checked.rows.where("NOT agreed"))
+        rejected = quarantine(rejected_rows(screened, feed, contested.rows))
+        contested.discard()
+    else:
+        checked, rejected = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.table(feed.table).draft(valid_rows(screened, feed)),
+            lambda: quarantine(rejected_rows(screened, feed)),
+        )
     counts = {
         day: LoadCounts(read.row_count, read.dropped, rejected.figures[str(day)])
         for day, read in audited.items()
     }
-    return _Validated(started, staged, accepted, counts)
+    return _Validated(started, staged, checked, counts)
 
 
 def _apply(warehouse: Warehouse, feed: Feed, delivery: Delivery, validated: _Validated) -> None:
@@ -140,10 +144,10 @@ def _apply(warehouse: Warehouse, feed: Feed, delivery: Delivery, validated: _Val
     if feed.key:
         # Later deliveries lose their receipts here, since they must be applied after this one.
         earlier = {on: kept for on, kept in detail.mark(RECEIPTS, {}).items() if on < str(day)}
-        rows = validated.accepted.rows.where(f"load_date = {literal(day)}").drop("load_date")
-        stored = detail.upsert(rows, {RECEIPTS: earlier | receipt})
+        rows = validated.checked.rows.where(f"agreed AND load_date = {literal(day)}")
+        stored = detail.upsert(rows.selectExpr(*feed.columns), {RECEIPTS: earlier | receipt})
     else:
-        stored = detail.replace(validated.accepted, {RECEIPTS: receipt})
+        stored = detail.replace(validated.checked, {RECEIPTS: receipt})
 
     steps = {"stage": counts.rows_read, "reject": counts.rows_rejected, "load": stored.row_count}
     warehouse.log.record_all(

@@ -21,6 +21,9 @@ from tallyhouse.sources.csv import MALFORMED
 
 KEY_CONFLICT = "key: conflicting rows"
 
+# True for the screened rows that break no rule of their own.
+SOUND = "NOT dropped AND reason IS NULL"
+
 
 class Rule(NamedTuple):
     """A rule for one column; `broken` is true for the parsed rows that break it."""
@@ -97,10 +100,11 @@ def _once(expression: str) -> str:
 
 def valid_rows(screened: DataFrame, feed: Feed) -> DataFrame:
     """The typed rows that break no rule of their own, with their `load_date`."""
-    return screened.where("NOT dropped AND reason IS NULL").selectExpr(*feed.columns, "load_date")
+    return screened.where(SOUND).selectExpr(*feed.columns, "load_date")
 
 
-def _keys_per_delivery(screened: DataFrame, feed: Feed) -> DataFrame:
+def settled_keys(screened: DataFrame, feed: Feed) -> DataFrame:
+    """One valid row per key and delivery, and whether all of that key's rows `agreed` with it."""
     return collapse_copies(valid_rows(screened, feed), [*feed.key, "load_date"])
 
 
@@ -108,19 +112,22 @@ def accepted_rows(screened: DataFrame, feed: Feed) -> DataFrame:
     """The rows to store. In a keyed feed, copies count once and a contested key is left out."""
     if not feed.key:
         return valid_rows(screened, feed)
-    return _keys_per_delivery(screened, feed).where("agreed").selectExpr(*feed.columns, "load_date")
+    return settled_keys(screened, feed).where("agreed").selectExpr(*feed.columns, "load_date")
+
 
+def rejected_rows(screened: DataFrame, feed: Feed, contested: DataFrame | None = None) -> DataFrame:
+    """Every rejected row as it was delivered, with the `reason`.
 
-def rejected_rows(screened: DataFrame, feed: Feed) -> DataFrame:
-    """Every rejected row as it was delivered, with the `reason`."""
+    `contested` are the `settled_keys` that did not agree, if the caller has them already.
+    """
     columns = [*(f"{written(name)} AS {name}" for name in feed.columns), MALFORMED, "load_date"]
     broken = screened.where("reason IS NOT NULL").selectExpr(*columns, "reason")
     if not feed.key:
         return broken
+    if contested is None:
+        contested = settled_keys(screened, feed).where("NOT agreed")
     key = [*feed.key, "load_date"]
-    contested = _keys_per_delivery(screened, feed).where("NOT agreed").select(*key)
-    sound = screened.where("NOT dropped AND reason IS NULL")
-    conflicts = join_splittable(sound, contested, key, "left_semi")
+    conflicts = join_splittable(screened.where(SOUND), contested.select(*key), key, "left_semi")
     return broken.unionByName(conflicts.selectExpr(*columns, f"'{KEY_CONFLICT}' AS reason"))
 
 

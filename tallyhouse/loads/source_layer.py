@@ -13,7 +13,7 @@ from tallyhouse.sources.csv import CYRILLIC, read_csv
 from tallyhouse.sources.deliveries import find_deliveries
 from tallyhouse.sources.warehouse import Warehouse
 
-# The mark that lists the deliveries already appended to a table.
+# The mark that lists the deliveries already appended to a table: fingerprint by load date.
 APPENDED = "appended"
 
 
@@ -22,20 +22,21 @@ def append_deliveries(
 ) -> None:
     """Append each new delivery whole, in date order. Rows that were sent twice are stored twice.
 
-    A retry skips what was appended before it stopped; `again` appends everything once more.
+    A retry skips what was appended before it stopped; `again` appends everything once more. A
+    delivery that has changed since it was appended is an error, as its old rows cannot be undone.
     """
     table = warehouse.table(spec)
     table.create()
     for delivery in find_deliveries(warehouse.spark, inbox, spec.name):
-        appended = set(table.mark(APPENDED, []))
-        receipt = f"{delivery.load_date} {delivery.fingerprint}"
-        if receipt in appended and not again:
+        day, appended = str(delivery.load_date), table.mark(APPENDED, {})
+        if day in appended and not again:
+            if appended[day] != delivery.fingerprint:
+                raise ValueError(f"{delivery.path} has changed since it was appended")
             continue
         started = warehouse.now()
         rows = read_csv(warehouse.spark, delivery.path, spec.columns, fallback=CYRILLIC)
-        written = table.append(rows, {APPENDED: sorted(appended | {receipt})})
-        event = f"load_{spec.name} {delivery.load_date}"
-        warehouse.log.record(started, event, rows_written=written.row_count)
+        written = table.append(rows, {APPENDED: appended | {day: delivery.fingerprint}})
+        warehouse.log.record(started, f"load_{spec.name} {day}", rows_written=written.row_count)
 
 
 def load_deals_and_products(warehouse: Warehouse, inbox: str, *, again: bool = False) -> None:

@@ -39,6 +39,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     lower = f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst)"
     nearest = (
         links.select(*named(node="explode(array(src, dst))", candidate=lower))
+        .where("node IS NOT NULL")
         .groupBy("node")
         .agg(*named(label=f"min_by(candidate, xxhash64({seed}, candidate))"))
     )

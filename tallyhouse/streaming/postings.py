@@ -13,7 +13,7 @@ from tallyhouse.functions.accounts import is_active, signed
 from tallyhouse.functions.dates import literal
 from tallyhouse.functions.money import TOTAL, as_total, net, sum_total
 from tallyhouse.loads.feeds import POSTINGS
-from tallyhouse.loads.screening import loaded_rows, rejected_rows, screen, valid_rows
+from tallyhouse.loads.screening import SOUND, loaded_rows, rejected_rows, screen, valid_rows
 from tallyhouse.marts.turnover import account_turnover, posting_legs
 from tallyhouse.schemas import COUNT, DATE, FLAG, INT, KEY, TableSpec
 from tallyhouse.session import side_by_side
@@ -49,7 +49,7 @@ OPENED_ON = "opened_on"
 
 
 def _ingest_counts(screened: DataFrame) -> DataFrame:
-    delay = "if(NOT dropped AND reason IS NULL, datediff(load_date, oper_date), NULL)"
+    delay = f"if({SOUND}, datediff(load_date, oper_date), NULL)"
     return (
         screened.select("*", *named(delay=delay))
         .groupBy("load_date")

@@ -170,6 +170,9 @@ def test_a_retried_append_adds_each_delivery_once_unless_asked(warehouse, tmp_pa
         append_deliveries(warehouse, spec, str(tmp_path))
     append_deliveries(warehouse, spec, str(tmp_path))
     assert bag(warehouse.table(spec).read()) == {(None, "Кредит", None, date(2999, 12, 31)): 2}
+    write_file(path, ",".join(spec.columns), "1,,,")
+    with pytest.raises(ValueError, match="has changed"):
+        append_deliveries(warehouse, spec, str(tmp_path))
     append_deliveries(warehouse, spec, str(tmp_path), again=True)
     assert warehouse.table(spec).read().count() == 4
 
