@@ -156,10 +156,10 @@ def turnover(warehouse: Warehouse, args: Namespace) -> None:
     jobs.fill_turnover(warehouse, StoredBooks(warehouse), period, legacy=args.legacy)
 
 
-@command("day")
+@command("day", "--legacy")
 def seed(warehouse: Warehouse, args: Namespace) -> None:
     """Start the balance mart from a day's delivered snapshot."""
-    jobs.seed_balances(warehouse, StoredBooks(warehouse), args.day)
+    jobs.seed_balances(warehouse, StoredBooks(warehouse), args.day, legacy=args.legacy)
 
 
 @command("first", "last", "--legacy")

@@ -1,15 +1,20 @@
-"""Jobs that store the ledger marts. Each replaces only its own days, so it is safe to repeat."""
+"""Jobs that store the ledger marts. Each replaces only its own days, so it is safe to repeat.
+
+With `legacy`, a job follows the legacy rules and writes to the mart's `legacy_twin`, so that both
+results can be compared and the legacy one never feeds the real marts.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallyhouse import schemas
 from tallyhouse.books import Books
-from tallyhouse.functions.dates import Period, literal
+from tallyhouse.functions.dates import ONE_DAY, Period, literal
 from tallyhouse.marts.balances import (
     active_balances,
     ambiguous_accounts,
@@ -25,6 +30,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 # The name under which a report run is logged, followed by its run date.
 FORM_101_EVENT = "fill_f101_round_f"
+LEGACY_SUFFIX = "_legacy"
 
 # The balance mart's mark for a run that has not reached its last day.
 UNFINISHED = "unfinished"
@@ -38,6 +44,15 @@ REJECTED_ACCOUNTS = TableSpec(
 )
 
 
+def legacy_twin(mart: TableSpec) -> TableSpec:
+    """The table that holds a mart as the legacy rules compute it."""
+    return replace(mart, name=f"{mart.name}{LEGACY_SUFFIX}")
+
+
+def _mart(warehouse: Warehouse, spec: TableSpec, legacy: bool) -> Table:
+    return warehouse.table(legacy_twin(spec) if legacy else spec)
+
+
 def _store_days(
     warehouse: Warehouse,
     mart: Table,
@@ -62,7 +77,7 @@ def fill_turnover(
     warehouse: Warehouse, books: Books, days: Collection[date], *, legacy: bool = False
 ) -> DataFrame:
     """Replace these days, a `Period` or any others, in the turnover mart, and return them."""
-    mart = warehouse.table(schemas.TURNOVER_MART)
+    mart = _mart(warehouse, schemas.TURNOVER_MART, legacy)
     compute = legacy_turnover if legacy else account_turnover
     in_order = sorted(set(days))
     for start in range(0, len(in_order), DAYS_PER_STEP):
@@ -72,10 +87,12 @@ def fill_turnover(
     return mart.read(days)
 
 
-def seed_balances(warehouse: Warehouse, books: Books, day: date) -> DataFrame:
+def seed_balances(
+    warehouse: Warehouse, books: Books, day: date, *, legacy: bool = False
+) -> DataFrame:
     """Replace `day` in the balance mart with that day's delivered snapshot, and return it."""
     rows = opening_balances(books.snapshots, books.rates, day)
-    return warehouse.table(schemas.BALANCE_MART).replace_slices(rows, [day]).rows
+    return _mart(warehouse, schemas.BALANCE_MART, legacy).replace_slices(rows, [day]).rows
 
 
 def fill_balances(
@@ -93,25 +110,34 @@ def fill_balances(
     `resume` off if the inputs have changed since. Under the `legacy` rules, the accounts left out
     for having several versions are listed in `REJECTED_ACCOUNTS`.
     """
-    mart = warehouse.table(schemas.BALANCE_MART)
-    if legacy:
-        rejected = ambiguous_accounts(mart.read([period.eve]), books.accounts)
-        warehouse.table(REJECTED_ACCOUNTS).replace_slices(
-            rejected.selectExpr("*", f"{literal(period.first)} AS oper_date"), [period.first]
-        )
-
+    mart = _mart(warehouse, schemas.BALANCE_MART, legacy)
     roll = carried_balances if legacy else active_balances
     run = f"{roll.__name__} {period}"
     next_day = mart.mark(UNFINISHED, {}).get(run) if resume else None
     remaining = Period(date.fromisoformat(next_day), period.last) if next_day else period
-    steps = remaining.split(days_per_step)
-    for step, following in zip(steps, [*steps[1:], None]):
-        rows = roll(mart.read([step.eve]), books.turnover(step), books.accounts, step)
-        progress = {run: str(following.first)} if following else {}
-        _store_days(warehouse, mart, rows, step, {UNFINISHED: progress})
+    accounts = books.accounts
+
+    def store_steps() -> None:
+        for step in remaining.split(days_per_step):
+            rows = roll(mart.read([step.eve]), books.turnover(step), accounts, step)
+            progress = {run: str(step.last + ONE_DAY)} if step.last < period.last else {}
+            _store_days(warehouse, mart, rows, step, {UNFINISHED: progress})
+
+    if legacy:
+        side_by_side(warehouse.spark, store_steps, lambda: _reject(warehouse, accounts, period))
+    else:
+        store_steps()
     return mart.read(period)
 
 
+def _reject(warehouse: Warehouse, accounts: DataFrame, period: Period) -> None:
+    """List, under the period's first day, the opening accounts that have several versions."""
+    opening = warehouse.table(legacy_twin(schemas.BALANCE_MART)).read([period.eve])
+    rejected = ambiguous_accounts(opening, accounts)
+    dated = rejected.selectExpr("*", f"{literal(period.first)} AS oper_date")
+    warehouse.table(REJECTED_ACCOUNTS).replace_slices(dated, [period.first])
+
+
 def fill_daily_marts(warehouse: Warehouse, books: Books, period: Period) -> None:
     """Store a period's turnover, its opening snapshot and the balances that follow from them."""
     side_by_side(
@@ -130,6 +156,7 @@ def fill_form_101(
     period = Period.reported_on(run_date)
     build = legacy_form_101 if legacy else form_101
     rows = build(books.opening(period), books.turnover(period), books.accounts, books.chart, period)
-    written = warehouse.table(schemas.FORM_101).replace_slices(rows, [period.last])
-    warehouse.log.record(started, f"{FORM_101_EVENT} {run_date}", rows_written=written.row_count)
+    written = _mart(warehouse, schemas.FORM_101, legacy).replace_slices(rows, [period.last])
+    event = FORM_101_EVENT + LEGACY_SUFFIX if legacy else FORM_101_EVENT
+    warehouse.log.record(started, f"{event} {run_date}", rows_written=written.row_count)
     return written.rows

@@ -49,7 +49,7 @@ def balance_seed(spark: SparkSession, data_dir: str, day: date = MONTH.eve) -> D
 
 def _seed_and_roll(spark: SparkSession, data_dir: str, period: Period, legacy: bool) -> DataFrame:
     warehouse, books = Warehouse.scratch(spark), ExtractBooks(spark, data_dir)
-    seed_balances(warehouse, books, period.eve)
+    seed_balances(warehouse, books, period.eve, legacy=legacy)
     return fill_balances(warehouse, books, period, legacy=legacy)
 
 

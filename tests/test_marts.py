@@ -143,9 +143,11 @@ def test_form_101_beside_its_legacy_version(warehouse, frame):
             ("10004", 0, 1, 0, 0),
         ]
     )
-    report = warehouse.table(schemas.FORM_101)
-    report.append(frame(schemas.FORM_101, {"to_date": jan(0), "ledger_account": "older"}))
+    report = warehouse.table(jobs.legacy_twin(schemas.FORM_101))
+    earlier = (jan(0), "older"), (jan(31), "stale")
+    report.append(frame("to_date date, ledger_account string", *earlier))
     jobs.fill_form_101(warehouse, books, jan(32), legacy=True)
+    assert warehouse.table(schemas.FORM_101).read().count() == 4
     assert len(report.read().columns) == 29
     assert bag(report.read(), *shown) == bag(
         [("10001", 0, 300, None, None), ("10004", 0, 1, 0, None), ("older", *[None] * 4)]
@@ -171,7 +173,7 @@ def test_a_stopped_balance_run_goes_on_from_its_last_day(warehouse, frame, monke
         snapshots=[opening(1, 100), opening(2, 200), opening(4, 400)],
         postings=[debit(1, 1, 1), debit(1, 3, 2)],
     )
-    jobs.seed_balances(warehouse, books, period.eve)
+    jobs.seed_balances(warehouse, books, period.eve, legacy=legacy)
     stop_before(monkeypatch, Table, "replace_slices", lambda _, rows, days, *rest: jan(3) in days)
     with pytest.raises(Stopped):
         jobs.fill_balances(warehouse, books, period, legacy=legacy, days_per_step=2)
