@@ -20,6 +20,9 @@ from tallyhouse.sources.scratch import Snapshot, snapshot
 LINKS_PER_SHARD = 500_000
 ITERATIONS_PER_WRITE = 5
 
+# A trace weeds out its links after this many hops, and again after every power of that number.
+FIRST_WEEDING = 3
+
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the node in `column` by its label, where it has one."""
@@ -180,35 +183,48 @@ def page_rank(
     return final.select("sender.node", "rank").join(nodes.rows, "node").drop("shards")
 
 
+def _one_hop_further(reached: DataFrame, links: DataFrame, hops: int) -> DataFrame:
+    """Extend the arrivals that `improved` last time, and mark those that improve now."""
+    frontier = reached.where("improved").select("node", "first_day")
+    onward = join_splittable(links, frontier, {"node": "src"}, "inner", where="day >= first_day")
+    return (
+        union_all([reached, onward.selectExpr("dst AS node", "day")])
+        .groupBy("node")
+        .agg(
+            *named(
+                first_day="least(min(first_day), min(day))",
+                hops=f"coalesce(min(hops), {hops})",
+                improved="min(hops) IS NULL OR coalesce(min(day) < min(first_day), false)",
+            )
+        )
+    )
+
+
+def _still_useful(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """The links that would arrive sooner than any path has so far."""
+    arrivals = reached.select("node", "first_day")
+    return join_splittable(links, arrivals, {"node": "dst"}, "left_anti", where="day >= first_day")
+
+
 def reach_in_time(links: DataFrame, first_steps: DataFrame) -> DataFrame:
     """Follow dated links forward in time from `first_steps`, the (`dst`, `day`) of starting links.
 
     A path may go on over a link of the same `day` or a later one. Gives each `node` reached, the
     `first_day` on which any path arrives, and the fewest `hops` of any path. Arriving earlier
-    never closes off a link, so it is enough to extend each node's earliest arrival so far.
+    never closes off a link, so it is enough to extend each node's earliest arrival so far. Most
+    nodes are settled within a few hops, and the links into them are then weeded out.
     """
-    to_extend = {"to_extend": "count_if(improved)"}
-    reached = snapshot(
-        first_steps.groupBy(*named(node="dst")).agg(
-            *named(first_day="min(day)", hops="1", improved="true")
-        ),
-        to_extend,
-    )
-    hops = 1
+    figures = {"to_extend": "count_if(improved)"}
+    first = named(first_day="min(day)", hops="1", improved="true")
+    reached = snapshot(first_steps.groupBy(*named(node="dst")).agg(*first), figures)
+    hops, next_weeding, weeded = 1, FIRST_WEEDING, []
     while reached.figures["to_extend"]:
+        if hops == next_weeding:
+            weeded.append(snapshot(_still_useful(links, reached.rows)))
+            links, next_weeding = weeded[-1].rows, next_weeding * FIRST_WEEDING
         hops += 1
-        frontier = reached.rows.where("improved").select("node", "first_day")
-        arrivals = join_splittable(
-            links, frontier, {"node": "src"}, "inner", where="day >= first_day"
-        ).selectExpr("dst AS node", "day")
-        merged = union_all([reached.rows, arrivals]).groupBy("node")
-        extended = merged.agg(
-            *named(
-                first_day="least(min(first_day), min(day))",
-                hops=f"coalesce(min(hops), {hops})",
-                improved="min(hops) IS NULL OR coalesce(min(day) < min(first_day), false)",
-            )
-        )
-        previous, reached = reached, snapshot(extended, to_extend)
+        previous, reached = reached, snapshot(_one_hop_further(reached.rows, links, hops), figures)
         previous.discard()
+    for used in weeded:
+        used.discard()
     return reached.rows.drop("improved")
