@@ -13,68 +13,81 @@ from tallyhouse.operators.validity import months_in
 from tallyhouse.sources.scratch import snapshot
 
 # The whole bank's habits count as this many postings of each account, so that an account with
-# little history is judged mostly by them.
+# little history is measured mostly against them.
 PRIOR_POSTINGS = 3
 
 # Keeps an account that always pays the same sum from making a difference of cents look huge.
 MIN_VARIANCE = 0.01
 
+PAYER = "debet_account_rk"
+PAIR = [PAYER, "credit_account_rk"]
 WEEKDAYS = range(7)
+COUNT_PER_WEEKDAY = f"array({', '.join(f'count_if(weekday = {day})' for day in WEEKDAYS)})"
 
 
-def score_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Every posting with its surprise in amount, weekday and counterparty, and their sum.
-
-    Each surprise is a negative log-likelihood under the habits of the debit account, learnt from
-    its other postings, so that an outlier cannot hide by shaping its own profile. Amounts are
-    compared in roubles on a logarithmic scale; a missing one adds nothing.
-    """
-    valued = with_day_rate(
-        postings, accounts, rates, months_in(postings, "oper_date"), side="debet"
-    ).select(
+def _described(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """The postings with their rouble value, its logarithmic `size`, and their `weekday`."""
+    rated = with_day_rate(postings, accounts, rates, months_in(postings, "oper_date"), side="debet")
+    return rated.select(
         *schemas.POSTINGS.columns,
-        *named(debet_rub=converted("debet_amount", "debet_reduced_cource")),
-        *named(size="sign(debet_rub) * log1p(abs(debet_rub))", weekday="weekday(oper_date)"),
-    )
-    by_weekday = f"array({', '.join(f'count_if(weekday = {day})' for day in WEEKDAYS)})"
-    bank = snapshot(valued, {"mean": "avg(size)", "variance": "var_pop(size)", "days": by_weekday})
-    mean, variance = (f"({bank.figures[name] or 0.0!r}D)" for name in ("mean", "variance"))
-    day_shares = ", ".join(
-        f"{(count + 1) / (bank.row_count + len(WEEKDAYS))!r}D" for count in bank.figures["days"]
+        *named(
+            debet_rub=converted("debet_amount", "debet_reduced_cource"),
+            size="sign(debet_rub) * log1p(abs(debet_rub))",
+            weekday="weekday(oper_date)",
+        ),
     )
 
-    pair = ["debet_account_rk", "credit_account_rk"]
-    centred = bank.rows.select("*", *named(deviation=f"size - {mean}"))
-    habits = centred.groupBy("debet_account_rk").agg(
+
+def _with_habits(centred: DataFrame) -> DataFrame:
+    """Add sums over all postings of the same payer, and whether the payee is a `one_off`."""
+    habits = centred.groupBy(PAYER).agg(
         *named(
             others="count(*) - 1",
             other_amounts="count(deviation) - 1",
             deviations="sum(deviation)",
             squares="sum(deviation * deviation)",
-            days=by_weekday,
+            days=COUNT_PER_WEEKDAY,
         )
     )
-    pairs = centred.groupBy(*pair).agg(*named(others_to_payee="count(*) - 1"))
-    novelty = pairs.groupBy("debet_account_rk").agg(
-        *named(one_off_payees="count_if(others_to_payee = 0)")
+    paid_once = centred.groupBy(*PAIR).count().where("count = 1")
+    one_offs = snapshot(paid_once.selectExpr(*PAIR, "true AS one_off")).rows
+    novelty = one_offs.groupBy(PAYER).agg(*named(one_off_payees="count(*)"))
+    flagged = join_splittable(centred, one_offs, PAIR)
+    return join_splittable(flagged, habits.join(novelty, PAYER, "left"), [PAYER])
+
+
+def score_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every posting with its surprise in amount, weekday and counterparty, and their sum.
+
+    Each surprise is on the scale of a negative log-likelihood under the habits of the debit
+    account. Amount and weekday habits are learnt from its other postings, so that an outlier
+    cannot hide by shaping its own profile. A missing amount adds nothing.
+    """
+    bank = snapshot(
+        _described(postings, accounts, rates),
+        {"mean": "avg(size)", "variance": "var_pop(size)", "days": COUNT_PER_WEEKDAY},
+    )
+    mean, variance = (f"({bank.figures[name] or 0.0!r}D)" for name in ("mean", "variance"))
+    day_shares = ", ".join(
+        f"{(count + 1) / (bank.row_count + len(WEEKDAYS))!r}D" for count in bank.figures["days"]
     )
-    profiles = habits.join(novelty, "debet_account_rk")
-    known = join_splittable(join_splittable(centred, pairs, pair), profiles, ["debet_account_rk"])
+    known = _with_habits(bank.rows.select("*", *named(deviation=f"size - {mean}")))
 
     weight = f"(other_amounts + {PRIOR_POSTINGS})"
     second_moment = f"(squares - deviation * deviation + {PRIOR_POSTINGS} * {variance}) / {weight}"
     expected = known.select(
         "*",
-        *named(usual=f"(deviations - deviation) / {weight}"),
-        *named(spread=f"greatest({second_moment} - usual * usual, {MIN_VARIANCE}D)"),
+        *named(
+            usual=f"(deviations - deviation) / {weight}",
+            spread=f"greatest({second_moment} - usual * usual, {MIN_VARIANCE}D)",
+        ),
     )
     same_day = f"days[weekday] - 1 + {PRIOR_POSTINGS} * array({day_shares})[weekday]"
     surprises = {
         "amount_surprise": "coalesce(pow(deviation - usual, 2) / spread / 2, 0D)",
         "day_surprise": f"ln((others + {PRIOR_POSTINGS}) / ({same_day}))",
         # A first-time payee is as surprising as such payees are rare for the account.
-        "counterparty_surprise": "if(others_to_payee = 0, ln((others + 1) / one_off_payees), 0D)",
+        "counterparty_surprise": "if(one_off, ln((others + 1) / one_off_payees), 0D)",
     }
-    return expected.select(*schemas.POSTINGS.columns, "debet_rub", *named(**surprises)).select(
-        "*", *named(anomaly_score=" + ".join(surprises))
-    )
+    scored = expected.select(*schemas.POSTINGS.columns, "debet_rub", *named(**surprises))
+    return scored.select("*", *named(anomaly_score=" + ".join(surprises)))

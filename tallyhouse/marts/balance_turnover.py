@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.operators.skew import join_splittable
-from tallyhouse.quality.continuity import CORRECTED_OPENING, with_previous_closing
+from tallyhouse.operators.skew import join_splittable, left_join_many
+from tallyhouse.quality.continuity import ACCOUNT_DAY, CORRECTED_OPENING, as_previous_day
 from tallyhouse.sources.extracts import latest_delivery, read_extract
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -58,14 +58,14 @@ def balance_turnover_rows(sources: BalanceSources, *, corrected: bool) -> DataFr
     """
     sums = sources.daily_sums
     if corrected:
-        sums = with_previous_closing(sums, "left").selectExpr(
+        sums = left_join_many(sums, as_previous_day(sums), ACCOUNT_DAY).selectExpr(
             "account_rk",
             "effective_date",
             f"{CORRECTED_OPENING} AS account_in_sum",
             "account_out_sum",
         )
     accounts = named_accounts(sources.accounts, sources.currency_names)
-    # A left join could not split an account that has very many sums; an inner join can.
+    # As in `left_join_many`, but the cheaper uncorrected sums tell which accounts have none.
     matched = join_splittable(sums, accounts, ["account_rk"], "inner")
     with_sums = sources.daily_sums.select("account_rk").distinct()
     bare = join_splittable(accounts, with_sums, ["account_rk"], "left_anti")

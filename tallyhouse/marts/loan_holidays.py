@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import among
-from tallyhouse.operators.skew import join_splittable
+from tallyhouse.operators.skew import join_splittable, left_join_many
 from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.extracts import read_extract
 from tallyhouse.sources.warehouse import Warehouse
@@ -18,6 +18,9 @@ from tallyhouse.sources.warehouse import Warehouse
 SOURCE_TABLES = (schemas.DEALS, schemas.HOLIDAYS, schemas.PRODUCTS)
 MART_NAME = "loan_holiday_mart"
 
+DEAL_VERSION = ["deal_rk", "effective_from_date"]
+PRODUCT_VERSION = ["product_rk", "effective_from_date"]
+
 
 class LoanSources(NamedTuple):
     """The three tables that the mart is built from."""
@@ -59,16 +62,17 @@ def loan_holiday_rows(sources: LoanSources) -> DataFrame:
     dates shown are the holiday's, and null without one; the deal's own is `deal_effective_date`.
     """
     deals = sources.distinct_deals().drop("effective_to_date")
-    deals = deals.withColumnsRenamed(
-        {"effective_from_date": "deal_effective_date", "deal_num": "deal_number"}
+    holidays = sources.holidays.selectExpr("*", "effective_from_date AS holiday_effective_date")
+    products = sources.products.select(*PRODUCT_VERSION, "product_name")
+    with_holidays = left_join_many(deals, holidays, DEAL_VERSION)
+    origins = {
+        "deal_number": "deal_num",
+        "deal_effective_date": "effective_from_date",
+        "effective_from_date": "holiday_effective_date",
+    }
+    return join_splittable(with_holidays, products, PRODUCT_VERSION).selectExpr(
+        *(f"{origins.get(name, name)} AS {name}" for name in schemas.LOAN_HOLIDAY_MART.columns)
     )
-    takes_effect = "effective_from_date AS takes_effect"
-    holidays = sources.holidays.selectExpr("*", takes_effect)
-    products = sources.products.selectExpr("product_rk", "product_name", takes_effect)
-    same_day = {"takes_effect": "deal_effective_date"}
-    with_holidays = join_splittable(deals, holidays, {"deal_rk": "deal_rk", **same_day})
-    complete = join_splittable(with_holidays, products, {"product_rk": "product_rk", **same_day})
-    return complete.selectExpr(*schemas.LOAN_HOLIDAY_MART.columns)
 
 
 def rebuild_loan_holiday_mart(

@@ -40,6 +40,21 @@ def join_splittable(
     return joined.drop(*renamed.values())
 
 
+def left_join_many(
+    rows: DataFrame, matches: DataFrame, on: Sequence[str] | Mapping[str, str]
+) -> DataFrame:
+    """A left join in which a single row may have a large share of all `matches`.
+
+    Spark can split only the left side of a left join, but either side of an inner join. So the
+    rows without a match are found separately.
+    """
+    # Unlike IS NOT NULL, this filter is not carried over to `rows`, so both joins share a shuffle.
+    keyed = matches.dropna(subset=list(on))
+    matched = join_splittable(rows, keyed, on, "inner", nulls_match=True)
+    alone = join_splittable(rows, keyed.select(*on).distinct(), on, "left_anti", nulls_match=True)
+    return matched.unionByName(alone, allowMissingColumns=True)
+
+
 def repeat_rows(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Give each row as often as its `copies` column says, spreading large counts over tasks."""
     chunks = rows.where(f"{copies} > 0").select(

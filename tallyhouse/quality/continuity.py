@@ -14,15 +14,19 @@ ACCOUNT_DAY = ["account_rk", "effective_date"]
 NEXT_DAY = "date_add(effective_date, 1) AS effective_date"
 
 
-def with_previous_closing(daily_sums: DataFrame, how: str) -> DataFrame:
+def as_previous_day(closings: DataFrame) -> DataFrame:
+    """Closing sums as the `previous_out_sum` of the day after."""
+    return closings.selectExpr("account_rk", NEXT_DAY, "account_out_sum AS previous_out_sum")
+
+
+def consecutive_days(daily_sums: DataFrame) -> DataFrame:
     """Pair each row with the `previous_out_sum` of every row of its account one day earlier."""
-    earlier = daily_sums.selectExpr("account_rk", NEXT_DAY, "account_out_sum AS previous_out_sum")
-    return join_splittable(daily_sums, earlier, ACCOUNT_DAY, how)
+    return join_splittable(daily_sums, as_previous_day(daily_sums), ACCOUNT_DAY, "inner")
 
 
 def against_next_day(daily_sums: DataFrame) -> DataFrame:
     """Every pair of consecutive days under the earlier date, with the corrected later opening."""
-    return with_previous_closing(daily_sums, "inner").select(
+    return consecutive_days(daily_sums).select(
         "account_rk",
         *named(
             effective_date="date_sub(effective_date, 1)",
@@ -35,7 +39,7 @@ def against_next_day(daily_sums: DataFrame) -> DataFrame:
 
 def against_previous_day(daily_sums: DataFrame) -> DataFrame:
     """Every pair of consecutive days under the later date, with its corrected opening."""
-    return with_previous_closing(daily_sums, "inner").select(
+    return consecutive_days(daily_sums).select(
         *ACCOUNT_DAY,
         "account_in_sum",
         *named(previos_account_out_sum="previous_out_sum", correct_in_sum_today=CORRECTED_OPENING),
@@ -60,20 +64,16 @@ def known_closings(daily_sums: DataFrame) -> DataFrame:
 def repair_openings(daily_sums: DataFrame) -> DataFrame:
     """The same rows, each opening set to the previous day's known closing, marked `repaired`.
 
+    A row whose previous day has conflicting closings is left as it is, and marked `disputed`.
     Closing sums never change, so one repair never causes another.
     """
-    earlier = known_closings(daily_sums).selectExpr(
-        "account_rk", NEXT_DAY, "account_out_sum AS previous_out_sum"
+    earlier = daily_closings(daily_sums).selectExpr(
+        "account_rk", NEXT_DAY, "if(known, account_out_sum, NULL) AS previous_out_sum", "known"
     )
     return join_splittable(daily_sums, earlier, ACCOUNT_DAY).selectExpr(
         *ACCOUNT_DAY,
         f"{CORRECTED_OPENING} AS account_in_sum",
         "account_out_sum",
         "coalesce(account_in_sum <> previous_out_sum, false) AS repaired",
+        "known IS FALSE AS disputed",
     )
-
-
-def unrepairable_openings(daily_sums: DataFrame) -> DataFrame:
-    """The rows whose previous day has conflicting closing sums, for a person to settle."""
-    contested = daily_closings(daily_sums).where("NOT known").selectExpr("account_rk", NEXT_DAY)
-    return join_splittable(daily_sums, contested, ACCOUNT_DAY, "left_semi")

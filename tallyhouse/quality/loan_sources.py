@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame
 from tallyhouse import schemas
 from tallyhouse.functions import named
 from tallyhouse.functions.dates import listed
-from tallyhouse.marts.loan_holidays import MART_NAME, LoanSources
+from tallyhouse.marts.loan_holidays import DEAL_VERSION, MART_NAME, PRODUCT_VERSION, LoanSources
 from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.skew import join_splittable
 from tallyhouse.sources.extracts import load_dates
 
-DEAL_VERSION = ["deal_rk", "effective_from_date"]
-PRODUCT_VERSION = ["product_rk", "effective_from_date"]
-
 
 def _deal_versions(sources: LoanSources) -> DataFrame:
     """Per deal version: its distinct rows, and the `joined_rows` they make with their products."""

@@ -59,7 +59,7 @@ def continuity_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sums after setting each opening to the previous day's closing."""
     warehouse = _warehouse_with_copy(spark, data_dir, schemas.DAILY_SUMS)
-    return repairs.propose_opening_repair(warehouse).keep()
+    return repairs.propose_opening_repair(warehouse).keep().drop("disputed")
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,15 +12,14 @@ from tallyhouse.marts.conversion import ACCOUNT_VERSIONS
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.merge import count_changes
 from tallyhouse.operators.validity import flatten_history
-from tallyhouse.quality.continuity import repair_openings, unrepairable_openings
+from tallyhouse.quality.continuity import repair_openings
 from tallyhouse.schemas import FLAG, KEY, TableSpec
 from tallyhouse.sources.scratch import Snapshot
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
-REPAIRED_SUMS = replace(
-    schemas.DAILY_SUMS, columns={**schemas.DAILY_SUMS.columns, "repaired": FLAG}
-)
+REPAIR_FLAGS = {"repaired": FLAG, "disputed": FLAG}
+REPAIRED_SUMS = replace(schemas.DAILY_SUMS, columns={**schemas.DAILY_SUMS.columns, **REPAIR_FLAGS})
 UNREPAIRABLE_SUMS = replace(schemas.DAILY_SUMS, layer="quarantine")
 ACCOUNT_HISTORY = TableSpec(
     "dm", "account_history", {"account_rk": KEY, **schemas.ACCOUNTS.columns}
@@ -45,8 +44,7 @@ class Repair:
 
     def changes(self) -> DataFrame:
         """How many rows there are before and after, and how many are added and removed."""
-        compared = [name for name in self.before.columns if name != "repaired"]
-        return count_changes(self.before.select(*compared), self.after.select(*compared))
+        return count_changes(self.before.drop(*REPAIR_FLAGS), self.after.drop(*REPAIR_FLAGS))
 
     def keep(self) -> DataFrame:
         """Make the repaired rows the table, and return it."""
@@ -88,7 +86,7 @@ def propose_client_dedupe(warehouse: Warehouse) -> Repair:
 def propose_opening_repair(warehouse: Warehouse) -> Repair:
     """Correct the daily opening sums, listing in `UNREPAIRABLE_SUMS` those that cannot be."""
     repair = propose_repair(warehouse, REPAIRED_SUMS, repair_openings)
-    warehouse.table(UNREPAIRABLE_SUMS).replace(unrepairable_openings(repair.before))
+    warehouse.table(UNREPAIRABLE_SUMS).replace(repair.after.where("disputed"))
     return repair
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions import named
 from tallyhouse.functions.dates import literal
 from tallyhouse.functions.money import sum_total
-from tallyhouse.marts.loan_holidays import LoanSources
+from tallyhouse.marts.loan_holidays import DEAL_VERSION, LoanSources
 from tallyhouse.operators.dedupe import keep_last
 from tallyhouse.operators.intervals import merge_runs
 from tallyhouse.operators.skew import join_splittable
@@ -57,18 +57,17 @@ def portfolio(sources: LoanSources, clients: DataFrame, day: date) -> DataFrame:
 
 def holiday_uptake(deals: DataFrame, holidays: DataFrame) -> DataFrame:
     """How many deals and how much principal are on holiday, per date, department and deal type."""
-    version = ["deal_rk", "effective_from_date"]
     group = ["effective_from_date", "department_rk", "deal_type_cd"]
     per_deal = (
-        deals.dropna(subset=version)
+        deals.dropna(subset=DEAL_VERSION)
         .groupBy(*group, "deal_rk")
         .agg(*named(principal="max(deal_sum)"))
     )
-    taken = holidays.groupBy(*version).agg(
+    taken = holidays.groupBy(*DEAL_VERSION).agg(
         *named(on_holiday="true", ended_early="any(loan_holiday_finish_flg)")
     )
     return (
-        join_splittable(per_deal, taken, version)
+        join_splittable(per_deal, taken, DEAL_VERSION)
         .groupBy(*group)
         .agg(
             *named(

@@ -12,7 +12,7 @@ from tallyhouse.functions import named
 from tallyhouse.loads.feeds import BALANCES
 from tallyhouse.loads.screening import screen, valid_rows
 from tallyhouse.operators.dedupe import collapse_copies, keep_last
-from tallyhouse.schemas import COUNT, DATE, INT
+from tallyhouse.schemas import COUNT, DATE, FLAG, INT
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import Batch, bucket_of, start_stream
 
@@ -22,7 +22,7 @@ CURRENT_BALANCES = replace(
 DELIVERED_BALANCES = replace(
     CURRENT_BALANCES,
     name="delivered_balance",
-    columns={**CURRENT_BALANCES.columns, "contested": "boolean"},
+    columns={**CURRENT_BALANCES.columns, "contested": FLAG},
     key=(*BALANCES.key, "load_date"),
 )
 

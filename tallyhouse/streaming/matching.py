@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions import named
 from tallyhouse.functions.money import AMOUNT, TOTAL
+from tallyhouse.marts.loan_holidays import DEAL_VERSION
 from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.skew import join_splittable
 from tallyhouse.quality.continuity import ACCOUNT_DAY, NEXT_DAY
@@ -39,7 +40,6 @@ CONTINUITY_ALERTS = TableSpec(
     },
 )
 
-DEAL_VERSION = ["deal_rk", "effective_from_date"]
 SEEN_LOAN_ROWS = TableSpec(
     "stage",
     "seen_loan_row",

@@ -13,10 +13,9 @@ from tallyhouse.functions.dates import Period, literal, months_of
 from tallyhouse.functions.money import as_total
 from tallyhouse.marts.balance_turnover import BalanceSources, named_accounts
 from tallyhouse.marts.conversion import with_day_rate
-from tallyhouse.marts.loan_holidays import LoanSources
+from tallyhouse.marts.loan_holidays import PRODUCT_VERSION, LoanSources
 from tallyhouse.operators.skew import join_splittable
-from tallyhouse.quality.continuity import ACCOUNT_DAY, NEXT_DAY, known_closings
-from tallyhouse.quality.loan_sources import PRODUCT_VERSION
+from tallyhouse.quality.continuity import ACCOUNT_DAY, as_previous_day, known_closings
 from tallyhouse.sources.extracts import read_extract
 from tallyhouse.views.totals import first_client_rows
 
@@ -71,9 +70,7 @@ def postings_with_debit_rate(
 
 
 def _previous_closings(daily_sums: DataFrame) -> DataFrame:
-    return known_closings(daily_sums).selectExpr(
-        "account_rk", NEXT_DAY, "account_out_sum AS previous_out_sum"
-    )
+    return as_previous_day(known_closings(daily_sums))
 
 
 def closing_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -14,7 +15,7 @@ from tallyhouse.marts.conversion import ACCOUNT_VERSIONS, with_day_rate
 from tallyhouse.marts.turnover import daily_totals
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.ordering import top_per_group
-from tallyhouse.operators.skew import join_splittable
+from tallyhouse.operators.skew import join_splittable, left_join_many
 from tallyhouse.operators.validity import join_valid
 from tests.rows import jan
 from tests.small_books import DOLLAR, SmallBooks, account, debit, rate
@@ -51,6 +52,13 @@ def test_a_hot_key_is_split_even_against_a_lookup_grouped_by_it(skewed):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_row_with_half_of_all_matches_is_split_in_a_left_join(spark, skewed):
+    accounts = spark.range(60_000).toDF("account_rk")
+    joined = left_join_many(accounts, skewed, ["account_rk"])
+    assert Counter(row.id is None for row in joined.collect()) == {False: 60_000, True: 30_000}
+    assert "skew=true" in plan_of(joined)
+
+
 def test_a_hot_account_and_its_currency_are_split_when_postings_are_valued(skewed, frame):
     books = SmallBooks(frame, accounts=[account(1, currency=DOLLAR)], rates=[rate(1, 31, 2)])
     rated = with_day_rate(skewed, books.accounts, books.rates, [jan(1)])
