@@ -1,6 +1,6 @@
 """Analytics run on a folder of Parquet extracts.
 
-Those that only `open_books` also take the folder of a loaded warehouse.
+A query that gets all its input from `open_books` also runs on the folder of a loaded warehouse.
 """
 
 from __future__ import annotations

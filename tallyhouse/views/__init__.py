@@ -1,5 +1,5 @@
 """Small views of single steps of the loads and marts, for tracing a figure back to its rows.
 
-Each takes a session and a folder of Parquet extracts, and stores nothing. Those that only
-`open_books` also take the folder of a loaded warehouse.
+Each takes a session and a folder of Parquet extracts, and stores nothing. A view that gets all its
+input from `open_books` also runs on the folder of a loaded warehouse.
 """
