@@ -42,20 +42,28 @@ class Files:
             if not (name := status.getPath().getName()).startswith(("_", "."))
         )
 
-    def read_text(self, path: str) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes(path).decode()
+
     def create_text(self, path: str, text: str) -> None:
+        """`create_bytes` for UTF-8 text."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         hidden = posixpath.join(posixpath.dirname(path), f"_{uuid4().hex}")
         stream = self._system.create(self._path(hidden), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(self._path(hidden), self._path(path)):
