@@ -82,7 +82,7 @@ def merge_spans(
     order = np.argsort(starts)
     starts, reach = starts[order], np.maximum.accumulate(ends[order])
     breaks = np.ones(len(starts) + 1, bool)
-    breaks[1:-1] = (starts[1:] > reach[:-1]) | np.isin(starts[1:], bounds)
+    breaks[1:-1] = starts[1:] + np.isin(starts[1:], bounds) > reach[:-1]
     return starts[breaks[:-1]], reach[breaks[1:]]
 
 

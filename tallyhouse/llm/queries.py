@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions import named
+from tallyhouse.llm.block_dedup import remove_repeated_passages
+from tallyhouse.llm.language_model import score_documents, train_language_model
+from tallyhouse.llm.line_quality import score_quality, train_line_model
 from tallyhouse.llm.mixing import Mix, cycled_weights, plan_mix
+from tallyhouse.llm.near_dedup import near_duplicate_classes
+from tallyhouse.llm.neighbours import build_index, search_index
 from tallyhouse.llm.packing import pack_sequences
 from tallyhouse.llm.repetition import judge_repetition
+from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
+from tallyhouse.llm.texts import WORD
 from tallyhouse.llm.token_files import read_tokens, write_tokens
 from tallyhouse.llm.tokenizer import ID_TYPE, Tokenizer
 from tallyhouse.sources.scratch import scratch_folder
@@ -22,19 +30,74 @@ def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 
 
+def _held_out(folds: int) -> str:
+    """SQL for whether a row is in the one of `folds` that nothing is learned from."""
+    return f"(crc32(CAST(doc_id AS string)) % {folds} <=> 1)"
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with weights of 5, 2 and 1 in turn and two epochs at most."""
     return plan_mix(docs, cycled_weights(5, 2, 1), share=1.5, max_epochs=2)
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
-    """Where each piece of a document lies among sequences of 1,024 byte-level BPE ids."""
+    """Each piece's byte-level BPE `ids`, and where they lie among sequences of 1,024."""
     sequences = pack_sequences(docs, Tokenizer.load("byte_bpe_50k.json", end_id=0), 1024)
     width = ID_TYPE.itemsize
-    checksum = named(ids_crc32=f"crc32(substring(tokens, {width} * offset + 1, {width} * length))")
-    pieces = sequences.selectExpr("sequence_id", "tokens", "inline(pieces)")
+    ids = named(ids=f"substring(tokens, {width} * offset + 1, {width} * length)")
+    pieces = sequences.selectExpr("sequence_id", "tokens", "inline(pieces)").select("*", *ids)
+    checksum = named(ids_crc32="crc32(ids)")
     return pieces.select(
-        "doc_id", "start", "length", *checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", *checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
+def unrepeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word passages that an earlier one has."""
+    kept = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0)
+    digest = F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256")
+    cut = remove_repeated_passages(_texts(spark, sf_dir), min_words=50)
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def unrepeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice anywhere."""
+    digests = named(
+        n_removed="n_bytes - length(kept)",
+        n_spans="CAST(size(removed_spans) AS long)",
+        kept_sha256="sha2(kept, 256)",
+    )
+    cut = remove_repeated_bytes(_texts(spark, sf_dir), min_bytes=200)
+    return cut.select("doc_id", "n_bytes", *digests)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, named by its smallest doc_id."""
+    return near_duplicate_classes(_texts(spark, sf_dir)).select("doc_id", "class_id")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, for each one whose id is divisible by 50."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the held-out third."""
+    docs, held_out = _texts(spark, sf_dir), _held_out(3)
+    model = train_line_model(docs, read_table(spark, sf_dir, "labels").where(f"NOT {held_out}"))
+    return score_quality(docs, model).select(
+        "doc_id", *named(held_out=held_out), "score", *named(predicted="CAST(score >= 0.5 AS int)")
+    )
+
+
+def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model that has not seen the held-out fifth."""
+    docs, held_out = _texts(spark, sf_dir), _held_out(5)
+    model = train_language_model(docs.where(f"NOT {held_out}"))
+    train_tokens = named(train_tokens=f"{model.smoothing.n_tokens}L")
+    return score_documents(docs, model).select(
+        "doc_id", *named(held_out=held_out), "n_tokens", "n_known", *train_tokens, "base_score", "score"
     )
 
 
@@ -53,7 +116,7 @@ def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus packed into training sequences, as one row per piece of a document."""
-    return training_pieces(_texts(spark, sf_dir))
+    return training_pieces(_texts(spark, sf_dir)).drop("ids")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

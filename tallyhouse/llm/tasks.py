@@ -75,11 +75,22 @@ def text_chunks(
             yield batch.slice(first, end - first)
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """Rows as Python values, one at a time. This is for the few, large rows that stand for blocks."""
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
 def unnest(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The row of each element of a list column, and the elements. A null list has none."""
     return owners_of(lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
 
 
+def stacked(*parts: Columns) -> Columns:
+    """The rows of all parts, with nulls in the columns that a part lacks."""
+    table = pa.concat_tables(map(pa.table, parts), promote_options="permissive")
+    return dict(zip(table.column_names, table.columns))
+
+
 def _struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -122,3 +133,17 @@ def map_groups(
     ship_library(rows.sparkSession)
     wanted = arrow_schema(schema)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(work(group), wanted), schema)
+
+
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    work: Callable[[pa.Table, pa.Table], Columns],
+    schema: str | StructType,
+) -> DataFrame:
+    """`map_groups` for the rows that two tables have under each key."""
+    ship_library(left.sparkSession)
+    wanted = arrow_schema(schema)
+    both = left.groupBy(key).cogroup(right.groupBy(key))
+    return both.applyInArrow(lambda one, other: pa.table(work(one, other), wanted), _struct(schema))

@@ -7,14 +7,18 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.arrays import bounds_of, hash_pairs, owners_of
+from tallyhouse.llm.arrays import bounds_of, hash_pairs, owners_of, span_mask
 
 # A word is a run of anything but ASCII white space. These are the same rule for Spark's functions.
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
+# A typical word with its blank. Only the number of buckets depends on it.
+BYTES_PER_WORD = 6
+
 SPACE, TAB, NEWLINE, RETURN = b" \t\n\r"
 
 LONG_WORD = 64
@@ -51,6 +55,25 @@ class Texts:
         buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
+    def to_strings(self, like: pa.Array) -> pa.Array:
+        """The texts as a string column that is null where `like` is."""
+        return pc.if_else(like.is_valid(), self.to_arrow().cast(pa.large_string()), None)
+
+    def lowered(self) -> Texts:
+        """The texts with A to Z in lower case."""
+        return Texts(self.data + bytes_between(self.data, *b"AZ") * np.uint8(0x20), self.bounds)
+
+    def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
+        """These byte ranges, each as a text of its own."""
+        data = memoryview(self.data)
+        joined = b"".join(data[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+        return Texts(np.frombuffer(joined, np.uint8), bounds_of(ends - starts))
+
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
+        """The texts less these ordered, disjoint byte ranges, none of which spans two texts."""
+        removed = bounds_of(ends - starts)[np.searchsorted(starts, self.bounds)]
+        return Texts(self.data[~span_mask(starts, ends, len(self.data))], self.bounds - removed)
+
     def codes(self) -> np.ndarray:
         """A number below their count for each text, the same for equal texts and no others."""
         return self.to_arrow().dictionary_encode().indices.to_numpy().astype(np.int64)
