@@ -7,7 +7,7 @@ high, with a probability that falls geometrically in the error, but never too lo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
@@ -60,29 +60,32 @@ def build_shard(keys: np.ndarray, levels: np.ndarray) -> bytes:
 
 @dataclass(frozen=True)
 class Filter:
-    """Shard number `shards[i]` has the `bits` from byte `bounds[i]` up to `bounds[i + 1]`."""
+    """Shard `shards[i]` has `sizes[i]` bytes of `bits` from `starts[i]`. The shards' numbers rise."""
 
     shards: np.ndarray
-    bounds: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
     bits: np.ndarray
 
     @classmethod
-    def of(cls, shards: Sequence[int], contents: Sequence[bytes]) -> Filter:
-        """The filter of these shards, whose numbers must rise."""
-        bounds = bounds_of([len(content) for content in contents])
-        return cls(np.array(shards, np.uint64), bounds, np.frombuffer(b"".join(contents), np.uint8))
+    def of(cls, sizes: Mapping[int, int], bits: bytes) -> Filter:
+        """The filter of the shards that lie in `bits` one after the other, with these sizes."""
+        shards, lengths = (np.array(list(part), np.uint64) for part in (sizes, sizes.values()))
+        order = np.argsort(shards)
+        starts = bounds_of(lengths)[order]
+        return cls(shards[order], starts, lengths[order], np.frombuffer(bits, np.uint8))
 
     def levels(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
         """The level of each key in its shard. A shard that the filter lacks is empty."""
         levels = np.zeros(len(keys), np.int16)
         slots = np.searchsorted(self.shards, shards)
         active = np.flatnonzero(np.searchsorted(self.shards, shards, "right") > slots)
-        sizes = 8 * np.diff(self.bounds).astype(np.uint64)
         for level in count(1):
             if not len(active):
                 return levels
             hashes, slot = hash_pairs(keys[active], np.uint64(level)), slots[active]
-            size, first, found = sizes[slot], self.bounds[slot], np.ones(len(active), np.uint8)
+            size, first = 8 * self.sizes[slot], self.starts[slot]
+            found = np.ones(len(active), np.uint8)
             for number in range(HASHES):
                 bit = _bit(hashes, number, size)
                 found &= self.bits[first + (bit >> 3)] >> (bit.astype(np.uint8) & 7)

@@ -11,7 +11,7 @@ Beside the filter lie the exact counts of single tokens, for a baseline to compa
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -66,17 +66,16 @@ class _Counts:
     counts: np.ndarray
 
     @classmethod
-    def of(cls, buckets: Buckets, shards: pa.Table) -> _Counts:
-        order = np.argsort(shards["bucket"].to_numpy())
-        bits, words, counts = (
-            [shards[name][row].as_buffer() for row in order] for name in ("bits", "words", "counts")
-        )
-        return cls(
-            buckets,
-            Filter.of(shards["bucket"].to_numpy()[order], bits),
-            np.frombuffer(b"".join(words), np.uint64),
-            np.frombuffer(b"".join(counts), np.int64),
-        )
+    def of(cls, buckets: Buckets, shards: Iterable[Columns]) -> _Counts:
+        sizes, parts = {}, {name: bytearray() for name in ("bits", "words", "counts")}
+        for shard in shards:
+            sizes[shard["bucket"]] = len(shard["bits"])
+            for name, part in parts.items():
+                part += shard[name]
+        words = np.frombuffer(parts["words"], np.uint64)
+        counts = np.frombuffer(parts["counts"], np.int64)[np.argsort(words)]
+        words.sort()
+        return cls(buckets, Filter.of(sizes, parts["bits"]), words, counts)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         exact = np.zeros(len(keys), np.int64)
@@ -187,8 +186,8 @@ def train_language_model(
 
 
 def _score_by_broadcast(corpus: Corpus, model: LanguageModel) -> DataFrame:
-    counts = corpus.spark.sparkContext.broadcast(_Counts.of(model.buckets, model.shards.toArrow()))
-    smoothing = model.smoothing
+    shards, smoothing = model.shards.toLocalIterator(), model.smoothing
+    counts = corpus.spark.sparkContext.broadcast(_Counts.of(model.buckets, shards))
 
     def score(chunk: pa.RecordBatch) -> Columns:
         return smoothing.score(chunk["text"], counts.value.look_up)
@@ -210,7 +209,7 @@ def _score_by_shuffle(corpus: Corpus, model: LanguageModel) -> DataFrame:
 
     def answer(packets: pa.Table, shard: pa.Table) -> Columns:
         asked = questions.unpack(packets)
-        level, exact = _Counts.of(buckets, shard).look_up(asked["key"])
+        level, exact = _Counts.of(buckets, shard.to_pylist()).look_up(asked["key"])
         return answers.pack(answers.entries(asked["group"], key=asked["key"], level=level, exact=exact))
 
     def score(group: pa.Table, packets: pa.Table) -> Columns:

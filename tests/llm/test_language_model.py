@@ -18,7 +18,8 @@ def test_the_filter_never_understates_and_seldom_overstates():
     chance = np.random.default_rng(0)
     keys = chance.integers(0, 2**64, 40_000, np.uint64)
     levels = Codebook().levels(chance.zipf(1.5, len(keys)) - 1)
-    stored = Filter.of([3], [build_shard(keys, levels)])
+    bits = build_shard(keys, levels)
+    stored = Filter.of({9: 1, 3: len(bits)}, b"\xff" + bits)
     found = stored.levels(keys, np.full(len(keys), 3, np.uint64))
     assert (found >= levels).all() and (found > levels).mean() < 0.015
     assert not stored.levels(keys, np.full(len(keys), 4, np.uint64)).any()
