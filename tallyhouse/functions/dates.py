@@ -14,20 +14,33 @@ ISO = "yyyy-MM-dd"
 ONE_DAY = timedelta(days=1)
 
 
+def read_date(text: str, mask: str) -> str:
+    """The date whose parts `text` has where `mask` has them, whatever else it holds."""
+    if sorted(re.split("[-./]", mask)) != ["MM", "dd", "yyyy"]:
+        raise ValueError(f"{mask} is not made of yyyy, MM and dd with -, . or / between them")
+    parts = (f"substr({text}, {mask.index(part) + 1}, {len(part)})" for part in ISO.split("-"))
+    return f"try_cast(concat_ws('-', {', '.join(parts)}) AS date)"
+
+
 def parse_date(text: str, mask: str) -> str:
     """The date if `text` is a real one written exactly as `mask`, otherwise null.
 
     Spark's pattern parser is slower, and how lenient it is depends on a session setting.
     """
-    shape = re.sub("[dMy]", "[0-9]", mask.replace(".", "[.]"))
-    year, month, day = (
-        f"substr({text}, {mask.index(part) + 1}, {len(part)})" for part in ("yyyy", "MM", "dd")
-    )
+    day, shape = read_date(text, mask), re.sub("[dMy]", "[0-9]", mask.replace(".", "[.]"))
     well_formed = f"octet_length({text}) = {len(mask)} AND {text} RLIKE '{shape}'"
-    return (
-        f"CASE WHEN {well_formed} AND {year} <> '0000' "
-        f"THEN try_cast(concat_ws('-', {year}, {month}, {day}) AS date) END"
-    )
+    year = f"substr({text}, {mask.index('yyyy') + 1}, 4)"
+    return f"CASE WHEN {well_formed} AND {year} <> '0000' THEN {day} END"
+
+
+def spelled(day: date, mask: str) -> str:
+    """The only text that `parse_date` reads as `day`."""
+    return day.strftime(mask.replace("yyyy", f"{day.year:04d}").replace("MM", "%m").replace("dd", "%d"))
+
+
+def from_epoch(seconds: str) -> str:
+    """Seconds since 1970 as the time in UTC, whatever the session's time zone."""
+    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + {seconds} * INTERVAL 1 SECOND)"
 
 
 def literal(day: date) -> str:

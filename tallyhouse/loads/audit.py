@@ -8,19 +8,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Row
 
 from tallyhouse.functions import named
-from tallyhouse.functions.text import empty_as_null
 from tallyhouse.loads.feeds import Feed
-from tallyhouse.loads.screening import is_dropped
-from tallyhouse.schemas import TEXT
+from tallyhouse.loads.screening import for_staging, screen
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def staged_counts(staged: DataFrame, feed: Feed, among: str = "true") -> str:
-    """Aggregate: the `row_count`, how many rows will be `dropped`, and each column's `nulls`."""
-    nulls = (f"count_if({among} AND {empty_as_null(name, TEXT)} IS NULL)" for name in feed.columns)
+def staged_counts(feed: Feed, among: str = "true") -> str:
+    """Aggregate: the `row_count`, how many rows are `dropped`, and each column's `nulls`."""
+    nulls = (f"count_if({among} AND {name} IS NULL)" for name in feed.columns)
     return f"""struct(
         count_if({among}) AS row_count,
-        count_if({among} AND {is_dropped(staged, feed)}) AS dropped,
+        count_if({among} AND dropped) AS dropped,
         array({", ".join(nulls)}) AS nulls
     )"""
 
@@ -49,6 +47,6 @@ def record_audit(
 def stage_with_audit(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> None:
     """Replace the feed's staging table with `raw`, and audit each delivery in what was written."""
     started = warehouse.now()
-    staged = warehouse.table(feed.stage_table).replace(raw).rows
-    deliveries = staged.groupBy("load_date").agg(*named(counts=staged_counts(staged, feed)))
+    staged = warehouse.table(feed.stage_table).replace(for_staging(screen(raw, feed), feed)).rows
+    deliveries = staged.groupBy("load_date").agg(*named(counts=staged_counts(feed)))
     record_audit(warehouse, feed, started, dict(deliveries.collect()))

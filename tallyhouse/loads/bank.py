@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from itertools import dropwhile
 from typing import NamedTuple
@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import literal
 from tallyhouse.loads.audit import record_audit, staged_counts
 from tallyhouse.loads.feeds import SEPARATOR, Feed
-from tallyhouse.loads.screening import rejected_rows, screen, settled_keys, valid_rows
+from tallyhouse.loads.screening import (
+    for_staging,
+    from_staging,
+    rejected_rows,
+    screen,
+    settled_keys,
+    valid_rows,
+)
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv import WESTERN, read_csv
 from tallyhouse.sources.deliveries import Delivery, find_deliveries
@@ -49,12 +56,21 @@ def load_feed(warehouse: Warehouse, feed: Feed, inbox: str, fallback: str = WEST
     """Apply the feed's new deliveries in date order, and count all that its table now holds.
 
     A delivery is noted in the same step that makes its rows visible, so a run that stopped at any
-    point can simply be started again. A delivery whose files have changed is applied anew, and so
-    are those after it. Of a feed without a key only the newest delivery counts, as each is whole.
+    point can simply be started again. A delivery whose files, date mask or code page have changed
+    is applied anew, and so are those after it. Of a feed without a key only the newest delivery
+    counts, as each is whole; the ones that it supersedes unread are logged.
     """
     detail = warehouse.table(feed.table)
-    deliveries = find_deliveries(warehouse.spark, inbox, feed.name)
-    pending = _pending(deliveries if feed.key else deliveries[-1:], detail.mark(RECEIPTS, {}))
+    receipts = detail.mark(RECEIPTS, {})
+    deliveries = [
+        replace(found, fingerprint=f"{found.fingerprint} {feed.date_mask} {fallback}")
+        for found in find_deliveries(warehouse.spark, inbox, feed.name)
+    ]
+    pending = _pending(deliveries if feed.key else deliveries[-1:], receipts)
+    if pending and not feed.key:
+        for older in deliveries[:-1]:
+            if str(older.load_date) > max(receipts, default=""):
+                warehouse.log.record(warehouse.now(), f"skip_{feed.name} {older.load_date}")
     for start in range(0, len(pending), DELIVERIES_PER_PASS):
         together = pending[start : start + DELIVERIES_PER_PASS]
         validated = _validate(warehouse, feed, together, fallback)
@@ -80,7 +96,9 @@ def _pending(deliveries: list[Delivery], receipts: dict[str, dict]) -> list[Deli
     return pending
 
 
-def _read(spark: SparkSession, feed: Feed, deliveries: list[Delivery], fallback: str) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, feed: Feed, deliveries: list[Delivery], fallback: str
+) -> DataFrame:
     """The deliveries' rows as text, with their `load_date`."""
     first, *others = deliveries
     rows = read_csv(
@@ -90,6 +108,7 @@ def _read(spark: SparkSession, feed: Feed, deliveries: list[Delivery], fallback:
         separator=SEPARATOR,
         fallback=fallback,
         keep_malformed=True,
+        spans_lines=feed.spans_lines,
         base_path=posixpath.dirname(first.path) if others else None,
     )
     if "load_date" in rows.columns:
@@ -103,12 +122,13 @@ def _validate(
     """Parse and check the deliveries in one pass, audit them and quarantine their rejected rows."""
     started = warehouse.now()
     days = {each.load_date: f"load_date = {literal(each.load_date)}" for each in deliveries}
-    raw = _read(warehouse.spark, feed, deliveries, fallback)
-    figures = {str(day): staged_counts(raw, feed, of_day) for day, of_day in days.items()}
-    staged = warehouse.table(feed.stage_table).draft(raw, figures, slice_count=len(days))
+    raw = read_deliveries(warehouse.spark, feed, deliveries, fallback)
+    figures = {str(day): staged_counts(feed, of_day) for day, of_day in days.items()}
+    judged = for_staging(screen(raw, feed), feed)
+    staged = warehouse.table(feed.stage_table).draft(judged, figures, slice_count=len(days))
     audited = {day: staged.figures[str(day)] for day in days}
     record_audit(warehouse, feed, started, audited)
-    screened = screen(staged.rows, feed)
+    screened = from_staging(staged.rows, feed)
 
     def quarantine(rows: DataFrame) -> Snapshot:
         table = warehouse.table(feed.quarantine_table)

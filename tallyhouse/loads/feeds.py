@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import DAY_FIRST, ISO
-from tallyhouse.schemas import DATE, TEXT, TableSpec
+from tallyhouse.schemas import DATE, FLAG, TEXT, TableSpec
 from tallyhouse.sources.csv import MALFORMED
 
 SEPARATOR = ";"
@@ -20,6 +20,8 @@ class Feed:
     A row with a null in `dropped_if_null` is left out and only counted. A row is rejected, and
     kept in quarantine, if it has a null in `rejected_if_null`, an unreadable date or number, text
     longer than `max_length` characters or text that does not match its `patterns` entry.
+
+    Unless the feed has text that `spans_lines`, every line is a row, and a broken one is rejected.
     """
 
     table: TableSpec
@@ -29,6 +31,7 @@ class Feed:
     max_length: Mapping[str, int] = field(default_factory=dict)
     patterns: Mapping[str, str] = field(default_factory=dict)
     undelivered: tuple[str, ...] = ()
+    spans_lines: bool = True
 
     @property
     def name(self) -> str:
@@ -56,14 +59,14 @@ class Feed:
 
     @property
     def stage_table(self) -> TableSpec:
-        """Where the latest delivery lies as it came."""
-        columns = {**self.text_columns, MALFORMED: TEXT, "load_date": DATE}
+        """Where the latest delivery lies as it came, each row with the verdict on its values."""
+        columns = {**self.quarantine_table.columns, "dropped": FLAG}
         return TableSpec("stage", self.name, columns, sliced_by="load_date")
 
     @property
     def quarantine_table(self) -> TableSpec:
         """Where every delivery's rejected rows lie, as they came and with the reason."""
-        columns = {**self.stage_table.columns, "reason": TEXT}
+        columns = {**self.text_columns, MALFORMED: TEXT, "load_date": DATE, "reason": TEXT}
         return TableSpec("quarantine", self.name, columns, sliced_by="load_date")
 
 
@@ -72,9 +75,12 @@ POSTINGS = Feed(
     DAY_FIRST,
     dropped_if_null=("credit_account_rk", "debet_account_rk"),
     rejected_if_null=("oper_date",),
+    spans_lines=False,
 )
 
-BALANCES = Feed(schemas.BALANCES, DAY_FIRST, dropped_if_null=schemas.BALANCES.key)
+BALANCES = Feed(
+    schemas.BALANCES, DAY_FIRST, dropped_if_null=schemas.BALANCES.key, spans_lines=False
+)
 
 ACCOUNTS = Feed(
     schemas.ACCOUNTS,
@@ -111,3 +117,10 @@ LEDGER_ACCOUNTS = Feed(
 )
 
 BANK_FEEDS = (POSTINGS, BALANCES, ACCOUNTS, CURRENCIES, RATES, LEDGER_ACCOUNTS)
+
+
+def with_date_masks(masks: Mapping[str, str]) -> list[Feed]:
+    """The bank feeds, with other date masks for those that `masks` names."""
+    if unknown := masks.keys() - {feed.name for feed in BANK_FEEDS}:
+        raise ValueError(f"there is no feed {', '.join(sorted(unknown))}")
+    return [replace(feed, date_mask=masks.get(feed.name, feed.date_mask)) for feed in BANK_FEEDS]

@@ -85,6 +85,9 @@ def stage_inferred(
     spec = TableSpec("stage", name, {profile.column_name: profile.sql_type for profile in profiles})
     written = warehouse.table(spec).replace(text)
     warehouse.log.record(started, f"stage_{name}", rows_written=written.row_count)
+    for profile in profiles:
+        if profile.all_numbers and profile.sql_type == TEXT:
+            warehouse.log.record(started, f"stage_{name} {profile.column_name} stored as text")
     return profiles
 
 

@@ -6,12 +6,13 @@ Input rows have the feed's columns, as text or already typed, and a `load_date`.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import named
-from tallyhouse.functions.dates import parse_date
+from tallyhouse.functions.dates import parse_date, read_date
 from tallyhouse.functions.text import empty_as_null, matches
 from tallyhouse.loads.feeds import Feed
 from tallyhouse.operators.dedupe import collapse_copies, keep_last
@@ -39,7 +40,7 @@ def written(column: str) -> str:
 
 
 def rules(feed: Feed) -> list[Rule]:
-    """All rules for single values of the feed."""
+    """All rules for single values of the feed, those for numbers first."""
     found = []
     for column, sql_type in feed.columns.items():
         if column in feed.dropped_if_null + feed.rejected_if_null:
@@ -51,15 +52,24 @@ def rules(feed: Feed) -> list[Rule]:
             found.append(Rule("length", column, f"length({column}) > {feed.max_length[column]}"))
         if column in feed.patterns:
             found.append(Rule("pattern", column, f"NOT {matches(column, feed.patterns[column])}"))
-    return found
+    return sorted(found, key=lambda rule: rule.name != "number")
 
 
 def is_dropped(raw: DataFrame, feed: Feed) -> str:
-    """True for the delivered rows that are left out without being rejected."""
+    """True for the delivered rows that are left out without being rejected.
+
+    A damaged row is never merely incomplete, since the damage may be what emptied its fields.
+    """
     types = dict(raw.dtypes)
     nulls = [f"{empty_as_null(name, types[name])} IS NULL" for name in feed.dropped_if_null]
-    incomplete = f"({' OR '.join(nulls) or 'false'})"
-    return f"({incomplete} AND {MALFORMED} IS NULL)" if MALFORMED in types else incomplete
+    intact = [
+        f"(nullif({name}, '') IS NULL OR {_parse_number(name, sql_type)} IS NOT NULL)"
+        for name, sql_type in feed.columns.items()
+        if types[name] == TEXT and sql_type not in (TEXT, DATE)
+    ]
+    if MALFORMED in types:
+        intact.append(f"{MALFORMED} IS NULL")
+    return f"(({' OR '.join(nulls) or 'false'}) AND {' AND '.join(intact) or 'true'})"
 
 
 def screen(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -70,10 +80,16 @@ def screen(raw: DataFrame, feed: Feed) -> DataFrame:
     """
     types = dict(raw.dtypes)
     values = {name: empty_as_null(name, types[name]) for name in feed.columns}
+
+    def typed(name: str, sql_type: str) -> str:
+        if sql_type == DATE:
+            return _once(parse_date(values[name], feed.date_mask))
+        return values[name] if types[name] == sql_type else _parse_number(name, sql_type)
+
     parsed = raw.selectExpr(
         "load_date",
         *(f"{value} AS {written(name)}" for name, value in values.items()),
-        *(f"{_typed(value, feed.columns[name], feed)} AS {name}" for name, value in values.items()),
+        *(f"{typed(name, sql_type)} AS {name}" for name, sql_type in feed.columns.items()),
         MALFORMED if MALFORMED in types else f"CAST(NULL AS string) AS {MALFORMED}",
         f"{is_dropped(raw, feed)} AS dropped",
     )
@@ -83,10 +99,28 @@ def screen(raw: DataFrame, feed: Feed) -> DataFrame:
     return parsed.selectExpr("*", f"{_once(reason)} AS reason")
 
 
-def _typed(value: str, sql_type: str, feed: Feed) -> str:
-    if sql_type == DATE:
-        return _once(parse_date(value, feed.date_mask))
-    return f"try_cast({value} AS {sql_type})"
+def for_staging(screened: DataFrame, feed: Feed) -> DataFrame:
+    """The screened rows as they were delivered, with their verdicts."""
+    delivered = (f"{written(name)} AS {name}" for name in feed.columns)
+    return screened.selectExpr(*delivered, MALFORMED, "load_date", "reason", "dropped")
+
+
+def from_staging(staged: DataFrame, feed: Feed) -> DataFrame:
+    """The screened rows again, without checking them anew. Only sound rows' values are reliable."""
+    typed = (
+        f"{read_date(name, feed.date_mask) if kind == DATE else f'try_cast({name} AS {kind})'} AS {name}"
+        for name, kind in feed.columns.items()
+    )
+    delivered = (f"{name} AS {written(name)}" for name in feed.columns)
+    return staged.selectExpr("load_date", *delivered, *typed, MALFORMED, "dropped", "reason")
+
+
+def _parse_number(text: str, sql_type: str) -> str:
+    """The number if it is written plainly and fits the type; a cast alone would trim and round."""
+    shape = "[+-]?[0-9]+"
+    if scale := re.fullmatch(r"decimal\(\d+,(\d+)\)", sql_type):
+        shape = f"[+-]?[0-9]*(?:[.][0-9]{{0,{scale[1]}}})?"
+    return f"if({matches(text, shape)}, try_cast({text} AS {sql_type}), NULL)"
 
 
 def _once(expression: str) -> str:

@@ -16,6 +16,7 @@ WITH parsed AS (
     FROM md_account_d)
 SELECT load_date, starts AS data_actual_date, ends AS data_actual_end_date, account_rk,
     account_number, char_type, currency_rk, currency_code,
+    sound,
     CASE WHEN dropped THEN 'dropped'
          WHEN NOT sound THEN 'rejected'
          WHEN count(DISTINCT (ends, account_number, char_type, currency_rk, currency_code))

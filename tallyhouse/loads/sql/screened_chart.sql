@@ -19,6 +19,7 @@ WITH parsed AS (
          OR length(ledger_account_name) > 153 OR length(characteristic) > 1) IS NOT TRUE AS sound
     FROM md_ledger_account_s)
 SELECT load_date, attributes.*, starts AS start_date, ends AS end_date,
+    sound,
     CASE WHEN dropped THEN 'dropped'
          WHEN NOT sound THEN 'rejected'
          WHEN count(DISTINCT (ends, attributes))

@@ -14,6 +14,7 @@ WITH parsed AS (
     FROM md_currency_d)
 SELECT load_date, currency_rk, starts AS data_actual_date, ends AS data_actual_end_date,
     code AS currency_code, letters AS code_iso_char,
+    sound,
     CASE WHEN dropped THEN 'dropped'
          WHEN NOT sound THEN 'rejected'
          WHEN count(DISTINCT (ends, code, letters))

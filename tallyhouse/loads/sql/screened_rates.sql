@@ -11,7 +11,7 @@ WITH parsed AS (
          OR length(code) > 3) IS NOT TRUE AS sound
     FROM md_exchange_rate_d)
 SELECT load_date, starts AS data_actual_date, ends AS data_actual_end_date, currency_rk,
-    reduced_cource, code AS code_iso_num,
+    reduced_cource, code AS code_iso_num, sound,
     CASE WHEN NOT sound THEN 'rejected'
          WHEN count(DISTINCT (ends, reduced_cource, code))
               OVER (PARTITION BY sound, load_date, starts, currency_rk) > 1 THEN 'rejected'

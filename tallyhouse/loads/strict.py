@@ -1,58 +1,93 @@
-"""Strict loading of a keyed feed, where one bad row refuses its whole delivery."""
+"""Strict loading, where one bad row refuses its whole delivery and nothing is quarantined."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import named
 from tallyhouse.functions.dates import literal
-from tallyhouse.loads.feeds import Feed
+from tallyhouse.loads.bank import read_deliveries
+from tallyhouse.loads.feeds import BANK_FEEDS, Feed
 from tallyhouse.loads.screening import screen, valid_rows
-from tallyhouse.session import summary_frame
+from tallyhouse.operators.merge import union_all
+from tallyhouse.session import concurrently, summary_frame
+from tallyhouse.sources.csv import WESTERN
+from tallyhouse.sources.deliveries import find_deliveries
+from tallyhouse.sources.scratch import snapshot
 from tallyhouse.sources.warehouse import Warehouse
 
+# Master data is sent with exact copies as a matter of course, and facts are not.
+MASTER_DATA_PREFIX = "md_"
+
 VERDICT_COLUMNS = (
     "load_date date, rows_read bigint, rows_dropped bigint, bad_rows bigint, "
     "repeated_keys bigint, accepted boolean, rows_stored bigint"
 )
 
 
+def _candidates(screened: DataFrame, feed: Feed) -> DataFrame:
+    rows = valid_rows(screened, feed)
+    return rows.distinct() if feed.name.startswith(MASTER_DATA_PREFIX) else rows
+
+
 def assess_deliveries(screened: DataFrame, feed: Feed) -> DataFrame:
-    """One row per delivery: its faults, and whether it has none. Even a copied row is a fault."""
-    per_key = screened.groupBy("load_date", *feed.key).agg(
-        *named(read="count(*)", left_out="count_if(dropped)", bad="count(reason)")
+    """One row per delivery: its faults, and whether it has none."""
+    faults = screened.groupBy("load_date").agg(
+        *named(rows_read="count(*)", rows_dropped="count_if(dropped)", bad_rows="count(reason)")
     )
-    return (
-        per_key.groupBy("load_date")
-        .agg(
-            *named(
-                rows_read="sum(read)",
-                rows_dropped="sum(left_out)",
-                bad_rows="sum(bad)",
-                repeated_keys="count_if(read - left_out - bad > 1)",
-            )
-        )
-        .select("*", *named(accepted="bad_rows = 0 AND repeated_keys = 0"))
+    per_key = _candidates(screened, feed).groupBy("load_date", *feed.key).count()
+    repeated = per_key.where("count > 1" if feed.key else "false").groupBy("load_date").count()
+    return faults.join(repeated, "load_date", "left").select(
+        *faults.columns,
+        *named(repeated_keys="coalesce(count, 0)", accepted="bad_rows = 0 AND count IS NULL"),
     )
 
 
-def load_strictly(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame:
-    """Upsert the faultless deliveries in `raw` in date order, and report on all of them.
+def load_strictly(
+    warehouse: Warehouse, feed: Feed, raw: DataFrame, run_time: datetime | None = None
+) -> DataFrame:
+    """Apply the faultless deliveries in `raw` in date order, and report on all of them.
 
     A refused delivery changes nothing and does not hold up later ones. `rows_stored` is the size
-    of the table after each.
+    of the table after each. Every outcome is logged, under the scheduler's `run_time` if given.
     """
     table = warehouse.table(feed.table)
-    screened = screen(raw, feed)
+    store = table.upsert if feed.key else table.replace
+    screened = snapshot(screen(raw, feed))
     rows_stored = table.read().count()
     report = []
-    for verdict in sorted(assess_deliveries(screened, feed).collect()):
-        started = warehouse.now()
+    for verdict in sorted(assess_deliveries(screened.rows, feed).collect()):
+        started = run_time or warehouse.now()
         if verdict.accepted:
-            delivery = screened.where(f"load_date = {literal(verdict.load_date)}")
-            table.upsert(valid_rows(delivery, feed).drop("load_date"))
+            delivery = screened.rows.where(f"load_date = {literal(verdict.load_date)}")
+            store(_candidates(delivery, feed).drop("load_date"))
             rows_stored = table.read().count()
         outcome = "load" if verdict.accepted else "refuse"
         warehouse.log.record(started, f"{outcome}_{feed.name} {verdict.load_date}")
         report.append({**verdict.asDict(), "rows_stored": rows_stored})
+    screened.discard()
     return summary_frame(warehouse.spark, report, VERDICT_COLUMNS)
+
+
+def run_strict_load(
+    warehouse: Warehouse,
+    inbox: str,
+    fallback: str = WESTERN,
+    feeds: Sequence[Feed] = BANK_FEEDS,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """`load_strictly` for all CSV deliveries in `inbox`, with each report's `table_name`."""
+    spark = warehouse.spark
+    delivered = {feed: find_deliveries(spark, inbox, feed.name) for feed in feeds}
+
+    def load(feed: Feed) -> DataFrame:
+        report = summary_frame(spark, [], VERDICT_COLUMNS)
+        if delivered[feed]:
+            raw = read_deliveries(spark, feed, delivered[feed], fallback)
+            report = load_strictly(warehouse, feed, raw, run_time)
+        return report.selectExpr(f"'{feed.name}' AS table_name", "*")
+
+    return union_all(concurrently(spark, load, feeds))

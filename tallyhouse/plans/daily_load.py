@@ -44,7 +44,9 @@ def run_daily_load(
     return summary_frame(warehouse.spark, counts, COUNT_COLUMNS)
 
 
-def run_trial_load(spark: SparkSession, inbox: str) -> DataFrame:
+def run_trial_load(
+    spark: SparkSession, inbox: str, fallback: str = WESTERN, feeds: Sequence[Feed] = BANK_FEEDS
+) -> DataFrame:
     """Prove an installation in a scratch warehouse: create, load, create again and reset.
 
     Gives each detail table's size at each of those points, as read from the stored table.
@@ -52,7 +54,7 @@ def run_trial_load(spark: SparkSession, inbox: str) -> DataFrame:
     warehouse, specs = Warehouse.scratch(spark), schemas.DETAIL_TABLES
     warehouse.create_tables()
     created = warehouse.row_counts(specs)
-    run_daily_load(warehouse, inbox)
+    run_daily_load(warehouse, inbox, fallback, feeds)
     warehouse.create_tables()
     loaded = warehouse.row_counts(specs)
     warehouse.reset_detail()

@@ -32,11 +32,19 @@ MALFORMED = "malformed_record"
 BYTE_PRESERVING = "ISO-8859-1"
 
 
+QUOTES = """octet_length(value) - octet_length(replace(value, '"', ''))"""
+HAS_OPEN_QUOTE = f"({QUOTES}) % 2 = 1"
+
+
 class Layout(NamedTuple):
-    """What a file's bytes say about how it has to be read."""
+    """What a file's bytes say about how it has to be read.
+
+    `line_end` is set where a line leaves a quote open, and is how the file's header ends.
+    """
 
     is_utf8: bool
-    has_quoted_breaks: bool
+    line_end: str | None = None
+    closes_quotes: bool = True
 
 
 def high_characters(code_page: str) -> str:
@@ -46,23 +54,38 @@ def high_characters(code_page: str) -> str:
     )
 
 
+def _as_pattern(uri: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def _first_lines(spark: SparkSession, files: list[str]) -> dict[str, str]:
+    """Each file's first line, with its line end."""
+    place = "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL)"
+    first = r"regexp_extract(make_valid_utf8(min_by(value, place)) || '\n', '[^\r\n]*\r?\n?', 0)"
+    lines = spark.read.text(files, lineSep="\n").select("_metadata.file_path", "*", *named(place=place))
+    found = lines.groupBy("file_path").agg(F.expr(first)).collect()
+    return {_as_pattern(uri): line for uri, line in found}
+
+
 def files_by_layout(spark: SparkSession, path: str | list[str]) -> dict[Layout, list[str]]:
     """Sort the non-empty files under `path` by layout, in one distributed scan of their lines.
 
-    Spark turns bad UTF-8 into replacement characters without complaint, so the encoding has to be
-    settled first. The same scan looks for line breaks within quotes: a file that has them must be
-    parsed by a single task, while any other can be split however large it is.
+    Spark turns bad UTF-8 into replacement characters without complaint, and lets an open quote
+    swallow the lines after it, so both have to be settled first.
     """
-    quotes = """octet_length(value) - octet_length(replace(value, '"', ''))"""
     per_file = (
         spark.read.text(path)
         .selectExpr("_metadata.file_path", "value")
         .groupBy("file_path")
-        .agg(*named(is_utf8="every(is_valid_utf8(value))", breaks=f"any(({quotes}) % 2 = 1)"))
+        .agg(*named(is_utf8="every(is_valid_utf8(value))", open=f"count_if({HAS_OPEN_QUOTE})"))
     )
+    found = [(_as_pattern(uri), *figures) for uri, *figures in sorted(per_file.collect())]
+    unusual = [file for file, _, open_quotes in found if open_quotes]
+    headers = _first_lines(spark, unusual) if unusual else {}
     files = defaultdict(list)
-    for uri, is_utf8, breaks in sorted(per_file.collect()):
-        files[Layout(is_utf8, breaks)].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)))
+    for file, is_utf8, open_quotes in found:
+        line_end = re.search("\r\n|\r|\n", headers[file])[0] if open_quotes else None
+        files[Layout(is_utf8, line_end, open_quotes % 2 == 0)].append(file)
     return files
 
 
@@ -74,6 +97,7 @@ def read_csv(
     separator: str = ",",
     fallback: str = CYRILLIC,
     keep_malformed: bool = False,
+    spans_lines: bool = True,
     base_path: str | None = None,
 ) -> DataFrame:
     """Read files or folders. Each file is UTF-8 if wholly valid as such, else in `fallback`.
@@ -82,25 +106,36 @@ def read_csv(
     supplies the names and all values are text. A record that does not fit fails the read, unless
     `keep_malformed` asks for its text in an extra column. Folders named `column=value` below
     `base_path` add that column.
+
+    If quoted text `spans_lines`, a file that has such text is parsed by one task, and a quote that
+    does not close fails the read. Otherwise every line is a record and every file can be split.
     """
     if keep_malformed and columns is None:
         raise ValueError("malformed records can only be kept under declared columns")
     declared = {**columns, MALFORMED: TEXT} if keep_malformed else columns
     partitioned = {"basePath": base_path} if base_path else {}
+    dialect = {"sep": separator, "escape": '"', "columnNameOfCorruptRecord": MALFORMED}
 
     def read(layout: Layout, files: list[str]) -> DataFrame:
-        rows = spark.read.options(**partitioned).csv(
-            files,
-            schema=declared and ddl(declared),
-            sep=separator,
-            header=True,
-            enforceSchema=False,
-            escape='"',
-            encoding="UTF-8" if layout.is_utf8 else BYTE_PRESERVING,
-            multiLine=layout.has_quoted_breaks,
-            mode="PERMISSIVE" if keep_malformed else "FAILFAST",
-            columnNameOfCorruptRecord=MALFORMED,
-        )
+        reader = spark.read.options(**partitioned)
+        encoding = "UTF-8" if layout.is_utf8 else BYTE_PRESERVING
+        if layout.line_end and not spans_lines and keep_malformed:
+            rows = _read_by_line(reader.text(files), files, declared, dialect, encoding)
+        elif layout.line_end and not (spans_lines and layout.closes_quotes):
+            raise ValueError(f"a quote is never closed in {', '.join(files)}")
+        else:
+            rows = reader.options(**dialect).csv(
+                files,
+                schema=declared and ddl(declared),
+                header=True,
+                enforceSchema=False,
+                encoding=encoding,
+                multiLine=bool(layout.line_end),
+                lineSep=layout.line_end,
+                # Two stray quotes would otherwise make one value of all the lines between them.
+                unescapedQuoteHandling="RAISE_ERROR" if layout.line_end else None,
+                mode="PERMISSIVE" if keep_malformed else "FAILFAST",
+            )
         return rows if layout.is_utf8 else _decode(rows, fallback)
 
     parts = [read(layout, files) for layout, files in files_by_layout(spark, path).items()]
@@ -111,6 +146,33 @@ def read_csv(
     return summary_frame(spark, [], ddl(declared))
 
 
+def _read_by_line(
+    lines: DataFrame,
+    files: list[str],
+    declared: Mapping[str, str],
+    dialect: Mapping[str, str],
+    encoding: str,
+) -> DataFrame:
+    """Parse each line on its own. Unlike in Spark's reader, one with an open quote is malformed."""
+    headers = {line.rstrip("\r\n") for line in _first_lines(lines.sparkSession, files).values()}
+    wanted = dialect["sep"].join(name for name in declared if name != MALFORMED).lower()
+    if others := [header for header in headers if header.replace('"', "").lower() != wanted]:
+        raise ValueError(f"the header {others[0]} does not name the columns {wanted}")
+    damaged = F.struct(
+        *(
+            (F.col("value") if name == MALFORMED else F.lit(None).cast(sql_type)).alias(name)
+            for name, sql_type in declared.items()
+        )
+    )
+    parsed = F.from_csv("value", ddl(declared), dialect)
+    record = F.when(F.expr(HAS_OPEN_QUOTE), damaged).otherwise(parsed)
+    return (
+        lines.where(~F.col("value").isin("", *headers))
+        .withColumn("value", F.decode(F.col("value").cast("binary"), encoding))
+        .select(F.inline(F.array(record)), *lines.columns[1:])
+    )
+
+
 def _decode(rows: DataFrame, code_page: str) -> DataFrame:
     """Finish decoding text read byte for byte; Spark's reader refuses the Windows code pages."""
     raw, meant = high_characters(BYTE_PRESERVING), high_characters(code_page)

@@ -51,8 +51,8 @@ def test_only_files_with_quoted_line_breaks_need_a_single_task(spark, tmp_path,
     plain = write_file(tmp_path / "plain.csv", "name,n", *['"a,""b""",1'] * 500)
     broken = write_file(tmp_path / "broken.csv", "name,n", '"a', 'b",1')
     assert files_by_layout(spark, str(tmp_path)) == {
-        Layout(is_utf8=True, has_quoted_breaks=False): [f"file:{plain}"],
-        Layout(is_utf8=True, has_quoted_breaks=True): [f"file:{broken}"],
+        Layout(is_utf8=True): [f"file:{plain}"],
+        Layout(is_utf8=True, line_end="\n"): [f"file:{broken}"],
     }
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
     rows = read_csv(spark, plain, COLUMNS)
@@ -66,6 +66,25 @@ def test_windows_habits_and_empty_files_are_accepted(spark, tmp_path):
     assert read_csv(spark, str(tmp_path / "b.csv"), COLUMNS).isEmpty()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_quoted_line_breaks_survive_whatever_ends_the_lines(spark, tmp_path, line_end):
+    lines = ["name,n", '"a\r\nb",1', '"c\nd\re",2', ""]
+    (tmp_path / "a.csv").write_bytes(line_end.join(lines).encode())
+    assert bag(read_csv(spark, str(tmp_path), COLUMNS)) == bag([("a\r\nb", 1), ("c\nd\re", 2)])
+
+
+def test_line_by_line_an_open_quote_spoils_only_its_own_line(spark, tmp_path):
+    lines = ['"а,""б""",1', 'в,"2', '"г,3', "д,4,5", "е,6"]
+    write_file(tmp_path / "day=1" / "a.csv", '"NAME","N"', *lines, encoding=CYRILLIC)
+    options = {"keep_malformed": True, "spans_lines": False, "base_path": str(tmp_path)}
+    rows = read_csv(spark, str(tmp_path), COLUMNS, **options)
+    assert bag(rows.selectExpr("coalesce(malformed_record, name || n)", "day")) == bag(
+        (text, 1) for text in ['а,"б"1', *lines[1:4], "е6"]
+    )
+    with pytest.raises(ValueError, match="does not name"):
+        read_csv(spark, str(tmp_path), {"n": "int", "name": "string"}, **options)
+
+
 @pytest.mark.parametrize("lines", [("n,name", "1,2"), ("name,n", "x,many"), ("name,n", "x,1,2")])
 def test_a_file_that_does_not_fit_its_columns_fails(spark, tmp_path, lines):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -11,6 +11,7 @@ from tallyhouse import schemas
 from tallyhouse.loads import feeds
 from tallyhouse.loads.bank import DELIVERIES_PER_PASS, LoadCounts, load_feed
 from tallyhouse.loads.inference import stage_inferred
+from tallyhouse.loads.outcomes import posting_outcomes
 from tallyhouse.loads.source_layer import append_deliveries, load_currency_names
 from tallyhouse.loads.strict import load_strictly
 from tallyhouse.sources.csv import CYRILLIC
@@ -124,6 +125,41 @@ def test_the_newest_postings_replace_the_table_repeats_and_all(warehouse, frame,
     deliver(tmp_path, feeds.POSTINGS, jan(10), *repeated, "09.01.2018;;2;1;1", ";1;2;1;1")
     assert load_feed(warehouse, feeds.POSTINGS, str(tmp_path)) == LoadCounts(4, 1, 1)
     assert bag(table.read()) == {(jan(9), 1, 2, None, -5): 2}
+    assert (f"skip_ft_posting_f {jan(9)}",) in bag(warehouse.log.read(), "event_name")
+
+
+def test_an_unclosed_quote_costs_one_posting_and_no_parallelism(warehouse, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "8000"})
+    lines = ["09.01.2018;1;2;3.00;3.00"] * 1000
+    lines[10] = '"' + lines[10]
+    deliver(tmp_path, feeds.POSTINGS, jan(10), *lines)
+    assert load_feed(warehouse, feeds.POSTINGS, str(tmp_path)) == LoadCounts(1000, 0, 1)
+    assert warehouse.table(schemas.POSTINGS).read().count() == 999
+    assert len(warehouse.table(feeds.POSTINGS.stage_table).read().inputFiles()) > 1
+    quarantine = warehouse.table(feeds.POSTINGS.quarantine_table).read()
+    assert bag(quarantine, "malformed_record") == bag([(lines[10],)])
+
+
+@pytest.mark.parametrize("open_quotes", [1, 2])
+def test_an_unclosed_quote_fails_a_feed_whose_text_spans_lines(warehouse, tmp_path, open_quotes):
+    deliver(tmp_path, feeds.CURRENCIES, jan(1), "1;2018-01-01;;008;OLD")
+    load_feed(warehouse, feeds.CURRENCIES, str(tmp_path))
+    damaged = ['2;2018-01-01;;009;"TWO', "1;2018-01-01;;008;NEW"] * open_quotes
+    deliver(tmp_path, feeds.CURRENCIES, jan(2), *damaged)
+    with pytest.raises(Exception, match="never closed|FAILED_READ_FILE"):
+        load_feed(warehouse, feeds.CURRENCIES, str(tmp_path))
+    assert bag(warehouse.table(schemas.CURRENCIES).read(), "code_iso_char") == bag([("OLD",)])
+
+
+def test_numbers_are_never_trimmed_or_rounded(warehouse, tmp_path):
+    bad = ["1;2;1.005;1", "1;2;1e3;1", " 1;2;1;1", "1.0;2;1;1", "1;2;.;1", ";2;1;1.005"]
+    others = ["1;2;-.5;+7", ";2;1;1", "1;2;1", '1;2;1;"1']
+    deliver(tmp_path, feeds.POSTINGS, jan(10), ";1;2;1;1", *(f"09.01.2018;{r}" for r in bad + others))
+    load_feed(warehouse, feeds.POSTINGS, str(tmp_path))
+    left_out = {"bad_number": len(bad), "dropped": 1, "malformed": 2, "bad_date": 1}
+    assert bag(posting_outcomes(warehouse)) == bag(
+        [("stored", jan(9), 1, 7, -0.5), *((k, None, n, None, None) for k, n in left_out.items())]
+    )
 
 
 def test_hand_kept_columns_of_the_chart_survive_an_update(warehouse, frame, tmp_path):
