@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.operators.skew import join_splittable, left_join_many
+from tallyhouse.operators.skew import join_all_pairs, join_splittable
 from tallyhouse.quality.continuity import ACCOUNT_DAY, CORRECTED_OPENING, as_previous_day
 from tallyhouse.sources.extracts import latest_delivery, read_extract
 from tallyhouse.sources.warehouse import Warehouse
@@ -58,15 +58,15 @@ def balance_turnover_rows(sources: BalanceSources, *, corrected: bool) -> DataFr
     """
     sums = sources.daily_sums
     if corrected:
-        sums = left_join_many(sums, as_previous_day(sums), ACCOUNT_DAY).selectExpr(
+        sums = join_all_pairs(sums, as_previous_day(sums), ACCOUNT_DAY).selectExpr(
             "account_rk",
             "effective_date",
             f"{CORRECTED_OPENING} AS account_in_sum",
             "account_out_sum",
         )
     accounts = named_accounts(sources.accounts, sources.currency_names)
-    # As in `left_join_many`, but the cheaper uncorrected sums tell which accounts have none.
-    matched = join_splittable(sums, accounts, ["account_rk"], "inner")
+    # Joined from the side of the sums, an account with a large share of them can be split.
+    matched = join_all_pairs(sums, accounts, ["account_rk"], "inner")
     with_sums = sources.daily_sums.select("account_rk").distinct()
     bare = join_splittable(accounts, with_sums, ["account_rk"], "left_anti")
     both = matched.unionByName(bare, allowMissingColumns=True)

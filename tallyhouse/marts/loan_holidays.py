@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import among
-from tallyhouse.operators.skew import join_splittable, left_join_many
+from tallyhouse.operators.skew import join_all_pairs
 from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.extracts import read_extract
 from tallyhouse.sources.warehouse import Warehouse
@@ -64,13 +64,13 @@ def loan_holiday_rows(sources: LoanSources) -> DataFrame:
     deals = sources.distinct_deals().drop("effective_to_date")
     holidays = sources.holidays.selectExpr("*", "effective_from_date AS holiday_effective_date")
     products = sources.products.select(*PRODUCT_VERSION, "product_name")
-    with_holidays = left_join_many(deals, holidays, DEAL_VERSION)
+    with_holidays = join_all_pairs(deals, holidays, DEAL_VERSION)
     origins = {
         "deal_number": "deal_num",
         "deal_effective_date": "effective_from_date",
         "effective_from_date": "holiday_effective_date",
     }
-    return join_splittable(with_holidays, products, PRODUCT_VERSION).selectExpr(
+    return join_all_pairs(with_holidays, products, PRODUCT_VERSION).selectExpr(
         *(f"{origins.get(name, name)} AS {name}" for name in schemas.LOAN_HOLIDAY_MART.columns)
     )
 

@@ -37,11 +37,11 @@ def _undirected(links: DataFrame) -> DataFrame:
     return links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _leaders(links: Snapshot, seed: int) -> DataFrame:
     """Label each node with the lowest-hashing node around it, and then with that node's label."""
     lower = f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst)"
     nearest = (
-        links.select(*named(node="explode(array(src, dst))", candidate=lower))
+        links.rows.select(*named(node="explode(array(src, dst))", candidate=lower))
         .where("node IS NOT NULL")
         .groupBy("node")
         .agg(*named(label=f"min_by(candidate, xxhash64({seed}, candidate))"))
@@ -49,17 +49,20 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return _relabel(nearest, "label", nearest)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, leaders: Callable[[Snapshot, int], DataFrame] = _leaders
+) -> DataFrame:
     """Each `node` with its `component`, named by its smallest node, and that one's `size`.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into a neighbour
     picked by hash until no link is left. The graph shrinks by a constant factor per step whatever
-    its shape, so even a chain of n nodes takes about log n steps.
+    its shape, so even a chain of n nodes takes about log n steps. Given a step's links and its
+    number, other `leaders` may pick any connected node as each `node`'s `label`.
     """
     remaining = snapshot(_undirected(links))
     steps: list[Snapshot] = []
     while remaining.row_count or not steps:
-        labels = snapshot(_leaders(remaining.rows, seed=len(steps)))
+        labels = snapshot(leaders(remaining, len(steps)))
         merged = _relabel(_relabel(remaining.rows, "src", labels.rows), "dst", labels.rows)
         contracted = snapshot(_undirected(merged.where("src <> dst")))
         remaining.discard()

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import named
+from tallyhouse.sources.scratch import snapshot
 
 COPIES_PER_CHUNK = 10_000
+# The pairs of a crowded key are made in square tiles with so many rows a side.
+TILE_ROWS = 512
 
 
 def join_splittable(
@@ -40,30 +43,54 @@ def join_splittable(
     return joined.drop(*renamed.values())
 
 
-def left_join_many(
-    rows: DataFrame, matches: DataFrame, on: Sequence[str] | Mapping[str, str]
+def join_all_pairs(
+    rows: DataFrame, matches: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A left join in which a single row may have a large share of all `matches`.
+    """A left or inner equi-join in which one key may have very many rows on both sides.
 
-    Spark can split only the left side of a left join, but either side of an inner join. So the
-    rows without a match are found separately.
+    Adaptive execution splits by input size, and so misses a key whose few megabytes make billions
+    of pairs. The matches are therefore counted first, and a crowded key's pairs are cut into tiles.
     """
-    # Unlike IS NOT NULL, this filter is not carried over to `rows`, so both joins share a shuffle.
-    keyed = matches.dropna(subset=list(on))
-    matched = join_splittable(rows, keyed, on, "inner", nulls_match=True)
-    alone = join_splittable(rows, keyed.select(*on).distinct(), on, "left_anti", nulls_match=True)
-    return matched.unionByName(alone, allowMissingColumns=True)
+    tiles_along = f"ceil(count(*) / {TILE_ROWS})"
+    counted = matches.dropna(subset=list(on)).groupBy(*on).agg(*named(_across=tiles_along))
+    crowded = counted.where("_across > 1")
+    if crowded.isEmpty():
+        return join_splittable(rows, matches, on, how)
+    down = rows.groupBy(*on).agg(*named(_down=tiles_along))
+    grids = snapshot(down.join(crowded, list(on)), {"tiles": "coalesce(sum(_down * _across), 1)"})
+    tile = [*on, "_row", "_column"]
+    tasks = min(grids.figures["tiles"], 4 * rows.sparkSession.sparkContext.defaultParallelism)
 
+    def tiled(side: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+        """Each row in one line of tiles. Equal rows are numbered, so that they part too."""
+        with_grid = join_splittable(side, grids.rows, on, "inner")
+        distinct = with_grid.groupBy(*with_grid.columns).agg(*named(_copies="count(*)"))
+        places = {
+            own: f"pmod(xxhash64(*), {own_count})",
+            other: f"explode(sequence(0L, {other_count} - 1))",
+        }
+        numbered = count_off(distinct, "_copies", "_copy")
+        return numbered.select(*side.columns, *named(**places)).repartition(tasks, *tile)
 
-def repeat_rows(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Give each row as often as its `copies` column says, spreading large counts over tasks."""
-    chunks = rows.where(f"{copies} > 0").select(
-        "*", *named(_done=f"explode(sequence(0L, {copies} - 1, {chunk}L))")
+    pairs = tiled(rows, "_row", "_down", "_column", "_across").join(
+        tiled(matches, "_column", "_across", "_row", "_down").hint("merge"), tile
+    )
+    ordinary = (join_splittable(side, grids.rows, on, "left_anti") for side in (rows, matches))
+    return join_splittable(*ordinary, on, how).unionByName(pairs.drop("_row", "_column"))
+
+
+def count_off(rows: DataFrame, count: str, name: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Each row `count` times, numbered from 0 in `name`, with large counts spread over tasks."""
+    chunks = rows.where(f"{count} > 0").select(
+        "*", *named(_done=f"explode(sequence(0L, {count} - 1, {chunk}L))")
     )
+    numbers = f"explode(sequence(_done, least(_done + {chunk}, {count}) - 1))"
     # A fixed partition count, since adaptive execution would merge these few, small rows again.
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return (
-        chunks.repartition(tasks, *chunks.columns)
-        .select("*", *named(_copy=f"explode(sequence(1, least({chunk}, {copies} - _done)))"))
-        .drop(copies, "_done", "_copy")
-    )
+    spread = chunks.repartition(tasks, *chunks.columns)
+    return spread.select(*rows.columns, *named(**{name: numbers}))
+
+
+def repeat_rows(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Give each row as often as its `copies` column says."""
+    return count_off(rows, copies, "_copy", chunk).drop(copies, "_copy")

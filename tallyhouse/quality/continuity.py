@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import named
-from tallyhouse.operators.skew import join_splittable
+from tallyhouse.operators.skew import join_all_pairs, join_splittable
 
 # The earlier closing sum is trusted; with a null on either side, the opening stays as it is.
 CORRECTED_OPENING = "if(account_in_sum <> previous_out_sum, previous_out_sum, account_in_sum)"
@@ -21,7 +21,7 @@ def as_previous_day(closings: DataFrame) -> DataFrame:
 
 def consecutive_days(daily_sums: DataFrame) -> DataFrame:
     """Pair each row with the `previous_out_sum` of every row of its account one day earlier."""
-    return join_splittable(daily_sums, as_previous_day(daily_sums), ACCOUNT_DAY, "inner")
+    return join_all_pairs(daily_sums, as_previous_day(daily_sums), ACCOUNT_DAY, "inner")
 
 
 def against_next_day(daily_sums: DataFrame) -> DataFrame:
@@ -61,19 +61,33 @@ def known_closings(daily_sums: DataFrame) -> DataFrame:
     return daily_closings(daily_sums).where("known").drop("known")
 
 
-def repair_openings(daily_sums: DataFrame) -> DataFrame:
-    """The same rows, each opening set to the previous day's known closing, marked `repaired`.
+def with_previous_closing(daily_sums: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Each row with its account's one closing sum of the day before, as `previous_out_sum`.
 
-    A row whose previous day has conflicting closings is left as it is, and marked `disputed`.
-    Closing sums never change, so one repair never causes another.
+    Where that day has conflicting closings, the sum is null and the row `disputed`. If `strict`,
+    such a row fails the job instead.
     """
     earlier = daily_closings(daily_sums).selectExpr(
-        "account_rk", NEXT_DAY, "if(known, account_out_sum, NULL) AS previous_out_sum", "known"
+        "account_rk", NEXT_DAY, "account_out_sum AS candidate", "known"
     )
-    return join_splittable(daily_sums, earlier, ACCOUNT_DAY).selectExpr(
+    message = "concat('account ', account_rk, ' has several closing sums before ', effective_date)"
+    in_doubt = f"raise_error({message})" if strict else "NULL"
+    return join_splittable(daily_sums, earlier, ACCOUNT_DAY).select(
+        *daily_sums.columns,
+        *named(previous_out_sum=f"if(NOT known, {in_doubt}, candidate)", disputed="known IS FALSE"),
+    )
+
+
+def repair_openings(daily_sums: DataFrame, *, strict: bool = False) -> DataFrame:
+    """The same rows, each opening set to the previous day's closing and marked `repaired`.
+
+    A `disputed` row is left as it is; see `with_previous_closing`. Closing sums never change, so
+    one repair never causes another.
+    """
+    return with_previous_closing(daily_sums, strict=strict).selectExpr(
         *ACCOUNT_DAY,
         f"{CORRECTED_OPENING} AS account_in_sum",
         "account_out_sum",
-        "coalesce(account_in_sum <> previous_out_sum, false) AS repaired",
-        "known IS FALSE AS disputed",
+        "previous_out_sum IS NOT NULL AND (account_in_sum <> previous_out_sum) IS TRUE AS repaired",
+        "disputed",
     )
