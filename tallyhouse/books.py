@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import Period, literal
+from tallyhouse.functions.dates import Period, among, literal, spelled
 from tallyhouse.loads import feeds
 from tallyhouse.loads.feeds import Feed
 from tallyhouse.loads.screening import loaded_rows
 from tallyhouse.marts.balances import account_totals, active_balances, opening_balances
 from tallyhouse.marts.form101 import form_101
+from tallyhouse.marts.stored import NotComputed, computed_days, stored_opening
 from tallyhouse.marts.turnover import account_turnover
+from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.extracts import read_extract
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -28,13 +31,25 @@ class Books(ABC):
     def detail(self, feed: Feed) -> DataFrame:
         """The detail table of a feed."""
 
-    @abstractmethod
-    def turnover(self, period: Period) -> DataFrame:
-        """The turnover of the period's days."""
+    def facts_on(self, feed: Feed, days: Collection[date]) -> DataFrame:
+        """Some days of the postings or of the snapshots, without reading the others."""
+        return self.detail(feed).where(among(feed.table.sliced_by, days))
+
+    def postings_on(self, days: Collection[date]) -> DataFrame:
+        """The postings booked on these days, a `Period` or any others."""
+        return self.facts_on(feeds.POSTINGS, days)
+
+    def delivered_balances(self, day: date) -> DataFrame:
+        """The snapshot of `day`, as rows of the balance mart."""
+        return opening_balances(self.facts_on(feeds.BALANCES, [day]), self.rates, day)
+
+    def turnover(self, days: Collection[date]) -> DataFrame:
+        """The turnover of these days."""
+        return account_turnover(self.postings_on(days), self.accounts, self.rates, days)
 
-    @abstractmethod
     def opening(self, period: Period) -> DataFrame:
         """The balances of the day before the period."""
+        return self.delivered_balances(period.eve)
 
     @cached_property
     def postings(self) -> DataFrame:
@@ -83,6 +98,9 @@ class Books(ABC):
 class StoredBooks(Books):
     """The books as a warehouse has them stored.
 
+    Turnover that the mart lacks is derived from the postings. An opening that it lacks is taken
+    from that day's snapshot, or else refused with `NotComputed`.
+
     With `detail_from`, only the marts are the warehouse's own, which saves loading the detail
     tables for a one-off run.
     """
@@ -96,24 +114,28 @@ class StoredBooks(Books):
             return self._detail_from.detail(feed)
         return self._warehouse.table(feed.table).read()
 
-    def turnover(self, period: Period) -> DataFrame:
-        return self._warehouse.table(schemas.TURNOVER_MART).read(period)
-
-    def opening(self, period: Period) -> DataFrame:
-        return self._warehouse.table(schemas.BALANCE_MART).read([period.eve])
-
-
-class DerivedBooks(Books):
-    """Books that keep no marts, and compute them from the detail tables when asked."""
+    def facts_on(self, feed: Feed, days: Collection[date]) -> DataFrame:
+        if self._detail_from:
+            return self._detail_from.facts_on(feed, days)
+        return self._warehouse.table(feed.table).read(days)
 
-    def turnover(self, period: Period) -> DataFrame:
-        return account_turnover(self.postings, self.accounts, self.rates, period)
+    def turnover(self, days: Collection[date]) -> DataFrame:
+        mart = self._warehouse.table(schemas.TURNOVER_MART)
+        held = computed_days(mart).intersection(days)
+        missing = sorted(set(days) - held)
+        return mart.read(held).unionByName(super().turnover(missing)) if missing else mart.read(held)
 
     def opening(self, period: Period) -> DataFrame:
-        return opening_balances(self.snapshots, self.rates, period.eve)
+        if (stored := stored_opening(self._warehouse, period.eve)) is not None:
+            return stored
+        # Once balances have been rolled forward, a later snapshot may well cover only some accounts.
+        began = min(computed_days(self._warehouse.table(schemas.BALANCE_MART)), default=date.max)
+        if began < period.eve or self.facts_on(feeds.BALANCES, [period.eve]).isEmpty():
+            raise NotComputed(period.eve)
+        return super().opening(period)
 
 
-class ExtractBooks(DerivedBooks):
+class ExtractBooks(Books):
     """The books derived on the fly from Parquet extracts of the feeds, by the loads' own rules.
 
     `delivered_by` turns the clock back: it gives the last load date to use of each named feed.
@@ -126,11 +148,19 @@ class ExtractBooks(DerivedBooks):
         self._folder = folder
         self._delivered_by = delivered_by or {}
 
-    def detail(self, feed: Feed) -> DataFrame:
+    def _delivered(self, feed: Feed) -> DataFrame:
         raw = read_extract(self._spark, self._folder, feed.table)
         if feed in self._delivered_by:
             raw = raw.where(f"load_date <= {literal(self._delivered_by[feed])}")
-        return loaded_rows(raw, feed)
+        return raw
+
+    def detail(self, feed: Feed) -> DataFrame:
+        return loaded_rows(self._delivered(feed), feed)
+
+    def facts_on(self, feed: Feed, days: Collection[date]) -> DataFrame:
+        # A day has only one valid spelling, so the scan can filter the text before it is parsed.
+        is_wanted = F.col(feed.table.sliced_by).isin([spelled(day, feed.date_mask) for day in days])
+        return loaded_rows(self._delivered(feed).where(is_wanted), feed)
 
 
 def open_books(spark: SparkSession, folder: str) -> Books:
@@ -139,3 +169,9 @@ def open_books(spark: SparkSession, folder: str) -> Books:
     if warehouse.table(schemas.POSTINGS).exists():
         return StoredBooks(warehouse)
     return ExtractBooks(spark, folder)
+
+
+def open_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """A source table in a folder, be it stored in a warehouse or an extract."""
+    stored = Warehouse(spark, folder).table(spec)
+    return stored.read() if stored.exists() else read_extract(spark, folder, spec)

@@ -8,6 +8,10 @@ RUN_DATE = date(2018, 2, 1)
 MONTH = Period.reported_on(RUN_DATE)
 BUSINESS_DAY = date(2018, 1, 9)
 
+# The month after that, and how the extracts of its further deliveries are named.
+NEXT_RUN_DATE = date(2018, 3, 1)
+NEXT_SUFFIX = "_feb"
+
 PORTFOLIO_DAY = date(2023, 7, 31)
 HISTORY = Period(date(2023, 8, 1), date(2023, 9, 30))
 MIRROR_APPEND_FROM = date(2023, 9, 1)

@@ -10,7 +10,6 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions import named
 from tallyhouse.functions.accounts import is_active, signed
@@ -19,7 +18,7 @@ from tallyhouse.functions.money import as_roubles, as_total, converted, net, sum
 from tallyhouse.marts.conversion import ACCOUNT_VERSIONS, RATE_VERSIONS
 from tallyhouse.operators.intervals import with_run_start
 from tallyhouse.operators.skew import join_splittable
-from tallyhouse.operators.validity import daily_versions_in, join_valid, valid_on
+from tallyhouse.operators.validity import days_won, join_daily, join_winners, stretches_in, valid_on
 
 NET_DEBIT = net("debet_amount", "credit_amount")
 NET_DEBIT_RUB = net("reduced_cource_debet", "reduced_cource_credit")
@@ -55,27 +54,44 @@ def _versions_in_runs(accounts: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def _roll_forward(days: DataFrame, turnover: DataFrame, period: Period) -> DataFrame:
-    """Sum the turnover along each account's runs of days; only a run from day one is opened."""
+def _roll_forward(
+    stretches: DataFrame, turnover: DataFrame, period: Period, months: int
+) -> DataFrame:
+    """Sum the turnover along each account's runs of days; only a run from day one is opened.
+
+    The sum runs over the days with turnover alone. Each of them then yields the days until the
+    next, so the account-by-day grid is never joined, sorted or shuffled. The stretches are cut at
+    the ends of so many `months`.
+    """
     moves = turnover.where(period.holds("oper_date")).select(
-        *named(moved_rk="account_rk", moved_on="oper_date", move=NET_DEBIT, move_rub=NET_DEBIT_RUB)
+        "account_rk", *named(moved_on="oper_date", move=NET_DEBIT, move_rub=NET_DEBIT_RUB)
     )
-    # Comparing the days by their difference leaves the account as the only shuffle key, so the
-    # account-by-day grid is built, joined and summed in place.
-    same_day = F.expr("account_rk = moved_rk AND datediff(oper_date, moved_on) = 0")
-    so_far = "PARTITION BY account_rk, run_start ORDER BY oper_date ROWS UNBOUNDED PRECEDING"
+    within = "moved_on BETWEEN first_day AND last_day"
+    events = join_daily(stretches, moves, "account_rk", ("first_day", "moved_on"), months, within)
+    in_order = "PARTITION BY account_rk, run_start ORDER BY first_day, moved_on"
 
-    def balance(opening: str, move: str, narrowed: Callable[[str], str]) -> str:
+    def after(opening: str, move: str, narrowed: Callable[[str], str]) -> str:
         start = f"if(run_start <= {literal(period.first)}, {opening}, NULL)"
-        moved = narrowed(f"sum({signed(move, 'is_active')}) OVER ({so_far})")
-        return narrowed(f"coalesce({start}, 0) + coalesce({moved}, 0)")
-
-    return days.join(moves, same_day, "left").selectExpr(
+        moved = f"sum({signed(move, 'is_active')}) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+        return narrowed(f"coalesce({start}, 0) + coalesce({narrowed(moved)}, 0)")
+
+    def on_day(total: str, move: str) -> str:
+        return f"if(oper_date < moved_on, {total} - {signed(move, 'is_active')}, {total})"
+
+    eve_of_next = f"date_sub(lead(moved_on) OVER ({in_order}), 1)"
+    summed = named(
+        total=after("opening", "move", as_total),
+        total_rub=after("opening_rub", "move_rub", as_roubles),
+        since=f"if(lag(first_day) OVER ({in_order}) = first_day, moved_on, first_day)",
+        until=f"least({eve_of_next}, last_day)",
+    )
+    days = events.select("*", *summed).select("*", *named(oper_date="explode(sequence(since, until))"))
+    return days.selectExpr(
         "oper_date",
         "account_rk",
         "currency_rk",
-        f"{balance('opening', 'move', as_total)} AS balance_out",
-        f"{balance('opening_rub', 'move_rub', as_roubles)} AS balance_out_rub",
+        f"{as_total(on_day('total', 'move'))} AS balance_out",
+        f"{as_roubles(on_day('total_rub', 'move_rub'))} AS balance_out_rub",
         "is_active",
     )
 
@@ -87,14 +103,14 @@ def active_balances(
 
     `opening` holds the mart rows of the day before the period. An account without one starts from
     zero, as does one that becomes valid again after a break. The day's version gives the currency
-    and the sign. Compute periods much longer than a month in pieces, as `fill_balances` does.
+    and the sign.
     """
     versions = ACCOUNT_VERSIONS.narrow(
         _versions_in_runs(accounts, period), "currency_rk", "is_active", "run_start"
     )
     opened = versions.join(_brought_forward(opening), "account_rk", "left")
-    days = daily_versions_in(opened, ACCOUNT_VERSIONS, "oper_date", period)
-    return _roll_forward(days, turnover, period)
+    stretches = stretches_in(opened, ACCOUNT_VERSIONS, period)
+    return _roll_forward(stretches, turnover, period, len(months_of(period)))
 
 
 def version_counts(accounts: DataFrame) -> DataFrame:
@@ -111,12 +127,13 @@ def carried_balances(
     versions, and only accounts with exactly one are carried; see `ambiguous_accounts`.
     """
     single = version_counts(accounts).where("version_count = 1")
-    days = (
+    first, last = literal(period.first), literal(period.last)
+    stretches = (
         single.select("account_rk", *named(is_active=is_active()))
         .join(_brought_forward(opening, "currency_rk"), "account_rk")
-        .select("*", *named(run_start=literal(period.first), oper_date=period.each_day()))
+        .select("*", *named(run_start=first, first_day=first, last_day=last))
     )
-    return _roll_forward(days, turnover, period)
+    return _roll_forward(stretches, turnover, period, months=1)
 
 
 def ambiguous_accounts(opening: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -146,13 +163,10 @@ def account_totals(
             unbroken=f"any(closes AND run_start <= {first})",
         )
     )
-    moves = join_valid(
-        turnover.where(period.holds("oper_date")),
-        ACCOUNT_VERSIONS.narrow(versions, "is_active", "closes"),
-        ACCOUNT_VERSIONS,
-        "oper_date",
-        months_of(period),
-    )
+    months = months_of(period)
+    signs = days_won(ACCOUNT_VERSIONS.narrow(versions, "is_active", "closes"), ACCOUNT_VERSIONS, months)
+    in_period = turnover.where(period.holds("oper_date"))
+    moves = join_winners(in_period, signs, "account_rk", "oper_date", months)
     moved = moves.groupBy("account_rk").agg(
         *named(
             debits=sum_roubles("reduced_cource_debet"),

@@ -7,8 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions import named
 from tallyhouse.operators.skew import join_splittable
-from tallyhouse.operators.validity import Validity, daily_versions, join_valid
+from tallyhouse.operators.validity import Validity, daily_versions, days_won, join_valid, join_winners
 
 ACCOUNT_VERSIONS = Validity("account_rk", "data_actual_date", "data_actual_end_date")
 CURRENCY_VERSIONS = Validity("currency_rk", "data_actual_date", "data_actual_end_date")
@@ -22,6 +23,30 @@ def daily_rates(rates: DataFrame, months: Sequence[date]) -> DataFrame:
     return daily_versions(versions, RATE_VERSIONS, "oper_date", months)
 
 
+def totals_with_day_rate(
+    totals: DataFrame,
+    accounts: DataFrame,
+    rates: DataFrame,
+    months: Sequence[date],
+    attributes: Sequence[str] = (),
+) -> DataFrame:
+    """`with_day_rate` for one row per account and day, leaving the rows partitioned by account.
+
+    A month's rates travel with the account versions, so the totals are never shuffled by currency.
+    """
+    by_day = "map_from_entries(collect_list(struct(day(oper_date), reduced_cource)))"
+    monthly = (
+        daily_rates(rates, months)
+        .groupBy("currency_rk", *named(_month="trunc(oper_date, 'month')"))
+        .agg(*named(_rates=by_day))
+    )
+    versions = ACCOUNT_VERSIONS.narrow(accounts, "currency_rk", *attributes)
+    winners = days_won(versions, ACCOUNT_VERSIONS, months)
+    rated = join_splittable(winners, monthly, ["currency_rk", "_month"])
+    joined = join_winners(totals, rated, "account_rk", "oper_date", months)
+    return joined.select("*", *named(reduced_cource="_rates[day(oper_date)]")).drop("_rates")
+
+
 def with_day_rate(
     facts: DataFrame,
     accounts: DataFrame,

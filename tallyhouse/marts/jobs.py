@@ -1,13 +1,13 @@
 """Jobs that store the ledger marts. Each replaces only its own days, so it is safe to repeat.
 
 With `legacy`, a job follows the legacy rules and writes to the mart's `legacy_twin`, so that both
-results can be compared and the legacy one never feeds the real marts.
+results can be compared and the legacy one never feeds the real marts. Legacy balances and reports
+read the ordinary turnover, and open as `stored_opening` says.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from tallyhouse import schemas
 from tallyhouse.books import Books
 from tallyhouse.functions.dates import ONE_DAY, Period, literal
-from tallyhouse.marts.balances import (
-    active_balances,
-    ambiguous_accounts,
-    carried_balances,
-    opening_balances,
-)
+from tallyhouse.marts.balances import active_balances, ambiguous_accounts, carried_balances
 from tallyhouse.marts.form101 import form_101, legacy_form_101
+from tallyhouse.marts.stored import (
+    LEGACY_SUFFIX,
+    computed_days,
+    legacy_twin,
+    noting,
+    stored_opening,
+)
 from tallyhouse.marts.turnover import account_turnover, legacy_turnover
 from tallyhouse.schemas import COUNT, DATE, KEY, TableSpec
 from tallyhouse.session import side_by_side
@@ -30,7 +32,6 @@ from tallyhouse.sources.warehouse import Warehouse
 
 # The name under which a report run is logged, followed by its run date.
 FORM_101_EVENT = "fill_f101_round_f"
-LEGACY_SUFFIX = "_legacy"
 
 # The balance mart's mark for a run that has not reached its last day.
 UNFINISHED = "unfinished"
@@ -44,15 +45,22 @@ REJECTED_ACCOUNTS = TableSpec(
 )
 
 
-def legacy_twin(mart: TableSpec) -> TableSpec:
-    """The table that holds a mart as the legacy rules compute it."""
-    return replace(mart, name=f"{mart.name}{LEGACY_SUFFIX}")
-
-
 def _mart(warehouse: Warehouse, spec: TableSpec, legacy: bool) -> Table:
     return warehouse.table(legacy_twin(spec) if legacy else spec)
 
 
+def _opening(warehouse: Warehouse, books: Books, period: Period, legacy: bool) -> DataFrame:
+    stored = stored_opening(warehouse, period.eve, legacy=legacy)
+    return books.opening(period) if stored is None else stored
+
+
+def _unsettle(warehouse: Warehouse, days: Collection[date]) -> None:
+    """Withdraw the reconciliations of days whose balances are about to change."""
+    settled = warehouse.table(schemas.SETTLED_BALANCES)
+    if stale := computed_days(settled).intersection(days):
+        settled.replace_slices(settled.read([]), stale, noting(computed_days(settled) - stale))
+
+
 def _store_days(
     warehouse: Warehouse,
     mart: Table,
@@ -63,6 +71,7 @@ def _store_days(
     """Replace the days and then log each of them, even one without rows."""
     started = warehouse.now()
     counts = {str(day): f"count_if(oper_date = {literal(day)})" for day in days}
+    marks = {**noting(computed_days(mart).union(days)), **(marks or {})}
     written = mart.replace_slices(mart.draft(rows, counts, slice_count=len(days)), days, marks)
     warehouse.log.record_all(
         started,
@@ -82,17 +91,17 @@ def fill_turnover(
     in_order = sorted(set(days))
     for start in range(0, len(in_order), DAYS_PER_STEP):
         step = in_order[start : start + DAYS_PER_STEP]
-        rows = compute(books.postings, books.accounts, books.rates, step)
+        rows = compute(books.postings_on(step), books.accounts, books.rates, step)
         _store_days(warehouse, mart, rows, step)
     return mart.read(days)
 
 
-def seed_balances(
-    warehouse: Warehouse, books: Books, day: date, *, legacy: bool = False
-) -> DataFrame:
+def seed_balances(warehouse: Warehouse, books: Books, day: date) -> DataFrame:
     """Replace `day` in the balance mart with that day's delivered snapshot, and return it."""
-    rows = opening_balances(books.snapshots, books.rates, day)
-    return _mart(warehouse, schemas.BALANCE_MART, legacy).replace_slices(rows, [day]).rows
+    mart = warehouse.table(schemas.BALANCE_MART)
+    _unsettle(warehouse, [day])
+    held = noting(computed_days(mart) | {day})
+    return mart.replace_slices(books.delivered_balances(day), [day], held).rows
 
 
 def fill_balances(
@@ -119,25 +128,24 @@ def fill_balances(
 
     def store_steps() -> None:
         for step in remaining.split(days_per_step):
-            rows = roll(mart.read([step.eve]), books.turnover(step), accounts, step)
+            opening = _opening(warehouse, books, step, legacy)
+            rows = roll(opening, books.turnover(step), accounts, step)
             progress = {run: str(step.last + ONE_DAY)} if step.last < period.last else {}
             _store_days(warehouse, mart, rows, step, {UNFINISHED: progress})
 
+    def list_rejected() -> None:
+        rejected = ambiguous_accounts(_opening(warehouse, books, period, legacy), accounts)
+        dated = rejected.selectExpr("*", f"{literal(period.first)} AS oper_date")
+        warehouse.table(REJECTED_ACCOUNTS).replace_slices(dated, [period.first])
+
     if legacy:
-        side_by_side(warehouse.spark, store_steps, lambda: _reject(warehouse, accounts, period))
+        side_by_side(warehouse.spark, store_steps, list_rejected)
     else:
+        _unsettle(warehouse, remaining)
         store_steps()
     return mart.read(period)
 
 
-def _reject(warehouse: Warehouse, accounts: DataFrame, period: Period) -> None:
-    """List, under the period's first day, the opening accounts that have several versions."""
-    opening = warehouse.table(legacy_twin(schemas.BALANCE_MART)).read([period.eve])
-    rejected = ambiguous_accounts(opening, accounts)
-    dated = rejected.selectExpr("*", f"{literal(period.first)} AS oper_date")
-    warehouse.table(REJECTED_ACCOUNTS).replace_slices(dated, [period.first])
-
-
 def fill_daily_marts(warehouse: Warehouse, books: Books, period: Period) -> None:
     """Store a period's turnover, its opening snapshot and the balances that follow from them."""
     side_by_side(
@@ -155,7 +163,8 @@ def fill_form_101(
     started = warehouse.now()
     period = Period.reported_on(run_date)
     build = legacy_form_101 if legacy else form_101
-    rows = build(books.opening(period), books.turnover(period), books.accounts, books.chart, period)
+    opening = _opening(warehouse, books, period, legacy)
+    rows = build(opening, books.turnover(period), books.accounts, books.chart, period)
     written = _mart(warehouse, schemas.FORM_101, legacy).replace_slices(rows, [period.last])
     event = FORM_101_EVENT + LEGACY_SUFFIX if legacy else FORM_101_EVENT
     warehouse.log.record(started, f"{event} {run_date}", rows_written=written.row_count)

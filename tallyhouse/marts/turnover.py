@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions import named
 from tallyhouse.functions.dates import among, listed, months_of
 from tallyhouse.functions.money import as_total, converted
-from tallyhouse.marts.conversion import with_day_rate
-from tallyhouse.operators.skew import join_splittable
+from tallyhouse.marts.conversion import totals_with_day_rate
+from tallyhouse.operators.skew import join_all_pairs
 
 
 def posting_legs(postings: DataFrame) -> DataFrame:
@@ -29,10 +29,10 @@ def posting_legs(postings: DataFrame) -> DataFrame:
     )
 
 
-def daily_totals(postings: DataFrame, days: Collection[date]) -> DataFrame:
-    """Each account's debits and credits per day; a side without any amount is null."""
+def daily_totals(postings: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    """Each account's debits and credits on these or all days; a side without an amount is null."""
     return (
-        posting_legs(postings.where(among("oper_date", days)))
+        posting_legs(postings if days is None else postings.where(among("oper_date", days)))
         .groupBy("oper_date", "account_rk")
         .agg(
             *named(
@@ -64,7 +64,7 @@ def account_turnover(
     however busy the account is.
     """
     totals = daily_totals(postings, days)
-    return _with_roubles(with_day_rate(totals, accounts, rates, months_of(days)))
+    return _with_roubles(totals_with_day_rate(totals, accounts, rates, months_of(days)))
 
 
 def legacy_turnover(
@@ -81,5 +81,5 @@ def legacy_turnover(
         .where("oper_date BETWEEN data_actual_date AND data_actual_end_date")
         .select("currency_rk", "oper_date", "reduced_cource")
     )
-    per_version = join_splittable(daily_totals(postings, days), versions, ["account_rk"])
-    return _with_roubles(join_splittable(per_version, valid_rates, ["currency_rk", "oper_date"]))
+    per_version = join_all_pairs(daily_totals(postings, days), versions, ["account_rk"])
+    return _with_roubles(join_all_pairs(per_version, valid_rates, ["currency_rk", "oper_date"]))

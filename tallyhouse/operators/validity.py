@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions import named
 from tallyhouse.functions.dates import Period, listed, literal, months_of
@@ -63,7 +64,7 @@ def months_in(facts: DataFrame, day: str) -> list[date]:
     return sorted(month for (month,) in months if month is not None)
 
 
-def _days_won(versions: DataFrame, validity: Validity, months: Sequence[date]) -> DataFrame:
+def days_won(versions: DataFrame, validity: Validity, months: Sequence[date]) -> DataFrame:
     """One row per version and `_month` in which it applies; bit d of `_won` stands for day d.
 
     A running OR over the later-starting versions gives the days that they take. Overlaps are thus
@@ -102,19 +103,65 @@ def join_valid(
     is not named like that of the versions.
     """
     keys = {validity.key: on or validity.key, "_month": f"trunc({day}, 'month')"}
-    winners = _days_won(versions, validity, months)
+    winners = days_won(versions, validity, months)
     if len(months) > FEW_MONTHS:
         # Spark's size estimate overlooks the row per month, and would broadcast far too much.
         winners = winners.hint("merge")
     return join_splittable(facts, winners, keys, where=f"getbit(_won, day({day})) = 1").drop("_won")
 
 
+def join_daily(
+    left: DataFrame, right: DataFrame, key: str, days: tuple[str, str], months: int, where: str
+) -> DataFrame:
+    """A left join of sides with at most one row per `key` and day, so that no key is hot.
+
+    Over a few `months` the key alone is compared for equality, which reuses and keeps a
+    partitioning by it. Over more, the months of the two sides' `days` are compared too.
+    """
+    same = f"{key} = _key"
+    if months > FEW_MONTHS:
+        same += " AND trunc({}, 'month') = trunc({}, 'month')".format(*days)
+        right = right.hint("merge")
+    renamed = right.withColumnRenamed(key, "_key")
+    return left.join(renamed, F.expr(f"{same} AND {where}"), "left").drop("_key")
+
+
+def join_winners(
+    daily_facts: DataFrame, winners: DataFrame, key: str, day: str, months: Sequence[date]
+) -> DataFrame:
+    """`join_valid` for facts with at most one row per key and day, given the `days_won`."""
+    applies = f"{day} BETWEEN _month AND last_day(_month) AND getbit(_won, day({day})) = 1"
+    joined = join_daily(daily_facts, winners, key, (day, "_month"), len(months), applies)
+    return joined.drop("_month", "_won")
+
+
+def stretches_in(versions: DataFrame, validity: Validity, period: Period) -> DataFrame:
+    """The unbroken stretches of a month, `first_day` to `last_day`, in which each version applies."""
+    onward = "shiftright(_won, _day)"
+    start = "date_add(_month, _day - 1)"
+    end = f"date_add({start}, bit_count({onward} & ~({onward} + 1)) - 1)"
+    return (
+        days_won(versions, validity, months_of(period))
+        .select("*", *named(_day="explode(sequence(1, 31))"))
+        .where("getbit(_won, _day) > getbit(_won, _day - 1)")
+        .select(
+            "*",
+            *named(
+                first_day=f"greatest({start}, {literal(period.first)})",
+                last_day=f"least({end}, {literal(period.last)})",
+            ),
+        )
+        .where("first_day <= last_day")
+        .drop("_month", "_won", "_day")
+    )
+
+
 def daily_versions(
     versions: DataFrame, validity: Validity, day: str, months: Sequence[date]
 ) -> DataFrame:
     """One row per entity and `day` of these months on which one of its versions applies."""
     return (
-        _days_won(versions, validity, months)
+        days_won(versions, validity, months)
         .select("*", *named(_day="explode(sequence(1, 31))"))
         .where("getbit(_won, _day) = 1")
         .select("*", *named(**{day: "date_add(_month, _day - 1)"}))

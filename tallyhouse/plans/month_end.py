@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,14 @@ from tallyhouse import schemas
 from tallyhouse.books import StoredBooks
 from tallyhouse.functions import named
 from tallyhouse.functions.dates import Period
+from tallyhouse.loads.feeds import BANK_FEEDS, Feed
 from tallyhouse.marts.exchange import export_form_101, export_path, import_form_101
 from tallyhouse.marts.jobs import fill_balances, fill_form_101, fill_turnover, seed_balances
+from tallyhouse.marts.stored import NotComputed, computed_days
 from tallyhouse.operators.merge import union_all
 from tallyhouse.plans.daily_load import run_daily_load
+from tallyhouse.plans.reconciliation import settle_day
+from tallyhouse.sources.csv import WESTERN
 from tallyhouse.sources.warehouse import Warehouse
 
 # The column of each table that is summed as its control total.
@@ -27,18 +31,29 @@ CONTROL_COLUMNS = {
 }
 
 
-def close_month(warehouse: Warehouse, inbox: str, run_date: date) -> DataFrame:
+def close_month(
+    warehouse: Warehouse,
+    inbox: str,
+    run_date: date,
+    fallback: str = WESTERN,
+    feeds: Sequence[Feed] = BANK_FEEDS,
+    *,
+    use_snapshot: bool = True,
+) -> DataFrame:
     """Close the month before `run_date`, and return the stored tables' control totals.
 
+    The first month opens from the snapshot of its eve. Any later one opens from the month before,
+    in which, with `use_snapshot`, a delivered balance takes the place of that account's own.
+
     The log tells how far the last close for this date got. If it stopped, this one goes on from
     its first unfinished stage; if it finished, this one starts over and takes in new deliveries.
     """
     period = Period.reported_on(run_date)
     path = export_path(warehouse)
     stages: dict[str, Callable[[], object]] = {
-        "load": lambda: run_daily_load(warehouse, inbox),
+        "load": lambda: _require_postings(run_daily_load(warehouse, inbox, fallback, feeds)),
+        "opening": lambda: _open_month(warehouse, period, use_snapshot),
         "turnover": lambda: fill_turnover(warehouse, StoredBooks(warehouse), period),
-        "opening": lambda: _open_month(warehouse, period),
         "balances": lambda: fill_balances(warehouse, StoredBooks(warehouse), period),
         "report": lambda: fill_form_101(warehouse, StoredBooks(warehouse), run_date),
         "export": lambda: export_form_101(warehouse, path),
@@ -58,10 +73,24 @@ def close_month(warehouse: Warehouse, inbox: str, run_date: date) -> DataFrame:
     return control_totals(warehouse)
 
 
-def _open_month(warehouse: Warehouse, period: Period) -> None:
-    """Open from a delivered snapshot if there is one; otherwise last month's close stands."""
-    if not warehouse.table(schemas.BALANCES).read([period.eve]).isEmpty():
-        seed_balances(warehouse, StoredBooks(warehouse), period.eve)
+def _require_postings(load_counts: DataFrame) -> None:
+    """A month whose postings were all refused would be filed without turnover."""
+    refused = f"table_name = '{schemas.POSTINGS.name}' AND rows_rejected > 0 AND rows_stored = 0"
+    if not load_counts.where(refused).isEmpty():
+        raise ValueError("every delivered posting was rejected; see the quarantine and the date mask")
+
+
+def _open_month(warehouse: Warehouse, period: Period, use_snapshot: bool) -> None:
+    books, eve = StoredBooks(warehouse), period.eve
+    held = computed_days(warehouse.table(schemas.BALANCE_MART))
+    has_snapshot = not warehouse.table(schemas.BALANCES).read([eve]).isEmpty()
+    is_first = eve <= min(held, default=eve)
+    if is_first and (has_snapshot or books.snapshots.isEmpty() and not held):
+        seed_balances(warehouse, books, eve)
+    elif eve not in held:
+        raise NotComputed(eve)
+    elif has_snapshot and use_snapshot:
+        settle_day(warehouse, books, eve)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

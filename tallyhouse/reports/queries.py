@@ -11,9 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.books import ExtractBooks, open_books
-from tallyhouse.defaults import BUSINESS_DAY, HISTORY, MONTH, PORTFOLIO_DAY, RUN_DATE
+from tallyhouse.defaults import (
+    BUSINESS_DAY,
+    HISTORY,
+    MONTH,
+    NEXT_RUN_DATE,
+    NEXT_SUFFIX,
+    PORTFOLIO_DAY,
+    RUN_DATE,
+)
 from tallyhouse.functions.dates import Period
-from tallyhouse.loads.feeds import BANK_FEEDS
+from tallyhouse.loads.feeds import ACCOUNTS, BALANCES, BANK_FEEDS
+from tallyhouse.loads.screening import loaded_rows
 from tallyhouse.marts.balance_turnover import BalanceSources
 from tallyhouse.marts.loan_holidays import LoanSources
 from tallyhouse.reports import accounts, daily_sums, loans, positions, trial_balance
@@ -32,6 +41,17 @@ def f101_restatement(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return trial_balance.restated_figures(filed, ExtractBooks(spark, data_dir).form_101(period))
 
 
+def f101_carryover_check(
+    spark: SparkSession, data_dir: str, run_date: date = NEXT_RUN_DATE, suffix: str = NEXT_SUFFIX
+) -> DataFrame:
+    """Why the lines of Form 101 do not open a month where they closed the one before."""
+    period = Period.reported_on(run_date)
+    closed = ExtractBooks(spark, data_dir).account_totals(Period.reported_on(period.first))
+    known, further = (read_extract(spark, data_dir, ACCOUNTS.table, end) for end in ("", suffix))
+    accounts_now = loaded_rows(known.unionByName(further), ACCOUNTS)
+    return trial_balance.carry_over(closed, accounts_now, period)
+
+
 def f101_balance_check(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The accounts that keep Form 101 from adding up."""
     return trial_balance.unbalanced_accounts(open_books(spark, data_dir).account_totals(period))
@@ -55,7 +75,8 @@ def top_accounts_by_ledger(
 def ledger_correspondence(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Posting volume between each debited and each credited ledger account."""
     books = open_books(spark, data_dir)
-    return trial_balance.correspondence_sheet(books.postings, books.accounts, books.rates, period)
+    postings = books.postings_on(period)
+    return trial_balance.correspondence_sheet(postings, books.accounts, books.rates, period)
 
 
 def fx_revaluation(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
@@ -97,7 +118,8 @@ def accounts_valid_on_day(
 def dormant_accounts(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Open accounts that had no posting in the period, with the balance lying on them."""
     books = open_books(spark, data_dir)
-    return accounts.idle_accounts(books.accounts, books.postings, books.snapshots, period)
+    snapshot = books.facts_on(BALANCES, [period.eve])
+    return accounts.idle_accounts(books.accounts, books.postings_on(period), snapshot, period)
 
 
 def loan_portfolio_as_of(

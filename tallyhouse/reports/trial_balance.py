@@ -55,6 +55,31 @@ def restated_figures(filed: DataFrame, restated: DataFrame) -> DataFrame:
     )
 
 
+def carry_over(closed: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
+    """How each line gets from its closing balance to its opening balance in the next `period`.
+
+    `closed` are the account totals as they were filed, and `accounts` the versions known now. The
+    difference is that of the accounts which left the report or moved to another line.
+    """
+    line = f"struct({ledger_account()} AS ledger_account, char_type AS characteristic)"
+    was = closed.select("account_rk", *named(old=line, amount="balance_out"))
+    now = latest_in(accounts, ACCOUNT_VERSIONS, period).select("account_rk", *named(new=line))
+    parts = {
+        "closing_rub": "line = old",
+        "left_rub": "new IS NULL",
+        "moved_out_rub": "line <> new",
+        "moved_in_rub": "line <> old",
+        "opening_rub": "line = new",
+    }
+    sums = {name: sum_roubles(f"if({holds}, amount, NULL)") for name, holds in parts.items()}
+    return (
+        was.join(now, "account_rk", "full")
+        .select("*", *named(line="explode(array_compact(array(old, nullif(new, old))))"))
+        .groupBy("line.ledger_account", "line.characteristic")
+        .agg(*named(**sums))
+    )
+
+
 def unbalanced_accounts(account_totals: DataFrame) -> DataFrame:
     """The accounts whose opening balance and turnover do not add up to their closing balance."""
     moved = signed("turn_deb - turn_cre", is_active())

@@ -246,6 +246,19 @@ BALANCE_MART = TableSpec(
     sliced_by="oper_date",
 )
 
+# A day's closing balances after reconciling them with a delivered snapshot, and what differed.
+SETTLED_BALANCES = TableSpec(
+    "dm",
+    "settled_balance",
+    {
+        **BALANCE_MART.columns,
+        "status": TEXT,
+        **dict.fromkeys(("computed_balance", "delivered_balance", "difference"), TOTAL),
+    },
+    key=BALANCE_MART.key,
+    sliced_by="oper_date",
+)
+
 # Form 101 gives four measures, each for rouble accounts, for the others and for all of them.
 FORM_101_MEASURES = ("balance_in", "turn_deb", "turn_cre", "balance_out")
 FORM_101_SPLITS = ("rub", "val", "total")

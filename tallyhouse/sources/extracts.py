@@ -28,9 +28,10 @@ def extract_columns(table: TableSpec) -> dict[str, str]:
     return {**columns, "load_date": DATE} if table in DELIVERED_TABLES else columns
 
 
-def read_extract(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
-    """All rows of a table's extract."""
-    return spark.read.schema(ddl(extract_columns(table))).parquet(f"{folder}/{table.name}.parquet")
+def read_extract(spark: SparkSession, folder: str, table: TableSpec, suffix: str = "") -> DataFrame:
+    """All rows of a table's extract, or of a further one whose name ends in `suffix`."""
+    path = f"{folder}/{table.name}{suffix}.parquet"
+    return spark.read.schema(ddl(extract_columns(table))).parquet(path)
 
 
 def stream_extracts(

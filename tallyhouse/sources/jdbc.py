@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,12 +44,11 @@ class Connection:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Connection:
-        """A new in-memory Derby database. Only this process sees it, so it suits local mode."""
+        """The in-memory Derby database. Only this process sees it, so it suits local mode."""
         system = getattr(spark._jvm, "java.lang.System")
         if system.getProperty("derby.stream.error.file") is None:
             system.setProperty("derby.stream.error.file", os.devnull)
-        url = f"jdbc:derby:memory:{uuid4().hex};create=true"
-        return cls(spark, {**DEFAULT_OPTIONS, "url": url})
+        return cls(spark, {**DEFAULT_OPTIONS, "url": "jdbc:derby:memory:tallyhouse;create=true"})
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Recreate the database table with these rows."""

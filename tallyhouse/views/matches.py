@@ -15,7 +15,12 @@ from tallyhouse.marts.balance_turnover import BalanceSources, named_accounts
 from tallyhouse.marts.conversion import with_day_rate
 from tallyhouse.marts.loan_holidays import PRODUCT_VERSION, LoanSources
 from tallyhouse.operators.skew import join_splittable
-from tallyhouse.quality.continuity import ACCOUNT_DAY, as_previous_day, known_closings
+from tallyhouse.quality.continuity import (
+    ACCOUNT_DAY,
+    as_previous_day,
+    known_closings,
+    with_previous_closing,
+)
 from tallyhouse.sources.extracts import read_extract
 from tallyhouse.views.totals import first_client_rows
 
@@ -65,7 +70,7 @@ def postings_with_debit_rate(
 ) -> DataFrame:
     """A period's postings with the debit account's currency and rate that day, null if unknown."""
     books = open_books(spark, data_dir)
-    postings = books.postings.where(period.holds("oper_date"))
+    postings = books.postings_on(period)
     return with_day_rate(postings, books.accounts, books.rates, months_of(period), side="debet")
 
 
@@ -79,10 +84,12 @@ def closing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return known_closings(sums).join(_previous_closings(sums), ACCOUNT_DAY)
 
 
-def sums_with_previous_closing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every daily row with the one closing sum of the day before; null if none or in doubt."""
+def sums_with_previous_closing(
+    spark: SparkSession, data_dir: str, strict: bool = False
+) -> DataFrame:
+    """Every daily row with the one closing sum of the day before; several give null or an error."""
     sums = read_extract(spark, data_dir, schemas.DAILY_SUMS)
-    return join_splittable(sums, _previous_closings(sums), ACCOUNT_DAY)
+    return with_previous_closing(sums, strict=strict).drop("disputed")
 
 
 def openings_to_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.books import open_books
 from tallyhouse.defaults import BUSINESS_DAY, MONTH
 from tallyhouse.functions import named
 from tallyhouse.functions.accounts import PASSIVE, is_active, is_rouble, signed
-from tallyhouse.functions.dates import Period, literal
+from tallyhouse.functions.dates import Period
 from tallyhouse.loads import feeds
 from tallyhouse.loads.screening import is_dropped
 from tallyhouse.marts.conversion import ACCOUNT_VERSIONS
@@ -33,12 +33,12 @@ def complete_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_book(spark: SparkSession, data_dir: str, day: date = BUSINESS_DAY) -> DataFrame:
     """The postings booked on one day."""
-    return open_books(spark, data_dir).postings.where(f"oper_date = {literal(day)}")
+    return open_books(spark, data_dir).postings_on([day])
 
 
 def period_book(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The postings booked in a period."""
-    return open_books(spark, data_dir).postings.where(period.holds("oper_date"))
+    return open_books(spark, data_dir).postings_on(period)
 
 
 def competing_versions(spark: SparkSession, data_dir: str, day: date = BUSINESS_DAY) -> DataFrame:

@@ -9,12 +9,13 @@ from tallyhouse.books import open_books
 from tallyhouse.defaults import MONTH
 from tallyhouse.functions import named
 from tallyhouse.functions.accounts import is_rouble
-from tallyhouse.functions.dates import Period, months_of
+from tallyhouse.functions.dates import Period
 from tallyhouse.functions.money import as_total, converted, sum_roubles
 from tallyhouse.marts.balances import NET_DEBIT
-from tallyhouse.marts.conversion import with_day_rate
+from tallyhouse.marts.conversion import totals_with_day_rate
 from tallyhouse.marts.loan_holidays import LoanSources
 from tallyhouse.marts.turnover import daily_totals, posting_legs
+from tallyhouse.operators.validity import months_in
 from tallyhouse.quality.continuity import ACCOUNT_DAY, known_closings
 from tallyhouse.sources.extracts import read_extract
 
@@ -28,16 +29,11 @@ def debits_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_turnover_split(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+def daily_turnover_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's rouble turnover of rouble accounts, of other known accounts and of all."""
     books = open_books(spark, data_dir)
-    rated = with_day_rate(
-        daily_totals(books.postings, period),
-        books.accounts,
-        books.rates,
-        months_of(period),
-        attributes=["currency_code"],
-    )
+    totals, months = daily_totals(books.postings), months_in(books.postings, "oper_date")
+    rated = totals_with_day_rate(totals, books.accounts, books.rates, months, ["currency_code"])
     selects = {"rub": is_rouble(), "val": f"NOT {is_rouble()}", "total": "true"}
     sums = {
         f"{side}_{split}": sum_roubles(f"if({selected}, {converted(f'{side}_amount')}, NULL)")
@@ -78,7 +74,7 @@ def numbered_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_net_debits(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Each account's debits less credits on its busy days, and since the period began."""
     so_far = "PARTITION BY account_rk ORDER BY oper_date ROWS UNBOUNDED PRECEDING"
-    return daily_totals(open_books(spark, data_dir).postings, period).select(
+    return daily_totals(open_books(spark, data_dir).postings_on(period)).select(
         "oper_date",
         "account_rk",
         *named(

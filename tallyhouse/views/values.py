@@ -9,13 +9,13 @@ from tallyhouse.books import open_books
 from tallyhouse.defaults import MONTH
 from tallyhouse.functions import named
 from tallyhouse.functions.accounts import first_order_account, ledger_account
-from tallyhouse.functions.dates import Period, months_of, parse_date
+from tallyhouse.functions.dates import Period, from_epoch, months_of, parse_date
 from tallyhouse.functions.money import as_roubles, converted, rate_or_one, rounded
 from tallyhouse.loads.feeds import BANK_FEEDS
-from tallyhouse.marts.conversion import ACCOUNT_VERSIONS, with_both_rates, with_day_rate
+from tallyhouse.marts.conversion import ACCOUNT_VERSIONS, totals_with_day_rate, with_both_rates
 from tallyhouse.marts.turnover import daily_totals
 from tallyhouse.operators.merge import conform, union_all
-from tallyhouse.operators.validity import daily_versions_in
+from tallyhouse.operators.validity import daily_versions_in, months_in
 from tallyhouse.schemas import DATE, TEXT
 from tallyhouse.sources.extracts import read_extract
 
@@ -83,11 +83,11 @@ def posting_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_books(spark, data_dir).postings.select("oper_date", *named(description=line))
 
 
-def turnover_defaults(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+def turnover_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals as the balances use them: a missing side as 0, a missing rate as 1."""
     books = open_books(spark, data_dir)
-    totals = daily_totals(books.postings, period)
-    return with_day_rate(totals, books.accounts, books.rates, months_of(period)).select(
+    totals, months = daily_totals(books.postings), months_in(books.postings, "oper_date")
+    return totals_with_day_rate(totals, books.accounts, books.rates, months).select(
         "oper_date",
         "account_rk",
         *named(
@@ -101,7 +101,7 @@ def turnover_defaults(spark: SparkSession, data_dir: str, period: Period = MONTH
 def postings_in_roubles(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """A period's postings with both sides in roubles, and the exact difference between them."""
     books = open_books(spark, data_dir)
-    postings = books.postings.where(period.holds("oper_date"))
+    postings = books.postings_on(period)
     return with_both_rates(postings, books.accounts, books.rates, months_of(period)).select(
         *schemas.POSTINGS.columns,
         *named(
@@ -159,8 +159,8 @@ def delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "*",
             *named(
-                execution_datetime="CAST(load_date AS timestamp_ntz)",
                 epoch_seconds="unix_date(load_date) * 86400L",
+                execution_datetime=from_epoch("epoch_seconds"),
                 iso_text="replace(string(execution_datetime), ' ', 'T')",
             ),
         )

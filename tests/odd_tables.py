@@ -38,6 +38,9 @@ HOT_KEYS = {
     "dm_client": "client_rk",
     "rd_account": "account_rk",
     "rd_account_balance": "account_rk",
+    "ft_posting_f_feb": "credit_account_rk",
+    "md_account_d_feb": "account_rk",
+    "md_exchange_rate_d_feb": "currency_rk",
 }
 ALWAYS_FILLED = ("load_date", "row_no")
 

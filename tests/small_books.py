@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tallyhouse import schemas
-from tallyhouse.books import DerivedBooks
+from tallyhouse.books import Books
 from tallyhouse.functions.accounts import ACTIVE
 from tests.rows import jan
 
@@ -36,7 +36,7 @@ def ledger_version(number=30102, starts=-100, chapter="А"):
     return {"ledger_account": number, "start_date": jan(starts), "chapter": chapter}
 
 
-class SmallBooks(DerivedBooks):
+class SmallBooks(Books):
     def __init__(self, frame, *, accounts=(), postings=(), snapshots=(), rates=(), chart=()):
         self._frame = frame
         self._rows = {

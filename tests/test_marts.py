@@ -154,6 +154,17 @@ def test_form_101_beside_its_legacy_version(warehouse, frame):
     )
 
 
+def test_a_long_period_gives_the_balances_of_its_months_in_turn(warehouse, frame):
+    versions = [account(1, 1, 400), account(1, 40, 70, PASSIVE), account(2, 1, 20), account(2, 59, 62)]
+    postings = [debit(key, day, day) for key in (1, 2) for day in (1, 31, 32, 45, 60, 71, 150)]
+    books = SmallBooks(frame, accounts=versions, snapshots=[opening(1, 5)], postings=postings)
+    period = Period(jan(1), jan(150))
+    at_once = balances_of(books.daily_balances(period))
+    assert at_once == balances_of(jobs.fill_balances(warehouse, books, period, days_per_step=50))
+    assert at_once[1][-1] == 5 + 1 + 31 + 32 - 45 - 60 + 71 + 150
+    assert at_once[2] == [1] * 20 + [0, 60, 60, 60]
+
+
 def test_a_day_that_lost_its_postings_loses_its_turnover(warehouse, frame):
     both = SmallBooks(frame, postings=[debit(1, 9, 1), debit(1, 10, 1)])
     jobs.fill_turnover(warehouse, both, Period(jan(9), jan(10)))
@@ -173,7 +184,7 @@ def test_a_stopped_balance_run_goes_on_from_its_last_day(warehouse, frame, monke
         snapshots=[opening(1, 100), opening(2, 200), opening(4, 400)],
         postings=[debit(1, 1, 1), debit(1, 3, 2)],
     )
-    jobs.seed_balances(warehouse, books, period.eve, legacy=legacy)
+    jobs.seed_balances(warehouse, books, period.eve)
     stop_before(monkeypatch, Table, "replace_slices", lambda _, rows, days, *rest: jan(3) in days)
     with pytest.raises(Stopped):
         jobs.fill_balances(warehouse, books, period, legacy=legacy, days_per_step=2)

@@ -10,6 +10,7 @@ from tallyhouse.functions.dates import Period
 from tallyhouse.loads import feeds
 from tallyhouse.marts.jobs import fill_daily_marts
 from tallyhouse.marts.loan_holidays import LoanSources, rebuild_loan_holiday_mart
+from tallyhouse.marts.stored import NotComputed
 from tallyhouse.plans import month_end
 from tallyhouse.plans.late_postings import absorb_late_postings
 from tallyhouse.plans.loan_reload import refresh_touched_dates
@@ -46,6 +47,29 @@ def test_a_stopped_close_resumes_and_the_next_month_follows_on(warehouse, tmp_pa
     )
 
 
+def test_a_partial_snapshot_settles_its_own_accounts_and_no_closed_row(warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    versions = (f"2018-01-01;2060-12-31;{key};{NUMBER};А;34;810" for key in (1, 2))
+    deliver(inbox, feeds.ACCOUNTS, jan(1), *versions)
+    deliver(inbox, feeds.BALANCES, jan(1), "31.12.2017;1;34;100", "31.12.2017;2;34;5000")
+    deliver(inbox, feeds.POSTINGS, jan(32), "15.01.2018;9;1;10;10")
+    with pytest.raises(NotComputed):
+        month_end.close_month(warehouse, str(inbox), jan(91))
+    month_end.close_month(warehouse, str(inbox), jan(32))
+    balances, january = warehouse.table(schemas.BALANCE_MART), Period(jan(0), jan(31))
+    closed = bag(balances.read(january))
+
+    deliver(inbox, feeds.BALANCES, jan(33), "31.01.2018;1;34;111")
+    month_end.close_month(warehouse, str(inbox), jan(60))
+    assert bag(balances.read(january)) == closed
+    report = warehouse.table(schemas.FORM_101).read()
+    assert bag(report, "balance_in_total", "balance_out_total") == bag([(5100, 5110), (5111, 5111)])
+    settled = warehouse.table(schemas.SETTLED_BALANCES).read()
+    assert bag(settled, "account_rk", "status", "difference") == bag(
+        [(1, "differs", 1), (2, "not_delivered", None)]
+    )
+
+
 def test_late_postings_rewrite_only_the_days_they_affect(warehouse, frame):
     period = Period(jan(1), jan(5))
     known, late = [debit(1, 1, 1), debit(1, 4, 1)], [debit(1, 3, 10), credit(1, 5, 10)]

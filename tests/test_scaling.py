@@ -6,17 +6,22 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.books import ExtractBooks
 from tallyhouse.defaults import MONTH
 from tallyhouse.functions.dates import Period, months_of
 from tallyhouse.marts.conversion import ACCOUNT_VERSIONS, with_day_rate
+from tallyhouse.marts.queries import balance_seed, turnover_day
 from tallyhouse.marts.turnover import daily_totals
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.ordering import top_per_group
-from tallyhouse.operators.skew import join_splittable, left_join_many
+from tallyhouse.operators.skew import TILE_ROWS, join_all_pairs, join_splittable
 from tallyhouse.operators.validity import join_valid
+from tallyhouse.quality.continuity import consecutive_days
+from tallyhouse.views.selections import day_book
+from tests.plans import plan_of, written_plans
 from tests.rows import jan
 from tests.small_books import DOLLAR, SmallBooks, account, debit, rate
 
@@ -27,8 +32,18 @@ LARGE_TABLES = {
 }
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def shuffles_above(plan: str, node: str) -> list[str]:
+    """The exchanges on the way from the first operator that contains `node` to the result."""
+    found, depth = [], len(plan)
+    for line in reversed(plan[: plan.index(node) + len(node)].splitlines()):
+        if (indent := re.search("[A-Za-z]", line).start()) < depth:
+            depth = indent
+            found += re.findall(r"Exchange hashpartitioning\((.*)", line)
+    return found
 
 
 @pytest.fixture
@@ -54,9 +69,25 @@ def test_a_hot_key_is_split_even_against_a_lookup_grouped_by_it(skewed):
 
 def test_a_row_with_half_of_all_matches_is_split_in_a_left_join(spark, skewed):
     accounts = spark.range(60_000).toDF("account_rk")
-    joined = left_join_many(accounts, skewed, ["account_rk"])
+    joined = join_all_pairs(accounts, skewed, ["account_rk"])
     assert Counter(row.id is None for row in joined.collect()) == {False: 60_000, True: 30_000}
-    assert "skew=true" in plan_of(joined)
+    assert max(rows_per_task(joined.where("account_rk = 1"))) < 30_000 / 4
+
+
+@pytest.mark.parametrize("closing", ["id", "0"])
+def test_the_pairs_of_one_key_come_from_many_tasks_under_default_settings(spark, closing):
+    side = 4 * TILE_ROWS
+    sums = spark.range(2 * side).selectExpr(
+        f"id div {2 * side} AS account_rk",
+        "date_from_unix_date(int(id % 2)) AS effective_date",
+        f"{closing} AS account_in_sum",
+        f"{closing} AS account_out_sum",
+    )
+    pairs = consecutive_days(sums)
+    counts = rows_per_task(pairs)
+    assert sum(counts) == side**2 and max(counts) < side**2 / 3
+    products = pairs.selectExpr("sum(account_in_sum * previous_out_sum)").first()[0]
+    assert products == (side**3 * (side - 1) if closing == "id" else 0)
 
 
 def test_a_hot_account_and_its_currency_are_split_when_postings_are_valued(skewed, frame):
@@ -81,9 +112,25 @@ def test_form_101_reads_the_postings_once_and_forces_no_broadcast(books):
     assert "Broadcast" not in plan and "SinglePartition" not in plan
 
 
-def test_the_account_by_day_grid_is_never_shuffled(books):
-    above_grid = plan_of(books.daily_balances(MONTH)).partition("Generate explode")[0]
-    assert "Window" in above_grid and "Exchange" not in above_grid
+def test_form_101_shuffles_the_rows_per_account_and_day_twice(books):
+    keys = shuffles_above(plan_of(books.account_totals(MONTH)), "FileScan parquet [oper_date")
+    assert [re.findall(r"(\w+)#", key) for key in keys] == [["oper_date", "account_rk"], ["account_rk"]]
+
+
+def test_the_account_by_day_grid_is_never_shuffled_sorted_or_joined(books):
+    above_grid, _, below = plan_of(books.daily_balances(MONTH)).partition("Generate explode")
+    assert "Window" in below and not re.search("Exchange|Sort|Join", above_grid)
+
+
+def test_a_day_filter_reaches_the_scan_of_the_extract(spark, data_root, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    folder = str(data_root / "sf0.001")
+    with written_plans() as plans:
+        turnover_day(spark, folder)
+        balance_seed(spark, folder)
+    filters = ["oper_date,09.01.2018", "on_date,31.12.2017", "oper_date,09.01.2018"]
+    for plan, pushed in zip([*plans, plan_of(day_book(spark, folder))], filters, strict=True):
+        assert re.search(rf"PushedFilters: \[[^]]*EqualTo\({pushed}\)", plan)
 
 
 def test_a_day_of_turnover_reads_one_day_of_stored_postings(warehouse, frame):
