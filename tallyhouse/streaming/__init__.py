@@ -1,5 +1,5 @@
 """Streams that keep warehouse tables current as rows arrive, in any order and however late.
 
 No row is ever too late for a ledger, so no watermark could clear Spark's state store. The state
-is kept in warehouse tables instead, of which a batch reads and rewrites only the slices it touches.
+is kept in warehouse tables instead, to which a batch appends its own rows.
 """

@@ -7,15 +7,18 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions import named
 from tallyhouse.operators.merge import union_all
-from tallyhouse.operators.skew import join_splittable
+from tallyhouse.operators.skew import join_all_pairs, join_splittable
+from tallyhouse.sources.scratch import snapshot
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
-BUCKETS = "buckets"
+# Up to so many values of a key are handed to the scan, which then skips the pages without them.
+FEW_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -51,61 +54,45 @@ class Batch:
         if not self.is_in(table):
             table.append(rows, self.marks)
 
-    def fold(
+    def fold(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite a small table, once: `combine` reduces `rows` together with the stored rows."""
+        if not self.is_in(table):
+            table.replace(combine(union_all([table.read(), rows])), self.marks)
+
+    def pair_up(
         self,
-        table: Table,
+        seen: Table,
         rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        slices: Sequence[Any] | None = None,
+        key: Sequence[str],
+        results: Table,
+        describe: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Merge `rows` into the table, once: `combine` reduces them together with the stored rows.
-
-        Of a sliced table, only the `slices` that the rows fall into are read and rewritten.
-        """
-        if self.is_in(table):
-            return
-        if not table.spec.sliced_by:
-            table.replace(combine(union_all([table.read(), rows])), self.marks)
-            return
-        touched = table.slices_of(rows) if slices is None else slices
-        table.replace_slices(combine(union_all([table.read(touched), rows])), touched, self.marks)
-
-    def new_pairs(self, seen: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Join the two sides of a stream: the distinct pairs that this batch completes.
+        """Join the two sides of a stream, and append to `results` the pairs that are new.
 
         `rows` have the `key`, which includes the column that `seen` is sliced by, and a struct in
-        either `left` or `right`. `seen` keeps each distinct row with the `batch` that brought it.
-        A pair is new if its later row is, so every pair is given exactly once.
+        either `left` or `right`. `seen` keeps each distinct row, and is read once, for this batch's
+        keys. A pair is new if its later row is, so each is passed to `describe` exactly once.
         """
-        touched = seen.slices_of(rows)
-        if not self.is_in(seen):
-            earlier = seen.read(touched).select(*rows.columns)
-            unseen = join_splittable(
-                rows.distinct(), earlier, rows.columns, "left_anti", nulls_match=True
-            )
-            seen.append(unseen.select("*", *named(batch=str(self.number))), self.marks)
-
-        known = seen.read(touched)
-        is_new = f"batch = {self.number}"
-
-        def side(name: str, age: str) -> DataFrame:
-            return known.where(f"{name} IS NOT NULL AND {age}").select(*key, name)
-
-        from_left = join_splittable(side("right", "true"), side("left", is_new), key, "inner")
-        from_right = join_splittable(
-            side("left", f"NOT {is_new}"), side("right", is_new), key, "inner"
-        )
-        return from_left.unionByName(from_right)
-
-
-def bucket_of(table: Table, buckets: int | None = None) -> str:
-    """An expression for the hash bucket of a row's key, for tables with no date to slice by.
-
-    The number of buckets is fixed when the table is first used, by default at one per core.
-    """
-    if table.mark(BUCKETS) is None:
-        table.set_marks({BUCKETS: buckets or table.spark.sparkContext.defaultParallelism})
-    return f"pmod(hash({', '.join(table.spec.key)}), {table.mark(BUCKETS)})"
+        if self.is_in(seen):
+            return
+        history = seen.read(seen.slices_of(rows))
+        values = [value for (value,) in rows.select(key[0]).distinct().take(FEW_KEYS + 1)]
+        if len(values) <= FEW_KEYS:
+            history = history.where(F.col(key[0]).isin(values))
+        earlier = join_splittable(history, rows.select(*key).distinct(), key, "left_semi")
+        both = union_all([earlier.select("*", *named(is_old="true")), rows])
+        known = snapshot(both.groupBy(*rows.columns).agg(*named(is_new="count(is_old) = 0")))
+
+        # A new left row meets the right rows of either age, and an old one only the new ones.
+        ages = "explode(if(is_new, array(true, false), array(true))) AS is_new"
+        left = known.rows.where("left IS NOT NULL").selectExpr(*key, "left", ages)
+        right = known.rows.where("right IS NOT NULL").select(*key, "right", "is_new")
+        if not self.is_in(results):
+            pairs = join_all_pairs(right, left, [*key, "is_new"], "inner")
+            results.append(describe(pairs.select(*key, "left.*", "right.*")), self.marks)
+        in_order = known.rows.where("is_new").orderBy(seen.spec.sliced_by, key[0])
+        seen.append(seen.draft(in_order, slice_count=1), self.marks)
+        known.discard()
 
 
 def start_stream(

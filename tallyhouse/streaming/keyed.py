@@ -12,75 +12,74 @@ from tallyhouse.functions import named
 from tallyhouse.loads.feeds import BALANCES
 from tallyhouse.loads.screening import screen, valid_rows
 from tallyhouse.operators.dedupe import collapse_copies, keep_last
-from tallyhouse.schemas import COUNT, DATE, FLAG, INT
+from tallyhouse.schemas import COUNT, DATE, FLAG
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import Batch, bucket_of, start_stream
+from tallyhouse.streaming.batches import Batch, start_stream
+from tallyhouse.streaming.live import LiveTable
 
-CURRENT_BALANCES = replace(
-    schemas.BALANCES, name="current_balance", columns={**BALANCES.columns, "load_date": DATE}
-)
-DELIVERED_BALANCES = replace(
-    CURRENT_BALANCES,
-    name="delivered_balance",
-    columns={**CURRENT_BALANCES.columns, "contested": FLAG},
-    key=(*BALANCES.key, "load_date"),
-)
 
-UNIQUE_CLIENTS = replace(
-    schemas.CLIENTS,
-    name="unique_client",
-    columns={**schemas.CLIENTS.columns, "rows_seen": COUNT, "bucket": INT},
-    sliced_by="bucket",
-)
+def _settle_deliveries(rows: DataFrame) -> DataFrame:
+    return collapse_copies(rows, [*BALANCES.key, "load_date"]).selectExpr(
+        *BALANCES.columns, "load_date", "contested OR NOT agreed AS contested"
+    )
 
 
-def _settle_deliveries(rows: DataFrame) -> DataFrame:
-    return collapse_copies(rows, DELIVERED_BALANCES.key).selectExpr(
-        *CURRENT_BALANCES.columns, "contested OR NOT agreed AS contested"
+def _latest_usable(deliveries: DataFrame) -> DataFrame:
+    return keep_last(deliveries.where("NOT contested").drop("contested"), BALANCES.key, ["load_date"])
+
+
+def _first_and_count(rows: DataFrame) -> DataFrame:
+    key = schemas.CLIENTS.key
+    others = [name for name in schemas.CLIENTS.columns if name not in (*key, "row_no")]
+    first = f"min(struct(row_no, {', '.join(others)}))"
+    return (
+        rows.groupBy(*key)
+        .agg(*named(kept=first, rows_seen="sum(rows_seen)"))
+        .select(*key, "kept.*", "rows_seen")
     )
 
 
+CURRENT_BALANCES = LiveTable(
+    replace(
+        schemas.BALANCES,
+        name="current_balance",
+        columns={**BALANCES.columns, "load_date": DATE, "contested": FLAG},
+    ),
+    _settle_deliveries,
+    _latest_usable,
+)
+UNIQUE_CLIENTS = LiveTable(
+    replace(
+        schemas.CLIENTS,
+        name="unique_client",
+        columns={**schemas.CLIENTS.columns, "rows_seen": COUNT},
+    ),
+    _first_and_count,
+)
+
+
 def upsert_balances(
     warehouse: Warehouse, delivered: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep in `CURRENT_BALANCES` each key's latest delivery that does not contradict itself.
 
     A later batch can put a delivery in doubt, and the one before it then applies again. So one row
-    per key and delivery is kept as well.
+    per key and delivery is stored.
     """
-    deliveries, current = map(warehouse.table, (DELIVERED_BALANCES, CURRENT_BALANCES))
 
     def apply(batch: Batch) -> None:
         rows = valid_rows(screen(batch.rows, BALANCES), BALANCES)
-        days = current.slices_of(rows)
-        batch.fold(deliveries, rows.selectExpr("*", "false AS contested"), _settle_deliveries, days)
-        if not batch.is_in(current):
-            usable = deliveries.read(days).where("NOT contested")
-            latest = keep_last(usable, BALANCES.key, ["load_date"])
-            current.replace_slices(latest, days, batch.marks)
+        CURRENT_BALANCES.add(warehouse, batch, rows.select("*", *named(contested="false")))
 
     return start_stream(warehouse, "balance_upsert", delivered, apply, every)
 
 
-def _first_and_count(rows: DataFrame) -> DataFrame:
-    key = [*schemas.CLIENTS.key, "bucket"]
-    others = [name for name in schemas.CLIENTS.columns if name not in (*key, "row_no")]
-    first = f"min(struct(row_no, {', '.join(others)}))"
-    return (
-        rows.groupBy(*key)
-        .agg(*named(kept=first, rows_seen="sum(rows_seen)"))
-        .select(*key, "kept.*", "rows_seen")
-    )
-
-
 def dedupe_clients(
-    warehouse: Warehouse, clients: DataFrame, every: str | None = None, buckets: int | None = None
+    warehouse: Warehouse, clients: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep in `UNIQUE_CLIENTS` the first stored row of each client version, and count its rows."""
-    table = warehouse.table(UNIQUE_CLIENTS)
-    added = named(rows_seen="1L", bucket=bucket_of(table, buckets))
 
     def apply(batch: Batch) -> None:
-        batch.fold(table, batch.rows.select("*", *added), _first_and_count)
+        UNIQUE_CLIENTS.add(warehouse, batch, batch.rows.select("*", *named(rows_seen="1L")))
 
     return start_stream(warehouse, "client_dedupe", clients, apply, every)

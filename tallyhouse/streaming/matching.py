@@ -11,7 +11,7 @@ from tallyhouse.marts.loan_holidays import DEAL_VERSION
 from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.skew import join_splittable
 from tallyhouse.quality.continuity import ACCOUNT_DAY, NEXT_DAY
-from tallyhouse.schemas import COUNT, DATE, KEY, TEXT, TableSpec
+from tallyhouse.schemas import DATE, KEY, TEXT, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import Batch, start_stream
 
@@ -24,7 +24,6 @@ SEEN_SUMS = TableSpec(
         "week": DATE,
         "left": f"struct<account_in_sum: {AMOUNT}>",
         "right": f"struct<previous_out_sum: {AMOUNT}>",
-        "batch": COUNT,
     },
     sliced_by="week",
 )
@@ -48,7 +47,6 @@ SEEN_LOAN_ROWS = TableSpec(
         "effective_from_date": DATE,
         "left": f"struct<loan_holiday_type_cd: {TEXT}, loan_holiday_start_date: {DATE}>",
         "right": f"struct<client_rk: {KEY}, deal_sum: {AMOUNT}>",
-        "batch": COUNT,
     },
     sliced_by="effective_from_date",
 )
@@ -66,6 +64,11 @@ HOLIDAY_MATCHES = TableSpec(
 )
 
 
+def _breaks(pairs: DataFrame) -> DataFrame:
+    compared = pairs.select("*", *named(difference="account_in_sum - previous_out_sum"))
+    return compared.where("difference <> 0")
+
+
 def raise_continuity_alerts(
     warehouse: Warehouse, daily_sums: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -82,13 +85,7 @@ def raise_continuity_alerts(
         )
         week = "trunc(effective_date, 'week') AS week"
         sums = union_all([openings, closings]).selectExpr("*", week)
-        breaks = (
-            batch.new_pairs(seen, sums, [*ACCOUNT_DAY, "week"])
-            .select(*ACCOUNT_DAY, "left.*", "right.*")
-            .select("*", *named(difference="account_in_sum - previous_out_sum"))
-            .where("difference <> 0")
-        )
-        batch.append(alerts, breaks)
+        batch.pair_up(seen, sums, [*ACCOUNT_DAY, "week"], alerts, _breaks)
 
     return start_stream(warehouse, "continuity_alerts", daily_sums, apply, every)
 
@@ -105,8 +102,7 @@ def match_holidays(
     ).dropna(subset=DEAL_VERSION)
 
     def apply(batch: Batch) -> None:
-        pairs = batch.new_pairs(seen, batch.rows, DEAL_VERSION)
-        batch.append(matches, pairs.select(*DEAL_VERSION, "left.*", "right.*"))
+        batch.pair_up(seen, batch.rows, DEAL_VERSION, matches, lambda pairs: pairs)
 
     return start_stream(warehouse, "holiday_match", both, apply, every)
 

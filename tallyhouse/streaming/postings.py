@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,8 @@ from tallyhouse.marts.turnover import account_turnover, posting_legs
 from tallyhouse.schemas import COUNT, DATE, FLAG, INT, KEY, TableSpec
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import Batch, bucket_of, start_stream
+from tallyhouse.streaming.batches import Batch, start_stream
+from tallyhouse.streaming.live import LiveTable
 
 # Postings normally arrive the day after they are booked.
 USUAL_DELAY_DAYS = 1
@@ -31,20 +33,6 @@ INGEST_COUNTS = TableSpec(
     key=("load_date",),
 )
 
-LIVE_BALANCES = TableSpec(
-    "dm",
-    "live_account_balance",
-    {
-        "account_rk": KEY,
-        "balance_out": TOTAL,
-        "leg_count": COUNT,
-        "last_oper_date": DATE,
-        "is_active": FLAG,
-        "bucket": INT,
-    },
-    key=("account_rk",),
-    sliced_by="bucket",
-)
 OPENED_ON = "opened_on"
 
 
@@ -97,6 +85,9 @@ def _add_up_turnover(turnover: DataFrame) -> DataFrame:
     return turnover.groupBy(*key).agg(*named(**sums))
 
 
+LIVE_TURNOVER = LiveTable(replace(schemas.TURNOVER_MART, name="live_turnover"), _add_up_turnover)
+
+
 def maintain_turnover(
     warehouse: Warehouse,
     delivered: DataFrame,
@@ -104,17 +95,16 @@ def maintain_turnover(
     rates: DataFrame,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add each batch's turnover to the days of the mart on which it was booked.
+    """Add each batch's turnover to the days of `LIVE_TURNOVER` on which it was booked.
 
     An account has one rate per day, so the sums of batches add up exactly, in roubles too. Every
     batch reads `accounts` and `rates`, which should therefore be stored tables.
     """
-    mart = warehouse.table(schemas.TURNOVER_MART)
 
     def apply(batch: Batch) -> None:
         postings = loaded_rows(batch.rows, POSTINGS)
-        days = mart.slices_of(postings)
-        batch.fold(mart, account_turnover(postings, accounts, rates, days), _add_up_turnover, days)
+        days = [day for (day,) in postings.select("oper_date").distinct().collect()]
+        LIVE_TURNOVER.add(warehouse, batch, account_turnover(postings, accounts, rates, days))
 
     return start_stream(warehouse, "turnover", delivered, apply, every)
 
@@ -126,28 +116,48 @@ def _opening_rows(accounts: DataFrame, snapshots: DataFrame, day: date) -> DataF
         accounts.groupBy("account_rk")
         .agg(*named(is_active=is_active(latest_type)))
         .join(opening, "account_rk", "left")
-        .select("account_rk", "is_active", *named(balance_out="coalesce(balance_out, 0)"))
-        .select("*", *named(leg_count="0"))
+        .select("account_rk", "is_active", *named(opening="coalesce(balance_out, 0)"))
     )
 
 
-def _move_balances(rows: DataFrame) -> DataFrame:
-    """Apply moves to stored balances. A move without a stored row is an unknown account's."""
-    moved = signed(sum_total("net_debit"), "any(is_active)")
-    return (
-        rows.groupBy("account_rk", "bucket")
-        .agg(
-            *named(
-                balance_out=as_total(f"max(balance_out) + {moved}"),
-                leg_count="sum(leg_count)",
-                last_oper_date="max(last_oper_date)",
-                is_active="any(is_active)",
-            )
+def _add_up_moves(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("account_rk").agg(
+        *named(
+            is_active="any(is_active)",
+            opening="max(opening)",
+            net_debit=sum_total("net_debit"),
+            leg_count="coalesce(sum(leg_count), 0)",
+            last_oper_date="max(last_oper_date)",
         )
-        .where("is_active IS NOT NULL")
     )
 
 
+def _known_balances(moved: DataFrame) -> DataFrame:
+    """Moves without an opening row are an unknown account's."""
+    balance = as_total(f"opening + {signed('net_debit', 'is_active')}")
+    return moved.where("is_active IS NOT NULL").select(
+        "account_rk", *named(balance_out=balance), "leg_count", "last_oper_date"
+    )
+
+
+LIVE_BALANCES = LiveTable(
+    TableSpec(
+        "dm",
+        "live_account_balance",
+        {
+            "account_rk": KEY,
+            "is_active": FLAG,
+            "opening": TOTAL,
+            "net_debit": TOTAL,
+            "leg_count": COUNT,
+            "last_oper_date": DATE,
+        },
+    ),
+    _add_up_moves,
+    _known_balances,
+)
+
+
 def maintain_live_balances(
     warehouse: Warehouse,
     delivered: DataFrame,
@@ -155,33 +165,23 @@ def maintain_live_balances(
     snapshots: DataFrame,
     opening_day: date,
     every: str | None = None,
-    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep each known account's balance current, from the snapshot of `opening_day` onwards.
 
     The type of an account's latest version gives its sign; validity plays no other part.
     """
-    table = warehouse.table(LIVE_BALANCES)
-    bucket = named(bucket=bucket_of(table, buckets))
+    table = LIVE_BALANCES.stored(warehouse)
     if table.mark(OPENED_ON) is None:
         opening = _opening_rows(accounts, snapshots, opening_day)
-        table.replace(opening.select("*", *bucket), {OPENED_ON: str(opening_day)})
+        LIVE_BALANCES.open(warehouse, opening, {OPENED_ON: str(opening_day)})
     elif table.mark(OPENED_ON) != str(opening_day):
         raise ValueError(f"{table.spec} was opened on {table.mark(OPENED_ON)}, not {opening_day}")
 
     def apply(batch: Batch) -> None:
         postings = loaded_rows(batch.rows, POSTINGS).where(f"oper_date > {literal(opening_day)}")
-        moves = (
-            posting_legs(postings)
-            .groupBy("account_rk")
-            .agg(
-                *named(
-                    net_debit=sum_total(net("debet_amount", "credit_amount")),
-                    leg_count="count(*)",
-                    last_oper_date="max(oper_date)",
-                )
-            )
+        move = named(
+            net_debit=net("debet_amount", "credit_amount"), leg_count="1", last_oper_date="oper_date"
         )
-        batch.fold(table, moves.select("*", *bucket), _move_balances)
+        LIVE_BALANCES.add(warehouse, batch, posting_legs(postings).select("account_rk", *move))
 
     return start_stream(warehouse, "live_balances", delivered, apply, every)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from tallyhouse.functions.accounts import PASSIVE
 from tallyhouse.loads import feeds
 from tallyhouse.sources.extracts import extract_columns, stream_extracts
 from tallyhouse.sources.files import Files
-from tallyhouse.streaming import keyed, matching, postings
+from tallyhouse.streaming import keyed, live, matching, postings
 from tallyhouse.streaming.batches import Batch
 from tests.rows import Stopped, bag, jan
 from tests.small_books import DOLLAR, SmallBooks, account, opening, rate
@@ -79,7 +80,7 @@ def test_back_dated_postings_add_to_their_own_day(warehouse, frame, arriving, ru
     run_with_restart(
         lambda: postings.maintain_turnover(warehouse, stream, books.accounts, books.rates)
     )
-    assert bag(warehouse.table(schemas.TURNOVER_MART).read()) == bag(
+    assert bag(postings.LIVE_TURNOVER.read(warehouse)) == bag(
         [
             (jan(9), 1, 20, 60, None, None),
             (jan(9), 2, None, None, 20, 20),
@@ -98,8 +99,7 @@ def test_live_balances_cover_known_accounts_only(warehouse, frame, arriving, run
             warehouse, stream, books.accounts, books.snapshots, jan(0)
         )
     )
-    live = warehouse.table(postings.LIVE_BALANCES).read().drop("is_active", "bucket")
-    assert bag(live) == bag([(1, 80, 2, jan(9)), (3, 0, 0, None)])
+    assert bag(postings.LIVE_BALANCES.read(warehouse)) == bag([(1, 80, 2, jan(9)), (3, 0, 0, None)])
 
 
 def test_a_late_conflict_brings_back_the_older_balance(warehouse, arriving, run_with_restart):
@@ -113,7 +113,7 @@ def test_a_late_conflict_brings_back_the_older_balance(warehouse, arriving, run_
         [row(1, 12, 11)],
     )
     run_with_restart(lambda: keyed.upsert_balances(warehouse, stream))
-    assert bag(warehouse.table(keyed.CURRENT_BALANCES).read()) == bag(
+    assert bag(keyed.CURRENT_BALANCES.read(warehouse)) == bag(
         [(jan(0), 1, 34, 10, jan(1)), (jan(0), 2, 34, None, jan(11))]
     )
 
@@ -126,7 +126,7 @@ def test_an_earlier_client_row_wins_however_late(warehouse, arriving, run_with_r
         schemas.CLIENTS, [row(5, 1, "b"), row(6, None, "c")], [row(2, 1, None), row(9, None, "d")]
     )
     run_with_restart(lambda: keyed.dedupe_clients(warehouse, stream))
-    kept = warehouse.table(keyed.UNIQUE_CLIENTS).read()
+    kept = keyed.UNIQUE_CLIENTS.read(warehouse)
     assert bag(kept, "row_no", "address", "rows_seen") == bag([(2, None, 2), (6, "c", 2)])
 
 
@@ -163,3 +163,52 @@ def test_a_stream_that_lost_its_checkpoint_is_refused(warehouse, frame):
     table.set_marks(Batch(rows, "ingest", "first checkpoint", 4).marks)
     with pytest.raises(RuntimeError, match="lost its checkpoint"):
         Batch(rows, "ingest", "second checkpoint", 0).append(table, rows)
+
+
+def rows_written(warehouse) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("name", ["clients", "balances", "turnover", "live", "holidays"])
+def test_a_small_batch_writes_few_rows_however_large_the_state(spark, warehouse, frame, arriving, name):
+    books = SmallBooks(frame, accounts=map(account, range(2000)))
+    posting = schemas.POSTINGS, lambda key, n: ("09.01.2018", key, key, n, n, jan(10))
+    (table, row), start, *others = {
+        "clients": (
+            (schemas.CLIENTS, lambda key, n: {"row_no": n, "client_rk": key}),
+            keyed.dedupe_clients,
+        ),
+        "balances": (
+            (schemas.BALANCES, lambda key, n: ("31.12.2017", key, 34, n, jan(n))),
+            keyed.upsert_balances,
+        ),
+        "turnover": (posting, postings.maintain_turnover, books.accounts, books.rates),
+        "live": (posting, postings.maintain_live_balances, books.accounts, books.snapshots, jan(0)),
+        "holidays": (
+            (schemas.DEALS, lambda key, n: {"deal_rk": key, "deal_sum": n, "effective_from_date": jan(1)}),
+            matching.match_holidays,
+            arriving(schemas.HOLIDAYS),
+        ),
+    }[name]
+    folder, totals = f"{warehouse.root}-arrivals", []
+    for size in (2000, 20):
+        rows = frame(extract_columns(table), *(row(key, size) for key in range(size)))
+        rows.write.parquet(folder, mode="append")
+        start(warehouse, stream_extracts(spark, folder, table, 100), *others).awaitTermination()
+        totals.append(rows_written(warehouse))
+    assert totals[0] >= 2000 and totals[1] - totals[0] == 20
+
+
+def test_changes_are_merged_before_the_whole_table_is(warehouse, frame, monkeypatch):
+    monkeypatch.setattr(live, "MAX_PARTS", 2)
+    clients, sizes = keyed.UNIQUE_CLIENTS, []
+    table, layout = clients.stored(warehouse), "row_no bigint, client_rk bigint, rows_seen bigint"
+    clients.open(warehouse, frame(layout, *((key, key, 1) for key in range(3))), {})
+    for number, key in enumerate([0, 0, 1, 7]):
+        rows = frame(layout, (-number, key, 1))
+        clients.add(warehouse, Batch(rows, "clients", "checkpoint", number), rows)
+        sizes.append((table.read([live.SETTLED]).count(), table.read([live.RECENT]).count()))
+    assert sizes == [(3, 1), (3, 1), (3, 2), (4, 0)]
+    assert bag(clients.read(warehouse), "client_rk", "row_no", "rows_seen") == bag(
+        [(0, -1, 3), (1, -2, 2), (2, 2, 1), (7, -3, 1)]
+    )
