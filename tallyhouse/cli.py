@@ -5,8 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.books import StoredBooks
 from tallyhouse.catalog import all_queries
-from tallyhouse.functions.dates import DAY_FIRST, ISO, Period
-from tallyhouse.loads import feeds, inference, source_layer
+from tallyhouse.functions.dates import Period
+from tallyhouse.loads import feeds, inference, outcomes, source_layer, strict
 from tallyhouse.marts import balance_turnover, exchange, jobs, loan_holidays
 from tallyhouse.plans.daily_load import run_daily_load, run_trial_load
+from tallyhouse.plans.loan_reload import SECOND_MART
 from tallyhouse.plans.month_end import close_month
-from tallyhouse.quality import repairs
+from tallyhouse.plans.reconciliation import reconcile_snapshot
+from tallyhouse.quality import inspection, repairs
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv import CYRILLIC, WESTERN
 from tallyhouse.sources.extracts import read_extract, stream_extracts
@@ -30,13 +31,21 @@ from tallyhouse.streaming import keyed, matching, postings
 Command = Callable[[Warehouse, Namespace], DataFrame | None]
 
 COPIED_TABLES = {spec.name: spec for spec in schemas.COPIED_TABLES}
-REPAIRS = {"clients": repairs.propose_client_dedupe, "openings": repairs.propose_opening_repair}
+LIVE_TABLES = {
+    str(table.changes): table
+    for table in (
+        keyed.CURRENT_BALANCES,
+        keyed.UNIQUE_CLIENTS,
+        postings.LIVE_TURNOVER,
+        postings.LIVE_BALANCES,
+    )
+}
 STREAMS = ("postings", "turnover", "live-balances", "balances", "clients", "alerts", "holidays")
 
 ARGUMENTS: dict[str, dict[str, Any]] = {
     "inbox": {"help": "folder of CSV deliveries"},
     "extracts": {"help": "folder of Parquet extracts"},
-    "folder": {"help": "folder of Parquet extracts or, for ledger reports, a warehouse"},
+    "folder": {"help": "folder of Parquet extracts or, for reports and checks, a warehouse"},
     "arrivals": {"help": "folder with a sub-folder of arriving Parquet files per table"},
     "path": {"help": "CSV file or folder"},
     "name": {},
@@ -45,12 +54,17 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "last": {"type": date.fromisoformat, "nargs": "?", "help": "last day, by default the first"},
     "run_date": {"type": date.fromisoformat, "help": "the day after the reported month"},
     "table": {"choices": COPIED_TABLES},
-    "repair": {"choices": REPAIRS},
+    "repair": {"choices": ("clients", "openings")},
     "stream": {"choices": STREAMS},
     "connection": {"help": "name of a JDBC connection in the settings"},
     "parameters": {"nargs": "*", "help": "such as day=2018-01-09 or period=2018-01-01..2018-01-31"},
     "--fallback": {"choices": (WESTERN, CYRILLIC), "default": WESTERN, "help": "if not UTF-8"},
-    "--posting-dates": {"choices": (DAY_FIRST, "dd-MM-yyyy", ISO), "default": DAY_FIRST},
+    "--dates": {"action": "append", "metavar": "FEED=MASK", "help": "a feed's own date mask"},
+    "--posting-dates": {"default": feeds.POSTINGS.date_mask, "help": "the postings' date mask"},
+    "--run-time": {"type": int, "help": "the scheduler's time for the log, in epoch seconds"},
+    "--no-snapshot": {"action": "store_true", "help": "open from last month's close alone"},
+    "--second-copy": {"action": "store_true", "help": f"use {SECOND_MART} as the loan mart"},
+    "--strict": {"action": "store_true", "help": "fail on a day with conflicting closing sums"},
     "--separator": {"default": ";"},
     "--legacy": {"action": "store_true", "help": "follow the legacy rules"},
     "--again": {"action": "store_true", "help": "also append deliveries that are stored already"},
@@ -74,6 +88,23 @@ def command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+FORMATS = ("--fallback", "--dates", "--posting-dates")
+
+
+def _feeds(args: Namespace) -> list[feeds.Feed]:
+    masks = dict(setting.partition("=")[::2] for setting in args.dates or ())
+    return feeds.with_date_masks({feeds.POSTINGS.name: args.posting_dates, **masks})
+
+
+def _loan_mart(args: Namespace) -> schemas.TableSpec:
+    return SECOND_MART if args.second_copy else schemas.LOAN_HOLIDAY_MART
+
+
+def _rows(warehouse: Warehouse, name: str) -> DataFrame:
+    table = warehouse.open(name)
+    return LIVE_TABLES[name].read(warehouse) if name in LIVE_TABLES else table.read()
+
+
 @command()
 def create_tables(warehouse: Warehouse, args: Namespace) -> None:
     """Create the detail, mart and log tables where they are absent."""
@@ -92,20 +123,31 @@ def truncate(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.open(args.name).truncate()
 
 
-@command("inbox", "--fallback", "--posting-dates")
+@command("inbox", *FORMATS)
 def load(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load the new deliveries of the six bank feeds."""
-    chosen = [
-        replace(feed, date_mask=args.posting_dates) if feed is feeds.POSTINGS else feed
-        for feed in feeds.BANK_FEEDS
-    ]
-    return run_daily_load(warehouse, args.inbox, args.fallback, chosen)
+    return run_daily_load(warehouse, args.inbox, args.fallback, _feeds(args))
+
+
+@command("inbox", *FORMATS, "--run-time")
+def strict_load(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Load the six bank feeds, refusing every delivery that has a bad value or a repeated key."""
+    run_time = None
+    if args.run_time is not None:
+        run_time = datetime.fromtimestamp(args.run_time, timezone.utc).replace(tzinfo=None)
+    return strict.run_strict_load(warehouse, args.inbox, args.fallback, _feeds(args), run_time)
 
 
-@command("inbox")
+@command("inbox", *FORMATS)
 def trial_load(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Create, load and reset the detail tables in a scratch warehouse."""
-    return run_trial_load(warehouse.spark, args.inbox)
+    return run_trial_load(warehouse.spark, args.inbox, args.fallback, _feeds(args))
+
+
+@command()
+def posting_outcomes(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Account for every line of the last posting delivery."""
+    return outcomes.posting_outcomes(warehouse)
 
 
 @command("inbox", "--again")
@@ -144,9 +186,9 @@ def pull(warehouse: Warehouse, args: Namespace) -> None:
 @command("name", "connection", "--append")
 def push(warehouse: Warehouse, args: Namespace) -> None:
     """Write table `layer.name` to a database."""
-    table, database = warehouse.open(args.name), Connection.named(warehouse.spark, args.connection)
+    database = Connection.named(warehouse.spark, args.connection)
     write = database.append if args.append else database.replace
-    write(table.read(), table.spec.name)
+    write(_rows(warehouse, args.name), args.name.partition(".")[2])
 
 
 @command("first", "last", "--legacy")
@@ -158,8 +200,8 @@ def turnover(warehouse: Warehouse, args: Namespace) -> None:
 
 @command("day", "--legacy")
 def seed(warehouse: Warehouse, args: Namespace) -> None:
-    """Start the balance mart from a day's delivered snapshot."""
-    jobs.seed_balances(warehouse, StoredBooks(warehouse), args.day, legacy=args.legacy)
+    """Start the balance mart from a day's delivered snapshot; the legacy rules share it."""
+    jobs.seed_balances(warehouse, StoredBooks(warehouse), args.day)
 
 
 @command("first", "last", "--legacy")
@@ -187,17 +229,26 @@ def import_form101(warehouse: Warehouse, args: Namespace) -> None:
     exchange.import_form_101(warehouse, args.path)
 
 
-@command("inbox", "run_date")
+@command("inbox", "run_date", *FORMATS, "--no-snapshot")
 def close(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run or resume the month-end close."""
-    return close_month(warehouse, args.inbox, args.run_date)
+    inputs = args.inbox, args.run_date, args.fallback, _feeds(args)
+    return close_month(warehouse, *inputs, use_snapshot=not args.no_snapshot)
 
 
-@command()
+@command("day", "path", *FORMATS)
+def reconcile(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Settle a day's computed balances against a snapshot of some accounts, for the next close."""
+    (feed,) = (feed for feed in _feeds(args) if feed.table is schemas.BALANCES)
+    books = StoredBooks(warehouse)
+    return reconcile_snapshot(warehouse, books, args.day, args.path, args.fallback, feed)
+
+
+@command("--second-copy")
 def loan_holiday_mart(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild the loan-holiday mart from the stored sources."""
     sources = loan_holidays.LoanSources.stored(warehouse)
-    loan_holidays.rebuild_loan_holiday_mart(warehouse, sources)
+    loan_holidays.rebuild_loan_holiday_mart(warehouse, sources, _loan_mart(args))
 
 
 @command()
@@ -207,10 +258,19 @@ def balance_turnover_mart(warehouse: Warehouse, args: Namespace) -> None:
     balance_turnover.rebuild_balance_turnover_mart(warehouse, sources)
 
 
-@command("repair", "--keep")
+@command("--second-copy")
+def check(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List the faults of the stored clients, daily sums and loan tables."""
+    return inspection.find_faults(warehouse, _loan_mart(args))
+
+
+@command("repair", "--keep", "--strict")
 def repair(warehouse: Warehouse, args: Namespace) -> None:
     """Remove duplicate client versions, or correct daily opening sums."""
-    proposal = REPAIRS[args.repair](warehouse)
+    if args.repair == "clients":
+        proposal = repairs.propose_client_dedupe(warehouse)
+    else:
+        proposal = repairs.propose_opening_repair(warehouse, strict=args.strict)
     proposal.changes().show()
     if args.keep:
         proposal.keep()
@@ -256,7 +316,7 @@ def show(warehouse: Warehouse, args: Namespace) -> DataFrame:
     journal = {"log": warehouse.log, "audit": warehouse.audit}.get(args.name)
     if journal:
         return journal.read().orderBy("event_datetime", ascending=False)
-    return warehouse.open(args.name).read()
+    return _rows(warehouse, args.name)
 
 
 @command("name")
@@ -290,6 +350,8 @@ def query(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _like(default: Any, text: str) -> Any:
     """Read `text` as a value of the same kind as `default`."""
+    if isinstance(default, bool):
+        return {"true": True, "false": False}[text.lower()]
     if isinstance(default, Period):
         return Period(*map(date.fromisoformat, text.split("..")))
     return date.fromisoformat(text) if isinstance(default, date) else type(default)(text)

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import schemas
 from tallyhouse.books import ExtractBooks, StoredBooks
 from tallyhouse.defaults import BUSINESS_DAY, RUN_DATE
 from tallyhouse.functions.dates import Period, literal
@@ -17,6 +18,9 @@ from tallyhouse.marts.loan_holidays import LoanSources, rebuild_loan_holiday_mar
 from tallyhouse.plans import loan_reload
 from tallyhouse.plans.late_postings import absorb_late_postings
 from tallyhouse.plans.month_end import event_summary
+from tallyhouse.quality import repairs
+from tallyhouse.quality.inspection import compare_faults, find_faults
+from tallyhouse.session import concurrently, side_by_side
 from tallyhouse.sources.extracts import read_extract, split_first_delivery
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -65,3 +69,26 @@ def loan_mart_partial_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     first_products, later_products = split_first_delivery(sources.products)
     rebuild_loan_holiday_mart(warehouse, LoanSources(first_deals, sources.holidays, first_products))
     return loan_reload.refresh_touched_dates(warehouse, sources, later_deals, later_products)
+
+
+def warehouse_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warehouse's faults before and after repairing its clients, sums and loan sources."""
+    warehouse, sources = Warehouse.scratch(spark), LoanSources.from_extracts(spark, data_dir)
+    first_deals, later_deals = split_first_delivery(sources.deals)
+    first_products, later_products = split_first_delivery(sources.products)
+    concurrently(
+        spark,
+        lambda spec: warehouse.table(spec).replace(read_extract(spark, data_dir, spec)),
+        (schemas.CLIENTS, schemas.DAILY_SUMS, schemas.HOLIDAYS),
+    )
+    loan_reload.append_sources(warehouse, first_deals, first_products)
+    rebuild_loan_holiday_mart(warehouse, LoanSources.stored(warehouse))
+
+    before = find_faults(warehouse)
+    side_by_side(
+        spark,
+        lambda: repairs.propose_client_dedupe(warehouse).keep(),
+        lambda: repairs.propose_opening_repair(warehouse).keep(),
+        lambda: loan_reload.reload_beside(warehouse, sources.holidays, later_deals, later_products),
+    )
+    return compare_faults(before, find_faults(warehouse, loan_reload.SECOND_MART))

@@ -82,7 +82,10 @@ def period_profile(sources: LoanSources) -> DataFrame:
 
 
 def missing_periods(sources: LoanSources) -> DataFrame:
-    """For each date that the mart needs: how many rows deals and products had after each load."""
+    """For each date that the mart needs: how many rows deals and products had after each load.
+
+    Stored sources keep no load dates, and are shown as they are now, under a null one.
+    """
     needed = (
         mart_periods(sources)
         .where("effective_from_date IS NOT NULL")
@@ -91,12 +94,15 @@ def missing_periods(sources: LoanSources) -> DataFrame:
     )
 
     def coverage(name: str, source: DataFrame) -> DataFrame:
-        delivered = source.groupBy("effective_from_date", *named(delivered_on="load_date")).count()
+        is_dated, never = "load_date" in source.columns, "CAST(NULL AS date)"
+        loads = listed(load_dates(source)) if is_dated else f"array({never})"
+        delivered_on = named(delivered_on="load_date" if is_dated else never)
+        delivered = source.groupBy("effective_from_date", *delivered_on).count()
         return (
             needed.join(delivered, "effective_from_date", "left")
-            .select("*", *named(load_date=f"explode({listed(load_dates(source))})"))
+            .select("*", *named(load_date=f"explode({loads})"))
             .groupBy("load_date", "effective_from_date", "mart_rows")
-            .agg(*named(source_rows="sum(if(delivered_on <= load_date, count, 0))"))
+            .agg(*named(source_rows="sum(if(delivered_on > load_date, 0, coalesce(count, 0)))"))
             .selectExpr(f"'{name}' AS table_name", "*", "source_rows = 0 AS is_missing")
         )
 

@@ -1,6 +1,6 @@
 """Checks and repairs run on a folder of Parquet extracts.
 
-A query that gets all its input from `open_books` also runs on the folder of a loaded warehouse.
+A query that gets all its input from an `open_` function also runs on the folder of a warehouse.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.books import open_books
+from tallyhouse.books import open_books, open_table
 from tallyhouse.defaults import MONTH
 from tallyhouse.functions.dates import Period
 from tallyhouse.loads import feeds
 from tallyhouse.loads.screening import screen, valid_rows
 from tallyhouse.marts.conversion import ACCOUNT_VERSIONS, CURRENCY_VERSIONS, RATE_VERSIONS
-from tallyhouse.marts.loan_holidays import LoanSources
+from tallyhouse.marts.loan_holidays import SOURCE_TABLES, LoanSources
 from tallyhouse.operators.dedupe import repeated_keys
 from tallyhouse.operators.merge import union_all
 from tallyhouse.quality import constraints, continuity, loan_sources, postings, repairs
@@ -34,9 +34,13 @@ def _warehouse_with_copy(spark: SparkSession, data_dir: str, spec: TableSpec) ->
     return warehouse
 
 
+def _open_loan_sources(spark: SparkSession, data_dir: str) -> LoanSources:
+    return LoanSources(*(open_table(spark, data_dir, spec) for spec in SOURCE_TABLES))
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client versions stored more than once, and how many different rows each has."""
-    clients = read_extract(spark, data_dir, schemas.CLIENTS)
+    clients = open_table(spark, data_dir, schemas.CLIENTS)
     return repeated_keys(clients.drop("row_no"), schemas.CLIENTS.key)
 
 
@@ -48,12 +52,12 @@ def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continuity_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's closing sum beside the next day's opening sum and its proposed correction."""
-    return continuity.against_next_day(read_extract(spark, data_dir, schemas.DAILY_SUMS))
+    return continuity.against_next_day(open_table(spark, data_dir, schemas.DAILY_SUMS))
 
 
 def continuity_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's opening sum beside the previous day's closing sum and its proposed correction."""
-    return continuity.against_previous_day(read_extract(spark, data_dir, schemas.DAILY_SUMS))
+    return continuity.against_previous_day(open_table(spark, data_dir, schemas.DAILY_SUMS))
 
 
 def repair_opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,8 @@ def double_entry_check(
 def missing_rate_exposure(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Foreign-currency turnover that was converted at rate 1 because no rate applied."""
     books = open_books(spark, data_dir)
-    return postings.unconverted_turnover(books.postings, books.accounts, books.rates, period)
+    booked = books.postings_on(period)
+    return postings.unconverted_turnover(booked, books.accounts, books.rates, period)
 
 
 def postings_outside_validity(
@@ -125,19 +130,19 @@ def postings_outside_validity(
 ) -> DataFrame:
     """Turnover booked before an account opened, after it closed or between its versions."""
     books = open_books(spark, data_dir)
-    return postings.turnover_outside_validity(books.postings, books.accounts, period)
+    return postings.turnover_outside_validity(books.postings_on(period), books.accounts, period)
 
 
 def effective_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effective periods present in the loan-holiday mart and in each of its sources."""
-    return loan_sources.period_profile(LoanSources.from_extracts(spark, data_dir))
+    return loan_sources.period_profile(_open_loan_sources(spark, data_dir))
 
 
 def effective_period_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effective dates that the loan-holiday mart needs, and when a source lacked them."""
-    return loan_sources.missing_periods(LoanSources.from_extracts(spark, data_dir))
+    return loan_sources.missing_periods(_open_loan_sources(spark, data_dir))
 
 
 def loan_mart_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which deal versions multiply in the loan-holiday mart, and through which source."""
-    return loan_sources.multiplied_versions(LoanSources.from_extracts(spark, data_dir))
+    return loan_sources.multiplied_versions(_open_loan_sources(spark, data_dir))

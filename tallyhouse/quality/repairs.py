@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,13 +14,11 @@ from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.merge import count_changes
 from tallyhouse.operators.validity import flatten_history
 from tallyhouse.quality.continuity import repair_openings
-from tallyhouse.schemas import FLAG, KEY, TableSpec
+from tallyhouse.schemas import KEY, TableSpec
 from tallyhouse.sources.scratch import Snapshot
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
-REPAIR_FLAGS = {"repaired": FLAG, "disputed": FLAG}
-REPAIRED_SUMS = replace(schemas.DAILY_SUMS, columns={**schemas.DAILY_SUMS.columns, **REPAIR_FLAGS})
 UNREPAIRABLE_SUMS = replace(schemas.DAILY_SUMS, layer="quarantine")
 ACCOUNT_HISTORY = TableSpec(
     "dm", "account_history", {"account_rk": KEY, **schemas.ACCOUNTS.columns}
@@ -39,15 +38,15 @@ class Repair:
 
     @property
     def after(self) -> DataFrame:
-        """The rows that the table will hold if the repair is kept."""
+        """The rows that the table will hold if the repair is kept, with any flags on them."""
         return self.draft.rows
 
     def changes(self) -> DataFrame:
         """How many rows there are before and after, and how many are added and removed."""
-        return count_changes(self.before.drop(*REPAIR_FLAGS), self.after.drop(*REPAIR_FLAGS))
+        return count_changes(self.before, self.after.select(*self.before.columns))
 
     def keep(self) -> DataFrame:
-        """Make the repaired rows the table, and return it."""
+        """Make the repaired rows the table, which keeps its own columns, and return them."""
         started = self.warehouse.now()
         if self.table.current().number != self.based_on and not self.settled:
             raise RuntimeError(f"{self.table.spec} has changed since this repair was proposed")
@@ -71,10 +70,12 @@ class Repair:
 def propose_repair(
     warehouse: Warehouse, spec: TableSpec, fix: Callable[[DataFrame], DataFrame]
 ) -> Repair:
-    """Apply `fix` to a stored table without changing the table yet."""
+    """Apply `fix` to a stored table without changing the table yet. It may add flag columns."""
     table = warehouse.table(spec)
     based_on, before = table.current().number, table.read()
-    return Repair(warehouse, table, based_on, before, table.draft(fix(before)))
+    fixed = fix(before)
+    flagged = warehouse.table(replace(spec, columns={**dict(fixed.dtypes), **spec.columns}))
+    return Repair(warehouse, table, based_on, before, flagged.draft(fixed))
 
 
 def propose_client_dedupe(warehouse: Warehouse) -> Repair:
@@ -83,9 +84,12 @@ def propose_client_dedupe(warehouse: Warehouse) -> Repair:
     return propose_repair(warehouse, spec, lambda rows: keep_first(rows, spec.key, ["row_no"]))
 
 
-def propose_opening_repair(warehouse: Warehouse) -> Repair:
-    """Correct the daily opening sums, listing in `UNREPAIRABLE_SUMS` those that cannot be."""
-    repair = propose_repair(warehouse, REPAIRED_SUMS, repair_openings)
+def propose_opening_repair(warehouse: Warehouse, *, strict: bool = False) -> Repair:
+    """Correct the daily opening sums, listing in `UNREPAIRABLE_SUMS` those that cannot be.
+
+    If `strict`, such a row fails the proposal instead, and nothing changes.
+    """
+    repair = propose_repair(warehouse, schemas.DAILY_SUMS, partial(repair_openings, strict=strict))
     warehouse.table(UNREPAIRABLE_SUMS).replace(repair.after.where("disputed"))
     return repair
 

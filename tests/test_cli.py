@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from tallyhouse import schemas
 from tallyhouse.cli import main
 from tallyhouse.loads import feeds
+from tallyhouse.marts.stored import NotComputed, legacy_twin
+from tallyhouse.sources.csv import CYRILLIC
 from tests.rows import NUMBER, bag, deliver, jan, write_file
 
 
@@ -15,6 +19,113 @@ def run(spark, warehouse):
     return lambda *words: main(["--warehouse", warehouse.root, *map(str, words)], spark)
 
 
+@pytest.fixture
+def result(run, spark, tmp_path_factory):
+    """Runs a command and reads its result."""
+
+    def read(*words):
+        output = str(tmp_path_factory.mktemp("result") / "rows")
+        run("-o", output, *words)
+        return spark.read.parquet(output)
+
+    return read
+
+
+@pytest.fixture
+def loaded(run, tmp_path):
+    """An account that opens January with 100 and is debited with 25 on its first day."""
+    deliver(tmp_path, feeds.ACCOUNTS, jan(1), f"2018-01-01;2018-01-31;1;{NUMBER};А;34;810")
+    deliver(tmp_path, feeds.LEDGER_ACCOUNTS, jan(1), f"А;;;;;;;{NUMBER[:5]};;;2017-01-01;")
+    deliver(tmp_path, feeds.BALANCES, jan(1), "31.12.2017;1;34;100")
+    deliver(tmp_path, feeds.POSTINGS, jan(2), "01.01.2018;9;1;25;25")
+    run("load", tmp_path)
+
+
+def test_legacy_jobs_open_from_the_ordinary_seed(run, warehouse, loaded):
+    for flags in (["--legacy"], []):
+        run("turnover", jan(1), jan(31), *flags)
+        run("seed", jan(0), *flags)
+        run("balances", jan(1), "--legacy")
+        run("balances", jan(2), "--legacy")
+        run("form101", jan(32), "--legacy")
+        balances, report = (
+            warehouse.table(legacy_twin(spec)).read()
+            for spec in (schemas.BALANCE_MART, schemas.FORM_101)
+        )
+        assert bag(balances, "oper_date", "balance_out") == bag([(jan(1), 125), (jan(2), 125)])
+        assert bag(report, "balance_in_total", "balance_out_total") == bag([(100, 125)])
+
+
+def test_days_that_were_never_computed_are_derived_or_refused(run, result, warehouse, loaded):
+    assert bag(result("query", "f101_rollup", warehouse.root), "balance_out_total") == {(125,): 3}
+    assert bag(result("query", "average_daily_balance", warehouse.root), "average_rub") == {(125,): 1}
+    for words in (("balances", jan(15)), ("reconcile", jan(31), "nowhere"), ("form101", jan(60))):
+        with pytest.raises(NotComputed):
+            run(*words)
+
+
+def test_a_close_stops_at_unreadable_postings_until_given_their_format(run, warehouse, tmp_path):
+    version = f"01.01.2018;31.01.2018;1;{NUMBER};А;34;810"
+    deliver(tmp_path, feeds.ACCOUNTS, jan(1), version, encoding=CYRILLIC)
+    deliver(tmp_path, feeds.POSTINGS, jan(2), "2018/01/01;9;1;25;25")
+    with pytest.raises(ValueError, match="every delivered posting was rejected"):
+        run("close", tmp_path, jan(32))
+    assert not [name for name in warehouse.table_names() if name.startswith("dm.")]
+    masks = "--dates", "ft_posting_f=yyyy/MM/dd", "--dates", "md_account_d=dd.MM.yyyy"
+    run("close", tmp_path, jan(32), *masks, "--fallback", CYRILLIC)
+    report = warehouse.table(schemas.FORM_101).read()
+    assert bag(report, "characteristic", "balance_out_total") == bag([("А", 25)])
+
+
+def test_a_strict_load_refuses_bad_files_and_logs_the_run_time(result, warehouse, tmp_path):
+    deliver(tmp_path, feeds.POSTINGS, jan(2), *["01.01.2018;9;1;25;25"] * 2)
+    deliver(tmp_path, feeds.POSTINGS, jan(3), "01.01.2018;9;1;25;25", '"31.02.2018;9;1;25;25')
+    deliver(tmp_path, feeds.BALANCES, jan(1), *["31.12.2017;1;34;100"] * 2)
+    deliver(tmp_path, feeds.CURRENCIES, jan(1), *["1;2018-01-01;;008;ALL"] * 2)
+    assert bag(result("strict-load", tmp_path, "--run-time", 1517443260)) == bag(
+        [
+            ("ft_posting_f", jan(2), 2, 0, 0, 0, True, 2),
+            ("ft_posting_f", jan(3), 2, 0, 1, 0, False, 2),
+            ("ft_balance_f", jan(1), 2, 0, 0, 1, False, 0),
+            ("md_currency_d", jan(1), 2, 0, 0, 0, True, 1),
+        ]
+    )
+    assert bag(warehouse.log.read(), "execution_datetime") == {(datetime(2018, 2, 1, 0, 1),): 4}
+
+
+def test_checks_read_a_warehouse_before_and_after_its_repair(run, result, warehouse, frame):
+    version = {"deal_rk": 1, "effective_from_date": jan(1)}
+    stored = {
+        schemas.CLIENTS: [{"row_no": 1, "client_rk": 5}, {"row_no": 2, "client_rk": 5}],
+        schemas.DAILY_SUMS: [(1, jan(1), 0, 50), (1, jan(2), 40, 60)],
+        schemas.DEALS: [{**version, "product_rk": 7}],
+        schemas.HOLIDAYS: [version],
+        schemas.PRODUCTS: [],
+    }
+    for spec, rows in stored.items():
+        warehouse.table(spec).replace(frame(spec, *rows))
+    run("loan-holiday-mart")
+    assert bag(result("check")) == bag(
+        [
+            ("duplicate_client", 5, None, 1),
+            ("opening_break", 1, jan(2), 1),
+            ("product_date_missing", None, jan(1), 1),
+            ("mart_without_product", 7, jan(1), 1),
+        ]
+    )
+    gaps = result("query", "effective_period_gaps", warehouse.root).where("is_missing")
+    assert bag(gaps, "table_name") == bag([("rd_product_info",)])
+
+    run("repair", "clients", "--keep")
+    run("repair", "openings", "--keep", "--strict")
+    warehouse.table(schemas.PRODUCTS).append(frame(schemas.PRODUCTS, (7, "Loan", jan(1), None)))
+    run("loan-holiday-mart", "--second-copy")
+    assert result("check", "--second-copy").isEmpty()
+    assert result("query", "duplicate_keys", warehouse.root).isEmpty()
+    assert bag(result("query", "continuity_next_day", warehouse.root)) == {(1, jan(1), 50, 50, 50): 1}
+    assert result("show", schemas.DAILY_SUMS).columns == list(schemas.DAILY_SUMS.columns)
+
+
 def test_the_daily_steps_one_command_at_a_time(run, warehouse, tmp_path, capsys):
     deliver(tmp_path, feeds.ACCOUNTS, jan(1), f"2018-01-01;2018-01-31;1;{NUMBER};П;34;810")
     deliver(tmp_path, feeds.BALANCES, jan(1), "31.12.2017;1;34;100")

@@ -48,6 +48,8 @@ def test_openings_are_repaired_only_from_an_undisputed_day_before(warehouse, fra
     days += [(5, 40, 80), (5, 40, None), (6, 1, 0)]
     table = warehouse.table(schemas.DAILY_SUMS)
     table.replace(frame(schemas.DAILY_SUMS, *[(1, jan(day), *sums) for day, *sums in days]))
+    with pytest.raises(Exception, match="account 1 has several closing sums before 2018-01-03"):
+        repairs.propose_opening_repair(warehouse, strict=True)
     repaired = repairs.propose_opening_repair(warehouse).keep()
     assert bag(repaired.where("repaired"), "effective_date", "account_in_sum") == bag(
         [(jan(2), 50), (jan(6), 80)]
