@@ -14,6 +14,7 @@ from tallyhouse.expected import expected_sql
 from tallyhouse.functions import named
 from tallyhouse.loads.feeds import BANK_FEEDS
 from tests.comparison import assert_matches_sql
+from tests.plans import plan_of, written_plans
 
 QUERIES = all_queries()
 STATED = {file.stem for file in Path(tallyhouse.__file__).parent.rglob("*.sql")}
@@ -23,13 +24,21 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_dir):
+def plans():
+    """The plans that the queries have written or returned, and that no test has looked at yet."""
+    with written_plans() as recorded:
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, plans):
     """Compares the selected queries a few at a time, as each spends most of its time planning."""
 
     def compare(name):
         result = QUERIES[name](spark, odd_dir)
         row_count = assert_matches_sql(result, expected_sql(name), odd_dir)
-        return row_count, result._jdf.queryExecution().executedPlan().toString()
+        plans.append(plan_of(result))
+        return row_count
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     names = [item.callspec.params["name"] for item in selected]
@@ -39,10 +48,11 @@ def comparisons(request, spark, odd_dir):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATED])
-def test_query_matches_its_sql(comparisons, name):
-    row_count, plan = comparisons[name].result()
-    assert row_count > 0
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+def test_query_matches_its_sql(comparisons, plans, name):
+    assert comparisons[name].result() > 0
+    while plans:
+        plan = plans.pop()
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
 
 
 @pytest.mark.parametrize("name", DETAIL)
