@@ -123,12 +123,13 @@ class StoredBooks(Books):
         mart = self._warehouse.table(schemas.TURNOVER_MART)
         held = computed_days(mart).intersection(days)
         missing = sorted(set(days) - held)
-        return mart.read(held).unionByName(super().turnover(missing)) if missing else mart.read(held)
+        stored = mart.read(held)
+        return stored.unionByName(super().turnover(missing)) if missing else stored
 
     def opening(self, period: Period) -> DataFrame:
         if (stored := stored_opening(self._warehouse, period.eve)) is not None:
             return stored
-        # Once balances have been rolled forward, a later snapshot may well cover only some accounts.
+        # Once balances have been rolled forward, a later snapshot may cover only some accounts.
         began = min(computed_days(self._warehouse.table(schemas.BALANCE_MART)), default=date.max)
         if began < period.eve or self.facts_on(feeds.BALANCES, [period.eve]).isEmpty():
             raise NotComputed(period.eve)

@@ -35,7 +35,8 @@ def parse_date(text: str, mask: str) -> str:
 
 def spelled(day: date, mask: str) -> str:
     """The only text that `parse_date` reads as `day`."""
-    return day.strftime(mask.replace("yyyy", f"{day.year:04d}").replace("MM", "%m").replace("dd", "%d"))
+    pattern = mask.replace("yyyy", f"{day.year:04d}").replace("MM", "%m").replace("dd", "%d")
+    return day.strftime(pattern)
 
 
 def from_epoch(seconds: str) -> str:

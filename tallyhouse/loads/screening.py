@@ -108,7 +108,7 @@ def for_staging(screened: DataFrame, feed: Feed) -> DataFrame:
 def from_staging(staged: DataFrame, feed: Feed) -> DataFrame:
     """The screened rows again, without checking them anew. Only sound rows' values are reliable."""
     typed = (
-        f"{read_date(name, feed.date_mask) if kind == DATE else f'try_cast({name} AS {kind})'} AS {name}"
+        f"try_cast({read_date(name, feed.date_mask) if kind == DATE else name} AS {kind}) AS {name}"
         for name, kind in feed.columns.items()
     )
     delivered = (f"{name} AS {written(name)}" for name in feed.columns)

@@ -85,7 +85,8 @@ def _roll_forward(
         since=f"if(lag(first_day) OVER ({in_order}) = first_day, moved_on, first_day)",
         until=f"least({eve_of_next}, last_day)",
     )
-    days = events.select("*", *summed).select("*", *named(oper_date="explode(sequence(since, until))"))
+    each_day = named(oper_date="explode(sequence(since, until))")
+    days = events.select("*", *summed).select("*", *each_day)
     return days.selectExpr(
         "oper_date",
         "account_rk",
@@ -164,7 +165,8 @@ def account_totals(
         )
     )
     months = months_of(period)
-    signs = days_won(ACCOUNT_VERSIONS.narrow(versions, "is_active", "closes"), ACCOUNT_VERSIONS, months)
+    kinds = ACCOUNT_VERSIONS.narrow(versions, "is_active", "closes")
+    signs = days_won(kinds, ACCOUNT_VERSIONS, months)
     in_period = turnover.where(period.holds("oper_date"))
     moves = join_winners(in_period, signs, "account_rk", "oper_date", months)
     moved = moves.groupBy("account_rk").agg(

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import named
 from tallyhouse.operators.skew import join_splittable
-from tallyhouse.operators.validity import Validity, daily_versions, days_won, join_valid, join_winners
+from tallyhouse.operators.validity import (
+    Validity,
+    daily_versions,
+    days_won,
+    join_valid,
+    join_winners,
+)
 
 ACCOUNT_VERSIONS = Validity("account_rk", "data_actual_date", "data_actual_end_date")
 CURRENCY_VERSIONS = Validity("currency_rk", "data_actual_date", "data_actual_end_date")

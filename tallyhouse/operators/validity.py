@@ -136,7 +136,7 @@ def join_winners(
 
 
 def stretches_in(versions: DataFrame, validity: Validity, period: Period) -> DataFrame:
-    """The unbroken stretches of a month, `first_day` to `last_day`, in which each version applies."""
+    """The unbroken days of a month, `first_day` to `last_day`, on which each version applies."""
     onward = "shiftright(_won, _day)"
     start = "date_add(_month, _day - 1)"
     end = f"date_add({start}, bit_count({onward} & ~({onward} + 1)) - 1)"

@@ -77,7 +77,7 @@ def _require_postings(load_counts: DataFrame) -> None:
     """A month whose postings were all refused would be filed without turnover."""
     refused = f"table_name = '{schemas.POSTINGS.name}' AND rows_rejected > 0 AND rows_stored = 0"
     if not load_counts.where(refused).isEmpty():
-        raise ValueError("every delivered posting was rejected; see the quarantine and the date mask")
+        raise ValueError("every delivered posting was rejected; is the date mask right?")
 
 
 def _open_month(warehouse: Warehouse, period: Period, use_snapshot: bool) -> None:

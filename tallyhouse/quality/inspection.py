@@ -23,7 +23,8 @@ def _count(name: str, rows: DataFrame, record: str, day: str, allowed: int = 0)
 
 def _dates_missing(name: str, holidays: DataFrame, source: DataFrame) -> DataFrame:
     present = source.select(*named(effective_date="effective_from_date")).distinct()
-    needed = _count(name, holidays, NO_RECORD, "effective_from_date").dropna(subset="effective_date")
+    dated = holidays.dropna(subset="effective_from_date")
+    needed = _count(name, dated, NO_RECORD, "effective_from_date")
     return needed.join(present, "effective_date", "left_anti")
 
 
@@ -52,4 +53,5 @@ def compare_faults(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two inspections side by side, with 0 where only the other one has a finding."""
     counts = {"faults_before": before, "faults_after": after}
     both = union_all(found.withColumnRenamed("faults", name) for name, found in counts.items())
-    return both.groupBy(FINDING).agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in counts}))
+    totals = {name: f"coalesce(sum({name}), 0)" for name in counts}
+    return both.groupBy(FINDING).agg(*named(**totals))

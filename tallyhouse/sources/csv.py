@@ -62,7 +62,8 @@ def _first_lines(spark: SparkSession, files: list[str]) -> dict[str, str]:
     """Each file's first line, with its line end."""
     place = "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL)"
     first = r"regexp_extract(make_valid_utf8(min_by(value, place)) || '\n', '[^\r\n]*\r?\n?', 0)"
-    lines = spark.read.text(files, lineSep="\n").select("_metadata.file_path", "*", *named(place=place))
+    lines = spark.read.text(files, lineSep="\n")
+    lines = lines.select("_metadata.file_path", "value", *named(place=place))
     found = lines.groupBy("file_path").agg(F.expr(first)).collect()
     return {_as_pattern(uri): line for uri, line in found}
 

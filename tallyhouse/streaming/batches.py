@@ -54,7 +54,9 @@ class Batch:
         if not self.is_in(table):
             table.append(rows, self.marks)
 
-    def fold(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def fold(
+        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Rewrite a small table, once: `combine` reduces `rows` together with the stored rows."""
         if not self.is_in(table):
             table.replace(combine(union_all([table.read(), rows])), self.marks)

@@ -25,7 +25,8 @@ def _settle_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def _latest_usable(deliveries: DataFrame) -> DataFrame:
-    return keep_last(deliveries.where("NOT contested").drop("contested"), BALANCES.key, ["load_date"])
+    usable = deliveries.where("NOT contested").drop("contested")
+    return keep_last(usable, BALANCES.key, ["load_date"])
 
 
 def _first_and_count(rows: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ MAX_PARTS = 32
 
 @dataclass(frozen=True)
 class LiveTable:
-    """`combine` reduces any rows of `changes` to one per key; `present` makes the table of those."""
+    """`combine` reduces any rows of `changes` to one per key; `present` makes the table of them."""
 
     changes: TableSpec
     combine: Callable[[DataFrame], DataFrame]
@@ -54,7 +54,8 @@ class LiveTable:
         table = self.stored(warehouse)
         if not batch.is_in(table):
             written = self._draft(table, rows, RECENT)
-            table.append(written, {**batch.marks, RECENT: table.mark(RECENT, 0) + written.row_count})
+            recent = table.mark(RECENT, 0) + written.row_count
+            table.append(written, {**batch.marks, RECENT: recent})
         if len(table.current().folders) <= MAX_PARTS:
             return
         if table.mark(RECENT) >= table.mark(SETTLED, 0):

@@ -180,7 +180,9 @@ def maintain_live_balances(
     def apply(batch: Batch) -> None:
         postings = loaded_rows(batch.rows, POSTINGS).where(f"oper_date > {literal(opening_day)}")
         move = named(
-            net_debit=net("debet_amount", "credit_amount"), leg_count="1", last_oper_date="oper_date"
+            net_debit=net("debet_amount", "credit_amount"),
+            leg_count="1",
+            last_oper_date="oper_date",
         )
         LIVE_BALANCES.add(warehouse, batch, posting_legs(postings).select("account_rk", *move))
 

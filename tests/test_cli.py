@@ -58,7 +58,8 @@ def test_legacy_jobs_open_from_the_ordinary_seed(run, warehouse, loaded):
 
 def test_days_that_were_never_computed_are_derived_or_refused(run, result, warehouse, loaded):
     assert bag(result("query", "f101_rollup", warehouse.root), "balance_out_total") == {(125,): 3}
-    assert bag(result("query", "average_daily_balance", warehouse.root), "average_rub") == {(125,): 1}
+    averages = result("query", "average_daily_balance", warehouse.root)
+    assert bag(averages, "average_rub") == {(125,): 1}
     for words in (("balances", jan(15)), ("reconcile", jan(31), "nowhere"), ("form101", jan(60))):
         with pytest.raises(NotComputed):
             run(*words)
@@ -122,7 +123,8 @@ def test_checks_read_a_warehouse_before_and_after_its_repair(run, result, wareho
     run("loan-holiday-mart", "--second-copy")
     assert result("check", "--second-copy").isEmpty()
     assert result("query", "duplicate_keys", warehouse.root).isEmpty()
-    assert bag(result("query", "continuity_next_day", warehouse.root)) == {(1, jan(1), 50, 50, 50): 1}
+    pairs = result("query", "continuity_next_day", warehouse.root)
+    assert bag(pairs) == {(1, jan(1), 50, 50, 50): 1}
     assert result("show", schemas.DAILY_SUMS).columns == list(schemas.DAILY_SUMS.columns)
 
 

@@ -154,7 +154,8 @@ def test_an_unclosed_quote_fails_a_feed_whose_text_spans_lines(warehouse, tmp_pa
 def test_numbers_are_never_trimmed_or_rounded(warehouse, tmp_path):
     bad = ["1;2;1.005;1", "1;2;1e3;1", " 1;2;1;1", "1.0;2;1;1", "1;2;.;1", ";2;1;1.005"]
     others = ["1;2;-.5;+7", ";2;1;1", "1;2;1", '1;2;1;"1']
-    deliver(tmp_path, feeds.POSTINGS, jan(10), ";1;2;1;1", *(f"09.01.2018;{r}" for r in bad + others))
+    dated = (f"09.01.2018;{fields}" for fields in bad + others)
+    deliver(tmp_path, feeds.POSTINGS, jan(10), ";1;2;1;1", *dated)
     load_feed(warehouse, feeds.POSTINGS, str(tmp_path))
     left_out = {"bad_number": len(bad), "dropped": 1, "malformed": 2, "bad_date": 1}
     assert bag(posting_outcomes(warehouse)) == bag(

@@ -155,7 +155,8 @@ def test_form_101_beside_its_legacy_version(warehouse, frame):
 
 
 def test_a_long_period_gives_the_balances_of_its_months_in_turn(warehouse, frame):
-    versions = [account(1, 1, 400), account(1, 40, 70, PASSIVE), account(2, 1, 20), account(2, 59, 62)]
+    versions = [account(1, 1, 400), account(1, 40, 70, PASSIVE)]
+    versions += [account(2, 1, 20), account(2, 59, 62)]
     postings = [debit(key, day, day) for key in (1, 2) for day in (1, 31, 32, 45, 60, 71, 150)]
     books = SmallBooks(frame, accounts=versions, snapshots=[opening(1, 5)], postings=postings)
     period = Period(jan(1), jan(150))

@@ -58,7 +58,11 @@ CASES = {
     "ledger_correspondence": (
         "*",
         "true",
-        [("30102", "40702", 1, 30, 30), ("30110", "30102", 1, 180, 180), ("30102", None, 1, 60, 60)],
+        [
+            ("30102", "40702", 1, 30, 30),
+            ("30110", "30102", 1, 180, 180),
+            ("30102", None, 1, 60, 60),
+        ],
     ),
     "fx_revaluation": ("account_rk, booked_rub, revalued_rub", "true", [(3, 280, 300)]),
     "currency_position_daily": (

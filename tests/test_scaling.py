@@ -114,7 +114,8 @@ def test_form_101_reads_the_postings_once_and_forces_no_broadcast(books):
 
 def test_form_101_shuffles_the_rows_per_account_and_day_twice(books):
     keys = shuffles_above(plan_of(books.account_totals(MONTH)), "FileScan parquet [oper_date")
-    assert [re.findall(r"(\w+)#", key) for key in keys] == [["oper_date", "account_rk"], ["account_rk"]]
+    columns = [re.findall(r"(\w+)#", key) for key in keys]
+    assert columns == [["oper_date", "account_rk"], ["account_rk"]]
 
 
 def test_the_account_by_day_grid_is_never_shuffled_sorted_or_joined(books):

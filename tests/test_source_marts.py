@@ -23,14 +23,14 @@ def balances(frame) -> BalanceSources:
     days = [(1, 0, 50), (2, 40, 60), (2, None, 61), (3, 60, 70), (5, 75, 65)]
     return BalanceSources(
         frame(schemas.BRANCH_ACCOUNTS, (1, 10, "840"), (2, 20, "000")),
-        frame(schemas.DAILY_SUMS, *((1, jan(day), *sums) for day, *sums in days), (3, jan(1), 1, 1)),
+        frame(schemas.DAILY_SUMS, *((1, jan(n), *sums) for n, *sums in days), (3, jan(1), 1, 1)),
         frame(schemas.CURRENCY_NAMES, ("840", "USD", None, None)),
     )
 
 
 @pytest.fixture
 def sources(frame) -> LoanSources:
-    """Deal 1 came twice and has two holidays; its product came late and twice. Deal 2 has neither."""
+    """Deal 1 came twice and has two holidays; its product came late and twice. Deal 2 has none."""
 
     def deal(key, principal, delivered):
         dates = {"effective_from_date": jan(key), "effective_to_date": OPEN, "load_date": delivered}
@@ -59,7 +59,7 @@ def sources(frame) -> LoanSources:
 def test_the_balance_mart_keeps_every_account_and_no_stranger(balances, corrected, openings):
     rows = balance_turnover_rows(balances, corrected=corrected).drop("account_out_sum")
     assert bag(rows) == bag(
-        [*((1, "USD", 10, jan(day), opening) for day, opening in openings), (2, "-1", 20, None, None)]
+        [(2, "-1", 20, None, None)] + [(1, "USD", 10, jan(day), value) for day, value in openings]
     )
 
 
@@ -75,7 +75,8 @@ def test_continuity_lists_every_pair_of_consecutive_days(balances):
 
 def test_missing_and_doubtful_days_take_the_last_known_closing(balances):
     filled = daily_sums.filled_history(balances.daily_sums, Period(jan(1), jan(31)))
-    assert bag(filled.where("account_rk = 1"), "effective_date", "account_out_sum", "is_filled") == bag(
+    own = filled.where("account_rk = 1")
+    assert bag(own, "effective_date", "account_out_sum", "is_filled") == bag(
         (jan(day), closing, day in (2, 4)) for day, closing in enumerate([50, 50, 70, 70, 65], 1)
     )
 
@@ -118,7 +119,8 @@ def test_periods_are_profiled_and_their_gaps_dated(sources):
 
 def test_loan_reports_count_a_deal_and_a_day_once(sources, frame):
     version = {"client_rk": 1, "effective_from_date": jan(1), "effective_to_date": OPEN}
-    clients = frame(schemas.CLIENTS, *({**version, "row_no": n, "client_name": f"#{n}"} for n in (4, 3)))
+    copies = ({**version, "row_no": n, "client_name": f"#{n}"} for n in (4, 3))
+    clients = frame(schemas.CLIENTS, *copies)
     assert bag(loans.portfolio(sources, clients, jan(11))) == bag(
         [(1, 100, 1, "#3", 7, "Loan", True), (2, 50, 2, None, 7, "Loan", False)]
     )

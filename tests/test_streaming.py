@@ -170,8 +170,11 @@ def rows_written(warehouse) -> int:
 
 
 @pytest.mark.parametrize("name", ["clients", "balances", "turnover", "live", "holidays"])
-def test_a_small_batch_writes_few_rows_however_large_the_state(spark, warehouse, frame, arriving, name):
+def test_a_small_batch_writes_few_rows_against_a_large_state(
+    spark, warehouse, frame, arriving, name
+):
     books = SmallBooks(frame, accounts=map(account, range(2000)))
+    in_effect = {"effective_from_date": jan(1)}
     posting = schemas.POSTINGS, lambda key, n: ("09.01.2018", key, key, n, n, jan(10))
     (table, row), start, *others = {
         "clients": (
@@ -185,7 +188,7 @@ def test_a_small_batch_writes_few_rows_however_large_the_state(spark, warehouse,
         "turnover": (posting, postings.maintain_turnover, books.accounts, books.rates),
         "live": (posting, postings.maintain_live_balances, books.accounts, books.snapshots, jan(0)),
         "holidays": (
-            (schemas.DEALS, lambda key, n: {"deal_rk": key, "deal_sum": n, "effective_from_date": jan(1)}),
+            (schemas.DEALS, lambda key, n: {"deal_rk": key, "deal_sum": n, **in_effect}),
             matching.match_holidays,
             arriving(schemas.HOLIDAYS),
         ),
