@@ -9,12 +9,13 @@ from tallyhouse.books import open_books
 from tallyhouse.defaults import MONTH
 from tallyhouse.functions import named
 from tallyhouse.functions.accounts import is_rouble, ledger_account
-from tallyhouse.functions.dates import Period, literal, months_of
+from tallyhouse.functions.dates import Period, literal
 from tallyhouse.functions.money import as_total
 from tallyhouse.marts.balance_turnover import BalanceSources, named_accounts
 from tallyhouse.marts.conversion import with_day_rate
 from tallyhouse.marts.loan_holidays import PRODUCT_VERSION, LoanSources
 from tallyhouse.operators.skew import join_splittable
+from tallyhouse.operators.validity import months_in
 from tallyhouse.quality.continuity import (
     ACCOUNT_DAY,
     as_previous_day,
@@ -65,13 +66,11 @@ def deals_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_splittable(deals, names, PRODUCT_VERSION)
 
 
-def postings_with_debit_rate(
-    spark: SparkSession, data_dir: str, period: Period = MONTH
-) -> DataFrame:
-    """A period's postings with the debit account's currency and rate that day, null if unknown."""
+def postings_with_debit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings with the debit account's currency and rate that day, null if unknown."""
     books = open_books(spark, data_dir)
-    postings = books.postings_on(period)
-    return with_day_rate(postings, books.accounts, books.rates, months_of(period), side="debet")
+    months = months_in(books.postings, "oper_date")
+    return with_day_rate(books.postings, books.accounts, books.rates, months, side="debet")
 
 
 def _previous_closings(daily_sums: DataFrame) -> DataFrame:

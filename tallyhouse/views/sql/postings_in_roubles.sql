@@ -1,3 +1,3 @@
 SELECT * EXCLUDE (debet_ledger, credit_ledger, debet_currency_rk, debet_reduced_cource),
     (debet_rub - credit_rub)::DECIMAL(28, 10) AS difference_rub
-FROM $valued_postings WHERE oper_date IN (FROM $january)
+FROM $valued_postings

@@ -1,2 +1,2 @@
 SELECT * EXCLUDE (debet_ledger, credit_ledger, debet_rub, credit_rub)
-FROM $valued_postings WHERE oper_date IN (FROM $january)
+FROM $valued_postings

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.books import open_books
-from tallyhouse.defaults import MONTH
 from tallyhouse.functions import named
 from tallyhouse.functions.accounts import is_rouble
-from tallyhouse.functions.dates import Period
 from tallyhouse.functions.money import as_total, converted, sum_roubles
 from tallyhouse.marts.balances import NET_DEBIT
 from tallyhouse.marts.conversion import totals_with_day_rate
@@ -71,10 +69,10 @@ def numbered_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_books(spark, data_dir).accounts.select("*", *named(version_no=number))
 
 
-def running_net_debits(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
-    """Each account's debits less credits on its busy days, and since the period began."""
+def running_net_debits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's debits less credits on its busy days, and since its first one."""
     so_far = "PARTITION BY account_rk ORDER BY oper_date ROWS UNBOUNDED PRECEDING"
-    return daily_totals(open_books(spark, data_dir).postings_on(period)).select(
+    return daily_totals(open_books(spark, data_dir).postings).select(
         "oper_date",
         "account_rk",
         *named(

@@ -9,7 +9,7 @@ from tallyhouse.books import open_books
 from tallyhouse.defaults import MONTH
 from tallyhouse.functions import named
 from tallyhouse.functions.accounts import first_order_account, ledger_account
-from tallyhouse.functions.dates import Period, from_epoch, months_of, parse_date
+from tallyhouse.functions.dates import Period, from_epoch, parse_date
 from tallyhouse.functions.money import as_roubles, converted, rate_or_one, rounded
 from tallyhouse.loads.feeds import BANK_FEEDS
 from tallyhouse.marts.conversion import ACCOUNT_VERSIONS, totals_with_day_rate, with_both_rates
@@ -98,11 +98,11 @@ def turnover_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def postings_in_roubles(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
-    """A period's postings with both sides in roubles, and the exact difference between them."""
+def postings_in_roubles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings with both sides in roubles, and the exact difference between them."""
     books = open_books(spark, data_dir)
-    postings = books.postings_on(period)
-    return with_both_rates(postings, books.accounts, books.rates, months_of(period)).select(
+    months = months_in(books.postings, "oper_date")
+    return with_both_rates(books.postings, books.accounts, books.rates, months).select(
         *schemas.POSTINGS.columns,
         *named(
             debet_rub=converted("debet_amount", "debet_reduced_cource"),

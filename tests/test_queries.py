@@ -40,8 +40,8 @@ def comparisons(request, spark, odd_dir, plans):
         plans.append(plan_of(result))
         return row_count
 
-    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    names = [item.callspec.params["name"] for item in selected]
+    own = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in own if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(compare, name) for name in names}
     pool.shutdown(cancel_futures=True)

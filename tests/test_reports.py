@@ -95,7 +95,8 @@ CASES = {
     "debits_beside_credits": ("*", "true", [(1, 90, 240), (2, None, 90), (3, 4, None)]),
     "debits_per_account": ("*", "true", [(1, 90), (3, 4)]),
     "posted_accounts": ("*", "true", [(1,), (2,), (3,)]),
-    "postings_with_debit_rate": ("debet_reduced_cource", "true", [(None,), (60,), (None,)]),
+    "postings_with_debit_rate": ("debet_reduced_cource", "debet_account_rk = 3", [(60,), (None,)]),
+    "postings_in_roubles": ("debet_rub, credit_rub", "difference_rub <> 0", [(1, 60)]),
     "daily_turnover_split": (
         "*",
         "oper_date > '2018-01-20'",
