@@ -6,8 +6,9 @@ strings, and a task can sort only a part of the corpus. Both are met by cutting
 1. A window's anchor is its lowest-hashing substring of a fixed length, so equal windows have equal
    anchors. The consecutive windows around one anchor form a piece of under twice their length.
 2. A piece whose anchor occurs nowhere else holds no repeat. The others are sharded by anchor.
-3. Each shard builds the Burrows-Wheeler transform and common prefixes of its distinct pieces.
-   A window repeats if its suffix shares all of it with a neighbour, or if its piece has a copy.
+3. Equal pieces are counted and kept once. Each shard builds the Burrows-Wheeler transform and
+   common prefixes of those that still share an anchor. A window repeats if its suffix has all of it
+   in common with a neighbour, or if its piece has a copy.
 4. The pieces of an anchor too common for one shard have their windows compared by digest.
 """
 
@@ -23,7 +24,6 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions import named
 from tallyhouse.llm.arrays import (
     FIRST_MULTIPLIER,
-    bounds_of,
     hash_pairs,
     merge_spans,
     owners_of,
@@ -52,7 +52,7 @@ MAX_OCCURRENCES = 256
 SHARD_BYTES = 4 << 20
 
 POSITION_BITS = 32
-PIECES = "id long, tie long, firsts array<bigint>, shard long, piece binary"
+PIECES = "id long, tie long, firsts array<bigint>, anchor long, piece binary"
 
 
 def _pieces(min_bytes: int, chunk: pa.RecordBatch) -> Places:
@@ -92,7 +92,7 @@ def _shared_pieces(limit: int, crowded: np.ndarray, groups: Groups) -> Columns:
     return stacked(pieces, as_runs(crowded, crowded["windows"]))
 
 
-def _cut_pieces(min_bytes: int, shards: int, chunk: pa.RecordBatch) -> Columns:
+def _cut_pieces(min_bytes: int, chunk: pa.RecordBatch) -> Columns:
     """PIECES, each with all the places at which its document has it."""
     texts = Texts.of(chunk["text"])
     rows, runs = unnest(chunk["runs"])
@@ -105,26 +105,36 @@ def _cut_pieces(min_bytes: int, shards: int, chunk: pa.RecordBatch) -> Columns:
     return {
         **{name: chunk[name].take(rows[heads]) for name in KEY},
         "firsts": pa.ListArray.from_arrays(bounds, first[order]),
-        "shard": anchor[heads] % shards,
+        "anchor": anchor[heads],
         "piece": pieces.to_arrow().take(heads),
     }
 
 
+def _repeated_starts(pieces: Texts, min_bytes: int, folder: str) -> np.ndarray:
+    """For each byte of the pieces, whether the window that starts there occurs twice among them."""
+    transform = build_transform(pieces, min_bytes, folder)
+    like_previous = np.append(transform.prefixes >= min_bytes, False)
+    return (like_previous[:-1] | like_previous[1:])[suffix_ranks(pieces, transform)]
+
+
 def _sort_shard(min_bytes: int, folder: str, shard: pa.Table) -> Columns:
     """The RUNS of windows that occur twice among a shard's pieces."""
     coded = shard["piece"].combine_chunks().dictionary_encode()
     rows, firsts = unnest(shard["firsts"].combine_chunks())
     pieces, kinds = Texts.of(coded.dictionary), coded.indices.to_numpy()[rows]
-    transform = build_transform(pieces, min_bytes, folder)
-
-    like_previous = np.append(transform.prefixes >= min_bytes, False)
-    windows = np.diff(pieces.bounds) - min_bytes + 1
-    starts = ranges(pieces.bounds[:-1], windows)
-    ranks = suffix_ranks(pieces, transform)[starts]
-    has_copy = np.repeat(np.bincount(kinds) > 1, windows)
-    repeated = starts[like_previous[ranks] | like_previous[ranks + 1] | has_copy]
-
-    starts, ends = merge_spans(repeated, repeated + 1, pieces.bounds)
+    _, examples, copies = np.unique(kinds, return_index=True, return_counts=True)
+    _, anchors = np.unique(shard["anchor"].to_numpy()[rows[examples]], return_inverse=True)
+    rivals = np.flatnonzero(np.bincount(anchors)[anchors] > 1)
+
+    lengths = np.diff(pieces.bounds)
+    collection = pieces.excerpts(pieces.bounds[rivals], pieces.bounds[rivals + 1])
+    found = _repeated_starts(collection, min_bytes, folder)
+    repeated = ranges(pieces.bounds[rivals], lengths[rivals])[found]
+    starts, ends = merge_spans(
+        np.append(repeated, pieces.bounds[:-1][copies > 1]),
+        np.append(repeated, pieces.bounds[1:][copies > 1] - min_bytes) + 1,
+        pieces.bounds,
+    )
     by_piece = np.searchsorted(starts, pieces.bounds)
     counts = np.diff(by_piece)[kinds]
     use, run = owners_of(counts), ranges(by_piece[kinds], counts)
@@ -183,7 +193,8 @@ def remove_repeated_bytes(
 
     shards = max(1, math.ceil(shared.figures["piece_bytes"] / shard_bytes))
     to_sort = with_list(texts, shared.rows.where("anchor IS NOT NULL"), "runs")
-    pieces = map_chunks(to_sort, partial(_cut_pieces, min_bytes, shards), PIECES)
+    pieces = map_chunks(to_sort, partial(_cut_pieces, min_bytes), PIECES)
+    pieces = pieces.select("*", *named(shard=f"anchor % {shards}"))
     sort = partial(_sort_shard, min_bytes, work_folder or shared_folder(corpus.spark))
     crowded = shared.rows.where("anchor IS NULL").drop("anchor")
     runs = map_groups(pieces, ["shard"], sort, RUNS).unionByName(
