@@ -16,18 +16,22 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 
+from tallyhouse.llm.arrays import run_bounds
 from tallyhouse.llm.tasks import file_system
 from tallyhouse.llm.texts import Texts
 
 SYMBOL_BITS = 8
-ALPHABET = np.arange(1 << SYMBOL_BITS, dtype=np.uint8)
+ALPHABET = np.arange(1 << SYMBOL_BITS, dtype=np.uint32)
 # Stands before the first byte of each string. UTF-8 never uses this value.
 START = 0xFF
-CELLS_PER_BLOCK = 1 << 17
+CELLS_PER_BLOCK = 1 << 18
+# A symbol and its place in a block make one 32-bit sort key.
+PLACE_BITS = 32 - SYMBOL_BITS
+PLACE_MASK = np.int64((1 << PLACE_BITS) - 1)
 
 
 class Column(NamedTuple):
-    """The rising `positions` of a round's suffixes of `strings`, and new `prefixes` at `changed`."""
+    """The rising `positions` of a round's suffixes of `strings`; new `prefixes` at `changed`."""
 
     positions: np.ndarray
     strings: np.ndarray
@@ -90,33 +94,38 @@ class _Scan:
         self._last_was_new = np.zeros(len(ALPHABET), bool)
         self._found: list[tuple[np.ndarray, ...]] = []
 
-    def add(self, cells: np.ndarray, is_new: np.ndarray, strings: np.ndarray) -> None:
-        """Take in a block. `strings` tells whose suffix each of its new cells stands for."""
-        symbols = cells.astype(np.uint8)
-        order = np.argsort(symbols, kind="stable")
-        heads = np.searchsorted(symbols, ALPHABET, sorter=order)
+    def add(self, cells: np.ndarray, new: np.ndarray, strings: np.ndarray) -> None:
+        """Take in a block, whose cells at `new` stand for this round's suffixes of `strings`."""
+        keys = cells.astype(np.uint32) << PLACE_BITS | np.arange(len(cells), dtype=np.uint32)
+        by_key = np.argsort(keys[new])
+        new_keys = keys[new[by_key]]
+        keys.sort()
+        heads = np.searchsorted(keys, ALPHABET << PLACE_BITS)
         counts = np.diff(heads, append=len(cells))
-        present = np.flatnonzero(counts)
-        new = is_new.take(order)
+        present, fresh = np.flatnonzero(counts), np.searchsorted(keys, new_keys)
+        is_last = fresh + 1 == (heads + counts)[new_keys >> PLACE_BITS]
 
         # An occurrence gets another prefix if it is new, or if the one before it is.
-        after_new = np.roll(new, 1)
-        after_new[heads[present]] = self._last_was_new[present]
-        touched = np.flatnonzero((new | after_new)[: heads[START]])
-        at = order[touched]
-        symbol = symbols[at]
+        after_new = fresh[~is_last] + 1, heads[present[self._last_was_new[present]]]
+        touched = np.sort(np.concatenate((fresh, *after_new)))
+        touched = touched[run_bounds(touched)[:-1]]
+        owner = np.full(len(touched), -1)
+        owner[np.searchsorted(touched, fresh)] = strings[by_key]
+        touched, owner = touched[touched < heads[START]], owner[touched < heads[START]]
+        symbol, at = (keys[touched] >> PLACE_BITS).astype(np.uint8), keys[touched] & PLACE_MASK
         rank = touched - heads[symbol]
-        shortest = _range_minima(cells, np.where(rank > 0, order[touched - 1] + 1, 0), at)
+        since = np.where(rank > 0, (keys[touched - 1] & PLACE_MASK) + 1, 0)
+        shortest = _range_minima(cells, since, at)
         np.minimum(shortest, self._shortest_since[symbol], out=shortest, where=rank == 0)
-        owner = np.where(new[touched], strings[at], -1)
         self._found.append((symbol, rank + self._counts[symbol], shortest + 1, owner))
 
-        lasts = order[heads[present] + counts[present] - 1]
+        lasts = keys[heads[present] + counts[present] - 1] & PLACE_MASK
         ends = np.full(len(lasts), len(cells) - 1)
         tails = _range_minima(cells, np.minimum(lasts + 1, ends), ends)
         np.minimum(self._shortest_since, cells.min() >> SYMBOL_BITS, out=self._shortest_since)
         self._shortest_since[present] = np.where(lasts < ends, tails, self._cap)
-        self._last_was_new[present] = is_new[lasts]
+        self._last_was_new[present] = False
+        self._last_was_new[new_keys[is_last] >> PLACE_BITS] = True
         self._counts += counts
 
     def next_column(self) -> Column:
@@ -139,15 +148,14 @@ def _insert(
             inserted = slice(*np.searchsorted(column.positions, limits))
             changed = slice(*np.searchsorted(column.changed, limits))
             at, length = column.positions[inserted] - low, limits[1] - low
-            is_new, strings = np.zeros(length, bool), np.empty(length, np.int32)
-            merged = np.empty(length, cells.dtype)
-            is_new[at], strings[at], merged[at] = True, column.strings[inserted], cells[inserted]
+            merged, is_old = np.empty(length, cells.dtype), np.ones(length, bool)
+            merged[at], is_old[at] = cells[inserted], False
             earlier = old.read((length - len(at)) * cells.itemsize)
-            merged[~is_new] = np.frombuffer(earlier, cells.dtype)
-            at = column.changed[changed] - low
-            merged[at] = merged[at].astype(np.uint8) | column.prefixes[changed] << SYMBOL_BITS
+            merged[is_old] = np.frombuffer(earlier, cells.dtype)
+            places, prefixes = column.changed[changed] - low, column.prefixes[changed]
+            merged[places] = merged[places].astype(np.uint8) | prefixes << SYMBOL_BITS
             new.write(merged)
-            scan.add(merged, is_new, strings)
+            scan.add(merged, at, column.strings[inserted])
 
 
 def build_transform(
