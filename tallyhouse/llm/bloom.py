@@ -60,7 +60,7 @@ def build_shard(keys: np.ndarray, levels: np.ndarray) -> bytes:
 
 @dataclass(frozen=True)
 class Filter:
-    """Shard `shards[i]` has `sizes[i]` bytes of `bits` from `starts[i]`. The shards' numbers rise."""
+    """Of the rising `shards`, number i has `sizes[i]` bytes of `bits` from `starts[i]`."""
 
     shards: np.ndarray
     starts: np.ndarray

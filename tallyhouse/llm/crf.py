@@ -27,7 +27,7 @@ def with_neighbours(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _sweep(
     scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int
 ) -> np.ndarray:
-    """The log-odds for label 1 that each item gets from the items between it and a chain's start."""
+    """The log-odds for label 1 that each item gets from those between it and its chain's start."""
     messages = np.zeros(len(scores))
     while (going := lengths > 1).any():
         starts, lengths = starts[going], lengths[going] - 1
@@ -44,7 +44,7 @@ def _sigmoid(odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ChainModel:
-    """`weights` score label 1 from `with_neighbours`; `transitions[a, b]` scores label b after a."""
+    """`weights` score label 1 from `with_neighbours`, and `transitions[a, b]` scores b after a."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -81,7 +81,8 @@ class ChainModel:
             (_sigmoid(forward + scores + backward) - labels) @ wide,
             (pairs / pairs.sum(axis=0)).sum(axis=1) - seen,
         )
-        return log_total - scores @ labels - seen @ self.transitions.ravel(), np.concatenate(gradient)
+        log_weight = scores @ labels + seen @ self.transitions.ravel()
+        return log_total - log_weight, np.concatenate(gradient)
 
 
 def _minimise(

@@ -39,7 +39,7 @@ LookUp = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 class _Ngrams(NamedTuple):
-    """`keys[n]` hashes the n + 1 tokens that end at each token, whose place in its text is `depths`."""
+    """`keys[n]` hashes the n + 1 tokens ending at each token; `depths` is its place in its text."""
 
     keys: np.ndarray
     depths: np.ndarray
@@ -173,7 +173,8 @@ def train_language_model(
     corpus = Corpus(docs)
     expected = order * corpus.n_bytes / BYTES_PER_WORD
     buckets = Buckets.holding(expected, key="u8", count="i8", is_token="?")
-    packets = buckets.send(corpus.rows.select("text"), partial(_occurrences, buckets, order), _add_up)
+    emit = partial(_occurrences, buckets, order)
+    packets = buckets.send(corpus.rows.select("text"), emit, _add_up)
     shards = store(
         map_groups(packets, ["bucket"], partial(_build, buckets, codebook), SHARDS),
         n_bytes="coalesce(sum(length(bits) + length(words) + length(counts)), 0)",
@@ -196,7 +197,7 @@ def _score_by_broadcast(corpus: Corpus, model: LanguageModel) -> DataFrame:
 
 
 def _score_by_shuffle(corpus: Corpus, model: LanguageModel) -> DataFrame:
-    """Each group of documents sends its distinct n-grams to their shards, which probe and answer."""
+    """Each group of documents sends its distinct n-grams to their shards, which answer."""
     rows, groups = corpus.in_groups(SCORING_BYTES)
     buckets, smoothing = model.buckets, model.smoothing
     questions = Buckets.numbering(buckets.count, key="u8", group="u4")
@@ -210,7 +211,8 @@ def _score_by_shuffle(corpus: Corpus, model: LanguageModel) -> DataFrame:
     def answer(packets: pa.Table, shard: pa.Table) -> Columns:
         asked = questions.unpack(packets)
         level, exact = _Counts.of(buckets, shard.to_pylist()).look_up(asked["key"])
-        return answers.pack(answers.entries(asked["group"], key=asked["key"], level=level, exact=exact))
+        found = answers.entries(asked["group"], key=asked["key"], level=level, exact=exact)
+        return answers.pack(found)
 
     def score(group: pa.Table, packets: pa.Table) -> Columns:
         found = answers.unpack(packets)
@@ -223,7 +225,8 @@ def _score_by_shuffle(corpus: Corpus, model: LanguageModel) -> DataFrame:
     asked = questions.deliver(map_groups(rows.select("group", "text"), ["group"], ask, PACKETS))
     answered = answers.deliver(map_cogroups(asked, model.shards, "bucket", answer, PACKETS))
     schema = corpus.widened(SCORES)
-    scored = map_cogroups(rows, answered.withColumnRenamed("bucket", "group"), "group", score, schema)
+    by_group = answered.withColumnRenamed("bucket", "group")
+    scored = map_cogroups(rows, by_group, "group", score, schema)
     return corpus.restore(scored, schema.names[len(CARRIED) :])
 
 

@@ -55,7 +55,8 @@ def _has_equal(hashes: np.ndarray, scopes: np.ndarray) -> np.ndarray:
 def describe_lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features and characters of all lines, and the bounds of each text's lines."""
     lines, bounds = Texts.of(column).lines()
-    sizes, texts, kinds = np.diff(lines.bounds), owners_of(np.diff(bounds)), KIND_OF_BYTE[lines.data]
+    sizes, texts = np.diff(lines.bounds), owners_of(np.diff(bounds))
+    kinds = KIND_OF_BYTE[lines.data]
     tallies = np.bincount(owners_of(sizes) * len(KINDS) + kinds, minlength=len(lines) * len(KINDS))
     tallies = tallies.reshape(len(lines), len(KINDS))
     kinds = np.append(kinds, -1)
@@ -67,7 +68,7 @@ def describe_lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     depths = np.arange(len(words)) - words.bounds[bounds[in_text]]
     previous, second_previous = (np.roll(hashes, back) * (depths >= back) for back in (1, 2))
     triples = hash_pairs(hash_pairs(second_previous, previous), hashes)
-    word_flags = (
+    flags = (
         words.ends - words.starts <= 3,
         hashes == previous,
         _has_equal(hashes, in_line),
@@ -80,7 +81,7 @@ def describe_lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
             first_kind == KINDS.index("upper"),
             last_kind == KINDS.index("stop"),
             _has_equal(lines.codes().astype(np.uint64), texts) & (words.counts > 0),
-            *(sums_between(flag, words.bounds) / np.maximum(words.counts, 1) for flag in word_flags),
+            *(sums_between(flag, words.bounds) / np.maximum(words.counts, 1) for flag in flags),
             np.log1p(sizes / np.maximum(words.counts, 1)) / 2,
             *(1 / np.sqrt(1 + count) for count in (words.counts, text_words)),
         )

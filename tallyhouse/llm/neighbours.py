@@ -27,6 +27,7 @@ SHARD_ROWS = 8192
 BLOCK_ROWS = 1024
 SEARCH_BEAM = 128
 
+PART = ["dimensions", "part"]
 # Equal vectors are one node. Node number i has the next `copies[i]` of the `vec_ids`.
 INDEX = (
     "dimensions int, part long, vec_ids array<bigint>, copies array<bigint>,"
@@ -40,7 +41,7 @@ def _in_parts_of(size: int, rows: DataFrame) -> DataFrame:
     """The usable, distinct rows, dealt into parts of about `size` for each number of dimensions."""
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     usable = (
-        rows.select(*named(vec_id="CAST(vec_id AS long)", embedding="CAST(embedding AS array<double>)"))
+        rows.select(*named(vec_id="bigint(vec_id)", embedding="CAST(embedding AS array<double>)"))
         .where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
         .select("*", *named(dimensions="size(embedding)"))
     )
@@ -61,12 +62,12 @@ def _rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _index_shard(settings: GraphSettings, shard: pa.Table) -> Columns:
     vec_ids = shard["vec_id"].to_numpy()
-    vectors, nodes, copies = np.unique(_matrix(shard), axis=0, return_inverse=True, return_counts=True)
+    vectors, nodes = np.unique(_matrix(shard), axis=0, return_inverse=True)
     graph = build_graph(np.divide(*_rescaled(vectors)), settings)
     return {
         **{name: shard[name][:1] for name in ("dimensions", "part")},
         "vec_ids": [vec_ids[np.lexsort((vec_ids, nodes))]],
-        "copies": [copies],
+        "copies": [np.bincount(nodes)],
         "vectors": [vectors.tobytes()],
         "edges": [graph.edges.tobytes()],
         "entries": [graph.entries],
@@ -78,7 +79,7 @@ def build_index(
 ) -> DataFrame:
     """Index every `vec_id` and `embedding`. The result is stored, with one INDEX row per shard."""
     shards = _in_parts_of(shard_rows, vectors)
-    return store(map_groups(shards, ["dimensions", "part"], partial(_index_shard, settings), INDEX)).rows
+    return store(map_groups(shards, PART, partial(_index_shard, settings), INDEX)).rows
 
 
 def _pack_block(block: pa.Table) -> Columns:
@@ -132,10 +133,9 @@ def search_index(
         for meeting in each_row(batches):
             yield from _search_shard(k, max(beam, k + 1), meeting)
 
-    shard = ["dimensions", "part"]
-    blocks = map_groups(_in_parts_of(BLOCK_ROWS, queries), shard, _pack_block, BLOCKS)
-    visits = index.select(shard).join(blocks, "dimensions")
-    found = map_batches(visits.join(index.hint("merge"), shard), search, FOUND)
+    blocks = map_groups(_in_parts_of(BLOCK_ROWS, queries), PART, _pack_block, BLOCKS)
+    visits = index.select(PART).join(blocks, "dimensions")
+    found = map_batches(visits.join(index.hint("merge"), PART), search, FOUND)
     distinct = found.groupBy("query_id", "vec_id").agg(*named(score="max(score)"))
     best = top_per_group(distinct, "query_id", "score DESC, vec_id", k)
     return best.select("query_id", *named(rank="place"), "vec_id", "score")

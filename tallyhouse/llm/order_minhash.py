@@ -30,7 +30,7 @@ ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class Shingled:
-    """The word hashes of texts, A to Z in lower case. A text too short for a k-mer is padded to one."""
+    """The word hashes of texts, A to Z in lower case. A text of under k words is padded to k."""
 
     words: np.ndarray
     bounds: np.ndarray

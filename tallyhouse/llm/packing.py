@@ -38,7 +38,7 @@ class Piece(NamedTuple):
 
 
 class TournamentTree:
-    """The free room of a row of bins. Each inner node holds the larger value of its two children."""
+    """The free room of a row of bins. Each inner node holds the larger value of its children."""
 
     def __init__(self, bins: int, capacity: int) -> None:
         self._leaves = 1 << max(bins - 1, 0).bit_length()

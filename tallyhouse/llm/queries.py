@@ -36,7 +36,7 @@ def _held_out(folds: int) -> str:
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, with weights of 5, 2 and 1 in turn and two epochs at most."""
+    """One and a half times the corpus, by weights of 5, 2 and 1 in turn, in two epochs at most."""
     return plan_mix(docs, cycled_weights(5, 2, 1), share=1.5, max_epochs=2)
 
 
@@ -97,7 +97,9 @@ def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = train_language_model(docs.where(f"NOT {held_out}"))
     train_tokens = named(train_tokens=f"{model.smoothing.n_tokens}L")
     return score_documents(docs, model).select(
-        "doc_id", *named(held_out=held_out), "n_tokens", "n_known", *train_tokens, "base_score", "score"
+        "doc_id",
+        *named(held_out=held_out),
+        *("n_tokens", "n_known", *train_tokens, "base_score", "score"),
     )
 
 

@@ -34,7 +34,7 @@ _shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let the executors import the library. One that was submitted as an archive is there already."""
+    """Let the executors import the library. If it was submitted as an archive, they can already."""
     package = Path(__file__).parents[1]
     with _shipping:
         if spark.sparkContext in _shipped_to or not package.is_dir():
@@ -76,7 +76,7 @@ def text_chunks(
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-    """Rows as Python values, one at a time. This is for the few, large rows that stand for blocks."""
+    """Rows as Python values, one at a time. This is for the few, large rows that hold blocks."""
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
 

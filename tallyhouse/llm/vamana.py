@@ -40,7 +40,7 @@ def _distances(vectors: np.ndarray, nodes: np.ndarray, points: np.ndarray) -> np
 def robust_prune(
     vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
 ) -> np.ndarray:
-    """Each node's edges: time and again its nearest candidate that no earlier choice is close to."""
+    """Each node's edges: time and again its nearest candidate that no chosen one is close to."""
     candidates = np.sort(candidates, axis=1)
     candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = NO_NODE
     candidates[candidates == nodes[:, None]] = NO_NODE
@@ -58,7 +58,7 @@ def robust_prune(
 
 @dataclass(frozen=True)
 class Graph:
-    """Row i of `edges` lists where node i points, padded with NO_NODE. Searches begin at `entries`."""
+    """Row i of `edges` lists where node i points, then NO_NODE. Searches begin at the `entries`."""
 
     vectors: np.ndarray
     edges: np.ndarray
@@ -114,7 +114,8 @@ class Graph:
         by_size = np.argsort(sizes)
         for part in in_parts(by_size[sizes[by_size] > degree]):
             candidates = pooled[part, : sizes[part].max()]
-            self.edges[ends[part]] = robust_prune(self.vectors, ends[part], candidates, degree, alpha)
+            full = ends[part]
+            self.edges[full] = robust_prune(self.vectors, full, candidates, degree, alpha)
 
     def with_all_reachable(self) -> Graph:
         """This graph with further entries, until every node can be reached from one."""

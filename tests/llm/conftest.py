@@ -20,7 +20,7 @@ def few_partitions(settings):
 
 @pytest.fixture
 def documents(frame):
-    """Builds documents from (doc_id, text) or (doc_id, text, source), with clashing extra columns."""
+    """Builds documents from rows of doc_id, text and perhaps source, with clashing columns."""
 
     def build(rows):
         named = (dict(zip(("doc_id", "text", "source"), row)) for row in rows)

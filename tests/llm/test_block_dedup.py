@@ -43,7 +43,8 @@ def test_fifty_words_are_found_at_every_alignment_and_forty_nine_are_not(documen
     source = words_of(prose(7, 6000, vocabulary=10**9))
     excerpts = [source[101 * n :][: 49 + n // 25] for n in range(50)]
     rows = [(n, f"before\t{' '.join(words)}\nafter") for n, words in enumerate(excerpts)]
-    cut = remove_repeated_passages(documents([(-1, " ".join(source)), *rows])).where("n_removed > 0")
+    docs = documents([(-1, " ".join(source)), *rows])
+    cut = remove_repeated_passages(docs).where("n_removed > 0")
     assert bag(cut.selectExpr("doc_id", "text", "inline(removed_spans)", "tie")) == bag(
         (n, "before\t\nafter", 1, 50, "extra") for n in range(25, 50)
     )

@@ -17,7 +17,8 @@ LABELS = "doc_id long, quality int, label string"
 
 def test_marginals_loss_and_gradient_match_all_labellings():
     chance = np.random.default_rng(0)
-    features, bounds, parameters = chance.normal(size=(9, 2)), np.array([0, 5, 6, 9]), chance.normal(size=10)
+    features, parameters = chance.normal(size=(9, 2)), chance.normal(size=10)
+    bounds = np.array([0, 5, 6, 9])
     labels, wide = chance.integers(0, 2, 9), with_neighbours(features, bounds)
     model = ChainModel.from_parameters(parameters)
 

@@ -29,7 +29,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, documents, tmp_path
         "quality_rules": [(n, len(words_of(text))) for n, text, _ in rows if n != 3],
         "near_dedup": [(1, 300), (4, 160), (5, 70), (6, 200)],
         "substring_dedup": [(1, 300), (4, 100), (6, 200)],
-        "mix_sources": [(1, 300), (1, 300), (4, 100), (4, 100), (6, 100)],
+        # Of 900 words, source b can supply only 200. The other 700 are shared 5 to 1.
+        "mix_sources": [(1, 283), (1, 300), (4, 100), (4, 100), (6, 117)],
     }
     assert docs.where("NOT n_chars <=> length(text)").isEmpty()
     pieces = corpus_pipeline.run(spark, str(tmp_path))
