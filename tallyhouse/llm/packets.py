@@ -7,7 +7,6 @@ sends each bucket its entries as one compressed packet, and Spark shuffles the p
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -90,7 +89,8 @@ class Buckets:
 
     def pack(self, entries: np.ndarray) -> Columns:
         """The PACKETS of one task's entries, to be passed through `deliver`."""
-        return self._pack(entries, 0, zlib.crc32(entries[:64].tobytes()))
+        # A sum, so that a retried task is the same sender in whatever order it has the entries.
+        return self._pack(entries, 0, int(entries.view(np.uint8).sum(dtype=np.uint32)))
 
     def deliver(self, packets: DataFrame) -> DataFrame:
         """Take packets over their remaining hops, so that each is addressed to a single bucket."""
