@@ -15,8 +15,9 @@ import math
 import struct
 import zlib
 from collections.abc import Iterator
-from contextlib import ExitStack
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from uuid import uuid4
 
 import numpy as np
@@ -29,20 +30,22 @@ from tallyhouse.llm import rans
 from tallyhouse.llm.arrays import bounds_of
 from tallyhouse.llm.corpus import Corpus
 from tallyhouse.llm.rans import CorruptData, FrequencyTable
-from tallyhouse.llm.tasks import Columns, file_system, map_batches, text_chunks
+from tallyhouse.llm.tasks import Columns, each_row, file_system, map_batches, text_chunks
 from tallyhouse.llm.texts import Texts
 from tallyhouse.llm.tokenizer import BYTES_AT_ONCE, ID_TYPE, Tokenizer
 from tallyhouse.sources.files import Files
+from tallyhouse.sources.scratch import checkpoint
 
 TABLE_FILE = "frequencies.bin"
 INDEX_FOLDER = "index"
-IDS_PER_FILE = 8 << 20
+FILE_BYTES = 24 << 20
 BLOCKS_PER_TASK = 8
 
 MARK = b"rANS"
 BLOCK_HEADER = struct.Struct("<4sII")
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "<u4"), ("n_tokens", "<u4")])
 
+RAW_BLOCKS = "part int, documents binary, id_type string, ids binary"
 INDEX = (
     "part int, file string, position long, size long,"
     " first_doc_id long, last_doc_id long, n_tokens long"
@@ -50,28 +53,41 @@ INDEX = (
 DOCUMENTS = "doc_id long, start long, n_tokens long, tokens binary"
 
 
-def _count_ids(texts: DataFrame, tokenizer: Tokenizer) -> np.ndarray:
+def _tokenize_part(
+    tokenizer: Tokenizer, block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """A partition's RAW_BLOCKS, with their ids in as few bytes each as they need."""
+    for chunk in text_chunks(batches, block_bytes):
+        ids, bounds = tokenizer.encode(chunk["text"])
+        documents = np.empty(len(chunk), DOCUMENT)
+        documents["doc_id"] = chunk["doc_id"].fill_null(0)
+        documents["has_id"], documents["n_tokens"] = chunk["doc_id"].is_valid(), np.diff(bounds)
+        narrow = ids.astype(np.min_scalar_type(ids.max()))
+        yield {
+            "part": [TaskContext.get().partitionId()],
+            "documents": [documents.tobytes()],
+            "id_type": [narrow.dtype.str],
+            "ids": [narrow.tobytes()],
+        }
+
+
+def _count_ids(blocks: DataFrame) -> np.ndarray:
     """How often each id occurs. The vocabulary bounds what is collected."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = np.zeros(0, np.int64)
-        for chunk in text_chunks(batches, BYTES_AT_ONCE):
-            counts = np.bincount(tokenizer.encode(chunk["text"])[0], minlength=len(total))
+        for block in each_row(batches):
+            ids = np.frombuffer(block["ids"], block["id_type"])
+            counts = np.bincount(ids, minlength=len(total))
             counts[: len(total)] += total
             total = counts
         yield {"id": np.flatnonzero(total), "n": total[total > 0]}
 
-    by_task = map_batches(texts.select("text"), count, "id long, n long")
-    totals = dict(by_task.groupBy("id").sum("n").collect())
+    totals = dict(map_batches(blocks, count, "id long, n long").groupBy("id").sum("n").collect())
     return np.array([totals.get(token, 0) for token in range(max(totals, default=0) + 1)])
 
 
-def _encode_block(
-    doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, table: FrequencyTable
-) -> bytes:
-    documents = np.empty(len(doc_ids), DOCUMENT)
-    documents["doc_id"], documents["has_id"] = doc_ids.fill_null(0), doc_ids.is_valid()
-    documents["n_tokens"] = np.diff(bounds)
+def _encode_block(documents: np.ndarray, ids: np.ndarray, table: FrequencyTable) -> bytes:
     body = documents.tobytes() + rans.encode(ids, table)
     return BLOCK_HEADER.pack(MARK, len(documents), zlib.crc32(body)) + body
 
@@ -86,32 +102,27 @@ def _open_block(block: bytes) -> tuple[np.ndarray, bytes]:
 
 
 def _write_part(
-    folder: str,
-    tokenizer: Tokenizer,
-    table: FrequencyTable,
-    block_bytes: int,
-    batches: Iterator[pa.RecordBatch],
+    folder: str, table: FrequencyTable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     """Write a partition's file, and give the index entries of its blocks."""
-    part = TaskContext.get().partitionId()
     system, path = file_system(folder)
-    name, file = f"part-{part:07d}-{uuid4().hex}.rans", None
-    with ExitStack() as opened:
-        for chunk in text_chunks(batches, block_bytes):
-            file = file or opened.enter_context(system.open_output_stream(f"{path}/{name}"))
-            ids, bounds = tokenizer.encode(chunk["text"])
-            known = chunk["doc_id"].drop_null().to_pylist() or [None]
-            position = file.tell()
-            file.write(_encode_block(chunk["doc_id"], ids, bounds, table))
-            yield {
-                "part": [part],
-                "file": [name],
-                "position": [position],
-                "size": [file.tell() - position],
-                "first_doc_id": known[:1],
-                "last_doc_id": known[-1:],
-                "n_tokens": [len(ids)],
-            }
+    for part, blocks in groupby(each_row(batches), itemgetter("part")):
+        name = f"part-{part:07d}-{uuid4().hex}.rans"
+        with system.open_output_stream(f"{path}/{name}") as file:
+            for block in blocks:
+                documents, position = np.frombuffer(block["documents"], DOCUMENT), file.tell()
+                ids = np.frombuffer(block["ids"], block["id_type"])
+                file.write(_encode_block(documents, ids, table))
+                known = documents["doc_id"][documents["has_id"] > 0].tolist() or [None]
+                yield {
+                    "part": [part],
+                    "file": [name],
+                    "position": [position],
+                    "size": [file.tell() - position],
+                    "first_doc_id": known[:1],
+                    "last_doc_id": known[-1:],
+                    "n_tokens": [len(ids)],
+                }
 
 
 def write_tokens(
@@ -119,26 +130,27 @@ def write_tokens(
     folder: str,
     tokenizer: Tokenizer,
     *,
-    ids_per_file: int = IDS_PER_FILE,
+    file_bytes: int = FILE_BYTES,
     block_bytes: int = BYTES_AT_ONCE,
 ) -> None:
     """Write the ids of all documents to a new `folder`, which every executor must reach.
 
-    A block holds whole documents with about `block_bytes` of text. A null or empty text is its end
-    id alone. Every row is written: null ids come last, and rows of one id follow a hash of the text.
+    Files and blocks hold whole documents, with about so many bytes of text. A null or empty text
+    is its end id alone. Every row is written: null ids come last, and rows of one id are ordered by
+    a hash of the text.
     """
-    spark = docs.sparkSession
-    texts = Corpus(docs).rows.select("doc_id", "text")
-    counts = _count_ids(texts, tokenizer)
-    table = FrequencyTable.from_counts(counts)
-    Files(spark, folder).create_bytes(f"{folder}/{TABLE_FILE}", table.to_bytes())
-
-    texts = texts.select("*", *named(tie="xxhash64(text)"))
+    corpus = Corpus(docs)
+    texts = corpus.rows.select("doc_id", "text", *named(tie="xxhash64(text)"))
     order = [texts.doc_id.asc_nulls_last(), texts.tie]
-    files = max(1, math.ceil(counts.sum() / ids_per_file))
+    files = max(1, math.ceil(corpus.n_bytes / file_bytes))
     ordered = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
-    write = partial(_write_part, folder, tokenizer, table, block_bytes)
-    map_batches(ordered, write, INDEX).write.parquet(f"{folder}/{INDEX_FOLDER}")
+    tokenize = partial(_tokenize_part, tokenizer, block_bytes)
+    blocks = checkpoint(map_batches(ordered, tokenize, RAW_BLOCKS))
+
+    table = FrequencyTable.from_counts(_count_ids(blocks))
+    Files(corpus.spark, folder).create_bytes(f"{folder}/{TABLE_FILE}", table.to_bytes())
+    index = map_batches(blocks, partial(_write_part, folder, table), INDEX)
+    index.write.parquet(f"{folder}/{INDEX_FOLDER}")
 
 
 def _with_starts(index: DataFrame) -> DataFrame:

@@ -80,16 +80,40 @@ def _cut_into_words(texts: Texts) -> Texts:
     return Texts(data, np.flatnonzero(cuts))
 
 
+class _Shelf:
+    """Runs of values in arrays that grow in place, so that adding some does not copy the rest."""
+
+    def __init__(self, dtype: type) -> None:
+        self.values, self.bounds, self.count = np.empty(0, dtype), np.zeros(1, np.int32), 0
+
+    @property
+    def n_bytes(self) -> int:
+        return self.values[: self.bounds[self.count]].nbytes + self.bounds[: self.count].nbytes
+
+    def add(self, values: np.ndarray, bounds: np.ndarray) -> None:
+        used = self.bounds[self.count]
+        self.values = self._written(self.values, used, values)
+        self.bounds = self._written(self.bounds, self.count, bounds + used)
+        self.count += len(bounds) - 1
+
+    @staticmethod
+    def _written(array: np.ndarray, at: int, part: np.ndarray) -> np.ndarray:
+        if at + len(part) > len(array):
+            array, smaller = np.empty(2 * (at + len(part)), array.dtype), array
+            array[:at] = smaller[:at]
+        array[at : at + len(part)] = part
+        return array
+
+
 class _Encoder:
     """A worker's tokenizer, and the ids of the words that it has met."""
 
     def __init__(self, definition: str) -> None:
+        self.wordwise = _works_wordwise(json.loads(definition))
         self.tokenizer = tokenizers.Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.wordwise = _works_wordwise(json.loads(definition))
-        self.words = pa.array([], pa.large_binary())
-        self.ids = pa.array([], pa.list_(pa.uint32()))
+        self.words, self.ids = _Shelf(np.uint8), _Shelf(np.uint32)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds in them."""
@@ -100,25 +124,28 @@ class _Encoder:
         return ids.values.to_numpy(), bounds.astype(np.int64)
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        while self.words.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
-            # Frequent words turn up early, so the later half is the one to forget.
-            half = len(self.words) // 2
-            self.words, self.ids = self.words[:half], self.ids[:half]
-        found = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        words, ids = self.words, self.ids
+        while words.n_bytes + ids.n_bytes > REMEMBERED_BYTES:
+            # Frequent words turn up early, so the latest are the ones to forget.
+            words.count = ids.count = words.count * 3 // 4
+        buffers = [None, pa.py_buffer(words.bounds), pa.py_buffer(words.values)]
+        known = pa.Array.from_buffers(pa.binary(), words.count, buffers)
+        found = pc.index_in(known, distinct.cast(pa.binary())).fill_null(-1).to_numpy()
         slots = np.full(len(distinct), -1)
         slots[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self.words) + np.arange(len(new))
-        calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
-        self.ids = pa.concat_arrays([self.ids, *map(self._encode_each, calls)])
-        self.words = pa.concat_arrays([self.words, new])
-        return self.ids.take(slots)
+        slots[slots < 0] = words.count + np.arange(len(new))
+        for at in range(0, len(new), WORDS_PER_CALL):
+            self._learn(new[at : at + WORDS_PER_CALL])
+        return pa.ListArray.from_arrays(ids.bounds[: ids.count + 1], ids.values).take(slots)
 
-    def _encode_each(self, words: pa.Array) -> pa.Array:
+    def _learn(self, words: pa.Array) -> None:
         strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         encoding = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(bounds_of(counts), pa.array(encoding.ids, pa.uint32()))
+        spelled = Texts.of(words)
+        self.ids.add(np.array(encoding.ids, np.uint32), bounds_of(counts))
+        self.words.add(spelled.data, spelled.bounds)
 
 
 @lru_cache(maxsize=1)
