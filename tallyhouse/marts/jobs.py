@@ -33,8 +33,9 @@ from tallyhouse.sources.warehouse import Warehouse
 # The name under which a report run is logged, followed by its run date.
 FORM_101_EVENT = "fill_f101_round_f"
 
-# The balance mart's mark for a run that has not reached its last day.
+# The balance mart's marks: a run that has not reached its last day, and the day last seeded.
 UNFINISHED = "unfinished"
+SEEDED = "seeded"
 DAYS_PER_STEP = 31
 
 REJECTED_ACCOUNTS = TableSpec(
@@ -54,7 +55,7 @@ def _opening(warehouse: Warehouse, books: Books, period: Period, legacy: bool) -
     return books.opening(period) if stored is None else stored
 
 
-def _unsettle(warehouse: Warehouse, days: Collection[date]) -> None:
+def unsettle(warehouse: Warehouse, days: Collection[date]) -> None:
     """Withdraw the reconciliations of days whose balances are about to change."""
     settled = warehouse.table(schemas.SETTLED_BALANCES)
     if stale := computed_days(settled).intersection(days):
@@ -99,9 +100,9 @@ def fill_turnover(
 def seed_balances(warehouse: Warehouse, books: Books, day: date) -> DataFrame:
     """Replace `day` in the balance mart with that day's delivered snapshot, and return it."""
     mart = warehouse.table(schemas.BALANCE_MART)
-    _unsettle(warehouse, [day])
-    held = noting(computed_days(mart) | {day})
-    return mart.replace_slices(books.delivered_balances(day), [day], held).rows
+    unsettle(warehouse, [day])
+    marks = {**noting(computed_days(mart) | {day}), SEEDED: str(day)}
+    return mart.replace_slices(books.delivered_balances(day), [day], marks).rows
 
 
 def fill_balances(
@@ -131,7 +132,8 @@ def fill_balances(
             opening = _opening(warehouse, books, step, legacy)
             rows = roll(opening, books.turnover(step), accounts, step)
             progress = {run: str(step.last + ONE_DAY)} if step.last < period.last else {}
-            _store_days(warehouse, mart, rows, step, {UNFINISHED: progress})
+            seeded = None if mart.mark(SEEDED) in map(str, step) else mart.mark(SEEDED)
+            _store_days(warehouse, mart, rows, step, {UNFINISHED: progress, SEEDED: seeded})
 
     def list_rejected() -> None:
         rejected = ambiguous_accounts(_opening(warehouse, books, period, legacy), accounts)
@@ -141,7 +143,7 @@ def fill_balances(
     if legacy:
         side_by_side(warehouse.spark, store_steps, list_rejected)
     else:
-        _unsettle(warehouse, remaining)
+        unsettle(warehouse, remaining)
         store_steps()
     return mart.read(period)
 

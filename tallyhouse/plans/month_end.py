@@ -13,7 +13,14 @@ from tallyhouse.functions import named
 from tallyhouse.functions.dates import Period
 from tallyhouse.loads.feeds import BANK_FEEDS, Feed
 from tallyhouse.marts.exchange import export_form_101, export_path, import_form_101
-from tallyhouse.marts.jobs import fill_balances, fill_form_101, fill_turnover, seed_balances
+from tallyhouse.marts.jobs import (
+    SEEDED,
+    fill_balances,
+    fill_form_101,
+    fill_turnover,
+    seed_balances,
+    unsettle,
+)
 from tallyhouse.marts.stored import NotComputed, computed_days
 from tallyhouse.operators.merge import union_all
 from tallyhouse.plans.daily_load import run_daily_load
@@ -81,16 +88,20 @@ def _require_postings(load_counts: DataFrame) -> None:
 
 
 def _open_month(warehouse: Warehouse, period: Period, use_snapshot: bool) -> None:
-    books, eve = StoredBooks(warehouse), period.eve
-    held = computed_days(warehouse.table(schemas.BALANCE_MART))
+    """Seed the first month's eve. One that was rolled forward is only settled beside the mart."""
+    books, eve, mart = StoredBooks(warehouse), period.eve, warehouse.table(schemas.BALANCE_MART)
+    held = computed_days(mart)
     has_snapshot = not warehouse.table(schemas.BALANCES).read([eve]).isEmpty()
-    is_first = eve <= min(held, default=eve)
-    if is_first and (has_snapshot or books.snapshots.isEmpty() and not held):
+    is_first = mart.mark(SEEDED) == str(eve) or all(day > eve for day in held)
+    is_new_bank = not held and books.snapshots.isEmpty()
+    if (is_first and has_snapshot) or is_new_bank:
         seed_balances(warehouse, books, eve)
     elif eve not in held:
         raise NotComputed(eve)
     elif has_snapshot and use_snapshot:
         settle_day(warehouse, books, eve)
+    else:
+        unsettle(warehouse, [eve])
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
