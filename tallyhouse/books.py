@@ -161,7 +161,7 @@ class ExtractBooks(Books):
     def facts_on(self, feed: Feed, days: Collection[date]) -> DataFrame:
         # A day has only one valid spelling, so the scan can filter the text before it is parsed.
         is_wanted = F.col(feed.table.sliced_by).isin([spelled(day, feed.date_mask) for day in days])
-        return loaded_rows(self._delivered(feed).where(is_wanted), feed)
+        return loaded_rows(self._delivered(feed).where(is_wanted), feed, dates_checked=True)
 
 
 def open_books(spark: SparkSession, folder: str) -> Books:

@@ -72,18 +72,19 @@ def is_dropped(raw: DataFrame, feed: Feed) -> str:
     return f"(({' OR '.join(nulls) or 'false'}) AND {' AND '.join(intact) or 'true'})"
 
 
-def screen(raw: DataFrame, feed: Feed) -> DataFrame:
+def screen(raw: DataFrame, feed: Feed, *, dates_checked: bool = False) -> DataFrame:
     """Parse and check every row.
 
     Each column appears typed, null if unreadable, and as `written`. `dropped` marks the rows to
-    leave out, and `reason` names the first rule that any other row breaks.
+    leave out, and `reason` names the first rule that any other row breaks. With `dates_checked`,
+    the caller has let through only dates that are real and written exactly by the mask.
     """
     types = dict(raw.dtypes)
     values = {name: empty_as_null(name, types[name]) for name in feed.columns}
 
     def typed(name: str, sql_type: str) -> str:
         if sql_type == DATE:
-            return _once(parse_date(values[name], feed.date_mask))
+            return _once((read_date if dates_checked else parse_date)(values[name], feed.date_mask))
         return values[name] if types[name] == sql_type else _parse_number(name, sql_type)
 
     parsed = raw.selectExpr(
@@ -165,9 +166,9 @@ def rejected_rows(screened: DataFrame, feed: Feed, contested: DataFrame | None =
     return broken.unionByName(conflicts.selectExpr(*columns, f"'{KEY_CONFLICT}' AS reason"))
 
 
-def loaded_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+def loaded_rows(raw: DataFrame, feed: Feed, *, dates_checked: bool = False) -> DataFrame:
     """What the detail table holds once all deliveries in `raw` are loaded, without storing it."""
-    accepted = accepted_rows(screen(raw, feed), feed)
+    accepted = accepted_rows(screen(raw, feed, dates_checked=dates_checked), feed)
     if feed.key:
         # Few rows per entity are left by now. Partitioning by it serves the windows and joins that
         # follow, and with the filter that joins would add anyway, all of them share this shuffle.

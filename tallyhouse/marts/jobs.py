@@ -71,14 +71,16 @@ def _store_days(
 ) -> None:
     """Replace the days and then log each of them, even one without rows."""
     started = warehouse.now()
-    counts = {str(day): f"count_if(oper_date = {literal(day)})" for day in days}
+    # With room for every day this sketch is exact, and it costs one update a row, not one a day.
+    tally = {"days": f"approx_top_k(oper_date, {len(days)}, {2 * len(days)})"}
     marks = {**noting(computed_days(mart).union(days)), **(marks or {})}
-    written = mart.replace_slices(mart.draft(rows, counts, slice_count=len(days)), days, marks)
+    written = mart.replace_slices(mart.draft(rows, tally, slice_count=len(days)), days, marks)
+    counts = dict(written.figures["days"])
     warehouse.log.record_all(
         started,
         (
-            {"event_name": f"log_{mart.spec.name} {day}", "rows_written": written.figures[day]}
-            for day in counts
+            {"event_name": f"log_{mart.spec.name} {day}", "rows_written": counts.get(day, 0)}
+            for day in days
         ),
     )
 
