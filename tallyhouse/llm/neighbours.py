@@ -9,7 +9,7 @@ is null. Only vectors of equal length are compared. Repeated rows count once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -36,6 +36,9 @@ INDEX = (
 BLOCKS = "dimensions int, block long, query_ids array<bigint>, queries binary"
 FOUND = "query_id long, vec_id long, score double"
 
+# Gives a row of a graph's nodes for each of some points.
+Propose = Callable[[Graph, np.ndarray], np.ndarray]
+
 
 def _in_parts_of(size: int, rows: DataFrame) -> DataFrame:
     """The usable, distinct rows, dealt into parts of about `size` for each number of dimensions."""
@@ -91,7 +94,7 @@ def _pack_block(block: pa.Table) -> Columns:
     }
 
 
-def _search_shard(k: int, beam: int, meeting: dict) -> Iterator[Columns]:
+def _search_shard(k: int, propose: Propose, meeting: dict) -> Iterator[Columns]:
     """The k best of one shard for each query of one block, scored on the original vectors."""
     (vectors, norms), (queries, query_norms) = (
         _rescaled(np.frombuffer(meeting[name]).reshape(-1, meeting["dimensions"]))
@@ -103,7 +106,7 @@ def _search_shard(k: int, beam: int, meeting: dict) -> Iterator[Columns]:
     edges = np.frombuffer(meeting["edges"], np.int32).reshape(len(vectors), -1)
     graph, first_ids = Graph(vectors / norms, edges, entries), bounds_of(copies)
     for part in in_parts(np.arange(len(queries))):
-        found, _ = graph.search(queries[part] / query_norms[part], beam)
+        found = propose(graph, queries[part] / query_norms[part])
         asker, node = part[np.nonzero(found != NO_NODE)[0]], found[found != NO_NODE]
         products = (queries[asker] * vectors[node]).sum(axis=1)
         scores = products / (query_norms[asker, 0] * norms[node, 0])
@@ -120,6 +123,19 @@ def _search_shard(k: int, beam: int, meeting: dict) -> Iterator[Columns]:
         yield {"query_id": asker[best], "vec_id": vec_id[best], "score": score[best]}
 
 
+def _search(index: DataFrame, queries: DataFrame, k: int, propose: Propose) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for meeting in each_row(batches):
+            yield from _search_shard(k, propose, meeting)
+
+    blocks = map_groups(_in_parts_of(BLOCK_ROWS, queries), PART, _pack_block, BLOCKS)
+    visits = index.select(PART).join(blocks, "dimensions")
+    found = map_batches(visits.join(index.hint("merge"), PART), search, FOUND)
+    distinct = found.groupBy("query_id", "vec_id").agg(*named(score="max(score)"))
+    best = top_per_group(distinct, "query_id", "score DESC, vec_id", k)
+    return best.select("query_id", *named(rank="place"), "vec_id", "score")
+
+
 def search_index(
     index: DataFrame, queries: DataFrame, k: int, *, beam: int = SEARCH_BEAM
 ) -> DataFrame:
@@ -128,14 +144,20 @@ def search_index(
     Equal scores go to the smaller id. A query never finds its own id, and an id that has several
     vectors, as a query or as a candidate, counts once with its best score.
     """
+    width = max(beam, k + 1)
+    return _search(index, queries, k, lambda graph, points: graph.search(points, width)[0])
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for meeting in each_row(batches):
-            yield from _search_shard(k, max(beam, k + 1), meeting)
 
-    blocks = map_groups(_in_parts_of(BLOCK_ROWS, queries), PART, _pack_block, BLOCKS)
-    visits = index.select(PART).join(blocks, "dimensions")
-    found = map_batches(visits.join(index.hint("merge"), PART), search, FOUND)
-    distinct = found.groupBy("query_id", "vec_id").agg(*named(score="max(score)"))
-    best = top_per_group(distinct, "query_id", "score DESC, vec_id", k)
-    return best.select("query_id", *named(rank="place"), "vec_id", "score")
+def measure_recall(
+    index: DataFrame, queries: DataFrame, k: int, *, beam: int = SEARCH_BEAM
+) -> float:
+    """The share of the queries' true k nearest that `search_index` finds, by brute force."""
+
+    def scan(graph: Graph, points: np.ndarray) -> np.ndarray:
+        return np.argsort(-points @ graph.vectors.T, axis=1)[:, : k + 1]
+
+    exact = _search(index, queries, k, scan).groupBy("query_id")
+    wanted = exact.agg(*named(worst="min(score)", wanted="count(*)"))
+    found = search_index(index, queries, k, beam=beam).join(wanted, "query_id")
+    hits = found.groupBy("query_id", "wanted").agg(*named(hits="count_if(score >= worst)"))
+    return hits.selectExpr("coalesce(sum(hits) / sum(wanted), 1)").first()[0]

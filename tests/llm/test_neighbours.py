@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import neighbours
-from tallyhouse.llm.neighbours import build_index, search_index
+from tallyhouse.llm.neighbours import build_index, measure_recall, search_index
 from tallyhouse.llm.vamana import NO_NODE, GraphSettings, build_graph, robust_prune
 
 VECTORS = "vec_id long, embedding array<double>, part string"
@@ -53,6 +53,14 @@ def test_recall_holds_with_a_third_of_the_vectors_in_one_spot(frame, monkeypatch
     assert len(found) == 120 * 5 and recall(found, vectors, 5) >= 0.97
 
 
+def test_the_recall_of_a_poor_graph_is_measured_right(frame):
+    vectors = np.random.default_rng(2).normal(size=(300, 32))
+    table = frame(VECTORS, *((n, vector, "extra") for n, vector in enumerate(vectors.tolist())))
+    index = build_index(table, GraphSettings(degree=3, build_beam=3))
+    wanted = recall(search_index(index, table, 3, beam=4).collect(), vectors, 3)
+    assert measure_recall(index, table, 3, beam=4) == pytest.approx(wanted) and wanted < 0.9
+
+
 def test_ties_repeats_and_unusable_vectors(frame):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0]]
     rows = [
