@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import named
-from tallyhouse.llm.arrays import bounds_of, owners_of, run_bounds
+from tallyhouse.llm.arrays import bounds_of, owners_of, scramble
 from tallyhouse.llm.corpus import Corpus
 from tallyhouse.llm.fingerprints import Groups, MoreThan, Places, match_places
 from tallyhouse.llm.order_minhash import ROUNDING, Shingled, are_similar, sketch
-from tallyhouse.llm.tasks import Columns, map_chunks, store
+from tallyhouse.llm.packets import PACKETS, Buckets
+from tallyhouse.llm.tasks import Columns, map_chunks, map_groups, store
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.skew import join_splittable
 from tallyhouse.sources.scratch import Snapshot
@@ -76,39 +77,41 @@ def _kmers(k: int, chunk: pa.RecordBatch) -> Places:
     return Places(rows, starts, texts.kmers, texts.kmers.astype(np.uint32), {"label": labels})
 
 
-def _between_classes(common: np.ndarray, groups: Groups) -> Columns:
-    """For each node, the `starts` of its k-mers that another class may have too."""
+def _between_classes(by_node: Buckets, common: np.ndarray, groups: Groups) -> Columns:
+    """Send back to their nodes the k-mers that another class may have too."""
     labels = groups.places["label"]
     differing = bounds_of(labels != labels[groups.firsts])
     mixed = differing[groups.firsts + groups.sizes] > differing[groups.firsts]
     places = np.concatenate((common, groups.places[mixed & (groups.sizes <= COMMON_KMER)]))
-    places = places.take(np.argsort(places["id"]))
-    bounds = run_bounds(places["id"])
-    starts = pa.ListArray.from_arrays(bounds, pa.array(places["start"]))
-    return {"node": places["id"][bounds[:-1]], "starts": starts}
+    homes = by_node.of(scramble(places["id"].astype(np.uint64)))
+    return by_node.pack(by_node.entries(homes, node=places["id"], start=places["start"]))
+
+
+def _count_covered(by_node: Buckets, k: int, packets: pa.Table) -> Columns:
+    kmers = by_node.unpack(packets)
+    nodes, owners = np.unique(kmers["node"], return_inverse=True)
+    starts = np.sort(owners << 32 | kmers["start"])
+    covered = np.bincount(starts >> 32, np.minimum(np.diff(starts, prepend=-k), k))
+    return {"node": nodes, "shared": covered.astype(np.int64)}
 
 
 def _promising(members: Snapshot, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The members that could still be linked, each with the most words that could be `shared`."""
-    nodes = members.rows.select("node", "label").distinct()
+    nodes = members.rows.where("place = 0").select("node", "label")
     rows = join_splittable(texts, nodes, ["node"], "inner")
-    starts = match_places(
+    by_node = Buckets.holding(members.figures["words"], node="i8", start="i4")
+    returned = match_places(
         rows.select(*named(id="node", tie="0L"), "label", "text"),
         partial(_kmers, likeness.k),
         members.figures["words"],
         MoreThan(COMMON_KMER),
-        _between_classes,
-        "node long, starts array<int>",
+        partial(_between_classes, by_node),
+        PACKETS,
         print="u4",
         label="i8",
     )
-    k = likeness.k
-    steps = f"transform(starts, (at, i) -> least(at - coalesce(get(starts, i - 1), -{k}), {k}))"
-    shared = (
-        starts.groupBy("node")
-        .agg(*named(starts="sort_array(flatten(collect_list(starts)))"))
-        .select("node", *named(shared=f"aggregate({steps}, 0L, (total, step) -> total + step)"))
-    )
+    count = partial(_count_covered, by_node, likeness.k)
+    shared = map_groups(by_node.deliver(returned), ["bucket"], count, "node long, shared long")
     enough = likeness.enough("shared", "n_words")
     return join_splittable(members.rows, shared, ["node"], "inner", where=enough)
 
@@ -157,7 +160,8 @@ def _pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
     )
     possible = likeness.enough("least(shared, other_shared)", "greatest(n_words, other_words)")
     on = {"bucket": "bucket", "meets_pivots": "is_pivot"}
-    met = join_splittable(members, outsiders, on, "inner", where=f"label <> other_label AND {possible}")
+    worthwhile = f"label <> other_label AND {possible}"
+    met = join_splittable(members, outsiders, on, "inner", where=worthwhile)
     ends = named(
         low="least(node, other)",
         high="greatest(node, other)",
@@ -254,7 +258,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Exactly one row of each class: that with the smallest id, and among those the lowest digest."""
+    """Exactly one row of each class: that with the smallest id, and then the lowest digest."""
     corpus = Corpus(docs)
     kept = _classified(corpus, likeness).where("is_first")
     return corpus.restore(kept if corpus.has_unique_ids else kept.dropDuplicates(["label"]), [])
