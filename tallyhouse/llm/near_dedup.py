@@ -33,8 +33,9 @@ from tallyhouse.sources.scratch import Snapshot
 DIGEST = "unhex(sha1(coalesce(text, '')))"
 # A k-mer with more occurrences is taken to be shared between classes, which only prunes less.
 COMMON_KMER = 256
-# A bucket makes about one pair per member in the first round, and so many times more in each next.
+# Each round has so many times the pivots of the one before.
 GROWTH = 8
+TRIAL_ROUNDS = 2
 LOTS = 1 << 40
 PAIR_BYTES = 1 << 20
 
@@ -128,21 +129,24 @@ def _unfinished(members: DataFrame) -> Snapshot:
     return store(rows, words="coalesce(sum(if(place = 0, n_words, 0)), 0)")
 
 
-def _choose_pivots(members: DataFrame, pairs_per_member: int) -> DataFrame:
+def _choose_pivots(members: DataFrame, rounds_done: int) -> DataFrame:
     """Mark who is outside a bucket's largest class, and who has its turn in this round.
 
-    The fewer the outsiders, the more members can have their turn for the same number of pairs.
+    Most texts link with the first few that they are tried against, so the trial rounds have only a
+    few pivots. After them, the fewer the outsiders, the more pivots make as many pairs per member.
     """
     drawn = members.select("*", *named(lot=f"pmod(xxhash64(node), {LOTS})"))
     classes = drawn.groupBy("bucket", "label").agg(*named(size="count(*)", lot="min(lot)"))
     buckets = classes.groupBy("bucket").agg(
         *named(
             largest="max(struct(size, label)).label",
+            everyone="sum(size)",
             outsiders="sum(size) - max(size)",
             lowest="min(lot)",
         )
     )
-    has_turn = f"lot = lowest OR lot / {LOTS} < {pairs_per_member - 1} / outsiders"
+    among = "everyone" if rounds_done < TRIAL_ROUNDS else "outsiders"
+    has_turn = f"lot = lowest OR lot / {LOTS} < {GROWTH**rounds_done - 1} / {among}"
     return join_splittable(drawn, buckets.where("outsiders > 0"), ["bucket"], "inner").select(
         *members.columns, *named(is_outsider="label <> largest", is_pivot=has_turn)
     )
@@ -196,11 +200,11 @@ def _label(nodes: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFrame:
     wanted = nodes.join(members.rows.where("place = 0"), "node", "left_semi")
     found = join_splittable(rows, wanted.select("digest", "node"), ["digest"], "inner")
     texts = store(found.select("node", "text").dropDuplicates(["node"]))
-    pairs_per_member = 1
+    rounds_done = 0
     while members.row_count:
         promising = store(_promising(members, texts.rows, likeness))
         members.discard()
-        members = store(_choose_pivots(promising.rows, pairs_per_member))
+        members = store(_choose_pivots(promising.rows, rounds_done))
         promising.discard()
         if not members.row_count:
             break
@@ -212,7 +216,7 @@ def _label(nodes: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFrame:
         used, members = (members, links), _unfinished(waiting)
         for stored in used:
             stored.discard()
-        pairs_per_member *= GROWTH
+        rounds_done += 1
     members.discard()
     texts.discard()
     return labelled
