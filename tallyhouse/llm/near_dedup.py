@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import named
 from tallyhouse.llm.arrays import bounds_of, owners_of, scramble
+from tallyhouse.llm.components import leaders_by_part
 from tallyhouse.llm.corpus import Corpus
 from tallyhouse.llm.fingerprints import Groups, MoreThan, Places, match_places
 from tallyhouse.llm.order_minhash import ROUNDING, Shingled, are_similar, sketch
@@ -211,7 +212,7 @@ def _label(nodes: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFrame:
         links = store(_links(_pairs(members.rows, likeness), texts.rows, likeness))
         waiting = members.rows.where("NOT is_pivot")
         if links.row_count:
-            merged = connected_components(links.rows)
+            merged = connected_components(links.rows, leaders_by_part)
             labelled, waiting = _relabel(labelled, merged), _relabel(waiting, merged)
         used, members = (members, links), _unfinished(waiting)
         for stored in used:

@@ -9,9 +9,10 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm import near_dedup
+from tallyhouse.llm import components, near_dedup
 from tallyhouse.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
 from tallyhouse.llm.order_minhash import Shingled, sketch, within_edits
+from tallyhouse.operators.graph import connected_components
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, edited, prose, words_of
 from tests.rows import bag
 
@@ -44,6 +45,13 @@ def test_sketches_notice_order_and_repeats():
     assert abs((original == doubled).mean() - 1 / 4) < 0.05
 
 
+def test_chains_are_joined_across_many_parts(frame, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_PART", 60)
+    links = frame("src long, dst long", *((node, node + 3) for node in range(200)))
+    found = connected_components(links, components.leaders_by_part)
+    assert bag(found, "node", "component") == bag((node, node % 3) for node in range(203))
+
+
 def is_link(left, right):
     def masked(own, other, mark):
         shared = {tuple(other[at : at + 5]) for at in range(len(other) - 4)}
@@ -91,7 +99,8 @@ def test_neither_boilerplate_nor_a_large_class_makes_all_pairs(documents, monkey
 
 
 def test_exactly_one_row_of_each_class_stays(documents):
-    rows = [*ODD_ROWS, (8, LONG_TEXT), (7, edited(LONG_TEXT, 0, 200)), (9, "WORD\n"), (10, "word 2")]
+    rows = [*ODD_ROWS, (8, LONG_TEXT), (7, edited(LONG_TEXT, 0, 200))]
+    rows += [(9, "WORD\n"), (10, "word 2")]
     docs = documents(rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
