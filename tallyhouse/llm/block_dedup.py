@@ -181,11 +181,11 @@ def remove_repeated_passages(
         partial(_cut_excerpts, min_words, block),
         "id long, tie long, hits array<bigint>, at long, excerpt binary",
     )
-    around_crowded = hits.rows.where("shift IS NULL").select(
+    suspects = hits.rows.where("shift IS NULL").select(
         *KEY, *named(first=f"first - {min_words - block}"), "last"
     )
     runs = repeated_windows(
-        texts, around_crowded, hits.figures["crowded"], min_words, _word_hashes, AfterFirstDocument()
+        texts, suspects, hits.figures["crowded"], min_words, _word_hashes, AfterFirstDocument()
     )
     lists = named(
         excerpts="collect_list(struct(hits, at, excerpt)) FILTER (WHERE at IS NOT NULL)",

@@ -14,16 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions import named
 from tallyhouse.llm.arrays import hash_pairs, merge_spans, ranges, run_bounds, window_halves
 from tallyhouse.llm.corpus import KEY, with_list
-from tallyhouse.llm.packets import Buckets
+from tallyhouse.llm.packets import PACKETS, Buckets
 from tallyhouse.llm.tasks import Columns, map_groups, unnest
 from tallyhouse.llm.texts import Texts
 
 # The windows of a document that start at `first` through `last`.
 RUNS = "id long, tie long, first long, last long"
-POSITIONS_PER_SPREAD = 1 << 14
+SECTION_POSITIONS = 1 << 14
 
 
 class Places(NamedTuple):
@@ -37,7 +36,7 @@ class Places(NamedTuple):
 
 
 class Groups(NamedTuple):
-    """Places that share a fingerprint, in order of it and of `id`, with where each one's group lies."""
+    """Places that share a fingerprint, ordered by it and by `id`, and where their groups lie."""
 
     places: np.ndarray
     firsts: np.ndarray
@@ -90,6 +89,12 @@ def _group(places: np.ndarray) -> tuple[np.ndarray, Groups]:
     return order, Groups(shared, np.repeat(bounds[:-1], sizes), np.repeat(sizes, sizes))
 
 
+def _sections(places: np.ndarray) -> np.ndarray:
+    """A hash of each place's document and, in a long one, of the part of it."""
+    document = hash_pairs(*(places[name].astype(np.uint64) for name in KEY))
+    return hash_pairs(document, (places["start"] // SECTION_POSITIONS).astype(np.uint64))
+
+
 def match_places(
     rows: DataFrame,
     find: Callable[[pa.RecordBatch], Places],
@@ -116,9 +121,7 @@ def match_places(
     def settle(places: np.ndarray) -> np.ndarray:
         order, groups = _group(places)
         settled = order[rule.settles(groups)]
-        document = hash_pairs(*(places[name][settled].astype(np.uint64) for name in KEY))
-        section = (places["start"][settled] // POSITIONS_PER_SPREAD).astype(np.uint64)
-        places["bucket"][settled] = buckets.of(hash_pairs(document, section))
+        places["bucket"][settled] = buckets.of(_sections(places.take(settled)))
         places["settled"][settled], places["print"][settled] = True, 0
         return places
 
@@ -180,8 +183,15 @@ def repeated_windows(
         starts = ranges(firsts, counts) - bounds[rows]
         return Places(rows, starts, hash_pairs(~tail, head), hash_pairs(head, tail))
 
+    by_section = Buckets.holding(expected, id="i8", tie="i8", start="i4")
+
+    def send_back(found: np.ndarray, _: Groups) -> Columns:
+        fields = {name: found[name] for name in (*KEY, "start")}
+        return by_section.pack(by_section.entries(by_section.of(_sections(found)), **fields))
+
+    def join_up(packets: pa.Table) -> Columns:
+        return as_runs(by_section.unpack(packets))
+
     rows = with_list(texts, suspects, "runs")
-    runs = match_places(rows, find, expected, rule, lambda found, _: as_runs(found), RUNS, print="u8")
-    # Runs that begin less than a window apart cover all that lies between them.
-    joined = runs.groupBy(*KEY, *named(lane=f"first div {width}"))
-    return joined.agg(*named(first="min(first)", last="max(last)")).drop("lane")
+    returned = match_places(rows, find, expected, rule, send_back, PACKETS, print="u8")
+    return map_groups(by_section.deliver(returned), ["bucket"], join_up, RUNS)
