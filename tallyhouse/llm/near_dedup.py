@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import named
-from tallyhouse.llm.arrays import bounds_of, owners_of, scramble
+from tallyhouse.llm.arrays import bounds_of, owners_of, run_bounds, scramble, sums_between
 from tallyhouse.llm.components import leaders_by_part
 from tallyhouse.llm.corpus import Corpus
 from tallyhouse.llm.fingerprints import Groups, MoreThan, Places, match_places
@@ -40,6 +40,9 @@ TRIAL_ROUNDS = 2
 LOTS = 1 << 40
 PAIR_BYTES = 1 << 20
 
+# The most words that a text can match in another class, and between which positions they lie.
+SHARED_WORDS = "node long, shared long, shared_from long, shared_to long"
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -93,12 +96,17 @@ def _count_covered(by_node: Buckets, k: int, packets: pa.Table) -> Columns:
     kmers = by_node.unpack(packets)
     nodes, owners = np.unique(kmers["node"], return_inverse=True)
     starts = np.sort(owners << 32 | kmers["start"])
-    covered = np.bincount(starts >> 32, np.minimum(np.diff(starts, prepend=-k), k))
-    return {"node": nodes, "shared": covered.astype(np.int64)}
+    bounds, places = run_bounds(starts >> 32), starts.astype(np.int32)
+    return {
+        "node": nodes,
+        "shared": sums_between(np.minimum(np.diff(starts, prepend=-k), k), bounds),
+        "shared_from": places[bounds[:-1]],
+        "shared_to": places[bounds[1:] - 1] + k,
+    }
 
 
 def _promising(members: Snapshot, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that could still be linked, each with the most words that could be `shared`."""
+    """The members that could still be linked, each with its SHARED_WORDS."""
     nodes = members.rows.where("place = 0").select("node", "label")
     rows = join_splittable(texts, nodes, ["node"], "inner")
     by_node = Buckets.holding(members.figures["words"], node="i8", start="i4")
@@ -113,7 +121,7 @@ def _promising(members: Snapshot, texts: DataFrame, likeness: Likeness) -> DataF
         label="i8",
     )
     count = partial(_count_covered, by_node, likeness.k)
-    shared = map_groups(by_node.deliver(returned), ["bucket"], count, "node long, shared long")
+    shared = map_groups(by_node.deliver(returned), ["bucket"], count, SHARED_WORDS)
     enough = likeness.enough("shared", "n_words")
     return join_splittable(members.rows, shared, ["node"], "inner", where=enough)
 
@@ -154,24 +162,28 @@ def _choose_pivots(members: DataFrame, rounds_done: int) -> DataFrame:
 
 
 def _pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each pivot with its buckets' members of other classes, unless their lengths rule it out.
+    """Each pivot with its buckets' members of other classes, unless their SHARED_WORDS rule it out.
 
     Members of the largest class are joined to outsiders alone, and so never meet one another.
     """
     outsiders = members.where("is_outsider").select(
         "bucket",
-        *named(other="node", other_label="label", other_words="n_words", other_shared="shared"),
+        *named(other="struct(node, label, n_words, shared, shared_from, shared_to)"),
         *named(meets_pivots="explode(if(is_pivot, array(true, false), array(true)))"),
     )
-    possible = likeness.enough("least(shared, other_shared)", "greatest(n_words, other_words)")
+    # Nothing matches before both texts' shared words begin, or after either one's have ended.
+    longer = "greatest(n_words, other.n_words)"
+    head = "greatest(shared_from, other.shared_from)"
+    tail = "greatest(n_words - shared_to, other.n_words - other.shared_to)"
+    unedited = f"least(shared, other.shared, {longer} - {head} - {tail})"
+    worthwhile = f"label <> other.label AND {likeness.enough(unedited, longer)}"
     on = {"bucket": "bucket", "meets_pivots": "is_pivot"}
-    worthwhile = f"label <> other_label AND {possible}"
     met = join_splittable(members, outsiders, on, "inner", where=worthwhile)
     ends = named(
-        low="least(node, other)",
-        high="greatest(node, other)",
-        src="least(label, other_label)",
-        dst="greatest(label, other_label)",
+        low="least(node, other.node)",
+        high="greatest(node, other.node)",
+        src="least(label, other.label)",
+        dst="greatest(label, other.label)",
     )
     return met.select(*ends).distinct()
 

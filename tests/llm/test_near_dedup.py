@@ -70,7 +70,8 @@ def test_classes_are_the_components_of_all_links(documents):
         chain.append(edited(chain[-1], len(chain), 3))
     borderline = [edited(prose(1, 50), seed, 4) for seed in range(40)]
     reordered = [f"{prose(2, 25)} {prose(3, 25)}", f"{prose(3, 25)} {prose(2, 25)}"]
-    texts = [*borderline, *chain, *reordered, chain[3]]
+    framed = [f"{prose(10 + n, n)} {prose(4, 45)} {prose(30 + n, 9 - n)}" for n in (0, 2, 5, 8, 9)]
+    texts = [*borderline, *chain, *reordered, *framed, chain[3]]
 
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
