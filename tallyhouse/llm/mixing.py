@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import named
 from tallyhouse.llm.texts import WHITE_SPACE, WORD
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.operators.skew import join_splittable
+from tallyhouse.operators.skew import count_off, join_splittable
 from tallyhouse.sources.scratch import snapshot
 
 BLOCK_WORDS = 1024
@@ -29,7 +29,6 @@ MIN_BLOCKS = 1 << 14
 SHARD_BLOCKS = 4096
 # Neighbouring blocks of about so many words in all are drawn together, which cuts few documents.
 STRETCH_WORDS = 1 << 16
-NUMBERS_PER_ROW = 256
 
 DOCUMENT = ["doc_id", "source", "text_hash"]
 
@@ -40,7 +39,7 @@ class Mix:
 
     `sources`: each `source` with its `source_size`, `weight` and `target`.
     `quotas`: how many `blocks` each `shard` takes of each `source`.
-    `pieces`: the `start` and `length` of each part of a document that a `shard` takes in an `epoch`.
+    `pieces`: the `start` and `length` of each part of a document, with its `epoch` and `shard`.
     `documents`: each input row's `size` and the words `taken` of it, repeats counted.
     """
 
@@ -64,15 +63,9 @@ def _identity() -> list[Column]:
     )
 
 
-def _count_off(rows: DataFrame, count: str, name: str) -> DataFrame:
-    """Each row `count` times, numbered from 0 in `name`, with large counts spread over tasks."""
-    firsts = rows.where(f"{count} > 0").select(
-        "*", *named(_first=f"explode(sequence(0L, {count} - 1, {NUMBERS_PER_ROW}L))")
-    )
-    numbers = f"explode(sequence(_first, least(_first + {NUMBERS_PER_ROW}, {count}) - 1))"
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    spread = firsts.repartition(tasks, *firsts.columns)
-    return spread.select(*rows.columns, *named(**{name: numbers}))
+def _join_large(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Blocks come from the tiny table of sources, so Spark would take them to be broadcast size."""
+    return join_splittable(rows, lookup.hint("merge"), on, how, nulls_match=True)
 
 
 def _total_before(
@@ -96,7 +89,7 @@ def _total_before(
     totals = celled.groupBy(cell).agg(*named(_amount="sum(_amount)"))
     starts = totals.select(*cell, earlier(cell[:1], cell[1:]).alias("_start"))
     inside = celled.withColumn("_inside", earlier(cell, ["lot", *order]))
-    joined = join_splittable(inside, starts, cell, "inner", nulls_match=True)
+    joined = _join_large(inside, starts, cell)
     return joined.select(*rows.columns, *named(before="_start + _inside"))
 
 
@@ -121,7 +114,7 @@ def _targets(sizes: DataFrame, weight: Column, budget: float, max_epochs: int) -
 
 
 def _apportion(blocks: DataFrame, seats: int, shard_blocks: int) -> DataFrame:
-    """The quotas of `seats` blocks, each with the number of its source's blocks in earlier shards."""
+    """The quotas of `seats` blocks, each with how many its source has in earlier shards."""
     claims = blocks.select("source", "block", *named(priority="-target / (2 * block + 1)"))
     return (
         number_rows(claims, ["priority", "source"], "seat")
@@ -143,15 +136,14 @@ def _select_blocks(
     draws = _total_before(lots, "1L", ["block"], block_count, epochs)
     places = "explode(sequence(earlier_blocks, earlier_blocks + blocks - 1))"
     wanted = quotas.select("shard", "source", *named(before=places))
-    drawn = join_splittable(draws, wanted, ["source", "before"], "inner", nulls_match=True)
-    return drawn.select("source", "block", "shard")
+    return _join_large(draws, wanted, ["source", "before"]).select("source", "block", "shard")
 
 
 def _cut_at_blocks(laid_out: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
     """Each row's part in each block, in every epoch. A text without words has one empty part."""
     last = f"(at + greatest(size, 1) - 1) div {block_words}"
     return (
-        _count_off(laid_out, "copies", "copy")
+        count_off(laid_out, "copies", "copy")
         .select("*", *named(epoch=f"explode(sequence(0, {max_epochs - 1}))"))
         .select("*", *named(at="epoch * source_size + before + copy * size"))
         .select("*", *named(block=f"explode(sequence(at div {block_words}, {last}))"))
@@ -193,7 +185,7 @@ def plan_mix(
     total = sources.figures["target"]
     block_words = block_words or max(1, min(BLOCK_WORDS, int(total // MIN_BLOCKS)))
 
-    blocks = _count_off(sources.rows, f"((supply + {block_words - 1}) div {block_words})", "block")
+    blocks = count_off(sources.rows, f"((supply + {block_words - 1}) div {block_words})", "block")
     quotas = _apportion(blocks, round(total / block_words), shard_blocks)
     block_count = sources.figures["supply"] // block_words
     selected = _select_blocks(blocks, quotas, block_words, block_count, seed)
@@ -202,7 +194,7 @@ def plan_mix(
     in_order = _total_before(lots, "size * copies", ["doc_id", "text_hash"], sizes.row_count)
     laid_out = join_splittable(in_order, sources.rows, ["source"], "inner", nulls_match=True)
     parts = _cut_at_blocks(laid_out, block_words, max_epochs)
-    parts = join_splittable(parts, selected, ["source", "block"], nulls_match=True)
+    parts = _join_large(parts, selected, ["source", "block"], "left")
     is_taken = "shard IS NOT NULL AND length > 0"
     per_row = parts.groupBy(*DOCUMENT, "copy", "size", "source_size", "target")
     return Mix(
