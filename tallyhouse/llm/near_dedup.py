@@ -7,11 +7,14 @@ never formed. Equal texts are one node, and the buckets are worked off in rounds
 1. A text leaves if too few of its words lie in k-mers that any other class has. It cannot gain a
    link, and that empties the buckets of texts that merely share boilerplate.
 2. Some members of each bucket are aligned with its members of other classes, and then leave it.
-3. Linked classes merge. A bucket is finished once it holds a single class.
+3. A text that stays outside a large bucket's main class, and has too few words in common k-mers to
+   link by those alone, is a stray. It meets only the holders of its rare k-mers, and leaves too.
+4. Linked classes merge. A bucket is finished once it holds a single class.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,11 +40,14 @@ COMMON_KMER = 256
 # Each round has so many times the pivots of the one before.
 GROWTH = 8
 TRIAL_ROUNDS = 2
+LARGE_BUCKET = 256
 LOTS = 1 << 40
 PAIR_BYTES = 1 << 20
 
-# The most words that a text can match in another class, and between which positions they lie.
-SHARED_WORDS = "node long, shared long, shared_from long, shared_to long"
+# The most words that a text can match in another class, between which positions they lie, and
+# how many of them are in common k-mers.
+SHARED_WORDS = "node long, shared long, shared_from long, shared_to long, common long"
+PARTNER = "struct(node, label, n_words, shared, shared_from, shared_to)"
 
 
 @dataclass(frozen=True)
@@ -75,51 +81,77 @@ def _sketch(likeness: Likeness, chunk: pa.RecordBatch) -> Columns:
     }
 
 
-def _kmers(k: int, chunk: pa.RecordBatch) -> Places:
+def _kmers(k: int, carried: list[str], chunk: pa.RecordBatch) -> Places:
     texts = Shingled.of(chunk["text"], k)
     rows = owners_of(texts.counts)
-    starts, labels = texts.positions - texts.bounds[rows], chunk["label"].to_numpy()[rows]
-    return Places(rows, starts, texts.kmers, texts.kmers.astype(np.uint32), {"label": labels})
+    starts = texts.positions - texts.bounds[rows]
+    extras = {name: chunk[name].to_numpy(zero_copy_only=False)[rows] for name in carried}
+    return Places(rows, starts, texts.kmers, texts.kmers.astype(np.uint32), extras)
+
+
+def _match_kmers(
+    nodes: DataFrame,
+    texts: DataFrame,
+    words: int,
+    k: int,
+    report: Callable[[np.ndarray, Groups], Columns],
+    schema: str,
+    **carried: str,
+) -> DataFrame:
+    """Group the k-mers of the nodes' texts, each with the `carried` columns of its node."""
+    rows = join_splittable(texts, nodes.select("node", *carried), ["node"], "inner")
+    keyed = rows.select(*named(id="node", tie="0L"), *carried, "text")
+    find, rule = partial(_kmers, k, list(carried)), MoreThan(COMMON_KMER)
+    return match_places(keyed, find, words, rule, report, schema, print="u4", **carried)
+
+
+def _rare_with(groups: Groups, flags: np.ndarray) -> np.ndarray:
+    """Which places are those of a k-mer that is not common and has a flagged place."""
+    flagged = bounds_of(flags)
+    has_flag = flagged[groups.firsts + groups.sizes] > flagged[groups.firsts]
+    return has_flag & (groups.sizes <= COMMON_KMER)
+
+
+def _rare_and_mixed(groups: Groups) -> np.ndarray:
+    labels = groups.places["label"]
+    return _rare_with(groups, labels != labels[groups.firsts])
 
 
 def _between_classes(by_node: Buckets, common: np.ndarray, groups: Groups) -> Columns:
     """Send back to their nodes the k-mers that another class may have too."""
-    labels = groups.places["label"]
-    differing = bounds_of(labels != labels[groups.firsts])
-    mixed = differing[groups.firsts + groups.sizes] > differing[groups.firsts]
-    places = np.concatenate((common, groups.places[mixed & (groups.sizes <= COMMON_KMER)]))
-    homes = by_node.of(scramble(places["id"].astype(np.uint64)))
-    return by_node.pack(by_node.entries(homes, node=places["id"], start=places["start"]))
+    rare = _rare_and_mixed(groups)
+    nodes, starts = (np.append(common[name], groups.places[name][rare]) for name in ("id", "start"))
+    kmers = by_node.entries(by_node.of(scramble(nodes.view(np.uint64))), node=nodes, start=starts)
+    kmers["is_common"][: len(common)] = True
+    return by_node.pack(kmers)
 
 
 def _count_covered(by_node: Buckets, k: int, packets: pa.Table) -> Columns:
     kmers = by_node.unpack(packets)
     nodes, owners = np.unique(kmers["node"], return_inverse=True)
-    starts = np.sort(owners << 32 | kmers["start"])
+    starts = owners << 32 | kmers["start"]
+    starts, common = np.sort(starts), np.sort(starts[kmers["is_common"]])
     bounds, places = run_bounds(starts >> 32), starts.astype(np.int32)
+
+    def covered(ordered: np.ndarray) -> np.ndarray:
+        by_owner = np.searchsorted(ordered, np.arange(len(nodes) + 1) << 32)
+        return sums_between(np.minimum(np.diff(ordered, prepend=-k), k), by_owner)
+
     return {
         "node": nodes,
-        "shared": sums_between(np.minimum(np.diff(starts, prepend=-k), k), bounds),
+        "shared": covered(starts),
         "shared_from": places[bounds[:-1]],
         "shared_to": places[bounds[1:] - 1] + k,
+        "common": covered(common),
     }
 
 
 def _promising(members: Snapshot, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The members that could still be linked, each with its SHARED_WORDS."""
-    nodes = members.rows.where("place = 0").select("node", "label")
-    rows = join_splittable(texts, nodes, ["node"], "inner")
-    by_node = Buckets.holding(members.figures["words"], node="i8", start="i4")
-    returned = match_places(
-        rows.select(*named(id="node", tie="0L"), "label", "text"),
-        partial(_kmers, likeness.k),
-        members.figures["words"],
-        MoreThan(COMMON_KMER),
-        partial(_between_classes, by_node),
-        PACKETS,
-        print="u4",
-        label="i8",
-    )
+    nodes, words = members.rows.where("place = 0"), members.figures["words"]
+    by_node = Buckets.holding(words, node="i8", start="i4", is_common="?")
+    send_back = partial(_between_classes, by_node)
+    returned = _match_kmers(nodes, texts, words, likeness.k, send_back, PACKETS, label="i8")
     count = partial(_count_covered, by_node, likeness.k)
     shared = map_groups(by_node.deliver(returned), ["bucket"], count, SHARED_WORDS)
     enough = likeness.enough("shared", "n_words")
@@ -138,26 +170,52 @@ def _unfinished(members: DataFrame) -> Snapshot:
     return store(rows, words="coalesce(sum(if(place = 0, n_words, 0)), 0)")
 
 
-def _choose_pivots(members: DataFrame, rounds_done: int) -> DataFrame:
-    """Mark who is outside a bucket's largest class, and who has its turn in this round.
+def _choose_pivots(members: DataFrame, rounds_done: int, likeness: Likeness) -> DataFrame:
+    """Mark who is outside a bucket's largest class, who is a stray, and who has its turn now.
 
     Most texts link with the first few that they are tried against, so the trial rounds have only a
-    few pivots. After them, the fewer the outsiders, the more pivots make as many pairs per member.
+    few pivots, the bucket's most typical text among them. After them, the fewer the outsiders, the
+    more pivots make as many pairs per member.
     """
     drawn = members.select("*", *named(lot=f"pmod(xxhash64(node), {LOTS})"))
-    classes = drawn.groupBy("bucket", "label").agg(*named(size="count(*)", lot="min(lot)"))
+    typical = "max(struct(common / n_words, shared / n_words, lot))"
+    classes = drawn.groupBy("bucket", "label").agg(*named(size="count(*)", typical=typical))
     buckets = classes.groupBy("bucket").agg(
         *named(
             largest="max(struct(size, label)).label",
             everyone="sum(size)",
             outsiders="sum(size) - max(size)",
-            lowest="min(lot)",
+            typical="max(typical).lot",
         )
     )
-    among = "everyone" if rounds_done < TRIAL_ROUNDS else "outsiders"
-    has_turn = f"lot = lowest OR lot / {LOTS} < {GROWTH**rounds_done - 1} / {among}"
+    is_trial = rounds_done < TRIAL_ROUNDS
+    among = "everyone" if is_trial else "outsiders"
+    has_turn = f"lot = typical OR lot / {LOTS} < {GROWTH**rounds_done - 1} / {among}"
+    is_outsider, needs_rare = "label <> largest", f"NOT {likeness.enough('common', 'n_words')}"
+    is_stray = f"{not is_trial} AND {is_outsider} AND everyone > {LARGE_BUCKET} AND {needs_rare}"
     return join_splittable(drawn, buckets.where("outsiders > 0"), ["bucket"], "inner").select(
-        *members.columns, *named(is_outsider="label <> largest", is_pivot=has_turn)
+        *members.columns, *named(is_outsider=is_outsider, is_stray=is_stray, is_pivot=has_turn)
+    )
+
+
+def _worthwhile(likeness: Likeness) -> str:
+    """SQL for whether a member and the `other` differ in class, and their SHARED_WORDS suffice."""
+    # Nothing matches before both texts' shared words begin, or after either one's have ended.
+    longer = "greatest(n_words, other.n_words)"
+    head = "greatest(shared_from, other.shared_from)"
+    tail = "greatest(n_words - shared_to, other.n_words - other.shared_to)"
+    unedited = f"least(shared, other.shared, {longer} - {head} - {tail})"
+    return f"label <> other.label AND {likeness.enough(unedited, longer)}"
+
+
+def _ends(met: DataFrame) -> DataFrame:
+    return met.select(
+        *named(
+            low="least(node, other.node)",
+            high="greatest(node, other.node)",
+            src="least(label, other.label)",
+            dst="greatest(label, other.label)",
+        )
     )
 
 
@@ -168,24 +226,46 @@ def _pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
     """
     outsiders = members.where("is_outsider").select(
         "bucket",
-        *named(other="struct(node, label, n_words, shared, shared_from, shared_to)"),
+        *named(other=PARTNER),
         *named(meets_pivots="explode(if(is_pivot, array(true, false), array(true)))"),
     )
-    # Nothing matches before both texts' shared words begin, or after either one's have ended.
-    longer = "greatest(n_words, other.n_words)"
-    head = "greatest(shared_from, other.shared_from)"
-    tail = "greatest(n_words - shared_to, other.n_words - other.shared_to)"
-    unedited = f"least(shared, other.shared, {longer} - {head} - {tail})"
-    worthwhile = f"label <> other.label AND {likeness.enough(unedited, longer)}"
     on = {"bucket": "bucket", "meets_pivots": "is_pivot"}
-    met = join_splittable(members, outsiders, on, "inner", where=worthwhile)
-    ends = named(
-        low="least(node, other.node)",
-        high="greatest(node, other.node)",
-        src="least(label, other.label)",
-        dst="greatest(label, other.label)",
+    return _ends(join_splittable(members, outsiders, on, "inner", where=_worthwhile(likeness)))
+
+
+def _circles(_: np.ndarray, groups: Groups) -> Columns:
+    """The holders of each rare k-mer that a stray shares with another class."""
+    wanted = _rare_and_mixed(groups) & _rare_with(groups, groups.places["is_stray"])
+    places, bounds = groups.places[wanted], run_bounds(groups.firsts[wanted])
+    nodes, is_stray = places["id"].copy(), places["is_stray"]
+    return {
+        "holders": pa.ListArray.from_arrays(bounds, nodes),
+        "strays": pa.ListArray.from_arrays(bounds_of(is_stray)[bounds], nodes[is_stray]),
+    }
+
+
+def _stray_pairs(members: DataFrame, texts: DataFrame, words: int, likeness: Likeness) -> DataFrame:
+    """Each stray with those members of its buckets that have one of its rare k-mers.
+
+    No other text can link with it, and they are few per k-mer however large the buckets are. With
+    the number of `words` that `_promising` went by, a k-mer that was rare there is rare here.
+    """
+    nodes = members.groupBy("node", "label", "n_words", "shared", "shared_from", "shared_to").agg(
+        *named(buckets="collect_list(bucket)", is_stray="any(is_stray)")
+    )
+    schema, carried = "holders array<bigint>, strays array<bigint>", dict(label="i8", is_stray="?")
+    candidates = (
+        _match_kmers(nodes, texts, words, likeness.k, _circles, schema, **carried)
+        .select(*named(holders="array_distinct(holders)", strays="array_distinct(strays)"))
+        .distinct()
+        .select("holders", *named(node="explode(strays)"))
+        .select("node", *named(holder="explode(holders)"))
+        .distinct()
     )
-    return met.select(*ends).distinct()
+    holders = nodes.select(*named(holder="node", other=PARTNER, other_buckets="buckets"))
+    strays = join_splittable(candidates, nodes, ["node"], "inner")
+    wanted = f"arrays_overlap(buckets, other_buckets) AND {_worthwhile(likeness)}"
+    return _ends(join_splittable(strays, holders, ["holder"], "inner", where=wanted))
 
 
 def _align(likeness: Likeness, pairs: pa.RecordBatch) -> Columns:
@@ -215,14 +295,19 @@ def _label(nodes: DataFrame, rows: DataFrame, likeness: Likeness) -> DataFrame:
     texts = store(found.select("node", "text").dropDuplicates(["node"]))
     rounds_done = 0
     while members.row_count:
+        words = members.figures["words"]
         promising = store(_promising(members, texts.rows, likeness))
         members.discard()
-        members = store(_choose_pivots(promising.rows, rounds_done))
+        chosen = _choose_pivots(promising.rows, rounds_done, likeness)
+        members = store(chosen, strays="count_if(is_stray)")
         promising.discard()
         if not members.row_count:
             break
-        links = store(_links(_pairs(members.rows, likeness), texts.rows, likeness))
-        waiting = members.rows.where("NOT is_pivot")
+        pairs = _pairs(members.rows.where("NOT is_stray"), likeness)
+        if members.figures["strays"]:
+            pairs = pairs.unionByName(_stray_pairs(members.rows, texts.rows, words, likeness))
+        links = store(_links(pairs.distinct(), texts.rows, likeness))
+        waiting = members.rows.where("NOT is_pivot AND NOT is_stray")
         if links.row_count:
             merged = connected_components(links.rows, leaders_by_part)
             labelled, waiting = _relabel(labelled, merged), _relabel(waiting, merged)

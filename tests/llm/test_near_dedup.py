@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm import components, near_dedup
 from tallyhouse.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
 from tallyhouse.llm.order_minhash import Shingled, sketch, within_edits
+from tallyhouse.llm.tasks import store
 from tallyhouse.operators.graph import connected_components
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, edited, prose, words_of
 from tests.rows import bag
@@ -99,6 +100,37 @@ def test_neither_boilerplate_nor_a_large_class_makes_all_pairs(documents, monkey
     assert sum(aligned) < 10 * len(family)
 
 
+def test_near_misses_of_a_large_class_meet_only_those_with_their_rare_words(documents, monkeypatch):
+    aligned, links = [], near_dedup._links
+
+    def counting(pairs, *others):
+        stored = store(pairs)
+        aligned.append(stored.row_count)
+        return links(stored.rows, *others)
+
+    def variant(seed, *changed):
+        endings = (prose(3 * seed + at if at in changed else at, 12) for at in range(3))
+        return " ".join([prose(1000, 64), *endings])
+
+    monkeypatch.setattr(near_dedup, "_links", counting)
+    family = [f"{variant(0)} own{n}" for n in range(400)]
+    family += [variant(seed, at) for seed in range(1, 31) for at in range(3)]
+    family += [variant(31, 0), variant(31, 0, 1)]
+    misses = [variant(seed, 0, 1, 2) for seed in range(1, 31)]
+    classes = bag(near_duplicate_classes(documents(enumerate(misses + family))), "class_id")
+    assert classes == {**{(n,): 1 for n in range(30)}, (30,): len(family)}
+    assert sum(aligned) < 4 * len(family)
+
+
+def test_strays_lose_no_link(documents, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TRIAL_ROUNDS", 0)
+    monkeypatch.setattr(near_dedup, "LARGE_BUCKET", 1)
+    words = words_of(prose(0, 160))
+    chain = [" ".join(words[start : start + 100]) for start in range(0, 60, 6)]
+    found = near_duplicate_classes(documents(enumerate([*chain, prose(1, 100)])))
+    assert bag(found, "class_id") == {(0,): 10, (10,): 1}
+
+
 def test_exactly_one_row_of_each_class_stays(documents):
     rows = [*ODD_ROWS, (8, LONG_TEXT), (7, edited(LONG_TEXT, 0, 200))]
     rows += [(9, "WORD\n"), (10, "word 2")]
