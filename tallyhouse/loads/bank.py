@@ -14,6 +14,7 @@ from tallyhouse.functions.dates import literal
 from tallyhouse.loads.audit import record_audit, staged_counts
 from tallyhouse.loads.feeds import SEPARATOR, Feed
 from tallyhouse.loads.screening import (
+    SOUND,
     for_staging,
     from_staging,
     rejected_rows,
@@ -124,8 +125,10 @@ def _validate(
     days = {each.load_date: f"load_date = {literal(each.load_date)}" for each in deliveries}
     raw = read_deliveries(warehouse.spark, feed, deliveries, fallback)
     figures = {str(day): staged_counts(feed, of_day) for day, of_day in days.items()}
-    judged = for_staging(screen(raw, feed), feed)
-    staged = warehouse.table(feed.stage_table).draft(judged, figures, slice_count=len(days))
+    if not feed.key:
+        figures["slices"] = f"approx_count_distinct(if({SOUND}, {feed.table.sliced_by}, NULL))"
+    judged, stage = for_staging(screen(raw, feed), feed), warehouse.table(feed.stage_table)
+    staged = stage.draft(judged, figures, slice_count=len(days), bulk=True)
     audited = {day: staged.figures[str(day)] for day in days}
     record_audit(warehouse, feed, started, audited)
     screened = from_staging(staged.rows, feed)
@@ -142,9 +145,10 @@ def _validate(
         rejected = quarantine(rejected_rows(screened, feed, contested.rows))
         contested.discard()
     else:
+        detail, slices = warehouse.table(feed.table), staged.figures["slices"]
         checked, rejected = side_by_side(
             warehouse.spark,
-            lambda: warehouse.table(feed.table).draft(valid_rows(screened, feed)),
+            lambda: detail.draft(valid_rows(screened, feed), slice_count=slices, bulk=True),
             lambda: quarantine(rejected_rows(screened, feed)),
         )
     counts = {

@@ -74,7 +74,8 @@ def _store_days(
     # With room for every day this sketch is exact, and it costs one update a row, not one a day.
     tally = {"days": f"approx_top_k(oper_date, {len(days)}, {2 * len(days)})"}
     marks = {**noting(computed_days(mart).union(days)), **(marks or {})}
-    written = mart.replace_slices(mart.draft(rows, tally, slice_count=len(days)), days, marks)
+    draft = mart.draft(rows, tally, slice_count=len(days), bulk=True)
+    written = mart.replace_slices(draft, days, marks)
     counts = dict(written.figures["days"])
     warehouse.log.record_all(
         started,

@@ -84,15 +84,16 @@ def snapshot(
     *,
     under: str | None = None,
     sliced_by: str | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> Snapshot:
     """Write `rows` to a new folder `under` another, by default the shared one.
 
     `figures` are SQL aggregates by name. They are computed by the writing tasks, so they cost no
-    second pass and describe exactly the rows written.
+    second pass and describe exactly the rows written. `options` are the Parquet writer's.
     """
     spark = rows.sparkSession
     folder = f"{under or shared_folder(spark)}/{WRITE}={uuid4().hex}"
     observation = Observation()
     observed = rows.observe(observation, *named(row_count="count(*)", **(figures or {})))
-    observed.write.parquet(folder, partitionBy=sliced_by)
+    observed.write.options(**(options or {})).parquet(folder, partitionBy=sliced_by)
     return Snapshot(spark, folder, rows.schema, observation.get)

@@ -29,6 +29,17 @@ NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
 
 # Up to this many slices, a file per task and slice costs less than a shuffle.
 FEW_SLICES = 8
+# The same for a bulk write, in which a task has many rows for each slice: the days of a quarter.
+BULK_SLICES = 100
+# With a file open for each slice, a task need not sort its rows, which could spill them all.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "6",
+    # Bounds the memory of each open file.
+    "parquet.dictionary.page.size": str(128 << 10),
+}
 
 
 @dataclass(frozen=True)
@@ -124,16 +135,25 @@ class Table:
         figures: Mapping[str, str] | None = None,
         *,
         slice_count: int | None = None,
+        bulk: bool = False,
     ) -> Snapshot:
         """Write rows in the table's layout without showing them to its readers.
 
         Unless they are known to fall into only a few slices, they are first shuffled by slice.
         That gives few files per slice, and still spreads a very large slice over many tasks.
+        A `bulk` write, such as that of a whole month, goes without it for up to BULK_SLICES, and
+        sets OPEN_FILES_SETTING in a session that has left it unset.
         """
         fitted, sliced_by = conform(rows, self.spec.columns), self.spec.sliced_by
-        if sliced_by and (slice_count is None or slice_count > FEW_SLICES):
+        few = BULK_SLICES if bulk else FEW_SLICES
+        if sliced_by and (slice_count is None or slice_count > few):
             fitted = fitted.hint("rebalance", sliced_by)
-        return snapshot(fitted, figures, under=self._data, sliced_by=sliced_by)
+        if bulk and self.spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            # Never taken back: a concurrent write that was planned without its sort would fail.
+            self.spark.conf.set(OPEN_FILES_SETTING, BULK_SLICES + 1)
+        return snapshot(
+            fitted, figures, under=self._data, sliced_by=sliced_by, options=PARQUET_OPTIONS
+        )
 
     def replace(
         self,

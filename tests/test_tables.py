@@ -13,7 +13,9 @@ from tallyhouse import schemas
 from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.scratch import shared_folder, snapshot
+from tallyhouse.sources.tables import BULK_SLICES, OPEN_FILES_SETTING
 from tallyhouse.sources.warehouse import Warehouse
+from tests.plans import written_plans
 from tests.rows import Stopped, bag, jan, stop_before
 
 DAILY = TableSpec("dm", "daily", {"day": "date", "k": "int", "v": "int"}, ("day", "k"), "day")
@@ -32,6 +34,25 @@ def test_replacing_slices_clears_empty_ones_and_leaves_the_others(warehouse, fra
     ]
 
 
+def test_a_bulk_write_is_compressed_and_shuffles_only_for_very_many_slices(warehouse, frame):
+    table, rows = warehouse.table(DAILY), [(jan(day), 1, day) for day in range(1, 32)]
+    with written_plans() as plans:
+        table.replace(table.draft(frame(DAILY, *rows), slice_count=31, bulk=True))
+        table.draft(frame(DAILY, *rows), slice_count=3650, bulk=True)
+    assert ["Exchange" in plan for plan in plans] == [False, True]
+    assert bag(table.read()) == bag(rows)
+    assert all(file.endswith(".zstd.parquet") for file in table.read().inputFiles())
+
+
+def test_a_bulk_write_never_lowers_or_overrides_the_limit_on_open_files(warehouse, frame, settings):
+    table, rows = warehouse.table(DAILY), [(jan(day % 5), day, 0) for day in range(99)]
+    table.draft(frame(DAILY, *rows), slice_count=5, bulk=True)
+    assert int(warehouse.spark.conf.get(OPEN_FILES_SETTING)) > BULK_SLICES
+    settings({OPEN_FILES_SETTING: "2"})
+    written = table.draft(frame(DAILY, *rows), slice_count=5, bulk=True)
+    assert warehouse.spark.conf.get(OPEN_FILES_SETTING) == "2" and bag(written.rows) == bag(rows)
+
+
 def test_rows_outside_the_named_slices_are_refused(warehouse, frame):
     table = warehouse.table(DAILY)
     with pytest.raises(ValueError, match="outside the slices"):
