@@ -63,9 +63,12 @@ def _roll_forward(
     next, so the account-by-day grid is never joined, sorted or shuffled. The stretches are cut at
     the ends of so many `months`.
     """
+    # A move that is the same in roubles is shuffled as one amount, not as two.
+    differing = f"nullif({NET_DEBIT_RUB}, {NET_DEBIT})"
     moves = turnover.where(period.holds("oper_date")).select(
-        "account_rk", *named(moved_on="oper_date", move=NET_DEBIT, move_rub=NET_DEBIT_RUB)
+        "account_rk", *named(moved_on="oper_date", move=NET_DEBIT, move_rub=differing)
     )
+    move_rub = "coalesce(move_rub, move)"
     within = "moved_on BETWEEN first_day AND last_day"
     events = join_daily(stretches, moves, "account_rk", ("first_day", "moved_on"), months, within)
     in_order = "PARTITION BY account_rk, run_start ORDER BY first_day, moved_on"
@@ -81,7 +84,7 @@ def _roll_forward(
     eve_of_next = f"date_sub(lead(moved_on) OVER ({in_order}), 1)"
     summed = named(
         total=after("opening", "move", as_total),
-        total_rub=after("opening_rub", "move_rub", as_roubles),
+        total_rub=after("opening_rub", move_rub, as_roubles),
         since=f"if(lag(first_day) OVER ({in_order}) = first_day, moved_on, first_day)",
         until=f"least({eve_of_next}, last_day)",
     )
@@ -92,7 +95,7 @@ def _roll_forward(
         "account_rk",
         "currency_rk",
         f"{as_total(on_day('total', 'move'))} AS balance_out",
-        f"{as_roubles(on_day('total_rub', 'move_rub'))} AS balance_out_rub",
+        f"{as_roubles(on_day('total_rub', move_rub))} AS balance_out_rub",
         "is_active",
     )
 

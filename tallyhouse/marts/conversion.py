@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import named
+from tallyhouse.functions.dates import among, months_of
 from tallyhouse.operators.skew import join_splittable
 from tallyhouse.operators.validity import (
     Validity,
@@ -29,6 +30,32 @@ def daily_rates(rates: DataFrame, months: Sequence[date]) -> DataFrame:
     return daily_versions(versions, RATE_VERSIONS, "oper_date", months)
 
 
+def _rated_versions(
+    accounts: DataFrame, rates: DataFrame, months: Sequence[date], attributes: Sequence[str] = ()
+) -> DataFrame:
+    """The accounts' `days_won`, each with its currency's `_rates` by day of the month."""
+    by_day = "map_from_entries(collect_list(struct(day(oper_date), reduced_cource)))"
+    monthly = (
+        daily_rates(rates, months)
+        .groupBy("currency_rk", *named(_month="trunc(oper_date, 'month')"))
+        .agg(*named(_rates=by_day))
+    )
+    versions = ACCOUNT_VERSIONS.narrow(accounts, "currency_rk", *attributes)
+    winners = days_won(versions, ACCOUNT_VERSIONS, months)
+    return join_splittable(winners, monthly, ["currency_rk", "_month"])
+
+
+def converting_rates(accounts: DataFrame, rates: DataFrame, days: Collection[date]) -> DataFrame:
+    """`reduced_cource` per `account_rk` and `oper_date`, wherever it is known and is not 1."""
+    return (
+        _rated_versions(accounts, rates, months_of(days))
+        .selectExpr("account_rk", "_month", "_won", "explode(_rates) AS (_day, reduced_cource)")
+        .where("getbit(_won, _day) = 1 AND reduced_cource <> 1")
+        .select("account_rk", *named(oper_date="date_add(_month, _day - 1)"), "reduced_cource")
+        .where(among("oper_date", days))
+    )
+
+
 def totals_with_day_rate(
     totals: DataFrame,
     accounts: DataFrame,
@@ -40,15 +67,7 @@ def totals_with_day_rate(
 
     A month's rates travel with the account versions, so the totals are never shuffled by currency.
     """
-    by_day = "map_from_entries(collect_list(struct(day(oper_date), reduced_cource)))"
-    monthly = (
-        daily_rates(rates, months)
-        .groupBy("currency_rk", *named(_month="trunc(oper_date, 'month')"))
-        .agg(*named(_rates=by_day))
-    )
-    versions = ACCOUNT_VERSIONS.narrow(accounts, "currency_rk", *attributes)
-    winners = days_won(versions, ACCOUNT_VERSIONS, months)
-    rated = join_splittable(winners, monthly, ["currency_rk", "_month"])
+    rated = _rated_versions(accounts, rates, months, attributes)
     joined = join_winners(totals, rated, "account_rk", "oper_date", months)
     return joined.select("*", *named(reduced_cource="_rates[day(oper_date)]")).drop("_rates")
 

@@ -24,7 +24,7 @@ from tallyhouse.marts.stored import (
     noting,
     stored_opening,
 )
-from tallyhouse.marts.turnover import account_turnover, legacy_turnover
+from tallyhouse.marts.turnover import legacy_turnover, turnover_by_day
 from tallyhouse.schemas import COUNT, DATE, KEY, TableSpec
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import Marks, Table
@@ -91,7 +91,7 @@ def fill_turnover(
 ) -> DataFrame:
     """Replace these days, a `Period` or any others, in the turnover mart, and return them."""
     mart = _mart(warehouse, schemas.TURNOVER_MART, legacy)
-    compute = legacy_turnover if legacy else account_turnover
+    compute = legacy_turnover if legacy else turnover_by_day
     in_order = sorted(set(days))
     for start in range(0, len(in_order), DAYS_PER_STEP):
         step = in_order[start : start + DAYS_PER_STEP]

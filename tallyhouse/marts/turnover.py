@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions import named
 from tallyhouse.functions.dates import among, listed, months_of
 from tallyhouse.functions.money import as_total, converted
-from tallyhouse.marts.conversion import totals_with_day_rate
+from tallyhouse.marts.conversion import converting_rates, totals_with_day_rate
 from tallyhouse.operators.skew import join_all_pairs
 
 
@@ -67,6 +67,18 @@ def account_turnover(
     return _with_roubles(totals_with_day_rate(totals, accounts, rates, months_of(days)))
 
 
+def turnover_by_day(
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, days: Collection[date]
+) -> DataFrame:
+    """The rows of `account_turnover`, for a caller that has no use for them grouped by account.
+
+    The rates go to where the sums were made, so the sums are not shuffled a second time.
+    """
+    day_rates = converting_rates(accounts, rates, days)
+    totals = daily_totals(postings, days)
+    return _with_roubles(totals.join(day_rates, ["oper_date", "account_rk"], "left"))
+
+
 def legacy_turnover(
     postings: DataFrame, accounts: DataFrame, rates: DataFrame, days: Collection[date]
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from tallyhouse.books import ExtractBooks
 from tallyhouse.defaults import MONTH
 from tallyhouse.functions.dates import Period, months_of
 from tallyhouse.marts.conversion import ACCOUNT_VERSIONS, with_day_rate
+from tallyhouse.marts.jobs import fill_turnover
 from tallyhouse.marts.queries import balance_seed, turnover_day
 from tallyhouse.marts.turnover import daily_totals
 from tallyhouse.operators.merge import upsert
@@ -22,7 +23,7 @@ from tallyhouse.operators.validity import join_valid
 from tallyhouse.quality.continuity import consecutive_days
 from tallyhouse.views.selections import day_book
 from tests.plans import plan_of, written_plans
-from tests.rows import jan
+from tests.rows import bag, jan
 from tests.small_books import DOLLAR, SmallBooks, account, debit, rate
 
 LARGE_TABLES = {
@@ -123,6 +124,14 @@ def test_the_account_by_day_grid_is_never_shuffled_sorted_or_joined(books):
     assert "Window" in below and not re.search("Exchange|Sort|Join", above_grid)
 
 
+def test_a_month_of_turnover_is_stored_with_one_shuffle_of_its_sums(warehouse, books):
+    with written_plans() as plans:
+        stored = fill_turnover(warehouse, books, MONTH)
+    keys = shuffles_above(plans[0], "FileScan parquet [oper_date")
+    assert [re.findall(r"(\w+)#", key) for key in keys] == [["oper_date", "account_rk"]]
+    assert bag(stored) == bag(books.turnover(MONTH))
+
+
 def test_a_day_filter_reaches_the_scan_of_the_extract(spark, data_root, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     folder = str(data_root / "sf0.001")
