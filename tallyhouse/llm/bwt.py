@@ -1,9 +1,12 @@
 """The Burrows-Wheeler transform and common prefixes of a collection, built column by column.
 
-Round j inserts the suffix of length j of every string, which adds one symbol per string to the
+Each round inserts the next longer suffix of every string, which adds one symbol per string to the
 transform (Bauer, Cox, Rosone and Sciortino, 2012). A round reads the previous round's file and
 writes the next one, both from front to back, so it holds only one position per string and one
 block of cells in memory. A cell is a symbol in its low byte and a common-prefix length above it.
+
+Columns are counted from the strings' starts. A short string thus joins late and all end together,
+so no round carries the cells of a string that is finished.
 """
 
 from __future__ import annotations
@@ -21,13 +24,10 @@ from tallyhouse.llm.tasks import file_system
 from tallyhouse.llm.texts import Texts
 
 SYMBOL_BITS = 8
-ALPHABET = np.arange(1 << SYMBOL_BITS, dtype=np.uint32)
+ALPHABET = np.arange(1 << SYMBOL_BITS).astype(np.uint8)
 # Stands before the first byte of each string. UTF-8 never uses this value.
 START = 0xFF
 CELLS_PER_BLOCK = 1 << 18
-# A symbol and its place in a block make one 32-bit sort key.
-PLACE_BITS = 32 - SYMBOL_BITS
-PLACE_MASK = np.int64((1 << PLACE_BITS) - 1)
 
 
 class Column(NamedTuple):
@@ -72,9 +72,9 @@ class _Rounds:
 
 def _range_minima(cells: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
     """The shortest prefix in the cells from each of `firsts` through its `lasts`."""
+    minima, long = cells[firsts].astype(np.int64), np.flatnonzero(lasts - firsts > 1)
     # In falling order, the stretches between the ranges are empty and cost nothing.
-    order = np.argsort(-lasts)
-    minima = np.empty(len(order), np.int64)
+    order = long[np.argsort(-lasts[long])]
     edges = np.column_stack((firsts[order], lasts[order])).ravel()
     minima[order] = np.minimum.reduceat(cells, edges)[::2]
     return np.minimum(minima, cells[lasts]) >> SYMBOL_BITS
@@ -87,55 +87,60 @@ class _Scan:
     with that symbol. Its common prefix is one more than the shortest since the occurrence before.
     """
 
-    def __init__(self, string_count: int, cap: int) -> None:
-        self._string_count, self._cap = string_count, cap
+    def __init__(self, cap: int) -> None:
+        self._cap = cap
         self._counts = np.zeros(len(ALPHABET), np.int64)
         self._shortest_since = np.full(len(ALPHABET), -1)
         self._last_was_new = np.zeros(len(ALPHABET), bool)
-        self._found: list[tuple[np.ndarray, ...]] = []
+        self._found = [(ALPHABET[:0], *np.empty((3, 0), np.int64))]
 
     def add(self, cells: np.ndarray, new: np.ndarray, strings: np.ndarray) -> None:
         """Take in a block, whose cells at `new` stand for this round's suffixes of `strings`."""
-        keys = cells.astype(np.uint32) << PLACE_BITS | np.arange(len(cells), dtype=np.uint32)
-        by_key = np.argsort(keys[new])
-        new_keys = keys[new[by_key]]
-        keys.sort()
-        heads = np.searchsorted(keys, ALPHABET << PLACE_BITS)
-        counts = np.diff(heads, append=len(cells))
-        present, fresh = np.flatnonzero(counts), np.searchsorted(keys, new_keys)
-        is_last = fresh + 1 == (heads + counts)[new_keys >> PLACE_BITS]
+        symbols, is_new = cells.astype(np.uint8), np.zeros(len(cells), bool)
+        is_new[new] = True
+        # For single bytes, a stable sort is one counting pass on any processor.
+        places = np.argsort(symbols, kind="stable")
+        heads = np.searchsorted(symbols, ALPHABET, sorter=places)
+        limits = np.append(heads[1:], len(cells))
+        present, fresh = np.flatnonzero(heads < limits), np.flatnonzero(is_new.take(places))
+        new_symbols = symbols[places[fresh]]
+        is_last = fresh + 1 == limits[new_symbols]
 
         # An occurrence gets another prefix if it is new, or if the one before it is.
         after_new = fresh[~is_last] + 1, heads[present[self._last_was_new[present]]]
-        touched = np.sort(np.concatenate((fresh, *after_new)))
+        touched = np.sort(np.concatenate((fresh, *after_new)), kind="stable")
         touched = touched[run_bounds(touched)[:-1]]
-        owner = np.full(len(touched), -1)
-        owner[np.searchsorted(touched, fresh)] = strings[by_key]
-        touched, owner = touched[touched < heads[START]], owner[touched < heads[START]]
-        symbol, at = (keys[touched] >> PLACE_BITS).astype(np.uint8), keys[touched] & PLACE_MASK
+        owner, at = np.full(len(touched), -1), places[touched]
+        owner[is_new[at]] = strings[np.argsort(symbols[new], kind="stable")]
+        going = slice(np.searchsorted(touched, heads[START]))
+        touched, owner, at = touched[going], owner[going], at[going]
+        symbol = symbols[at]
         rank = touched - heads[symbol]
-        since = np.where(rank > 0, (keys[touched - 1] & PLACE_MASK) + 1, 0)
-        shortest = _range_minima(cells, since, at)
+        shortest = _range_minima(cells, np.where(rank > 0, places[touched - 1] + 1, 0), at)
         np.minimum(shortest, self._shortest_since[symbol], out=shortest, where=rank == 0)
         self._found.append((symbol, rank + self._counts[symbol], shortest + 1, owner))
 
-        lasts = keys[heads[present] + counts[present] - 1] & PLACE_MASK
-        ends = np.full(len(lasts), len(cells) - 1)
-        tails = _range_minima(cells, np.minimum(lasts + 1, ends), ends)
-        np.minimum(self._shortest_since, cells.min() >> SYMBOL_BITS, out=self._shortest_since)
-        self._shortest_since[present] = np.where(lasts < ends, tails, self._cap)
-        self._last_was_new[present] = False
-        self._last_was_new[new_keys[is_last] >> PLACE_BITS] = True
-        self._counts += counts
-
-    def next_column(self) -> Column:
-        """Where the suffixes one longer go. The empty suffixes come before all others."""
+        lasts = np.sort(places[limits[present] - 1])
+        between = np.minimum.reduceat(cells, np.append(0, lasts[:-1] + 1)) >> SYMBOL_BITS
+        onward = np.minimum.accumulate(between[::-1])[::-1]
+        np.minimum(self._shortest_since, int(onward[0]), out=self._shortest_since)
+        self._shortest_since[symbols[lasts]] = np.append(onward[1:], self._cap)
+        self._last_was_new[symbols[lasts]] = is_new[lasts]
+        self._counts += limits - heads
+
+    def next_column(self, begun: np.ndarray, joining: np.ndarray) -> Column:
+        """Where the suffixes one longer go, and the empty suffixes of the `joining` strings.
+
+        Those of all strings that have `begun`, these included, come before any other suffix.
+        """
         symbol, rank, prefix, owner = map(np.concatenate, zip(*self._found))
         order = np.argsort(symbol, kind="stable")
-        before = self._string_count + np.cumsum(self._counts) - self._counts
-        changed, owner = (before[symbol] + rank)[order], owner[order]
-        prefixes = np.minimum(prefix[order], self._cap)
-        return Column(changed[owner >= 0], owner[owner >= 0], changed, prefixes)
+        before = len(begun) + np.cumsum(self._counts) - self._counts
+        changed = np.append(np.searchsorted(begun, joining), (before[symbol] + rank)[order])
+        owner = np.append(joining, owner[order])
+        prefixes = np.append(np.zeros_like(joining), np.minimum(prefix[order], self._cap))
+        new = np.flatnonzero(owner >= 0)
+        return Column(changed[new], owner[new], changed, prefixes)
 
 
 def _insert(
@@ -167,17 +172,17 @@ def build_transform(
     `folder`, which is gone afterwards.
     """
     cell_type = np.min_scalar_type(cap << SYMBOL_BITS | START)
-    everyone = np.arange(len(strings))
-    column, size, length = Column(everyone, everyone, everyone, np.zeros_like(everyone)), 0, 0
-    data = np.append(strings.data, np.uint8(START))
+    lengths, scan, size = np.diff(strings.bounds), _Scan(cap), 0
     rounds = _Rounds(folder)
     try:
-        while len(column.strings):
-            before = strings.bounds[column.strings + 1] - length - 1
-            symbols = data[np.where(before < strings.bounds[column.strings], -1, before)]
-            size, length, scan = size + len(symbols), length + 1, _Scan(len(strings), cap)
-            _insert(rounds, column, symbols.astype(cell_type), size, block, scan)
-            column = scan.next_column()
+        for start in range(lengths.max(initial=-1), -1, -1):
+            begun = np.flatnonzero(lengths >= start)
+            column = scan.next_column(begun, begun[lengths[begun] == start])
+            symbols = np.full(len(begun), START, cell_type)
+            if start:
+                symbols[:] = strings.data[strings.bounds[column.strings] + start - 1]
+            size, scan = size + len(symbols), _Scan(cap)
+            _insert(rounds, column, symbols, size, block, scan)
         with rounds.read() as final:
             cells = np.frombuffer(final.read(), cell_type)
     finally:

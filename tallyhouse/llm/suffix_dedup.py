@@ -6,9 +6,10 @@ strings, and a task can sort only a part of the corpus. Both are met by cutting
 1. A window's anchor is its lowest-hashing substring of a fixed length, so equal windows have equal
    anchors. The consecutive windows around one anchor form a piece of under twice their length.
 2. A piece whose anchor occurs nowhere else holds no repeat. The others are sharded by anchor.
-3. Equal pieces are counted and kept once. Each shard builds the Burrows-Wheeler transform and
-   common prefixes of those that still share an anchor. A window repeats if its suffix has all of it
-   in common with a neighbour, or if its piece has a copy.
+3. Equal pieces are counted and kept once. Those that still share an anchor lose the windows with a
+   landmark, a more closely spaced anchor, that occurs only once. Each shard builds the
+   Burrows-Wheeler transform and common prefixes of the rest. A window repeats if its suffix has all
+   of it in common with a neighbour, or if its piece has a copy.
 4. The pieces of an anchor too common for one shard have their windows compared by digest.
 """
 
@@ -50,19 +51,26 @@ from tallyhouse.sources.scratch import shared_folder
 
 MAX_OCCURRENCES = 256
 SHARD_BYTES = 4 << 20
+# One substring in so many is a landmark.
+LANDMARK_SPACING = 8
 
 POSITION_BITS = 32
 PIECES = "id long, tie long, firsts array<bigint>, anchor long, piece binary"
 
 
-def _pieces(min_bytes: int, chunk: pa.RecordBatch) -> Places:
-    """Each run of windows with one anchor. Of equal substrings, the leftmost is the anchor."""
-    texts = Texts.of(chunk["text"])
+def _substrings(texts: Texts, min_bytes: int) -> tuple[np.ndarray, int]:
+    """The hash of every substring that is as long as an anchor, and that length."""
     hashes, length = texts.data.astype(np.uint64), 1
     while 6 * length <= min_bytes:
         hashes = (hashes[:-length] ^ hashes[:-length] >> 29) * FIRST_MULTIPLIER + hashes[length:]
         length *= 2
-    hashes = scramble(hashes)
+    return scramble(hashes), length
+
+
+def _pieces(min_bytes: int, chunk: pa.RecordBatch) -> Places:
+    """Each run of windows with one anchor. Of equal substrings, the leftmost is the anchor."""
+    texts = Texts.of(chunk["text"])
+    hashes, length = _substrings(texts, min_bytes)
     lowest = hashes << POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
     covered, choices = 1, min_bytes - length + 1
     while step := min(covered, choices - covered):
@@ -110,11 +118,27 @@ def _cut_pieces(min_bytes: int, chunk: pa.RecordBatch) -> Columns:
     }
 
 
+def _between_lone_landmarks(pieces: Texts, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The byte ranges of the runs of windows in which no landmark occurs only once."""
+    hashes, length = _substrings(pieces, min_bytes)
+    landmarks = np.flatnonzero(hashes % LANDMARK_SPACING == 0)
+    _, examples, copies = np.unique(hashes[landmarks], return_index=True, return_counts=True)
+    lone = np.sort(landmarks[examples[copies == 1]])
+    lone = lone[lone + length <= pieces.bounds[np.searchsorted(pieces.bounds, lone, "right")]]
+    starts = np.sort(np.append(pieces.bounds[:-1], lone + 1))
+    ends = np.sort(np.append(pieces.bounds[1:], lone + length - 1))
+    has_window = ends - starts >= min_bytes
+    return starts[has_window], ends[has_window]
+
+
 def _repeated_starts(pieces: Texts, min_bytes: int, folder: str) -> np.ndarray:
-    """For each byte of the pieces, whether the window that starts there occurs twice among them."""
-    transform = build_transform(pieces, min_bytes, folder)
+    """The bytes of the pieces at which a window starts that occurs twice among them."""
+    starts, ends = _between_lone_landmarks(pieces, min_bytes)
+    strings = pieces.excerpts(starts, ends)
+    transform = build_transform(strings, min_bytes, folder)
     like_previous = np.append(transform.prefixes >= min_bytes, False)
-    return (like_previous[:-1] | like_previous[1:])[suffix_ranks(pieces, transform)]
+    repeats = (like_previous[:-1] | like_previous[1:])[suffix_ranks(strings, transform)]
+    return ranges(starts, ends - starts)[repeats]
 
 
 def _sort_shard(min_bytes: int, folder: str, shard: pa.Table) -> Columns:

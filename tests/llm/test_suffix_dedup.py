@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyhouse.llm import bwt
 from tallyhouse.llm.bwt import START, build_transform, suffix_ranks
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 from tallyhouse.llm.texts import Texts
@@ -34,6 +35,19 @@ def test_the_transform_is_that_of_the_sorted_suffixes(tmp_path_factory, strings,
     assert not list(folder.iterdir())
 
 
+def test_no_round_carries_the_cells_of_a_finished_string(tmp_path, monkeypatch):
+    scanned, add = [], bwt._Scan.add
+
+    def counting(scan, cells, *others):
+        scanned.append(len(cells))
+        add(scan, cells, *others)
+
+    monkeypatch.setattr(bwt._Scan, "add", counting)
+    strings = ["ab" * 50, *["abc"] * 200]
+    build_transform(Texts.of(pa.array(strings)), 200, str(tmp_path))
+    assert sum(scanned) == sum((len(s) + 1) * (len(s) + 2) // 2 for s in strings)
+
+
 def by_brute_force(rows, width):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     seen = Counter(text[at : at + width] for _, text in encoded for at in range(len(text)))
