@@ -75,13 +75,18 @@ class AfterFirstDocument:
     settles = holds
 
 
+def _not_alone(prints: np.ndarray) -> np.ndarray:
+    """The rising indexes of the prints that occur more than once."""
+    by_print = np.argsort(prints)
+    prints, like_previous = prints[by_print], np.zeros(len(prints) + 1, bool)
+    like_previous[1:-1] = prints[1:] == prints[:-1]
+    return np.sort(by_print[like_previous[:-1] | like_previous[1:]])
+
+
 def _group(places: np.ndarray) -> tuple[np.ndarray, Groups]:
     """The indexes of the unsettled places that are not alone, and their groups."""
-    order = np.flatnonzero(~places["settled"])
-    prints = places["print"][order]
-    by_print = np.argsort(prints)
-    sizes = np.diff(run_bounds(prints[by_print]))
-    order = np.sort(order[by_print[np.repeat(sizes > 1, sizes)]])
+    order = _not_alone(places["print"][~places["settled"]])
+    order = np.flatnonzero(~places["settled"])[order]
     order = order[np.lexsort([places[name][order] for name in ("id", "print", "bucket")])]
     shared = places.take(order)
     bounds = run_bounds(shared["print"], shared["bucket"])

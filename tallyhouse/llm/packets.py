@@ -29,16 +29,22 @@ Emit = Callable[[pa.RecordBatch], np.ndarray]
 
 
 def _in_loads(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """The entries of `parts`, regrouped into arrays of `size` and a shorter last one."""
-    held, room = [], size
+    """The entries of `parts`, regrouped into loads of `size` and a shorter last one.
+
+    All loads lie in the same array, so each must be done with before the next is asked for.
+    """
+    load, used = None, 0
     for part in parts:
-        while len(part) >= room:
-            load, part, held, room = np.concatenate([*held, part[:room]]), part[room:], [], size
+        if load is None:
+            load = np.empty(size, part.dtype)
+        while len(part) >= (room := size - used):
+            load[used:] = part[:room]
+            part, used = part[room:], 0
             yield load
-        held.append(part)
-        room -= len(part)
-    if room < size:
-        yield np.concatenate(held)
+        load[used : used + len(part)] = part
+        used += len(part)
+    if used:
+        yield load[:used]
 
 
 @dataclass(frozen=True)
