@@ -117,7 +117,7 @@ class StoredBooks(Books):
     def facts_on(self, feed: Feed, days: Collection[date]) -> DataFrame:
         if self._detail_from:
             return self._detail_from.facts_on(feed, days)
-        return self._warehouse.table(feed.table).read(days)
+        return self._warehouse.table(feed.table).read_apart(days)
 
     def turnover(self, days: Collection[date]) -> DataFrame:
         mart = self._warehouse.table(schemas.TURNOVER_MART)

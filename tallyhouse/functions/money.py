@@ -28,11 +28,37 @@ def sum_total(amount: str) -> str:
     return as_total(f"coalesce(sum({amount}), 0)")
 
 
+def compact_sum(amount: str) -> str:
+    """Aggregate: the exact sum of amounts, null if there are none, for a great many groups.
+
+    Amounts under a million are summed apart. Spark adds up so narrow a type in 64 bits, which
+    makes the partial sums smaller to shuffle.
+    """
+    is_small = f"abs({amount}) < 1000000"
+    small = f"sum(CAST(if({is_small}, {amount}, NULL) AS decimal(8,2)))"
+    large = f"sum(if({is_small}, NULL, {amount}))"
+    return as_total(f"coalesce({small} + {large}, {small}, {large})")
+
+
 def sum_roubles(value: str) -> str:
     """Aggregate: the sum of rouble values, 0 if there are none."""
     return as_roubles(f"coalesce(sum({value}), 0)")
 
 
+def in_parts(name: str, roubles: str) -> dict[str, str]:
+    """A rouble value, 0 if missing, as two columns that are smaller to shuffle than the one.
+
+    Most values fit a 64-bit decimal of six places, and their rest is then a zero.
+    """
+    head = f"coalesce(try_cast({roubles} AS decimal(18,6)), 0)"
+    return {f"{name}_head": head, f"{name}_rest": as_roubles(f"coalesce({roubles}, 0) - {head}")}
+
+
+def from_parts(name: str) -> str:
+    """Exactly the rouble value that was put `in_parts`."""
+    return as_roubles(f"{name}_head + {name}_rest")
+
+
 def net(debit: str, credit: str) -> str:
     """Debit less credit, a missing side counting as 0."""
     return f"(coalesce({debit}, 0) - coalesce({credit}, 0))"

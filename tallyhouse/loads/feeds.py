@@ -22,6 +22,7 @@ class Feed:
     longer than `max_length` characters or text that does not match its `patterns` entry.
 
     Unless the feed has text that `spans_lines`, every line is a row, and a broken one is rejected.
+    Each task stages its rows in `staging_order`, which puts alike ones together to compress well.
     """
 
     table: TableSpec
@@ -32,6 +33,7 @@ class Feed:
     patterns: Mapping[str, str] = field(default_factory=dict)
     undelivered: tuple[str, ...] = ()
     spans_lines: bool = True
+    staging_order: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -61,7 +63,8 @@ class Feed:
     def stage_table(self) -> TableSpec:
         """Where the latest delivery lies as it came, each row with the verdict on its values."""
         columns = {**self.quarantine_table.columns, "dropped": FLAG}
-        return TableSpec("stage", self.name, columns, sliced_by="load_date")
+        repeats = self.table.repeats
+        return TableSpec("stage", self.name, columns, sliced_by="load_date", repeats=repeats)
 
     @property
     def quarantine_table(self) -> TableSpec:
@@ -76,6 +79,7 @@ POSTINGS = Feed(
     dropped_if_null=("credit_account_rk", "debet_account_rk"),
     rejected_if_null=("oper_date",),
     spans_lines=False,
+    staging_order=("debet_account_rk", "credit_account_rk"),
 )
 
 BALANCES = Feed(

@@ -103,7 +103,10 @@ def screen(raw: DataFrame, feed: Feed, *, dates_checked: bool = False) -> DataFr
 def for_staging(screened: DataFrame, feed: Feed) -> DataFrame:
     """The screened rows as they were delivered, with their verdicts."""
     delivered = (f"{written(name)} AS {name}" for name in feed.columns)
-    return screened.selectExpr(*delivered, MALFORMED, "load_date", "reason", "dropped")
+    rows = screened.selectExpr(*delivered, MALFORMED, "load_date", "reason", "dropped")
+    if not feed.staging_order:
+        return rows
+    return rows.sortWithinPartitions("load_date", *feed.staging_order)
 
 
 def from_staging(staged: DataFrame, feed: Feed) -> DataFrame:

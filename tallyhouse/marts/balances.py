@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions import named
 from tallyhouse.functions.accounts import is_active, signed
 from tallyhouse.functions.dates import Period, literal, months_of
-from tallyhouse.functions.money import as_roubles, as_total, converted, net, sum_roubles, sum_total
+from tallyhouse.functions.money import (
+    as_roubles,
+    as_total,
+    converted,
+    from_parts,
+    in_parts,
+    net,
+    sum_roubles,
+    sum_total,
+)
 from tallyhouse.marts.conversion import ACCOUNT_VERSIONS, RATE_VERSIONS
 from tallyhouse.operators.intervals import with_run_start
 from tallyhouse.operators.skew import join_splittable
@@ -170,14 +179,16 @@ def account_totals(
     months = months_of(period)
     kinds = ACCOUNT_VERSIONS.narrow(versions, "is_active", "closes")
     signs = days_won(kinds, ACCOUNT_VERSIONS, months)
-    in_period = turnover.where(period.holds("oper_date"))
+    sides = in_parts("debit", "reduced_cource_debet") | in_parts("credit", "reduced_cource_credit")
+    in_period = turnover.where(period.holds("oper_date")).select("*", *named(**sides))
+    debit, credit = from_parts("debit"), from_parts("credit")
     moves = join_winners(in_period, signs, "account_rk", "oper_date", months)
     moved = moves.groupBy("account_rk").agg(
         *named(
-            debits=sum_roubles("reduced_cource_debet"),
-            credits=sum_roubles("reduced_cource_credit"),
+            debits=sum_roubles(debit),
+            credits=sum_roubles(credit),
             move=sum_total(f"if(closes, {signed(NET_DEBIT, 'is_active')}, NULL)"),
-            move_rub=sum_roubles(f"if(closes, {signed(NET_DEBIT_RUB, 'is_active')}, NULL)"),
+            move_rub=sum_roubles(f"if(closes, {signed(net(debit, credit), 'is_active')}, NULL)"),
         )
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import named
 from tallyhouse.functions.dates import among, listed, months_of
-from tallyhouse.functions.money import as_total, converted
+from tallyhouse.functions.money import compact_sum, converted
 from tallyhouse.marts.conversion import converting_rates, totals_with_day_rate
 from tallyhouse.operators.skew import join_all_pairs
 
@@ -36,8 +36,8 @@ def daily_totals(postings: DataFrame, days: Collection[date] | None = None) -> D
         .groupBy("oper_date", "account_rk")
         .agg(
             *named(
-                debet_amount=as_total("sum(debet_amount)"),
-                credit_amount=as_total("sum(credit_amount)"),
+                debet_amount=compact_sum("debet_amount"),
+                credit_amount=compact_sum("credit_amount"),
             )
         )
     )

@@ -7,7 +7,7 @@ detail, `rd` the loan and balance sources, and `dm` the marts.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from tallyhouse.functions import quoted
 from tallyhouse.functions.money import AMOUNT, RATE, ROUBLES, TOTAL, report_type
@@ -27,13 +27,17 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A stored table. `sliced_by` is its partition column, the unit of partial rewrites."""
+    """A stored table. `sliced_by` is its partition column, the unit of partial rewrites.
+
+    A column that often `repeats` another one is stored only for the rows in which the two differ.
+    """
 
     layer: str
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     sliced_by: str | None = None
+    repeats: Mapping[str, str] = field(default_factory=dict)
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -50,6 +54,7 @@ POSTINGS = TableSpec(
         "debet_amount": AMOUNT,
     },
     sliced_by="oper_date",
+    repeats={"debet_amount": "credit_amount"},
 )
 
 BALANCES = TableSpec(
@@ -230,6 +235,7 @@ TURNOVER_MART = TableSpec(
     },
     key=("oper_date", "account_rk"),
     sliced_by="oper_date",
+    repeats={"reduced_cource_debet": "debet_amount", "reduced_cource_credit": "credit_amount"},
 )
 
 BALANCE_MART = TableSpec(
@@ -244,6 +250,7 @@ BALANCE_MART = TableSpec(
     },
     key=("oper_date", "account_rk"),
     sliced_by="oper_date",
+    repeats={"balance_out_rub": "balance_out"},
 )
 
 # A day's closing balances after reconciling them with a delivered snapshot, and what differed.

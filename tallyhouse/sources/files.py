@@ -42,6 +42,10 @@ class Files:
             if not (name := status.getPath().getName()).startswith(("_", "."))
         )
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def read_bytes(self, path: str) -> bytes:
         """The content of a small file."""
         stream = self._system.open(self._path(path))
@@ -66,10 +70,14 @@ class Files:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(self._path(hidden), self._path(path)):
+        if not self.rename(hidden, path):
             self.remove_own(hidden)
             raise FileExistsError(f"{path} was written by another job in the meantime")
 
+    def rename(self, path: str, target: str) -> bool:
+        """Give a file or folder a name that is still free, and tell whether that worked."""
+        return not self.exists(target) and self._system.rename(self._path(path), self._path(target))
+
     def copy_over(self, source: str, target: str) -> None:
         """Copy a file from any file system to `target`, overwriting a file of that name."""
         origin = self._path(source)

@@ -7,16 +7,17 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache, cached_property
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tallyhouse.functions import named, quoted
+from tallyhouse.functions import named
 from tallyhouse.sources.files import Files
+from tallyhouse.sources.repeats import Repeats, flag_columns, with_repeats, without_repeats
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 WRITE = "write"
@@ -60,13 +61,17 @@ class Snapshot:
     folder: str
     schema: StructType
     figures: Mapping[str, Any]
+    repeats: Repeats = field(default_factory=dict)
 
     @cached_property
     def rows(self) -> DataFrame:
         """The written rows. The planner knows their true size, unlike that of a checkpoint."""
-        stored = self.spark.read.schema(self.schema).parquet(self.folder)
-        in_order = stored.columns == self.schema.names
-        return stored if in_order else stored.selectExpr(*map(quoted, self.schema.names))
+        flags = [StructField(name, BooleanType()) for name in flag_columns(self.repeats)]
+        stored = self.spark.read.schema(StructType([*self.schema, *flags])).parquet(self.folder)
+        if stored.columns == self.schema.names:
+            return stored
+        columns = {column.name: column.dataType.simpleString() for column in self.schema}
+        return with_repeats(stored, columns, self.repeats)
 
     @property
     def row_count(self) -> int:
@@ -85,15 +90,18 @@ def snapshot(
     under: str | None = None,
     sliced_by: str | None = None,
     options: Mapping[str, str] | None = None,
+    repeats: Repeats | None = None,
 ) -> Snapshot:
     """Write `rows` to a new folder `under` another, by default the shared one.
 
     `figures` are SQL aggregates by name. They are computed by the writing tasks, so they cost no
-    second pass and describe exactly the rows written. `options` are the Parquet writer's.
+    second pass and describe exactly the rows written. `options` are the Parquet writer's, and
+    `repeats` the columns to store only where they differ from another.
     """
-    spark = rows.sparkSession
+    spark, repeats = rows.sparkSession, repeats or {}
     folder = f"{under or shared_folder(spark)}/{WRITE}={uuid4().hex}"
     observation = Observation()
     observed = rows.observe(observation, *named(row_count="count(*)", **(figures or {})))
-    observed.write.options(**(options or {})).parquet(folder, partitionBy=sliced_by)
-    return Snapshot(spark, folder, rows.schema, observation.get)
+    writer = without_repeats(observed, repeats).write.options(**(options or {}))
+    writer.parquet(folder, partitionBy=sliced_by)
+    return Snapshot(spark, folder, rows.schema, observation.get, repeats)

@@ -11,15 +11,16 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from math import ceil
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions import quoted
-from tallyhouse.operators.merge import conform, upsert
+from tallyhouse.operators.merge import conform, union_all, upsert
 from tallyhouse.schemas import TEXT, TableSpec, ddl
 from tallyhouse.session import summary_frame
 from tallyhouse.sources.files import Files
+from tallyhouse.sources.repeats import Repeats, flag_columns, with_repeats
 from tallyhouse.sources.scratch import WRITE, Snapshot, snapshot
 
 Marks = Mapping[str, Any]
@@ -34,9 +35,15 @@ BULK_SLICES = 100
 # With a file open for each slice, a task need not sort its rows, which could spill them all.
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
+# A slice from this size on is worth a scan of its own, in which a task takes about TASK_BYTES.
+OWN_SCAN_BYTES = 1 << 20
+TASK_BYTES = 48 << 20
+
 PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "6",
+    # Each page is compressed alone, so longer ones hold more repeats to find.
+    "parquet.page.row.count.limit": "100000",
     # Bounds the memory of each open file.
     "parquet.dictionary.page.size": str(128 << 10),
 }
@@ -51,6 +58,7 @@ class Version:
     sliced_by: str | None
     folders: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
+    repeats: Repeats = field(default_factory=dict)
 
 
 def _slice_in(folder: str) -> str:
@@ -100,12 +108,32 @@ class Table:
         if not folders:
             return summary_frame(self.spark, [], ddl(version.columns))
         paths = [f"{self._data}/{folder}" for folder in folders]
-        if not version.sliced_by:
-            return self.spark.read.schema(ddl(version.columns)).parquet(*paths)
-        # Spark takes the folder of each write for one more partition level.
-        reader = self.spark.read.schema(ddl({**version.columns, WRITE: TEXT}))
-        stored = reader.option("basePath", self._data).parquet(*paths)
-        return stored.selectExpr(*map(quoted, version.columns))
+        reader, columns = self.spark.read, {**version.columns, **flag_columns(version.repeats)}
+        if version.sliced_by:
+            # Spark takes the folder of each write for one more partition level.
+            reader, columns = reader.option("basePath", self._data), {**columns, WRITE: TEXT}
+        stored = reader.schema(ddl(columns)).parquet(*paths)
+        return with_repeats(stored, version.columns, version.repeats)
+
+    def read_apart(self, slices: Iterable[Any]) -> DataFrame:
+        """`read`, with each large slice in as few tasks as its size allows.
+
+        Spark deals files to tasks by their size, so every task would get a little of every slice.
+        An aggregate per slice and key then finds little to combine, and shuffles most of its input.
+        """
+        folders = self.current().folders
+
+        def size(value: Any) -> int:
+            own = self._within(folders, [value])
+            return sum(self._files.size(f"{self._data}/{folder}") for folder in own)
+
+        sizes = {value: held for value in slices if (held := size(value))}
+        # The smallest is always read as usual: Spark runs a union of single tasks as one task.
+        largest = sorted(sizes, key=sizes.get, reverse=True)[:-1][:BULK_SLICES]
+        large = [value for value in largest if sizes[value] >= OWN_SCAN_BYTES]
+        scans = [self.read([value]).coalesce(ceil(sizes[value] / TASK_BYTES)) for value in large]
+        rest = [value for value in sizes if value not in large]
+        return union_all([*scans, self.read(rest)])
 
     def slices_of(self, rows: DataFrame) -> list[Any]:
         """The slices that `rows` fall into: days or buckets, so a short list at any data size."""
@@ -152,7 +180,12 @@ class Table:
             # Never taken back: a concurrent write that was planned without its sort would fail.
             self.spark.conf.set(OPEN_FILES_SETTING, BULK_SLICES + 1)
         return snapshot(
-            fitted, figures, under=self._data, sliced_by=sliced_by, options=PARQUET_OPTIONS
+            fitted,
+            figures,
+            under=self._data,
+            sliced_by=sliced_by,
+            options=PARQUET_OPTIONS,
+            repeats=self.spec.repeats,
         )
 
     def replace(
@@ -213,7 +246,10 @@ class Table:
     def _publish(self, folders: list[str], marks: Marks | None) -> None:
         latest, spec = self.current(), self.spec
         noted = {**latest.marks, **(marks or {})}
-        self._store(Version(latest.number + 1, dict(spec.columns), spec.sliced_by, folders, noted))
+        # Folders that stay in the table may have been written under another description of it.
+        inherited = {} if set(folders).isdisjoint(latest.folders) else latest.repeats
+        columns, repeats = dict(spec.columns), {**inherited, **spec.repeats}
+        self._store(Version(latest.number + 1, columns, spec.sliced_by, folders, noted, repeats))
 
     def _store(self, version: Version) -> None:
         self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))

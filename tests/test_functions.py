@@ -7,9 +7,18 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.functions import named
 from tallyhouse.functions.dates import DAY_FIRST, ISO, Period, parse_date
-from tallyhouse.functions.money import converted, rounded
-from tests.rows import jan
+from tallyhouse.functions.money import (
+    AMOUNT,
+    ROUBLES,
+    compact_sum,
+    converted,
+    from_parts,
+    in_parts,
+    rounded,
+)
+from tests.rows import bag, jan
 
 
 @pytest.mark.parametrize(
@@ -73,3 +82,20 @@ def test_conversion_keeps_every_digit(frame):
 def test_halves_round_away_from_zero(frame):
     rows = frame("value decimal(28,10)", ("2.5",), ("-2.5",), ("0.4999999999",))
     assert [value for (value,) in rows.selectExpr(rounded("value")).collect()] == [3, -3, 0]
+
+
+def test_small_and_large_amounts_add_up_exactly_and_no_amount_gives_null(frame):
+    groups = [["999999.99"] * 2, ["1000000", "-0.01", None], ["-9999999999999999.99"] * 20, ["0"]]
+    rows = [(key, amount) for key, amounts in enumerate(groups) for amount in amounts]
+    amounts = frame({"k": "int", "amount": AMOUNT}, (None, None), *rows)
+    sums = dict(amounts.groupBy("k").agg(*named(total=compact_sum("amount"))).collect())
+    exact = {key: sum(map(Decimal, filter(None, group))) for key, group in enumerate(groups)}
+    assert sums == {None: None, **exact}
+
+
+def test_a_rouble_value_in_parts_loses_no_digit(frame):
+    largest = f"{'9' * 18}.{'9' * 10}"
+    values = ["1.25", "-0.0000005", "0.0000000001", "999999999999.9999995", largest]
+    rows = frame({"value": ROUBLES}, (None,), *zip(values))
+    restored = rows.select(*named(**in_parts("x", "value"))).selectExpr(from_parts("x"))
+    assert bag(restored) == bag(zip(map(Decimal, ["0", *values])))

@@ -128,6 +128,14 @@ def test_the_newest_postings_replace_the_table_repeats_and_all(warehouse, frame,
     assert (f"skip_ft_posting_f {jan(9)}",) in bag(warehouse.log.read(), "event_name")
 
 
+def test_postings_are_staged_by_account_exactly_as_they_were_written(warehouse, tmp_path):
+    lines = ["09.01.2018;1;3;3.00;3.0", "09.01.2018;2;1;3.00;", "09.01.2018;1;1;3.00;3.00"]
+    deliver(tmp_path, feeds.POSTINGS, jan(10), *lines)
+    load_feed(warehouse, feeds.POSTINGS, str(tmp_path))
+    staged = warehouse.table(feeds.POSTINGS.stage_table).read().select(*feeds.POSTINGS.columns)
+    assert [";".join(value or "" for value in row) for row in staged.collect()] == lines[::-1]
+
+
 def test_an_unclosed_quote_costs_one_posting_and_no_parallelism(warehouse, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "8000"})
     lines = ["09.01.2018;1;2;3.00;3.00"] * 1000

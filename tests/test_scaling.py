@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.books import ExtractBooks
+from tallyhouse.books import ExtractBooks, StoredBooks
 from tallyhouse.defaults import MONTH
 from tallyhouse.functions.dates import Period, months_of
 from tallyhouse.marts.conversion import ACCOUNT_VERSIONS, with_day_rate
@@ -21,6 +21,7 @@ from tallyhouse.operators.ordering import top_per_group
 from tallyhouse.operators.skew import TILE_ROWS, join_all_pairs, join_splittable
 from tallyhouse.operators.validity import join_valid
 from tallyhouse.quality.continuity import consecutive_days
+from tallyhouse.sources import tables
 from tallyhouse.views.selections import day_book
 from tests.plans import plan_of, written_plans
 from tests.rows import bag, jan
@@ -150,6 +151,21 @@ def test_a_day_of_turnover_reads_one_day_of_stored_postings(warehouse, frame):
     assert re.search(r"PartitionFilters: \[[^]]*2018-01-09", plan)
 
 
+def test_a_stored_day_is_read_by_as_few_tasks_as_its_size_allows(spark, warehouse, monkeypatch):
+    postings = spark.range(4000, numPartitions=4).selectExpr(
+        "date_add(DATE '2018-01-01', int(if(id = 0, 0, 1 + id % 3))) AS oper_date",
+        "id AS debet_account_rk",
+    )
+    table = warehouse.table(schemas.POSTINGS)
+    table.replace(table.draft(postings, slice_count=4, bulk=True))
+    monkeypatch.setattr(tables, "OWN_SCAN_BYTES", 1)
+    month = StoredBooks(warehouse).postings_on(MONTH)
+    assert bag(month) == bag(table.read())
+    assert sorted(rows_per_task(month)) == [1, 1333, 1333, 1333]
+    monkeypatch.setattr(tables, "TASK_BYTES", 1000)
+    assert max(rows_per_task(StoredBooks(warehouse).postings_on(MONTH))) < 1333
+
+
 def test_a_top_list_is_cut_before_its_shuffle(skewed):
     plan = plan_of(top_per_group(skewed, "account_rk", "id", 10))
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]

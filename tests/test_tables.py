@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -53,6 +54,27 @@ def test_a_bulk_write_never_lowers_or_overrides_the_limit_on_open_files(warehous
     assert warehouse.spark.conf.get(OPEN_FILES_SETTING) == "2" and bag(written.rows) == bag(rows)
 
 
+def test_a_repeated_value_is_stored_once_and_read_back_in_both_columns(warehouse, frame):
+    spec, huge = schemas.BALANCE_MART, "9" * 21
+    amounts = [("1.25", "1.25"), (1, "1.0000000001"), (huge, None), (None, 2), (None, None)]
+    rows = frame(spec, *((jan(1), key, 34, *pair) for key, pair in enumerate(amounts)))
+    table = warehouse.table(spec)
+    written = table.replace(table.draft(rows, {"filled": "count(balance_out_rub)"}))
+    assert bag(written.rows) == bag(warehouse.open(str(spec)).read()) == bag(rows)
+    assert written.rows.dtypes == table.read().dtypes == rows.dtypes
+    assert written.figures["filled"] == 3
+    in_files = warehouse.spark.read.parquet(written.folder).where("balance_out_rub IS NOT NULL")
+    assert bag(in_files, "account_rk") == bag([(1,), (3,)])
+
+
+def test_files_with_and_without_their_repeats_make_one_table(warehouse, frame):
+    in_full = replace(schemas.POSTINGS, repeats={})
+    rows = [(jan(1), 1, 2, 3, 3), (jan(1), 1, 2, 3, None)]
+    for writes, spec in enumerate([in_full, schemas.POSTINGS, in_full], 1):
+        warehouse.table(spec).append(frame(spec, *rows))
+        assert bag(warehouse.table(spec).read()) == bag(rows * writes)
+
+
 def test_rows_outside_the_named_slices_are_refused(warehouse, frame):
     table = warehouse.table(DAILY)
     with pytest.raises(ValueError, match="outside the slices"):
