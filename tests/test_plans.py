@@ -14,6 +14,7 @@ from tallyhouse.marts.stored import NotComputed
 from tallyhouse.plans import month_end
 from tallyhouse.plans.late_postings import absorb_late_postings
 from tallyhouse.plans.loan_reload import refresh_touched_dates
+from tallyhouse.sources.csv import CYRILLIC
 from tests.rows import NUMBER, Stopped, bag, deliver, jan, stop_before
 from tests.small_books import SmallBooks, account, credit, debit, opening
 
@@ -47,6 +48,19 @@ def test_a_stopped_close_resumes_and_the_next_month_follows_on(warehouse, tmp_pa
     )
 
 
+def test_a_close_from_other_formats_stores_a_repeated_amount_once(spark, warehouse, tmp_path):
+    inbox, version = tmp_path / "inbox", f"01.01.2018;31.12.2060;1;{NUMBER};А;34;810"
+    deliver(inbox, feeds.ACCOUNTS, jan(1), version, encoding=CYRILLIC)
+    deliver(inbox, feeds.POSTINGS, jan(32), "31-01-2018;9;1;10;10")
+    masks = {feeds.ACCOUNTS.name: "dd.MM.yyyy", feeds.POSTINGS.name: "dd-MM-yyyy"}
+    foreign = feeds.with_date_masks(masks)
+    totals = month_end.close_month(warehouse, str(inbox), jan(32), CYRILLIC, foreign)
+    assert bag(totals, "control_total") == {(10,): 5}
+    for spec in (schemas.POSTINGS, schemas.TURNOVER_MART, schemas.BALANCE_MART):
+        in_files = spark.read.parquet(*warehouse.table(spec).read().inputFiles())
+        assert set(bag(in_files, month_end.CONTROL_COLUMNS[spec])) == {(None,)}
+
+
 def test_a_partial_snapshot_settles_its_own_accounts_and_no_closed_row(warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     versions = (f"2018-01-01;2060-12-31;{key};{NUMBER};А;34;810" for key in (1, 2))
