@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from tallyhouse.functions import named
 from tallyhouse.loads.feeds import Feed
 from tallyhouse.loads.screening import for_staging, screen
+from tallyhouse.operators.sizing import small_splits
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -47,6 +48,8 @@ def record_audit(
 def stage_with_audit(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> None:
     """Replace the feed's staging table with `raw`, and audit each delivery in what was written."""
     started = warehouse.now()
-    staged = warehouse.table(feed.stage_table).replace(for_staging(screen(raw, feed), feed)).rows
+    judged = for_staging(screen(raw, feed), feed)
+    with small_splits(warehouse.spark):
+        staged = warehouse.table(feed.stage_table).replace(judged).rows
     deliveries = staged.groupBy("load_date").agg(*named(counts=staged_counts(feed)))
     record_audit(warehouse, feed, started, dict(deliveries.collect()))

@@ -22,6 +22,7 @@ from tallyhouse.loads.screening import (
     settled_keys,
     valid_rows,
 )
+from tallyhouse.operators.sizing import small_splits
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv import WESTERN, read_csv
 from tallyhouse.sources.deliveries import Delivery, find_deliveries
@@ -128,7 +129,8 @@ def _validate(
     if not feed.key:
         figures["slices"] = f"approx_count_distinct(if({SOUND}, {feed.table.sliced_by}, NULL))"
     judged, stage = for_staging(screen(raw, feed), feed), warehouse.table(feed.stage_table)
-    staged = stage.draft(judged, figures, slice_count=len(days), bulk=True)
+    with small_splits(warehouse.spark):
+        staged = stage.draft(judged, figures, slice_count=len(days), bulk=True)
     audited = {day: staged.figures[str(day)] for day in days}
     record_audit(warehouse, feed, started, audited)
     screened = from_staging(staged.rows, feed)

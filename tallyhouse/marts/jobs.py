@@ -25,6 +25,7 @@ from tallyhouse.marts.stored import (
     stored_opening,
 )
 from tallyhouse.marts.turnover import legacy_turnover, turnover_by_day
+from tallyhouse.operators.sizing import shuffles_sized_for
 from tallyhouse.schemas import COUNT, DATE, KEY, TableSpec
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import Marks, Table
@@ -74,7 +75,8 @@ def _store_days(
     # With room for every day this sketch is exact, and it costs one update a row, not one a day.
     tally = {"days": f"approx_top_k(oper_date, {len(days)}, {2 * len(days)})"}
     marks = {**noting(computed_days(mart).union(days)), **(marks or {})}
-    draft = mart.draft(rows, tally, slice_count=len(days), bulk=True)
+    with shuffles_sized_for(rows):
+        draft = mart.draft(rows, tally, slice_count=len(days), bulk=True)
     written = mart.replace_slices(draft, days, marks)
     counts = dict(written.figures["days"])
     warehouse.log.record_all(
@@ -170,7 +172,8 @@ def fill_form_101(
     build = legacy_form_101 if legacy else form_101
     opening = _opening(warehouse, books, period, legacy)
     rows = build(opening, books.turnover(period), books.accounts, books.chart, period)
-    written = _mart(warehouse, schemas.FORM_101, legacy).replace_slices(rows, [period.last])
+    with shuffles_sized_for(rows):
+        written = _mart(warehouse, schemas.FORM_101, legacy).replace_slices(rows, [period.last])
     event = FORM_101_EVENT + LEGACY_SUFFIX if legacy else FORM_101_EVENT
     warehouse.log.record(started, f"{event} {run_date}", rows_written=written.row_count)
     return written.rows
